@@ -1,0 +1,337 @@
+"""The `hitmill` command. Every subcommand runs one job and exits with 0 only if it succeeded."""
+
+import inspect
+import logging
+import pkgutil
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+from importlib import import_module
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hitmill import queries, workspace
+from hitmill.functions.http import NOT_FOUND
+from hitmill.models import robots
+from hitmill.operators import audience, parse, sheets, traffic
+from hitmill.plans import clean, incremental, load, maintenance, reports, summaries
+from hitmill.session import build_session
+from hitmill.sources import dataset, log_table, text
+from hitmill.sources.csv import export_report_csv
+from hitmill.streaming import records as stream_records
+from hitmill.streaming import sessions as stream_sessions
+from hitmill.streaming import summaries as stream_summaries
+from hitmill.streaming.jobs import Schedule
+from hitmill.streaming.sources import watch_log_files
+
+log = logging.getLogger(__name__)
+
+Handler = Callable[[SparkSession, Namespace], None]
+Option = tuple[str, dict[str, Any]]
+
+STREAMS = {
+    "ingest": stream_records.stream_ingest_logs,
+    "clean": stream_records.stream_clean_records,
+    "daily-traffic": stream_summaries.stream_daily_traffic,
+    "monthly-hosts": stream_summaries.stream_monthly_unique_hosts,
+    "top-lists": stream_summaries.stream_top_lists,
+    "error-alerts": stream_summaries.stream_error_alerts,
+    "sessions": stream_sessions.stream_host_sessions,
+}
+
+_commands: dict[str, tuple[Handler, Sequence[Option]]] = {}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one subcommand in a session of its own."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("hitmill").setLevel(logging.INFO)
+    with build_session(args.master, dict(pair.split("=", 1) for pair in args.conf)) as spark:
+        try:
+            return run(spark, args)
+        finally:
+            workspace.release(spark)
+
+
+def run(spark: SparkSession, args: Namespace) -> int:
+    """Run a parsed subcommand, log whether it succeeded, and return the exit status."""
+    try:
+        args.handler(spark, args)
+    except Exception as error:
+        log.error("%s failed: %s", args.command, error, exc_info=args.traceback)
+        return 1
+    log.info("%s succeeded", args.command)
+    return 0
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="hitmill", description="Access-log analytics on Apache Spark.")
+    parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
+    parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="result rows to print")
+    parser.add_argument("--traceback", action="store_true", help="print where a failure arose")
+    subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (handler, options) in _commands.items():
+        subcommand = subcommands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        subcommand.set_defaults(handler=handler)
+        for flag, settings in options:
+            subcommand.add_argument(flag, **settings)
+    return parser
+
+
+def dataset_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries of `hitmill.queries`, by name."""
+    modules = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+        if function.__module__ == module.name
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
+    }
+
+
+def _option(flag: str, **settings: Any) -> Option:
+    return flag, settings
+
+
+def _command(name: str, *options: Option) -> Callable[[Handler], Handler]:
+    def register(handler: Handler) -> Handler:
+        _commands[name] = handler, options
+        return handler
+
+    return register
+
+
+_SOURCE = _option("source", help="a log file, a folder of them, or a glob pattern")
+_NEW_FOLDER = _option("output", help="a folder that does not exist yet")
+_CSV = _option("--csv", metavar="FOLDER", help="also write a non-empty result to this new folder")
+_LOCATION = _option("--location", help="the table's folder, if the catalog does not know it yet")
+_BUCKETS = _option("--buckets", type=int, default=log_table.DEFAULT_BUCKETS, help="host buckets")
+_TABLE = (_option("table", help="the log table's qualified name"), _LOCATION, _BUCKETS)
+_FILE_TOP = _option("--top", type=int, default=reports.FILE_TOP, help="length of top lists")
+_TABLE_TOP = _option("--top", type=int, default=reports.TABLE_TOP, help="length of top lists")
+
+
+def _table(spark: SparkSession, args: Namespace) -> str:
+    if args.location:
+        log_table.create_log_table(spark, args.table, args.buckets, location=args.location)
+    return args.table
+
+
+def _show(result: DataFrame, args: Namespace) -> None:
+    result.show(args.show, truncate=False)
+
+
+def _show_and_export(result: DataFrame, args: Namespace) -> None:
+    if args.csv:
+        result = workspace.freeze(result)
+        export_report_csv(result, args.csv)
+    _show(result, args)
+
+
+@_command("clean", _SOURCE, _NEW_FOLDER, _option("--total-order", action="store_true"))
+def _clean(spark: SparkSession, args: Namespace) -> None:
+    """Write the distinct records of raw logs as sorted, tab-separated text."""
+    clean.clean_logs(spark, args.source, args.output, args.total_order)
+
+
+@_command("merge-clean", _SOURCE, _option("folder", help="the cleaned data set"), _CSV)
+def _merge_clean(spark: SparkSession, args: Namespace) -> None:
+    """Add to a cleaned data set the records that it does not hold yet."""
+    lines = text.scan_log_lines(spark, args.source)
+    _show_and_export(clean.merge_clean_records(lines, args.folder), args)
+
+
+@_command("quarantine", _SOURCE, _NEW_FOLDER)
+def _quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Split raw logs into usable records and lines that are set aside with a reason."""
+    triage = clean.quarantine_bad_lines(text.scan_numbered_lines(spark, args.source), args.output)
+    _show(triage.quarantined.groupBy("reason").count(), args)
+
+
+@_command(
+    "sample",
+    _SOURCE,
+    _NEW_FOLDER,
+    _option("--fraction", type=float, default=0.1),
+    _option("--seed", type=int, default=0),
+)
+def _sample(spark: SparkSession, args: Namespace) -> None:
+    """Write all lines of a repeatable fraction of the hosts."""
+    lines = text.scan_log_lines(spark, args.source)
+    clean.sample_logs_by_host(lines, args.output, args.fraction, args.seed)
+
+
+@_command("load", _SOURCE, *_TABLE)
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Load raw logs into the table, replacing the days that they hold."""
+    load.ingest_logs(spark, args.source, _table(spark, args), args.buckets)
+
+
+@_command("load-new", _SOURCE, *_TABLE)
+def _load_new(spark: SparkSession, args: Namespace) -> None:
+    """Add the files that no earlier run has loaded, and finish a run that was stopped."""
+    incremental.load_new_files(spark, args.source, _table(spark, args), args.buckets)
+
+
+@_command("load-archives", _SOURCE, *_TABLE, _option("damaged", help="new folder for their list"))
+def _load_archives(spark: SparkSession, args: Namespace) -> None:
+    """Load gzip archives into the table, setting the damaged ones aside."""
+    archives, table = text.list_files(spark, args.source), _table(spark, args)
+    load.ingest_rotated_archives(archives, table, args.damaged, "file_id", args.buckets)
+
+
+@_command("preview-load", _SOURCE, *_TABLE, _CSV)
+def _preview_load(spark: SparkSession, args: Namespace) -> None:
+    """Show which stored rows a load would lose and gain, without loading."""
+    stored = log_table.scan_log_table(spark, _table(spark, args))
+    _show_and_export(load.preview_reload(text.scan_log_lines(spark, args.source), stored), args)
+
+
+@_command("load-and-report", _SOURCE, *_TABLE, _TABLE_TOP, _CSV)
+def _load_and_report(spark: SparkSession, args: Namespace) -> None:
+    """Load raw logs into the table, then run all six reports on it."""
+    table = _table(spark, args)
+    run = reports.landing_to_reports(spark, args.source, table, args.csv, args.top, args.buckets)
+    _show(run.result, args)
+
+
+@_command("report-files", _SOURCE, _option("name", choices=reports.file_reports()), _FILE_TOP, _CSV)
+def _report_files(spark: SparkSession, args: Namespace) -> None:
+    """Run a standard report straight on log files."""
+    _show(reports.report_from_files(spark, args.source, args.name, args.csv, args.top).result, args)
+
+
+@_command(
+    "report-each-file",
+    _SOURCE,
+    _option("--name", choices=[section.name for section in sheets.RECORD_SECTIONS]),
+    _FILE_TOP,
+    _CSV,
+)
+def _report_each_file(spark: SparkSession, args: Namespace) -> None:
+    """Give every file its own report, or by default all six."""
+    files = text.list_files(spark, args.source)
+    run = reports.report_from_uploads(files, args.name, args.csv, args.top, key="file_name")
+    _show(run.result, args)
+
+
+@_command(
+    "report-table", *_TABLE, _option("name", choices=reports.table_reports()), _TABLE_TOP, _CSV
+)
+def _report_table(spark: SparkSession, args: Namespace) -> None:
+    """Run a standard report on the table."""
+    run = reports.report_from_table(spark, _table(spark, args), args.name, args.csv, args.top)
+    _show(run.result, args)
+
+
+@_command(
+    "report-days",
+    *_TABLE,
+    _option("first", type=date.fromisoformat),
+    _option("last", type=date.fromisoformat),
+    _CSV,
+)
+def _report_days(spark: SparkSession, args: Namespace) -> None:
+    """Report on a range of calendar days in the table."""
+    stored = log_table.scan_log_table(spark, _table(spark, args))
+    days = traffic.date_range_report(stored, args.first, args.last)
+    _show_and_export(days.orderBy("log_day"), args)
+
+
+@_command("report-host", *_TABLE, _option("host"), _CSV)
+def _report_host(spark: SparkSession, args: Namespace) -> None:
+    """Look up one host's history in the table."""
+    _show_and_export(audience.host_history(spark.table(_table(spark, args)), args.host), args)
+
+
+@_command("sql", _option("database"), _option("statement"), _LOCATION, _BUCKETS, _CSV)
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run your own SQL statement, which finds the table as processed_logs."""
+    if args.location:
+        table = f"{args.database}.processed_logs"
+        log_table.create_log_table(spark, table, args.buckets, location=args.location)
+    _show(reports.run_sql(spark, args.database, args.statement, args.csv).result, args)
+
+
+@_command("export", *_TABLE, _NEW_FOLDER, _option("--status", type=int, default=NOT_FOUND))
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write the stored rows with a status as CSV."""
+    reports.export_status_csv(spark.table(_table(spark, args)), args.output, args.status)
+
+
+@_command("summarize", _SOURCE, _option("folder"), _option("batch", help="a name used once"), _CSV)
+def _summarize(spark: SparkSession, args: Namespace) -> None:
+    """Merge raw logs into a stored summary per day and status."""
+    stored = parse.stored_rows(text.scan_log_lines(spark, args.source))
+    summaries.upsert_daily_summary(stored, args.folder, args.batch)
+    _show_and_export(summaries.read_daily_summary(spark, args.folder), args)
+
+
+@_command("compact", *_TABLE, _option("--split-hot-buckets", action="store_true"))
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the table's small files."""
+    maintenance.compact_log_table(spark, _table(spark, args), args.split_hot_buckets)
+
+
+@_command("expire", *_TABLE, _option("cutoff", type=date.fromisoformat), _CSV)
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Drop the table's days before a date."""
+    _show_and_export(maintenance.expire_old_days(spark, _table(spark, args), args.cutoff), args)
+
+
+@_command("migrate", *_TABLE, _option("target"), _option("--target-buckets", type=int), _CSV)
+def _migrate(spark: SparkSession, args: Namespace) -> None:
+    """Copy the table to one that is partitioned by real dates."""
+    stored, buckets = spark.table(_table(spark, args)), args.target_buckets or args.buckets
+    _show_and_export(maintenance.migrate_to_calendar_days(stored, args.target, buckets), args)
+
+
+@_command(
+    "stream",
+    _option("name", choices=STREAMS),
+    _option("source", help="the folder to watch"),
+    _option("target", help="a table for ingest and sessions, otherwise a folder"),
+    _option("checkpoint", help="where the job records its progress"),
+    _option("--interval", help="such as '1 minute'; by default, stop once all files are done"),
+    _option("--batch-bytes", type=int, help="the most input for one batch"),
+)
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table or summary current as log files land."""
+    lines = watch_log_files(spark, args.source, args.batch_bytes)
+    job = STREAMS[args.name](lines, args.target, Schedule(args.checkpoint, args.interval))
+    _show(job.finish(), args)
+
+
+@_command("archive", _SOURCE, _option("data_dir", help="the dataset folder to start"))
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Store log files as the numbered lines of a dataset, for the query command."""
+    dataset.archive_landed_files(spark, args.source, args.data_dir)
+
+
+@_command("query", _option("name", choices=dataset_queries()), _option("data_dir"), _CSV)
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a dataset folder."""
+    _show_and_export(dataset_queries()[args.name](spark, args.data_dir), args)
+
+
+@_command(
+    "robots",
+    _SOURCE,
+    _option("model", help="the saved model's folder"),
+    _option("--train", metavar="LABELS", help="first fit the model to this Parquet table"),
+    _CSV,
+)
+def _robots(spark: SparkSession, args: Namespace) -> None:
+    """Score how likely each host is to be a robot."""
+    records = parse.enrich_logs(text.scan_log_lines_lenient(spark, args.source))
+    if args.train:
+        labels = spark.read.parquet(args.train)
+        scores = robots.train_robot_classifier(records, labels, args.model).scores
+    else:
+        scores = robots.score_hosts(records, args.model)
+    _show_and_export(scores, args)

@@ -54,9 +54,19 @@ def epoch_second(time: Column, day: Column) -> Column:
     return F.when(day.isNotNull(), midnight + since_midnight - _offset_seconds(time))
 
 
+def iso_date(day: Column) -> Column:
+    """A date as `yyyy-MM-dd`."""
+    return F.concat(year_month(day), F.lit("-"), F.lpad(F.dayofmonth(day), 2, "0"))
+
+
 def year_month(day: Column) -> Column:
     """A date as `yyyy-MM`."""
-    return F.substring(day.cast("string"), 1, 7)
+    return F.concat(F.lpad(F.year(day), 4, "0"), F.lit("-"), F.lpad(F.month(day), 2, "0"))
+
+
+def utc_day(second: Column) -> Column:
+    """The date in UTC of an epoch second."""
+    return F.date_from_unix_date(period_of(second, DAY).cast("int"))
 
 
 def period_of(position: Column, length: int) -> Column:

@@ -7,6 +7,7 @@ be compared. The score is the strongest signal, and the reason names it.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitmill.functions import clock
 from hitmill.models.behaviour import count_behaviour
 from hitmill.operators.parse import drop_undated
 from hitmill.workspace import materialize
@@ -48,7 +49,7 @@ def unusual_host_days(records: DataFrame, threshold: float = 4.0) -> DataFrame:
     )
     return days.withColumns(signals).select(
         "host",
-        F.col("day").cast("string").alias("date"),
+        clock.iso_date(F.col("day")).alias("date"),
         "requests",
         *_SHARE_SIGNALS.values(),
         "peak_per_minute",

@@ -13,6 +13,9 @@ from hitmill.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+_MAGNITUDES = ("requests", "distinct_paths")
+_SHARES = ("failed_requests", "head_requests", "page_views")
+
 
 def host_behaviour_clusters(
     records: DataFrame, clusters: int = 5, attempts: int = 5, good_enough: float = 0.45
@@ -31,20 +34,19 @@ def host_behaviour_clusters(
             F.count("page").alias("page_views"),
         )
     )
-    one_cluster = hosts.withColumn("cluster", F.lit(0))
-    size = hosts.count()
-    if size < 2:
-        return one_cluster
-
-    shares = [F.col(n) / F.col("requests") for n in ("failed_requests", "head_requests", "page_views")]
-    traits = array_to_vector(F.array(F.log1p("requests"), F.log1p("distinct_paths"), *shares))
-    described = hosts.withColumn("traits", traits)
+    magnitudes = [F.log1p(name) for name in _MAGNITUDES]
+    shares = [F.col(name) / F.col("requests") for name in _SHARES]
+    traits = F.array(*magnitudes, *shares)
+    size, different = hosts.agg(F.count("*"), F.count_distinct(traits)).first()
+    clusters = min(clusters, different)
+    if clusters < 2:
+        return hosts.withColumn("cluster", F.lit(0))
+
+    described = hosts.withColumn("traits", array_to_vector(traits))
     scaler = StandardScaler(inputCol="traits", outputCol="features", withMean=True).fit(described)
     total_variance = (size - 1) * scaler.std.numNonzeros()
-    if not total_variance:
-        return one_cluster
-
     points = scaler.transform(described)
+
     best, unexplained = None, float("inf")
     for seed in range(attempts):
         model = KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster").fit(points)

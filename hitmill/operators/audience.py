@@ -95,7 +95,7 @@ def rolling_active_hosts(records: DataFrame, windows: Sequence[int] = (1, 7, 30)
     age = F.col("age")
     return (
         spells.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("stands_for") - 1)))
-        .groupBy(F.date_add("day", age).cast("string").alias("date"))
+        .groupBy(clock.iso_date(F.date_add("day", age)).alias("date"))
         .agg(
             F.min(age).alias("days_since_traffic"),
             measures.sum_where(age == 0, "new_hosts").alias("new_hosts"),

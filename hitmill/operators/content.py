@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitmill.functions import http, measures
+from hitmill.functions import clock, http, measures
 from hitmill.operators.parse import drop_undated
 from hitmill.workspace import materialize
 
@@ -44,7 +44,7 @@ def top_paths_per_day(records: DataFrame, n: int = 10) -> DataFrame:
         leaders.join(totals, "day")
         .join(previous, ["day", "path"], "left")
         .select(
-            F.col("day").cast("string").alias("date"),
+            clock.iso_date(F.col("day")).alias("date"),
             "position",
             "path",
             "requests",

@@ -1,95 +1,84 @@
 """Iterative graph algorithms over edges with a `source` and a `target`.
 
-Every iteration is a join and an aggregation whose result goes to shared storage. Hubs are safe:
-aggregations combine within tasks first, and Spark splits skewed join keys.
+A step joins the nodes' values to their edges and aggregates them by target. Several steps run as
+one query, which shuffles the edges once, before the values go to shared storage. Hubs are safe:
+aggregations combine within tasks first, and Spark splits the skewed keys of the join.
 """
 
-from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitmill.functions.measures import sum_where
 from hitmill.workspace import materialize
 
+_STEPS_PER_QUERY = 8
+
 
 def page_rank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """The PageRank `score` of every `node`; edges carry their `share` of the source's weight.
 
-    Nodes without outgoing edges pass their score to all nodes alike. Iteration ends when the
-    scores together move by less than `tolerance`.
+    Iteration ends when a step changes no score by more than the fraction `tolerance`.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    edges = materialize(edges)
-    linking = edges.select(F.col("source").alias("node"), F.lit(True).alias("links")).distinct()
-    nodes = materialize(nodes.join(linking, "node", "left"))
-    size = nodes.count()
-    scores = nodes.withColumn("score", F.lit(1 / max(size, 1)))
-    passed_on = sum_where(F.col("links"), "score")
-    moved, followed = float(size), scores.agg(passed_on).first()[0]
-
-    while moved >= tolerance:
-        inflow = edges.join(scores, F.col("source") == F.col("node")).select(
-            F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("inflow")
-        )
-        base = (1 - damping * followed) / size
-        scores = materialize(
-            scores.unionByName(inflow, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.max("links").alias("links"),
-                F.sum("score").alias("earlier"),
-                (base + damping * F.coalesce(F.sum("inflow"), F.lit(0))).alias("score"),
-            )
-        )
-        change = F.sum(F.abs(F.col("score") - F.col("earlier")))
-        moved, followed = scores.agg(change, passed_on).first()
-    return scores.select("node", "score")
+    nodes = materialize(nodes.select("node"))
+    edges = materialize(_without_dead_ends(nodes, edges))
+
+    inflow = F.coalesce(F.sum(F.col("score") * F.col("share")), F.lit(0.0))
+    score = (1 - damping + damping * inflow).alias("score")
+    earlier = F.max(F.when(F.col("share").isNull(), F.col("score"))).alias("earlier")
+    change = F.max(F.abs(F.col("earlier") / F.col("score") - 1))
+    is_real = F.col("node").isNotNull()
+
+    scores = edges.where(F.col("share").isNull()).select(
+        F.col("source").alias("node"), F.lit(1.0).alias("score")
+    )
+    while True:
+        scores = _propagate(scores, edges, score, earlier)
+        moved, total = scores.agg(change, F.sum(F.when(is_real, F.col("score")))).first()
+        if moved <= tolerance:
+            return scores.where(is_real).select("node", (F.col("score") / total).alias("score"))
 
 
 def breadth_first(roots: DataFrame, edges: DataFrame) -> DataFrame:
     """Every `node` reachable from `roots`, its `depth`, and the least node one step before it."""
-    edges = materialize(edges.select("source", "target"))
-    no_node = F.lit(None).cast(roots.schema["node"].dataType)
-    levels = [materialize(roots.select("node", F.lit(0).alias("depth"), no_node.alias("via")))]
-    for depth in count(1):
-        reached = reduce(DataFrame.unionByName, levels)
-        if levels[-1].isEmpty():
-            return reached
-        steps = edges.join(levels[-1], F.col("source") == F.col("node"), "left_semi")
-        level = (
-            steps.groupBy(F.col("target").alias("node"))
-            .agg(F.lit(depth).alias("depth"), F.min("source").alias("via"))
-            .join(reached, "node", "left_anti")
-        )
-        levels.append(materialize(level))
+    reachable = roots.select("node").union(edges.select("target")).distinct()
+    edges = materialize(edges.select("source", "target").union(_loops(reachable)))
+
+    stays = F.col("source") == F.col("target")
+    onward = F.struct((F.col("route.depth") + 1).alias("depth"), F.col("source").alias("via"))
+    best_route = F.min(F.when(stays, F.col("route")).otherwise(onward)).alias("route")
+    nowhere = F.lit(None).cast(roots.schema["node"].dataType)
+
+    routes = roots.withColumn("route", F.struct(F.lit(0).alias("depth"), nowhere.alias("via")))
+    for steps in count(_STEPS_PER_QUERY, _STEPS_PER_QUERY):
+        routes = _propagate(routes, edges, best_route)
+        if routes.where(F.col("route.depth") == steps).isEmpty():
+            return routes.select("node", "route.*")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every `node` that has an edge to another with its `component`, one of its members.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2018): each node merges into the neighbour
-    with the least hash. That shrinks the graph by a constant factor, so even a long chain takes a
-    logarithmic number of iterations, and all of them together cost little more than the first.
+    Randomised contraction (Bögeholz, Brand and Todor, 2018): each node merges into the one with
+    the least hash within a few steps. That shrinks the graph by a constant factor, so even a long
+    chain takes a logarithmic number of iterations, which together cost little more than the first.
     """
-    edges = materialize(_simple_graph(edges))
     merges = []
     for seed in count():
-        ends = F.array("source", "target")
-        least = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("source", "target")))
-        merge = materialize(
-            edges.select(F.explode(ends).alias("node"), least.alias("least"))
-            .groupBy("node")
-            .agg(F.min("least")["node"].alias("component"))
-        )
-        merges.append(merge)
-        edges = materialize(_simple_graph(_relabel(_relabel(edges, "source", merge), "target", merge)))
-        if edges.isEmpty():
+        edges = materialize(_both_ways(edges))
+        if merges and edges.isEmpty():
             break
+        node = F.col("source").alias("node")
+        ranked = edges.where(F.col("source") == F.col("target")).select(
+            node, F.struct(F.xxhash64(F.lit(seed), "source").alias("hash"), node).alias("leader")
+        )
+        leaders = _propagate(ranked, edges, F.min("leader").alias("leader"))
+        merges.append(leaders.select("node", F.col("leader.node").alias("component")))
+        edges = _relabel(_relabel(edges, "source", merges[-1]), "target", merges[-1])
 
     labels = merges.pop()
     while merges:
@@ -97,11 +86,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _simple_graph(edges: DataFrame) -> DataFrame:
-    ends = ("source", "target")
+def _propagate(values: DataFrame, edges: DataFrame, *combine: Column) -> DataFrame:
+    for _ in range(_STEPS_PER_QUERY):
+        sent = edges.join(values, F.col("source").eqNullSafe(F.col("node")))
+        values = sent.groupBy(F.col("target").alias("node")).agg(*combine)
+    return materialize(values)
+
+
+def _loops(nodes: DataFrame) -> DataFrame:
+    """An edge from each node to itself, along which it keeps its value from step to step."""
+    return nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
+
+
+def _without_dead_ends(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Lead dead ends to an extra, null node that links to all others, and add loops with no share.
+
+    The extra node adds the same amount to every score, which leaves their proportions right and
+    saves summing up the dead ends after every step.
+    """
+    node, extra = F.col("node"), F.lit(None)
+    dead_ends = nodes.join(edges, node == F.col("source"), "left_anti")
+    extra_node = nodes.sparkSession.range(1, numPartitions=1).select(extra)
+    return (
+        edges.select("source", "target", "share")
+        .union(dead_ends.select(node, extra, F.lit(1.0)))
+        .union(nodes.select(extra, node, F.try_divide(F.lit(1.0), F.lit(nodes.count()))))
+        .unionByName(_loops(nodes.union(extra_node)), allowMissingColumns=True)
+    )
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge between different nodes in both directions, and a loop on each of its ends."""
+    ends = F.array("source", "target")
     return (
         edges.where(F.col("source") != F.col("target"))
-        .select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
+        .select(F.explode(ends).alias("source"), F.explode(ends).alias("target"))
         .distinct()
     )
 

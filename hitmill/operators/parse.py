@@ -81,7 +81,7 @@ def add_calendar_keys(fields: DataFrame) -> DataFrame:
     """Add the line's own `day`, and the same as text in `date` and `month`; null if invalid."""
     day = F.col("day")
     return fields.withColumn("day", clock.local_day(F.col("time"))).withColumns(
-        {"date": day.cast("string"), "month": clock.year_month(day)}
+        {"date": clock.iso_date(day), "month": clock.year_month(day)}
     )
 
 

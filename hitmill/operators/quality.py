@@ -118,7 +118,7 @@ def late_lines_by_day(
         moments.join(files, "file_id")
         .groupBy("day")
         .agg(
-            F.col("day").cast("string").alias("date"),
+            clock.iso_date(F.col("day")).alias("date"),
             F.sum("requests").alias("requests"),
             measures.sum_where(delay > late_after, "requests").alias("late_requests"),
             F.max(delay).alias("max_delay_seconds"),

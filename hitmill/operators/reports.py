@@ -49,7 +49,8 @@ def busiest_hosts(rows: DataFrame, n: int = 10) -> DataFrame:
 def daily_traffic(records: DataFrame) -> DataFrame:
     """Dated records per day, in each line's own local time."""
     counts = _count_by(drop_undated(records), "day", "count")
-    return order_report(counts.select(F.col("day").cast("string").alias("date"), "count"), "date")
+    date = clock.iso_date(F.col("day")).alias("date")
+    return order_report(counts.select(date, "count"), "date")
 
 
 def traffic_by_log_date(stored: DataFrame) -> DataFrame:

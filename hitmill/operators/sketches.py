@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitmill.functions import clock
 from hitmill.operators.parse import drop_undated
 from hitmill.operators.traffic import calendar_periods
 
@@ -83,7 +84,7 @@ def approx_daily_size_quantiles(
         F.kll_sketch_get_quantile_bigint("sizes", F.lit(percent / 100)).alias(f"p{percent}")
         for percent in percents
     ]
-    return daily.select(F.col("day").cast("string").alias("date"), "responses", *quantiles)
+    return daily.select(clock.iso_date(F.col("day")).alias("date"), "responses", *quantiles)
 
 
 def sample_hosts(fields: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:

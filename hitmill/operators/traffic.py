@@ -15,7 +15,7 @@ STATUS_CLASSES = {"ok_2xx": 200, "redirect_3xx": 300, "client_4xx": 400, "server
 def calendar_periods(day: Column) -> Column:
     """Generate the three `grain` and `period` pairs that a day counts for: day, month and all."""
     periods = F.create_map(
-        *(F.lit("day"), day.cast("string")),
+        *(F.lit("day"), clock.iso_date(day)),
         *(F.lit("month"), clock.year_month(day)),
         *(F.lit("all"), F.lit("all")),
     )
@@ -67,7 +67,7 @@ def daily_traffic_trend(records: DataFrame) -> DataFrame:
         return F.sum("requests").over(calendar.rangeBetween(first, last))
 
     return daily.select(
-        F.col("day").cast("string").alias("date"),
+        clock.iso_date(F.col("day")).alias("date"),
         "requests",
         (requests_between(-6, 0) / 7).alias("mean_7d"),
         (F.col("requests") / requests_between(-7, -7)).alias("week_ratio"),
@@ -147,7 +147,7 @@ def traffic_gaps(records: DataFrame, max_silence: int = 600) -> DataFrame:
         drop_undated(records)
         .groupBy(clock.period_of(F.col("second"), max_silence + 1))
         .agg(F.min("second").alias("first"), F.max("second").alias("last"))
-        .withColumn("utc_day", clock.period_of(first, clock.DAY))
+        .withColumn("utc_day", clock.utc_day(first))
     )
 
     def gap_before(order: WindowSpec) -> Column:

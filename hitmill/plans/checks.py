@@ -1,4 +1,20 @@
-"""Checks that jobs run on what they have written."""
+"""Measurements and checks that jobs make on what they read and write."""
+
+from collections.abc import Callable
+from typing import Any, TypeVar
+
+from pyspark.sql import Column, DataFrame, Observation
+
+from hitmill.session import session_settings
+
+Result = TypeVar("Result")
+
+# Adaptive execution would cut a stage that yields no rows out of the plan, and its metrics with it.
+_KEEP_EMPTY_STAGES = {
+    "spark.sql.adaptive.optimizer.excludedRules": (
+        "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+    )
+}
 
 
 class RowCountError(RuntimeError):
@@ -8,3 +24,17 @@ class RowCountError(RuntimeError):
 def require_equal_counts(what: str, found: int, expected: int) -> None:
     if found != expected:
         raise RowCountError(f"{what}: found {found}, expected {expected}")
+
+
+def run_and_measure(
+    action: Callable[[DataFrame], Result], rows: DataFrame, aggregate: Column
+) -> tuple[Result, Any]:
+    """Run `action` on `rows`, and compute `aggregate` over them in the same pass.
+
+    Rows that Spark computes a second time after losing an executor are seen twice. That does no
+    harm to a set or to a figure for the log, but rules this out for a count that must be exact.
+    """
+    observation = Observation()
+    with session_settings(rows.sparkSession, _KEEP_EMPTY_STAGES):
+        result = action(rows.observe(observation, aggregate.alias("value")))
+    return result, observation.get["value"]

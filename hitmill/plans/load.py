@@ -7,12 +7,13 @@ all files of each day that it touches. `hitmill.plans.incremental` adds files on
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.functions import measures
 from hitmill.operators import parse, quality
 from hitmill.operators.reports import row_total
+from hitmill.plans.checks import run_and_measure
 from hitmill.sources import log_table
 from hitmill.sources.archives import unpack_archives
 from hitmill.sources.csv import write_csv
@@ -71,12 +72,12 @@ def reload_landed_files(
 
     The details describe each day of the resulting table and say whether this load `replaced` it.
     """
-    loaded = Observation()
-    stored = parse.stored_rows(quality.current_lines(lines, files))
-    days = F.collect_set(F.struct("log_date")).alias("days")
-    table_rows = load_rows(stored.observe(loaded, days), table, buckets)
-
-    replaced = log_table.is_one_of("log_date", [day.log_date for day in loaded.get.get("days", [])])
+    table_rows, days = run_and_measure(
+        lambda stored: load_rows(stored, table, buckets),
+        parse.stored_rows(quality.current_lines(lines, files)),
+        F.collect_set(F.struct("log_date")),
+    )
+    replaced = log_table.is_one_of("log_date", [day.log_date for day in days])
     per_day = quality.describe_rows(log_table.scan_log_table(lines.sparkSession, table), "log_date")
     totals = per_day.drop("log_date").columns
     return Load(table_rows, per_day.select("log_date", replaced.alias("replaced"), *totals))

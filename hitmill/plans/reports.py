@@ -6,11 +6,12 @@ from dataclasses import dataclass, replace
 from functools import partial
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.functions.http import NOT_FOUND
 from hitmill.operators import parse, reports, sheets
+from hitmill.plans.checks import run_and_measure
 from hitmill.plans.load import ingest_logs
 from hitmill.session import session_settings
 from hitmill.sources.csv import export_report_csv, write_csv
@@ -147,10 +148,9 @@ def _choose(choices: Mapping[str, Choice], name: str) -> Choice:
 
 def _report_on_lines(lines: DataFrame, report: Report, output: str | None) -> ReportRun:
     """The parsed lines are counted during the report's own pass, so the input is read once."""
-    parsed = Observation()
-    records = parse.enrich_logs(lines).observe(parsed, F.count("*").alias("lines"))
-    run = _deliver(report(records), output)
-    parsed_lines = parsed.get.get("lines", 0)
+    run, parsed_lines = run_and_measure(
+        lambda records: _deliver(report(records), output), parse.enrich_logs(lines), F.count("*")
+    )
     log.info("parsed %d log lines", parsed_lines)
     return replace(run, input_rows=parsed_lines)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitmill.operators.parse import enrich_logs
 from hitmill.sources.log_table import STORED_SCHEMA
-from hitmill.sources.text import spread_lines
+from hitmill.sources.text import Paths, list_files, scan_numbered_lines, spread_lines
 from hitmill.workspace import scratch_database
 
 SCHEMAS = {
@@ -46,5 +46,12 @@ def attach_log_table(spark: SparkSession, data_dir: str) -> str:
     return database
 
 
+def archive_landed_files(spark: SparkSession, landing: Paths, data_dir: str) -> None:
+    """Start a dataset from text files: write its `log_lines` and `log_files`, which must be new."""
+    scan_numbered_lines(spark, landing).write.parquet(_table_path(data_dir, "log_lines"))
+    files = list_files(spark, landing).select("file_id", "file_name", "landed_at")
+    files.write.parquet(_table_path(data_dir, "log_files"))
+
+
 def _table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -20,7 +20,7 @@ DEFAULT_BUCKETS = 8
 FILE_FORMATS = {
     "parquet": "parquet",
     "tsv": (
-        r"""csv OPTIONS (sep '\t', escape '"', nullValue '\\N', """
+        r"""csv OPTIONS (sep '\t', header 'true', escape '"', nullValue '\\N', """
         "ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false')"
     ),
 }
@@ -78,10 +78,11 @@ def create_log_table(
     schema: str = STORED_SCHEMA,
     day_column: str = "log_date",
 ) -> None:
-    """Create the table and its database, unless they exist.
+    r"""Create the table and its database, unless they exist.
 
     With a `location`, the table is external and adopts the days already stored there. That is how
-    a session without a lasting catalog finds the table of an earlier one.
+    a session without a lasting catalog finds the table of an earlier one. The `tsv` format writes
+    null as `\N`, so unlike Parquet it reads a text of exactly that spelling back as null.
     """
     if spark.catalog.tableExists(table):
         return
@@ -131,7 +132,7 @@ def drop_days(spark: SparkSession, table: str, days: Collection[str | date]) ->
     """Have the catalog drop the given days together with their rows."""
     layout = table_layout(spark, table)
     partition = f"PARTITION ({layout.day_column} = :day)"
-    no_rows = f"SELECT * EXCEPT ({layout.day_column}) FROM IDENTIFIER(:table) LIMIT 0"
+    no_rows = f"SELECT {', '.join(['NULL'] * (len(layout.columns) - 1))} WHERE false"
     for day in days:
         names = {"table": table, "day": str(day)}
         if not layout.managed:

@@ -3,10 +3,11 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitmill.functions.text import drop_invalid_utf8
+from hitmill.workspace import materialize
 
 Paths = str | Sequence[str]
 
@@ -17,7 +18,7 @@ _LINES_PER_STRETCH = 2_048
 
 def scan_log_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read files, folders or glob patterns as `line`, split at CRLF, LF and CR."""
-    return spark.read.text(paths if isinstance(paths, str) else list(paths)).toDF("line")
+    return spark.read.text(_as_list(paths)).toDF("line")
 
 
 def scan_log_lines_lenient(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -25,13 +26,38 @@ def scan_log_lines_lenient(spark: SparkSession, paths: Paths) -> DataFrame:
     return scan_log_lines(spark, paths).select(drop_invalid_utf8(F.col("line")).alias("line"))
 
 
+def scan_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Read files leniently as `file_id` (as in `list_files`), `line_no` (from 1) and `line`.
+
+    A large file is read in splits by many tasks. Each numbers its own lines, and the splits' line
+    counts then give their offsets, so no file passes through a single task.
+    """
+    lines = materialize(
+        spark.read.text(_as_list(paths)).select(
+            _file_id().alias("file_id"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("row"),
+            drop_invalid_utf8(F.col("value")).alias("line"),
+        )
+    )
+    lines_through_split = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split"))
+    offsets = materialize(
+        lines.groupBy("file_id", "split")
+        .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
+        .select("file_id", "split", (lines_through_split - F.col("last_row")).alias("offset"))
+    )
+    line_no = (F.col("row") + F.col("offset")).alias("line_no")
+    return lines.join(offsets, ["file_id", "split"]).select("file_id", line_no, "line")
+
+
 def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """`file_name`, `file_size`, `modified_at` and, read only if selected, `file_bytes`."""
-    files = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
+    """`file_id`, `file_name`, `file_size`, `landed_at` and, read only if selected, `file_bytes`."""
+    files = spark.read.format("binaryFile").load(_as_list(paths))
     return files.select(
+        _file_id().alias("file_id"),
         F.col("path").alias("file_name"),
         F.col("length").alias("file_size"),
-        F.col("modificationTime").alias("modified_at"),
+        F.col("modificationTime").alias("landed_at"),
         F.col("content").alias("file_bytes"),
     )
 
@@ -58,3 +84,11 @@ def spread_lines(lines: DataFrame, file_column: str, tasks: int | None = None) -
     """Deal numbered lines out in stretches, so that many tasks share one large file."""
     keys = (file_column, F.floor(F.col("line_no") / _LINES_PER_STRETCH))
     return lines.repartition(tasks, *keys) if tasks else lines.repartition(*keys)
+
+
+def _file_id() -> Column:
+    return F.xxhash64("_metadata.file_path", "_metadata.file_modification_time")
+
+
+def _as_list(paths: Paths) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)

@@ -5,7 +5,7 @@ every batch. Here the table of sessions is itself the state: a batch is cut into
 with the stored ones that it touches, and only the days that change are rewritten.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.functions import clock
@@ -72,7 +72,7 @@ def _changed_days(stored: DataFrame, records: DataFrame, max_idle: int) -> DataF
         & (F.col("session_end") >= F.col("since"))
         & (F.col("session_start") <= F.col("until"))
     )
-    first_day = reach.agg(F.min(_utc_day(F.unix_seconds("since")))).first()[0]
+    first_day = reach.agg(F.min(clock.utc_day(F.unix_seconds("since")))).first()[0]
     recent = stored.where(F.col("end_day") >= F.lit(first_day))
     touched = materialize(recent.join(reach, touches, "left_semi"))
 
@@ -97,7 +97,7 @@ def _as_sessions(spans: DataFrame) -> DataFrame:
         F.timestamp_seconds("last").alias("session_end"),
         "requests",
         F.col("bytes").alias("total_bytes"),
-        _utc_day(F.col("last")).alias("end_day"),
+        clock.utc_day(F.col("last")).alias("end_day"),
     )
 
 
@@ -109,7 +109,3 @@ def _as_spans(sessions: DataFrame) -> DataFrame:
         "requests",
         F.col("total_bytes").alias("bytes"),
     )
-
-
-def _utc_day(second: Column) -> Column:
-    return F.date_from_unix_date(clock.period_of(second, clock.DAY).cast("int"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitmill.operators.parse import enrich_logs
 from hitmill.sources.dataset import SCHEMAS
+from hitmill.sources.log_table import table_layout
 
 MONDAY = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -64,6 +65,25 @@ def write_log(path: Path, lines: Iterable[str]) -> None:
     path.write_bytes("".join(f"{line}\n" for line in lines).encode())
 
 
+def read_parts(folder: Path) -> list[str]:
+    """The text of each data file that Spark wrote, in the order of their names."""
+    return [part.read_bytes().decode() for part in sorted(folder.rglob("part-*"))]
+
+
+def file_states(folder: Path | str) -> dict[Path, int]:
+    """The modification time of every visible data file under a folder or a `file:` location."""
+    root = Path(str(folder).removeprefix("file:"))
+    return {
+        path.relative_to(root): path.stat().st_mtime_ns
+        for path in root.rglob("*")
+        if path.is_file() and not any(name[0] in "._" for name in path.relative_to(root).parts)
+    }
+
+
+def table_files(spark: SparkSession, table: str) -> dict[Path, int]:
+    return file_states(table_layout(spark, table).location)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in their order, with timestamps as naive UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
