@@ -46,12 +46,12 @@ def local_day(time: Column) -> Column:
 
 def epoch_second(time: Column, day: Column) -> Column:
     """The instant of a time whose `local_day` is `day`. A time without an offset is UTC."""
-    clock = F.split(F.substring_index(time, " ", 1), ":")
+    valid_time = F.when(day.isNotNull(), time)
+    clock = F.split(F.substring_index(valid_time, " ", 1), ":")
     since_midnight = (
         clock[1].cast("int") * HOUR + clock[2].cast("int") * MINUTE + clock[3].cast("int")
     )
-    midnight = F.unix_date(day).cast("long") * DAY
-    return F.when(day.isNotNull(), midnight + since_midnight - _offset_seconds(time))
+    return F.unix_date(day).cast("long") * DAY + since_midnight - _offset_seconds(valid_time)
 
 
 def iso_date(day: Column) -> Column:

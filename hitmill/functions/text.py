@@ -5,9 +5,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The well-formed multi-byte sequences of UTF-8, from RFC 3629.
-_MULTI_BYTE_CHARACTER = (
-    r"[\xC2-\xDF][\x80-\xBF]"
+# The well-formed byte sequences of UTF-8, from RFC 3629.
+_VALID_BYTES = (
+    r"[\x00-\x7F]+"
+    r"|[\xC2-\xDF][\x80-\xBF]"
     r"|\xE0[\xA0-\xBF][\x80-\xBF]"
     r"|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}"
     r"|\xED[\x80-\x9F][\x80-\xBF]"
@@ -25,7 +26,7 @@ def drop_invalid_utf8(raw: Column) -> Column:
     """
     text = raw.cast("string")
     bytewise = F.decode(raw.cast("binary"), _ONE_CHARACTER_PER_BYTE)
-    kept = F.regexp_replace(bytewise, rf"({_MULTI_BYTE_CHARACTER})|[\x80-\xFF]", "$1")
+    kept = F.regexp_replace(bytewise, rf"({_VALID_BYTES})|[\x80-\xFF]", "$1")
     repaired = F.encode(kept, _ONE_CHARACTER_PER_BYTE).cast("string")
     return F.when(F.is_valid_utf8(text), text).otherwise(repaired)
 

@@ -13,8 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitmill.functions.clock import HOUR, HOURS_PER_WEEK
-from hitmill.operators.traffic import hourly_traffic
+from hitmill.functions.clock import HOUR, HOURS_PER_WEEK, period_of
 
 log = logging.getLogger(__name__)
 
@@ -44,9 +43,11 @@ def hourly_traffic_forecast(
     start = int(cutoff.timestamp()) // HOUR
     first, end = start - history_weeks * HOURS_PER_WEEK, start + weeks * HOURS_PER_WEEK
 
-    counts = np.zeros(end - first, dtype=np.int64)
-    for row in hourly_traffic(records).where(F.col("epoch_hour").between(first, end - 1)).collect():
-        counts[row.epoch_hour - first] = row.requests
+    # Hours outside the span share the null group; a filter would have each time parsed again.
+    hour = period_of(F.col("second"), HOUR)
+    in_span = F.when(hour.between(first, end - 1), hour - first)
+    requests = dict(records.groupBy(in_span).count().collect())
+    counts = np.array([requests.get(index, 0) for index in range(end - first)])
     history, actual = np.split(counts.reshape(-1, HOURS_PER_WEEK), [history_weeks])
 
     predicted = extrapolate_weeks(history, weeks)

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmill.functions import http
-from hitmill.functions.measures import sums
 from hitmill.operators.reports import add_month_name
 from hitmill.workspace import materialize
 
@@ -23,40 +22,38 @@ SIZE_BY_STATUS = "size_by_status"
 class Section:
     """One report of a sheet.
 
-    Rows are grouped by the column `item`. A `ranked` section keeps its largest groups; any other
-    lists all groups by item. With `skip_null`, rows without an item form no group.
+    Rows are grouped by `keys`, of which the first is the item. A `ranked` section keeps its largest
+    groups; any other lists them all by item. With `skip_null`, rows without an item form no group.
     """
 
     name: str
-    item: str | None
+    keys: tuple[str, ...]
     ranked: bool = False
     skip_null: bool = False
 
 
 RECORD_SECTIONS = (
-    Section("top_paths", "path", ranked=True),
-    Section("requests_per_day", "date", skip_null=True),
-    Section(HOSTS_PER_MONTH, "month", skip_null=True),
-    Section(NOT_FOUND, None),
-    Section("top_hosts", "host", ranked=True),
-    Section(SIZE_BY_STATUS, "status"),
+    Section("top_paths", ("path",), ranked=True),
+    Section("requests_per_day", ("date",), skip_null=True),
+    Section(HOSTS_PER_MONTH, ("month", "host"), skip_null=True),
+    Section(NOT_FOUND, ("status",)),
+    Section("top_hosts", ("host",), ranked=True),
+    Section(SIZE_BY_STATUS, ("status",)),
 )
 TABLE_SECTIONS = (
-    Section("top_requests", "request", ranked=True),
-    Section("requests_per_day", "log_date"),
-    Section(HOSTS_PER_MONTH, "month"),
-    Section(NOT_FOUND, None),
-    Section("top_hosts", "host", ranked=True),
-    Section(SIZE_BY_STATUS, "status"),
+    Section("top_requests", ("request",), ranked=True),
+    Section("requests_per_day", ("log_date",)),
+    Section(HOSTS_PER_MONTH, ("month", "host")),
+    Section(NOT_FOUND, ("status",)),
+    Section("top_hosts", ("host",), ranked=True),
+    Section(SIZE_BY_STATUS, ("status",)),
 )
 
 
 def table_sheet(stored: DataFrame, top: int = 10) -> DataFrame:
     """The six reports of the log table. The 404 count has its row even if the table is empty."""
     tallies = _tally(add_month_name(stored), TABLE_SECTIONS, by=())
-    none_found = stored.sparkSession.range(1, numPartitions=1).select(
-        F.lit(NOT_FOUND).alias("report"), F.lit(0).alias("rows")
-    )
+    none_found = stored.sparkSession.sql(f"SELECT '{NOT_FOUND}' AS report, 0 AS total")
     seeded = tallies.unionByName(none_found, allowMissingColumns=True)
     return _arrange(seeded, TABLE_SECTIONS, by=(), top=top)
 
@@ -72,56 +69,57 @@ def record_sheets(
 
 
 def _tally(rows: DataFrame, sections: Sequence[Section], by: Sequence[str]) -> DataFrame:
-    entries = F.inline(F.array(*map(_entry, sections)))
-    return (
-        rows.select(*by, entries)
-        .groupBy(*by, "report", "item", "host")
-        .agg(
-            F.count_if("counted").alias("rows"),
-            F.sum("size").alias("size_sum"),
-            F.count("size").alias("sizes"),
-        )
+    """Aggregate once for all sections, then hand each group to the sections that use its keys."""
+    key_sets = sorted({section.keys for section in sections})
+    columns = sorted({key for keys in key_sets for key in keys})
+    grouped_by = [F.when(F.grouping(column) == 0, column) for column in columns]
+    groups = rows.groupingSets([[*by, *keys] for keys in key_sets], *by, *columns).agg(
+        F.concat_ws(" ", *grouped_by).alias("grouped_by"),
+        F.count("*").alias("rows"),
+        F.avg("size_bytes").alias("mean_size"),
     )
+    entries = [
+        F.when(F.col("grouped_by") == " ".join(sorted(section.keys)), _entry(section))
+        for section in sections
+    ]
+    return groups.select(*by, F.inline(F.array(*entries))).where(F.col("report").isNotNull())
 
 
 def _entry(section: Section) -> Column:
-    """What one row adds to a section."""
-    item = F.col(section.item) if section.item else F.lit(None)
-    host = F.col("host") if section.name == HOSTS_PER_MONTH else F.lit(None)
-    size = F.col("size_bytes") if section.name == SIZE_BY_STATUS else F.lit(None)
-    counted = F.col("status") == http.NOT_FOUND if section.name == NOT_FOUND else F.lit(True)
-    return F.struct(
+    """What one group of rows adds to a section."""
+    key, nothing = F.col(section.keys[0]), F.lit(None)
+    item, total, mean_size = {
+        HOSTS_PER_MONTH: (key, F.col("host").isNotNull(), nothing),
+        NOT_FOUND: (nothing, F.when(key == http.NOT_FOUND, F.col("rows")).otherwise(0), nothing),
+        SIZE_BY_STATUS: (key, nothing, F.col("mean_size")),
+    }.get(section.name, (key, F.col("rows"), nothing))
+    entry = F.struct(
         F.lit(section.name).alias("report"),
         item.cast("string").alias("item"),
-        host.cast("string").alias("host"),
-        size.cast("double").alias("size"),
-        counted.alias("counted"),
+        total.cast("long").alias("total"),
+        mean_size.cast("double").alias("mean_size"),
     )
+    return F.when(key.isNotNull(), entry) if section.skip_null else entry
 
 
 def _arrange(
     tallies: DataFrame, sections: Sequence[Section], by: Sequence[str], top: int
 ) -> DataFrame:
-    report, item = F.col("report"), F.col("item")
-    skipped = report.isin([s.name for s in sections if s.skip_null]) & item.isNull()
-    ranked = report.isin([s.name for s in sections if s.ranked])
-    total = F.when(report == HOSTS_PER_MONTH, F.col("hosts")).when(
-        report != SIZE_BY_STATUS, F.col("rows")
-    )
-    groups = materialize(
-        tallies.where(~skipped)
-        .groupBy(*by, "report", "item")
-        .agg(F.count("host").alias("hosts"), *sums("rows", "size_sum", "sizes"))
-        .withColumns({"total": total, "mean_size": F.try_divide("size_sum", "sizes")})
+    items = materialize(
+        tallies.groupBy(*by, "report", "item").agg(
+            F.sum("total").alias("total"), F.max("mean_size").alias("mean_size")
+        )
     )
 
     # Spark cuts ranked sections to `top` before the shuffle. The other sections are bounded by the
-    # calendar or by the thousand possible statuses.
+    # table's days or by the thousand possible statuses.
+    report, item = F.col("report"), F.col("item")
+    ranked = report.isin([section.name for section in sections if section.ranked])
     section = Window.partitionBy(*by, "report")
     by_total = section.orderBy(F.desc("total"), item)
     by_item = section.orderBy(F.when(report == SIZE_BY_STATUS, item.cast("int")), item)
-    leaders = groups.where(ranked).withColumn("position", F.row_number().over(by_total))
-    listings = groups.where(~ranked).withColumn("position", F.row_number().over(by_item))
+    leaders = items.where(ranked).withColumn("position", F.row_number().over(by_total))
+    listings = items.where(~ranked).withColumn("position", F.row_number().over(by_item))
     return (
         leaders.where(F.col("position") <= top)
         .unionByName(listings)

@@ -16,7 +16,8 @@ def stream_ingest_logs(lines: DataFrame, table: str, schedule: Schedule) -> Stre
     log, so a replayed batch adds nothing. For the same reason, no other job may write to the table.
     """
     spark = lines.sparkSession
-    writer = schedule.writer(parse.stored_rows(lines)).format("parquet").partitionBy("log_date")
+    rows = parse.stored_rows(lines).hint("rebalance", "log_date")
+    writer = schedule.writer(rows).format("parquet").partitionBy("log_date")
 
     def result() -> DataFrame:
         spark.catalog.refreshTable(table)
