@@ -215,9 +215,7 @@ def _report_files(spark: SparkSession, args: Namespace) -> None:
 )
 def _report_each_file(spark: SparkSession, args: Namespace) -> None:
     """Give every file its own report, or by default all six."""
-    files = text.list_files(spark, args.source)
-    run = reports.report_from_uploads(files, args.name, args.csv, args.top, key="file_name")
-    _show(run.result, args)
+    _show(reports.report_each_file(spark, args.source, args.name, args.csv, args.top).result, args)
 
 
 @_command(

@@ -74,6 +74,14 @@ def period_of(position: Column, length: int) -> Column:
     return F.floor(position / length)
 
 
+def window_starts(second: Column, length: int, slide: int) -> Column:
+    """The starts of the windows that hold `second`; one starts at every multiple of `slide`."""
+    if not 0 < slide <= length:
+        raise ValueError("slide must be positive and no longer than the window")
+    first, last = period_of(second - length, slide) + 1, period_of(second, slide)
+    return F.sequence(first * slide, last * slide, F.lit(slide))
+
+
 def hour_of_week(epoch_hour: Column) -> Column:
     """0 for the first hour of a Monday in UTC, up to 167 for the last of a Sunday."""
     return F.pmod(epoch_hour + _HOURS_FROM_MONDAY_TO_EPOCH, F.lit(HOURS_PER_WEEK))

@@ -1,7 +1,7 @@
 """The Common Log Format: `host ident auth_user [time] "request" status size`.
 
-A line is *well-formed* if it starts in that form; whatever follows the size is its *tail*. It is a
-*full match* if the size also ends the line.
+A line is *well-formed* if it starts with an *entry* of that form; whatever follows the size is its
+*tail*. It is a *full match* if the whole line can be read as one entry.
 """
 
 from pyspark.sql import Column
@@ -12,21 +12,41 @@ FIELDS = ("host", "ident", "auth_user", "time", "request", "status_text", "size_
 # Time and request are the shortest texts that let the rest of the line fit. If the rest does not
 # fit after the first `] "`, it fits after no later one, so the groups are atomic and long junk
 # fails in linear time.
-_THROUGH_TIME = r'(?s)^(\S+) (\S+) (\S+) \[(?>((?>[^\]]*).*?)\] ")'
-WELL_FORMED = _THROUGH_TIME + r'((?>[^"]*).*?)" (\d{3}) (\S+)'
-FULL_MATCH = _THROUGH_TIME + r'(.*)" (\d{3}) (\S+)\z'
+_THROUGH_TIME = r'(?s)^\S+ \S+ \S+ \[(?>(?>[^\]]*).*?\] ")'
+WELL_FORMED = _THROUGH_TIME + r'(?>[^"]*).*?" \d\d\d \S+'
+FULL_MATCH = _THROUGH_TIME + r'.*" \d\d\d \S+\z'
 
-_GROUPS_APART = "\n$1\n$2\n$3\n$4\n$5\n$6\n$7\n"
+_BEFORE_TIME, _BEFORE_REQUEST, _BEFORE_STATUS = " [", '] "', '" '
 _INTEGER = r"^[+-]?\d+\z"
 
 
-def split_line(line: Column, pattern: str) -> Column:
-    """An array with the seven fields at indexes 1 to 7 and the tail at 8, or one element on a miss.
+def find_entry(line: Column, pattern: str) -> Column:
+    """An array that holds the line's entry, or nothing if `pattern` does not match."""
+    return F.regexp_extract_all(line, F.lit(pattern), 0)
 
-    A line cannot hold a line feed, which makes that a safe separator: the pattern runs once per
-    line instead of once per field.
+
+def entry_fields(entry: Column) -> dict[str, Column]:
+    """The `FIELDS` of an entry, as written.
+
+    Once a line is known to match, its fields are plain slices counted from both ends. The pattern
+    therefore runs once per line, and a query pays only for the fields that it reads.
     """
-    return F.split(F.regexp_replace(line, pattern, _GROUPS_APART), "\n")
+    names, numbers = F.substring_index(entry, " ", 3), F.substring_index(entry, " ", -2)
+    time_and_request = _without_ends(
+        entry,
+        F.octet_length(names) + len(_BEFORE_TIME),
+        F.octet_length(numbers) + len(_BEFORE_STATUS),
+    )
+    time = F.substring_index(time_and_request, _BEFORE_REQUEST, 1)
+    return {
+        "host": F.substring_index(entry, " ", 1),
+        "ident": F.substring_index(F.substring_index(names, " ", -2), " ", 1),
+        "auth_user": F.substring_index(names, " ", -1),
+        "time": time,
+        "request": _without_ends(time_and_request, F.octet_length(time) + len(_BEFORE_REQUEST), 0),
+        "status_text": F.substring_index(numbers, " ", 1),
+        "size_text": F.substring_index(numbers, " ", -1),
+    }
 
 
 def dash_as_zero(size_text: Column) -> Column:
@@ -39,3 +59,8 @@ def parse_size(size_text: Column, data_type: str) -> Column:
     return F.when(size_text == "-", 0).when(
         size_text.rlike(_INTEGER), size_text.try_cast(data_type)
     )
+
+
+def _without_ends(text: Column, leading_bytes: Column, trailing_bytes: Column | int) -> Column:
+    length = F.octet_length(text) - leading_bytes - trailing_bytes
+    return F.substring(text.cast("binary"), leading_bytes + 1, length).cast("string")

@@ -14,15 +14,10 @@ ANONYMOUS = "-"
 ADDRESS_DOMAIN = "(address)"
 
 # Extensions of the files that a browser fetches along with a page.
-_ASSET = r"(?i)\.(?:css|gif|ico|jpe?g|js|png|svg|webp|woff2?)\z"
+_ASSET_TYPES = ("css", "gif", "ico", "jpeg", "jpg", "js", "png", "svg", "webp", "woff", "woff2")
 _IPV4 = r"^\d+\.\d+\.\d+\.\d+\z"
 
 
-def request_tokens(request: Column) -> Column:
-    """The runs without white space: normally method, path and protocol."""
-    return F.regexp_extract_all(request, F.lit(r"\S+"), 0)
-
-
 def without_query(path: Column) -> Column:
     return F.substring_index(path, "?", 1)
 
@@ -32,7 +27,7 @@ def is_page(resource: Column) -> Column:
 
 
 def is_asset(resource: Column) -> Column:
-    return resource.rlike(_ASSET)
+    return F.lower(F.substring_index(resource, ".", -1)).isin(*_ASSET_TYPES)
 
 
 def is_failure(status: Column) -> Column:

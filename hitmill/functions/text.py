@@ -1,5 +1,7 @@
 """Decoding and splitting of text that may not be valid UTF-8."""
 
+from functools import reduce
+from operator import or_
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -17,6 +19,7 @@ _VALID_BYTES = (
     r"|\xF4[\x80-\x8F][\x80-\xBF]{2}"
 )
 _ONE_CHARACTER_PER_BYTE = "ISO-8859-1"
+_IRREGULAR_SPACING = ("  ", "\t", "\n", "\v", "\f", "\r")
 
 
 def drop_invalid_utf8(raw: Column) -> Column:
@@ -36,6 +39,13 @@ def split_lines(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*)(?:\r\n?|\n)?"), 1)
 
 
+def split_words(text: Column) -> Column:
+    """The runs without white space; null if there are none. Only odd spacing costs a regex."""
+    is_irregular = reduce(or_, map(text.contains, _IRREGULAR_SPACING))
+    single_spaced = F.when(is_irregular, F.regexp_replace(text, r"\s+", " ")).otherwise(text)
+    return F.split(empty_as_null(F.trim(single_spaced)), " ")
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else, as host names are compared."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

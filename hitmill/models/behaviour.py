@@ -11,26 +11,27 @@ def count_behaviour(records: DataFrame, *keys: str) -> DataFrame:
 
     One pass aggregates by path and by minute side by side, which also spreads out a hot host.
     """
-    resource, path, minute = F.col("resource"), F.col("path"), F.col("minute")
-    counts = {
-        "requests": F.count("*"),
-        "page_views": F.count("page"),
-        "assets": F.count_if(http.is_asset(resource)),
-        "robots_txt": F.count_if(resource == "/robots.txt"),
-        "head_requests": F.count_if(F.col("method") == "HEAD"),
-        "with_login": F.count_if(F.col("auth_user") != http.ANONYMOUS),
-        "not_modified": measures.count_status(http.NOT_MODIFIED),
-        "unauthorized": measures.count_status(http.UNAUTHORIZED),
-        "not_found": measures.not_found(),
+    resource, status = F.col("resource"), F.col("status")
+    kinds = {
+        "requests": F.lit(True),
+        "page_views": F.col("page").isNotNull(),
+        "assets": http.is_asset(resource),
+        "robots_txt": resource == "/robots.txt",
+        "head_requests": F.col("method") == "HEAD",
+        "with_login": F.col("auth_user") != http.ANONYMOUS,
+        "not_modified": status == http.NOT_MODIFIED,
+        "unauthorized": status == http.UNAUTHORIZED,
+        "not_found": status == http.NOT_FOUND,
     }
+    path, minute = F.col("path"), F.col("minute")
     partial = (
-        records.withColumn("minute", clock.period_of(F.col("second"), clock.MINUTE))
+        records.withColumns({**kinds, "minute": clock.period_of(F.col("second"), clock.MINUTE)})
         .groupingSets([[*keys, path], [*keys, minute]], *keys, path, minute)
-        .agg(*(count.alias(name) for name, count in counts.items()))
+        .agg(*(F.count_if(name).alias(name) for name in kinds))
     )
     per_minute = F.when(minute.isNotNull(), F.col("requests")).otherwise(0)
     return partial.groupBy(*keys).agg(
-        *(measures.sum_where(path.isNotNull(), name).alias(name) for name in counts),
+        *(measures.sum_where(path.isNotNull(), name).alias(name) for name in kinds),
         F.count(path).alias("distinct_paths"),
         F.count(minute).alias("active_minutes"),
         F.max(per_minute).alias("peak_per_minute"),

@@ -5,59 +5,79 @@ one query, which shuffles the edges once, before the values go to shared storage
 aggregations combine within tasks first, and Spark splits the skewed keys of the join.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitmill.session import session_settings
 from hitmill.workspace import materialize
 
 _STEPS_PER_QUERY = 8
+_STEP_SETTINGS = {
+    # A few values fan out to many edges, so even a small shuffle is worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # All steps can then share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 
 
 def page_rank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
-    """The PageRank `score` of every `node`; edges carry their `share` of the source's weight.
+    """The PageRank `score` of every `node`, along edges that have a `weight`.
 
-    Iteration ends when a step changes no score by more than the fraction `tolerance`.
+    Iteration ends when a step changes no score by more than the fraction `tolerance`. It works on
+    numbered nodes, so that the many steps do not shuffle and compare names.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    nodes = materialize(nodes.select("node"))
-    edges = materialize(_without_dead_ends(nodes, edges))
+    edges = materialize(edges)
+    nodes = materialize(
+        edges.select(F.col("source").alias("node"), "weight")
+        .unionByName(nodes.select("node"), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.sum("weight").alias("outflow"))
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+    walk = materialize(_random_walk(nodes, edges))
 
     inflow = F.coalesce(F.sum(F.col("score") * F.col("share")), F.lit(0.0))
     score = (1 - damping + damping * inflow).alias("score")
     earlier = F.max(F.when(F.col("share").isNull(), F.col("score"))).alias("earlier")
     change = F.max(F.abs(F.col("earlier") / F.col("score") - 1))
-    is_real = F.col("node").isNotNull()
+    real_score = F.when(F.col("node").isNotNull(), F.col("score"))
 
-    scores = edges.where(F.col("share").isNull()).select(
+    start = walk.where(F.col("share").isNull()).select(
         F.col("source").alias("node"), F.lit(1.0).alias("score")
     )
-    while True:
-        scores = _propagate(scores, edges, score, earlier)
-        moved, total = scores.agg(change, F.sum(F.when(is_real, F.col("score")))).first()
+    for _, scores in _propagate(start, walk, score, earlier):
+        moved, total = scores.agg(change, F.sum(real_score)).first()
         if moved <= tolerance:
-            return scores.where(is_real).select("node", (F.col("score") / total).alias("score"))
+            break
+    named = nodes.join(scores.withColumnRenamed("node", "number"), "number")
+    return named.select("node", (F.col("score") / total).alias("score"))
 
 
 def breadth_first(roots: DataFrame, edges: DataFrame) -> DataFrame:
-    """Every `node` reachable from `roots`, its `depth`, and the least node one step before it."""
+    """Every `node` reachable from `roots`, its `depth`, and `via`, the least node a step before."""
+    edges = materialize(edges.select("source", "target"))
     reachable = roots.select("node").union(edges.select("target")).distinct()
-    edges = materialize(edges.select("source", "target").union(_loops(reachable)))
+    steps = materialize(edges.union(_loops(reachable)))
 
-    stays = F.col("source") == F.col("target")
-    onward = F.struct((F.col("route.depth") + 1).alias("depth"), F.col("source").alias("via"))
-    best_route = F.min(F.when(stays, F.col("route")).otherwise(onward)).alias("route")
-    nowhere = F.lit(None).cast(roots.schema["node"].dataType)
+    moves = (F.col("source") != F.col("target")).cast("int")
+    depth = F.min(F.col("depth") + moves).alias("depth")
+    for taken, depths in _propagate(roots.withColumn("depth", F.lit(0)), steps, depth):
+        if depths.where(F.col("depth") == taken).isEmpty():
+            break
 
-    routes = roots.withColumn("route", F.struct(F.lit(0).alias("depth"), nowhere.alias("via")))
-    for steps in count(_STEPS_PER_QUERY, _STEPS_PER_QUERY):
-        routes = _propagate(routes, edges, best_route)
-        if routes.where(F.col("route.depth") == steps).isEmpty():
-            return routes.select("node", "route.*")
+    arrivals = (
+        edges.join(depths.withColumnRenamed("node", "source"), "source")
+        .groupBy(F.col("target").alias("node"), (F.col("depth") + 1).alias("depth"))
+        .agg(F.min("source").alias("via"))
+    )
+    return depths.join(arrivals, ["node", "depth"], "left")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -76,7 +96,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ranked = edges.where(F.col("source") == F.col("target")).select(
             node, F.struct(F.xxhash64(F.lit(seed), "source").alias("hash"), node).alias("leader")
         )
-        leaders = _propagate(ranked, edges, F.min("leader").alias("leader"))
+        _, leaders = next(_propagate(ranked, edges, F.min("leader").alias("leader")))
         merges.append(leaders.select("node", F.col("leader.node").alias("component")))
         edges = _relabel(_relabel(edges, "source", merges[-1]), "target", merges[-1])
 
@@ -86,11 +106,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _propagate(values: DataFrame, edges: DataFrame, *combine: Column) -> DataFrame:
-    for _ in range(_STEPS_PER_QUERY):
-        sent = edges.join(values, F.col("source").eqNullSafe(F.col("node")))
-        values = sent.groupBy(F.col("target").alias("node")).agg(*combine)
-    return materialize(values)
+def _propagate(
+    values: DataFrame, edges: DataFrame, *combine: Column
+) -> Iterator[tuple[int, DataFrame]]:
+    """Keep sending values along edges. After each query, yield the steps so far and the values."""
+    # The null-safe key also gives the values a shuffle of their own, without which Spark could not
+    # split a hub's edges.
+    from_node = F.col("source").eqNullSafe(F.col("node"))
+    for taken in count(_STEPS_PER_QUERY, _STEPS_PER_QUERY):
+        for _ in range(_STEPS_PER_QUERY):
+            sent = edges.join(values, from_node)
+            values = sent.groupBy(F.col("target").alias("node")).agg(*combine)
+        with session_settings(edges.sparkSession, _STEP_SETTINGS):
+            values = materialize(values)
+        yield taken, values
 
 
 def _loops(nodes: DataFrame) -> DataFrame:
@@ -98,20 +127,24 @@ def _loops(nodes: DataFrame) -> DataFrame:
     return nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
 
 
-def _without_dead_ends(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Lead dead ends to an extra, null node that links to all others, and add loops with no share.
+def _random_walk(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Edges between node numbers with their `share` of the source's outflow, and loops with none.
 
-    The extra node adds the same amount to every score, which leaves their proportions right and
-    saves summing up the dead ends after every step.
+    Dead ends lead to an extra, null node that links to all others. It adds the same amount to every
+    score, which leaves their proportions right and saves summing up the dead ends after each step.
     """
-    node, extra = F.col("node"), F.lit(None)
-    dead_ends = nodes.join(edges, node == F.col("source"), "left_anti")
-    extra_node = nodes.sparkSession.range(1, numPartitions=1).select(extra)
+    sources = nodes.select(F.col("node").alias("source"), F.col("number").alias("start"), "outflow")
+    targets = nodes.select(F.col("node").alias("target"), F.col("number").alias("end"))
+    links = edges.join(sources, "source").join(targets, "target")
+
+    number, extra = F.col("number"), F.lit(None)
+    extra_node = nodes.sparkSession.range(1, numPartitions=1).select(extra.alias("node"))
     return (
-        edges.select("source", "target", "share")
-        .union(dead_ends.select(node, extra, F.lit(1.0)))
-        .union(nodes.select(extra, node, F.try_divide(F.lit(1.0), F.lit(nodes.count()))))
-        .unionByName(_loops(nodes.union(extra_node)), allowMissingColumns=True)
+        links.select("start", "end", F.col("weight") / F.col("outflow"))
+        .union(nodes.where(F.col("outflow").isNull()).select(number, extra, F.lit(1.0)))
+        .union(nodes.select(extra, number, F.lit(1 / max(nodes.count(), 1))))
+        .toDF("source", "target", "share")
+        .unionByName(_loops(extra_node.union(nodes.select(number))), allowMissingColumns=True)
     )
 
 

@@ -3,14 +3,14 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.operators import graphs
 from hitmill.operators.overlap import overlapping_pairs
 from hitmill.operators.parse import page_views
 from hitmill.operators.sessions import MAX_IDLE
-from hitmill.operators.windows import drop_borrowed, in_blocks
+from hitmill.operators.windows import with_previous
 from hitmill.workspace import materialize
 
 HOME_PAGE = "/"
@@ -27,32 +27,34 @@ def transitions(views: DataFrame, max_idle: int = MAX_IDLE) -> DataFrame:
     A move joins two neighbouring views at most `max_idle` seconds apart. Views within one second
     are taken in byte order of their pages.
     """
-    order = Window.partitionBy("host", "block").orderBy("second", "page")
-    recent = F.col("second") - F.lag("second").over(order) <= max_idle
-    moves = in_blocks(views, "second", max_idle).withColumn(
-        "from_page", F.when(recent, F.lag("page").over(order))
-    )
+    from_page, to_page = F.col("previous.page"), F.col("page")
     return (
-        drop_borrowed(moves)
-        .where(F.col("from_page") != F.col("page"))
-        .select("host", "second", "from_page", F.col("page").alias("to_page"))
+        with_previous(views, "host", "second", "page")
+        .where((from_page != to_page) & (F.col("second") - F.col("previous.second") <= max_idle))
+        .select("host", "second", from_page.alias("from_page"), to_page.alias("to_page"))
     )
 
 
 def page_transitions(records: DataFrame, max_idle: int = MAX_IDLE) -> DataFrame:
     """Per pair of pages: the moves, the hosts that made them and their share of all departures."""
-    links = (
+    links = materialize(
         transitions(distinct_views(records), max_idle)
         .groupBy("from_page", "to_page")
         .agg(F.count("*").alias("transitions"), F.count_distinct("host").alias("unique_hosts"))
     )
-    return _with_share(links, "from_page")
+    # A join, not a window: a hub may link to every page, and only a join can split it.
+    departures = links.groupBy("from_page").agg(F.sum("transitions").alias("departures"))
+    return (
+        links.join(materialize(departures), "from_page")
+        .withColumn("share", F.col("transitions") / F.col("departures"))
+        .drop("departures")
+    )
 
 
 def page_rank(records: DataFrame, damping: float = 0.85, max_idle: int = MAX_IDLE) -> DataFrame:
     """The PageRank of every viewed page, with links weighted by the moves that visitors made."""
     pages, links = _page_graph(records, max_idle)
-    return graphs.page_rank(pages, _with_share(links, "source"), damping).toDF("page", "score")
+    return graphs.page_rank(pages, links, damping).toDF("page", "score")
 
 
 def click_depth(records: DataFrame, home: str = HOME_PAGE, max_idle: int = MAX_IDLE) -> DataFrame:
@@ -95,14 +97,6 @@ def _page_graph(records: DataFrame, max_idle: int) -> tuple[DataFrame, DataFrame
     links = (
         transitions(views, max_idle)
         .groupBy(F.col("from_page").alias("source"), F.col("to_page").alias("target"))
-        .agg(F.count("*").alias("transitions"))
+        .agg(F.count("*").alias("weight"))
     )
     return views.select(F.col("page").alias("node")).distinct(), links
-
-
-def _with_share(links: DataFrame, origin: str) -> DataFrame:
-    """Add each link's `share` of its origin's moves: by a join, as a hub may link to every page."""
-    links = materialize(links)
-    departures = materialize(links.groupBy(origin).agg(F.sum("transitions").alias("departures")))
-    share = F.col("transitions") / F.col("departures")
-    return links.join(departures, origin).withColumn("share", share).drop("departures")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.functions import clock, grammar, http
-from hitmill.functions.text import empty_as_null
+from hitmill.functions.text import empty_as_null, split_words
 
 RAW_COLUMNS = ("host", "ident", "auth_user", "time", "request", "status", "size_text")
 STORED_COLUMNS = ("host", "ident", "auth_user", "request", "status", "size_bytes", "log_date")
@@ -41,15 +41,12 @@ def keep_wellformed(lines: DataFrame) -> DataFrame:
 
 def add_fields(lines: DataFrame, pattern: str = grammar.WELL_FORMED) -> DataFrame:
     """Add the seven fields and the `tail` as written; all are null if `pattern` does not match."""
-    split = lines.withColumn("_parts", grammar.split_line(F.col("line"), pattern))
-    names = enumerate((*grammar.FIELDS, "tail"), start=1)
-    fields = {name: F.get("_parts", index) for index, name in names}
-    return _computed_once(split, "_parts").withColumns(fields).drop("_parts")
+    return _with_fields(lines, F.explode_outer(grammar.find_entry(F.col("line"), pattern)))
 
 
 def extract_fields(lines: DataFrame) -> DataFrame:
     """Keep the well-formed lines and add their fields as written."""
-    return add_fields(lines).where(is_wellformed())
+    return _with_fields(lines, F.explode(grammar.find_entry(F.col("line"), grammar.WELL_FORMED)))
 
 
 def extract_fields_strict(lines: DataFrame) -> DataFrame:
@@ -103,7 +100,7 @@ def split_request(rows: DataFrame) -> DataFrame:
         "protocol": F.get("_tokens", 2),
         "resource": http.without_query(path),
     }
-    tokenized = rows.withColumn("_tokens", http.request_tokens(F.col("request")))
+    tokenized = rows.withColumn("_tokens", split_words(F.col("request")))
     return tokenized.withColumns(parts).drop("_tokens")
 
 
@@ -165,6 +162,12 @@ def stored_rows(lines: DataFrame, *keep: str) -> DataFrame:
     return to_processed(extract_fields_strict(lines), *keep)
 
 
+def _with_fields(lines: DataFrame, entry: Column) -> DataFrame:
+    fields = grammar.entry_fields(F.col("_entry"))
+    tail = F.substr("line", F.length("_entry") + 1)
+    return lines.withColumn("_entry", entry).withColumns({**fields, "tail": tail}).drop("_entry")
+
+
 def _computed_once(frame: DataFrame, column: str) -> DataFrame:
     """Keep later filters on a costly column from computing it again.
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitmill.functions import http
+from hitmill.functions import measures
 from hitmill.operators.reports import add_month_name
 from hitmill.workspace import materialize
 
@@ -20,33 +20,33 @@ SIZE_BY_STATUS = "size_by_status"
 
 @dataclass(frozen=True)
 class Section:
-    """One report of a sheet.
+    """One report of a sheet, which groups the rows by the column `item` or not at all.
 
-    Rows are grouped by `keys`, of which the first is the item. A `ranked` section keeps its largest
-    groups; any other lists them all by item. With `skip_null`, rows without an item form no group.
+    A `ranked` section keeps its largest groups; any other lists them all by item. With `skip_null`,
+    rows without an item form no group.
     """
 
     name: str
-    keys: tuple[str, ...]
+    item: str | None = None
     ranked: bool = False
     skip_null: bool = False
 
 
 RECORD_SECTIONS = (
-    Section("top_paths", ("path",), ranked=True),
-    Section("requests_per_day", ("date",), skip_null=True),
-    Section(HOSTS_PER_MONTH, ("month", "host"), skip_null=True),
-    Section(NOT_FOUND, ("status",)),
-    Section("top_hosts", ("host",), ranked=True),
-    Section(SIZE_BY_STATUS, ("status",)),
+    Section("top_paths", "path", ranked=True),
+    Section("requests_per_day", "date", skip_null=True),
+    Section(HOSTS_PER_MONTH, "month", skip_null=True),
+    Section(NOT_FOUND),
+    Section("top_hosts", "host", ranked=True),
+    Section(SIZE_BY_STATUS, "status"),
 )
 TABLE_SECTIONS = (
-    Section("top_requests", ("request",), ranked=True),
-    Section("requests_per_day", ("log_date",)),
-    Section(HOSTS_PER_MONTH, ("month", "host")),
-    Section(NOT_FOUND, ("status",)),
-    Section("top_hosts", ("host",), ranked=True),
-    Section(SIZE_BY_STATUS, ("status",)),
+    Section("top_requests", "request", ranked=True),
+    Section("requests_per_day", "log_date"),
+    Section(HOSTS_PER_MONTH, "month"),
+    Section(NOT_FOUND),
+    Section("top_hosts", "host", ranked=True),
+    Section(SIZE_BY_STATUS, "status"),
 )
 
 
@@ -69,59 +69,55 @@ def record_sheets(
 
 
 def _tally(rows: DataFrame, sections: Sequence[Section], by: Sequence[str]) -> DataFrame:
-    """Aggregate once for all sections, then hand each group to the sections that use its keys."""
-    key_sets = sorted({section.keys for section in sections})
-    columns = sorted({key for keys in key_sets for key in keys})
-    grouped_by = [F.when(F.grouping(column) == 0, column) for column in columns]
-    groups = rows.groupingSets([[*by, *keys] for keys in key_sets], *by, *columns).agg(
-        F.concat_ws(" ", *grouped_by).alias("grouped_by"),
-        F.count("*").alias("rows"),
-        F.avg("size_bytes").alias("mean_size"),
+    """Aggregate once for all sections. A month still has one row for each `visitor`."""
+    report = F.col("report")
+    total = F.when(report == NOT_FOUND, measures.not_found()).otherwise(F.count("*"))
+    groups = F.inline(F.array(*map(_group_in, sections)))
+    return materialize(
+        rows.select(*by, groups, "status", "size_bytes")
+        .where(report.isNotNull())
+        .groupBy(*by, "report", "item", "visitor")
+        .agg(
+            F.when(report != SIZE_BY_STATUS, total).alias("total"),
+            F.when(report == SIZE_BY_STATUS, F.avg("size_bytes")).alias("mean_size"),
+        )
     )
-    entries = [
-        F.when(F.col("grouped_by") == " ".join(sorted(section.keys)), _entry(section))
-        for section in sections
-    ]
-    return groups.select(*by, F.inline(F.array(*entries))).where(F.col("report").isNotNull())
-
-
-def _entry(section: Section) -> Column:
-    """What one group of rows adds to a section."""
-    key, nothing = F.col(section.keys[0]), F.lit(None)
-    item, total, mean_size = {
-        HOSTS_PER_MONTH: (key, F.col("host").isNotNull(), nothing),
-        NOT_FOUND: (nothing, F.when(key == http.NOT_FOUND, F.col("rows")).otherwise(0), nothing),
-        SIZE_BY_STATUS: (key, nothing, F.col("mean_size")),
-    }.get(section.name, (key, F.col("rows"), nothing))
-    entry = F.struct(
+
+
+def _group_in(section: Section) -> Column:
+    """The group of a section that a row counts for, if any."""
+    item = F.col(section.item) if section.item else F.lit(None)
+    visitor = F.col("host") if section.name == HOSTS_PER_MONTH else F.lit(None)
+    group = F.struct(
         F.lit(section.name).alias("report"),
         item.cast("string").alias("item"),
-        total.cast("long").alias("total"),
-        mean_size.cast("double").alias("mean_size"),
+        visitor.cast("string").alias("visitor"),
     )
-    return F.when(key.isNotNull(), entry) if section.skip_null else entry
+    return F.when(item.isNotNull(), group) if section.skip_null else group
 
 
 def _arrange(
     tallies: DataFrame, sections: Sequence[Section], by: Sequence[str], top: int
 ) -> DataFrame:
-    items = materialize(
-        tallies.groupBy(*by, "report", "item").agg(
-            F.sum("total").alias("total"), F.max("mean_size").alias("mean_size")
-        )
+    report, item = F.col("report"), F.col("item")
+    ranked = report.isin([section.name for section in sections if section.ranked])
+    total = F.when(report == HOSTS_PER_MONTH, F.count("visitor")).otherwise(F.sum("total"))
+    listed = (
+        tallies.where(~ranked)
+        .groupBy(*by, "report", "item")
+        .agg(total.alias("total"), F.max("mean_size").alias("mean_size"))
     )
 
     # Spark cuts ranked sections to `top` before the shuffle. The other sections are bounded by the
     # table's days or by the thousand possible statuses.
-    report, item = F.col("report"), F.col("item")
-    ranked = report.isin([section.name for section in sections if section.ranked])
     section = Window.partitionBy(*by, "report")
     by_total = section.orderBy(F.desc("total"), item)
     by_item = section.orderBy(F.when(report == SIZE_BY_STATUS, item.cast("int")), item)
-    leaders = items.where(ranked).withColumn("position", F.row_number().over(by_total))
-    listings = items.where(~ranked).withColumn("position", F.row_number().over(by_item))
     return (
-        leaders.where(F.col("position") <= top)
-        .unionByName(listings)
+        tallies.where(ranked)
+        .drop("visitor")
+        .withColumn("position", F.row_number().over(by_total))
+        .where(F.col("position") <= top)
+        .unionByName(listed.withColumn("position", F.row_number().over(by_item)))
         .select(*by, "report", "position", "item", "total", "mean_size")
     )

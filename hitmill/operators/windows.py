@@ -1,7 +1,7 @@
 """Windows over time that stay small however much traffic one key has.
 
 A window partitioned by host alone puts a proxy's whole history into one task. These helpers cut
-time into blocks and lend each block the rows just before it, so that blocks work independently.
+time into blocks that are worked on independently, and mend the seams between them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,27 +9,28 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitmill.functions.clock import period_of
+from hitmill.functions.clock import MINUTE, period_of
 
 _REACHES_PER_BLOCK = 8
 
 
-def in_blocks(frame: DataFrame, position: str, reach: int) -> DataFrame:
-    """Add `block` and `borrowed`, so that every row finds the `reach` positions before it.
+def with_previous(frame: DataFrame, key: str, second: str, tie_break: str) -> DataFrame:
+    """Add `previous`: the `second` and `tie_break` of the key's row before; null for its first.
 
-    Rows near the end of a block are repeated in the next one, where they are marked as borrowed.
-    Partition a window by `block`, then drop the borrowed rows.
+    Rows are ordered within each minute. Only the first and last of a minute then meet the key's
+    other rows, which makes at most 2,880 a day.
     """
-    length = _REACHES_PER_BLOCK * max(reach, 1)
-    own = period_of(F.col(position), length)
-    furthest = period_of(F.col(position) + reach, length)
-    blocks = frame.withColumn("block", F.explode(F.sequence(own, furthest)))
-    return blocks.withColumn("borrowed", F.col("block") != own)
-
+    row = F.struct(second, tie_break)
+    minute = F.col("_minute")
+    within_minute = Window.partitionBy(key, minute).orderBy(second, tie_break)
+    paired = frame.withColumn("_minute", period_of(F.col(second), MINUTE)).withColumns(
+        {"previous": F.lag(row).over(within_minute), "_next": F.lead(second).over(within_minute)}
+    )
 
-def drop_borrowed(frame: DataFrame) -> DataFrame:
-    """Undo `in_blocks`."""
-    return frame.where(~F.col("borrowed")).drop("block", "borrowed")
+    is_inner = F.col("previous").isNotNull() & F.col("_next").isNotNull()
+    across_minutes = Window.partitionBy(key, F.when(is_inner, minute)).orderBy(second, tie_break)
+    previous = F.coalesce("previous", F.lag(row).over(across_minutes))
+    return paired.withColumn("previous", previous).drop("_minute", "_next")
 
 
 def trailing_sums(
@@ -37,8 +38,16 @@ def trailing_sums(
 ) -> DataFrame:
     """Per key, sum columns from `reach` positions before each row through the row itself.
 
-    `columns` maps each new column to the one that it sums.
+    `columns` maps each new column to the one that it sums. Rows near the end of a block are lent
+    to the next one, so that each block finds all that it needs.
     """
-    window = Window.partitionBy(*keys, "block").orderBy(position).rangeBetween(-reach, 0)
-    totals = {name: F.sum(source).over(window) for name, source in columns.items()}
-    return drop_borrowed(in_blocks(frame, position, reach).withColumns(totals))
+    length = _REACHES_PER_BLOCK * max(reach, 1)
+    own = period_of(F.col(position), length)
+    furthest = period_of(F.col(position) + reach, length)
+    window = Window.partitionBy(*keys, "_block").orderBy(position).rangeBetween(-reach, 0)
+    return (
+        frame.withColumn("_block", F.explode(F.sequence(own, furthest)))
+        .withColumns({name: F.sum(source).over(window) for name, source in columns.items()})
+        .where(F.col("_block") == own)
+        .drop("_block")
+    )

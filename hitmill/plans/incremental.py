@@ -8,6 +8,7 @@ every line is loaded exactly once.
 
 import logging
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -18,14 +19,16 @@ from hitmill.operators.parse import stored_rows
 from hitmill.plans.load import count_table_rows
 from hitmill.sources import log_table
 from hitmill.sources.journal import Journal
-from hitmill.sources.location import Location
-from hitmill.sources.text import list_files, literal_path, scan_log_lines
+from hitmill.sources.location import Location, literal_path
+from hitmill.sources.text import list_files, scan_log_lines
+from hitmill.workspace import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
 JOURNAL_FOLDER = "_loads"
 
 _HISTORY_SCHEMA = "run_no INT, log_date STRING, new_rows BIGINT, total_rows BIGINT"
+_CONCURRENT_MOVES = 16
 
 
 def load_new_files(
@@ -52,18 +55,9 @@ def load_new_files(
             journal.mark_applied(entry)
 
     apply_entries()
-    new_files = _unloaded_files(spark, landing, journal)
-    # Spark's reader takes its files as a list, so the names of the new ones are collected.
-    paths = [literal_path(file.file_name) for file in new_files.collect()]
-    if paths:
-        number = journal.next_number()
-        with journal.drafting(number) as draft:
-            new_files.write.parquet(str(draft / "files"))
-            with _staging_table(spark, table, draft / "rows") as staged:
-                log_table.append_rows(stored_rows(scan_log_lines(spark, paths)), staged)
-                growth = _growth(spark.table(table), spark.table(staged))
-                growth.withColumn("run_no", F.lit(number + 1)).write.parquet(str(draft / "days"))
-        apply_entries()
+    with temporary_tables(spark):
+        _stage_files(_unloaded_files(spark, landing, journal), table, journal)
+    apply_entries()
     return count_table_rows(spark, table)
 
 
@@ -81,6 +75,21 @@ def _unloaded_files(spark: SparkSession, landing: str, journal: Journal) -> Data
     return landed.join(loaded, landed.columns, "left_anti")
 
 
+def _stage_files(files: DataFrame, table: str, journal: Journal) -> None:
+    """Write the journal entry for `files`, unless there are none."""
+    spark = files.sparkSession
+    # Spark's reader takes its files as a list, so the names of the new ones are collected.
+    paths = [literal_path(file.file_name) for file in files.select("file_name").collect()]
+    if not paths:
+        return
+    number = journal.next_number()
+    with journal.drafting(number) as draft, _staging_table(spark, table, draft / "rows") as staged:
+        files.write.parquet(str(draft / "files"))
+        log_table.append_rows(stored_rows(scan_log_lines(spark, paths)), staged)
+        growth = _growth(*(log_table.scan_log_table(spark, name) for name in (table, staged)))
+        growth.withColumn("run_no", F.lit(number + 1)).write.parquet(str(draft / "days"))
+
+
 @contextmanager
 def _staging_table(spark: SparkSession, table: str, folder: Location) -> Iterator[str]:
     """A passing name for `folder`, laid out like `table`: Spark buckets only catalog tables."""
@@ -94,19 +103,25 @@ def _staging_table(spark: SparkSession, table: str, folder: Location) -> Iterato
 
 
 def _growth(held: DataFrame, new: DataFrame) -> DataFrame:
-    same_days = log_table.on_days(held, "log_date", log_table.days_of(new, "log_date"))
+    gains = materialize(new.groupBy("log_date").count())
+    same_days = log_table.on_days(held, "log_date", log_table.days_of(gains, "log_date"))
     return (
-        new.withColumn("is_new", F.lit(True))
-        .unionByName(same_days, allowMissingColumns=True)
+        gains.withColumn("new_rows", F.col("count"))
+        .unionByName(same_days.groupBy("log_date").count(), allowMissingColumns=True)
         .groupBy("log_date")
-        .agg(F.count("is_new").alias("new_rows"), F.count("*").alias("total_rows"))
+        .agg(F.sum("new_rows").alias("new_rows"), F.sum("count").alias("total_rows"))
     )
 
 
-def _move_days(staged: Location, table_folder: Location, on_progress: Callable[[str], None]) -> None:
-    for day in staged.data_names():
-        source, target = staged / day, table_folder / day
-        target.make_folder()
-        for name in source.data_names():
-            (source / name).move_to(target / name)
-        on_progress(day)
+def _move_days(staged: Location, table: Location, on_progress: Callable[[str], None]) -> None:
+    """A day that the table lacks moves as one folder; otherwise its files join the others."""
+    with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+        for day in staged.data_names():
+            source, target = staged / day, table / day
+            if target.exists():
+                names = source.data_names()
+                for move in [pool.submit((source / name).move_to, target / name) for name in names]:
+                    move.result()
+            else:
+                source.move_to(target)
+            on_progress(day)

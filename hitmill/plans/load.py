@@ -45,7 +45,7 @@ def raw_log_view(spark: SparkSession, source: Paths, name: str = "raw_logs") ->
 
 def count_table_rows(spark: SparkSession, table: str) -> int:
     """Count and log the table's rows, as the check that ends every load."""
-    rows = row_total(spark.table(table)).first().total_rows
+    rows = row_total(log_table.scan_log_table(spark, table)).first().total_rows
     log.info("%s holds %d rows", table, rows)
     return rows
 

@@ -22,7 +22,7 @@ def describe_days(spark: SparkSession, table: str) -> DataFrame:
     """Per day of the table: its rows, distinct hosts, bytes and data files."""
     day_column = log_table.table_layout(spark, table).day_column
     return (
-        spark.table(table)
+        log_table.scan_log_table(spark, table)
         .groupBy(day_column)
         .agg(
             *measures.control_totals(),
@@ -71,12 +71,13 @@ def expire_old_days(spark: SparkSession, table: str, cutoff: date) -> DataFrame:
     Null, junk and impossible keys never expire. Returns the rows of each day before and after.
     """
     expired = F.coalesce(clock.calendar_day(F.col("log_date")) < cutoff, F.lit(False))
-    before = materialize(spark.table(table).groupBy("log_date").count())
+    before = materialize(log_table.scan_log_table(spark, table).groupBy("log_date").count())
     days = log_table.days_of(before.where(expired), "log_date")
     log_table.drop_days(spark, table, days)
     log.info("dropped %d days of %s", len(days), table)
 
-    after = spark.table(table).groupBy("log_date").agg(F.count("*").alias("left"))
+    left = log_table.scan_log_table(spark, table)
+    after = left.groupBy("log_date").agg(F.count("*").alias("left"))
     return (
         before.unionByName(after, allowMissingColumns=True)
         .fillna(0, ["count", "left"])

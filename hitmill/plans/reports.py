@@ -16,7 +16,7 @@ from hitmill.plans.load import ingest_logs
 from hitmill.session import session_settings
 from hitmill.sources.csv import export_report_csv, write_csv
 from hitmill.sources.log_table import DEFAULT_BUCKETS, scan_log_table
-from hitmill.sources.text import Paths, scan_log_lines_lenient, spread_lines
+from hitmill.sources.text import Paths, scan_lines_by_file, scan_log_lines_lenient, stretch_of_line
 from hitmill.sources.uploads import scan_upload_lines
 from hitmill.workspace import freeze
 
@@ -75,21 +75,23 @@ def report_from_files(
     return _report_on_lines(scan_log_lines_lenient(spark, source), report, output)
 
 
-def report_from_uploads(
-    uploads: DataFrame,
+def report_each_file(
+    spark: SparkSession,
+    source: Paths,
     name: str | None = None,
     output: str | None = None,
     top: int = FILE_TOP,
-    key: str = "upload_id",
 ) -> ReportRun:
-    """Give each uploaded file its own sheet, with the report `name` or with all six."""
-    sections = {section.name: section for section in sheets.RECORD_SECTIONS}
-    chosen = [_choose(sections, name)] if name else list(sections.values())
+    """Give each log file, however large, its own sheet with the report `name` or with all six."""
+    return _sheet_per_file(scan_lines_by_file(spark, source), "file_name", name, output, top)
 
-    def report(records: DataFrame) -> DataFrame:
-        return sheets.record_sheets(records, [key], chosen, top).orderBy(key, "report", "position")
 
-    return _report_on_lines(spread_lines(scan_upload_lines(uploads, key), key), report, output)
+def report_from_uploads(
+    uploads: DataFrame, name: str | None = None, output: str | None = None, top: int = FILE_TOP
+) -> ReportRun:
+    """`report_each_file` for files that a table holds as `upload_id` and `file_bytes`."""
+    lines = scan_upload_lines(uploads).repartition("upload_id", stretch_of_line())
+    return _sheet_per_file(lines, "upload_id", name, output, top)
 
 
 def report_from_table(
@@ -146,6 +148,18 @@ def _choose(choices: Mapping[str, Choice], name: str) -> Choice:
     return choices[name]
 
 
+def _sheet_per_file(
+    lines: DataFrame, key: str, name: str | None, output: str | None, top: int
+) -> ReportRun:
+    sections = {section.name: section for section in sheets.RECORD_SECTIONS}
+    chosen = [_choose(sections, name)] if name else list(sections.values())
+
+    def report(records: DataFrame) -> DataFrame:
+        return sheets.record_sheets(records, [key], chosen, top).orderBy(key, "report", "position")
+
+    return _report_on_lines(lines, report, output)
+
+
 def _report_on_lines(lines: DataFrame, report: Report, output: str | None) -> ReportRun:
     """The parsed lines are counted during the report's own pass, so the input is read once."""
     run, parsed_lines = run_and_measure(

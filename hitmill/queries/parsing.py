@@ -6,14 +6,14 @@ from hitmill.functions.grammar import FIELDS
 from hitmill.operators import clean, parse
 from hitmill.queries.line_sql import READINGS, STORED_COLUMNS
 from hitmill.sources import uploads
-from hitmill.sources.dataset import read_lines, read_records, read_table
+from hitmill.sources.dataset import read_lines, read_records, read_table, read_uploads
 
 ORIGIN = ("file_id", "line_no")
 
 
 def scan_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of every uploaded file."""
-    return uploads.scan_upload_lines(read_table(spark, data_dir, "log_uploads"))
+    return uploads.scan_upload_lines(read_uploads(spark, data_dir))
 
 
 def keep_wellformed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from hitmill.functions import http
 from hitmill.operators import parse
 from hitmill.plans import reports
 from hitmill.queries.line_sql import PATH_OF_REQUEST
-from hitmill.sources.dataset import attach_log_table, read_table
+from hitmill.sources.dataset import attach_log_table, read_table, read_uploads
 from hitmill.workspace import scratch_path
 
 
@@ -137,7 +137,7 @@ FROM processed_logs WHERE status = 404
 
 def report_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six reports for each uploaded file."""
-    uploads = read_table(spark, data_dir, "log_uploads")
+    uploads = read_uploads(spark, data_dir)
     return reports.report_from_uploads(uploads, output=scratch_path(spark, "uploads")).result
 
 

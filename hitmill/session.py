@@ -1,7 +1,7 @@
 """Spark sessions and scoped changes to their settings."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LEAST_LISTING_TASKS = 8
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -41,3 +43,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, list folders in one wave of tasks instead of one task per folder."""
+    tasks = max(spark.sparkContext.defaultParallelism, _LEAST_LISTING_TASKS)
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return session_settings(spark, {setting: str(tasks)})

@@ -1,10 +1,11 @@
 """A dataset folder: one site's logs and their bookkeeping as Parquet tables, `<name>.parquet`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hitmill.operators.parse import enrich_logs
 from hitmill.sources.log_table import STORED_SCHEMA
-from hitmill.sources.text import Paths, list_files, scan_numbered_lines, spread_lines
+from hitmill.sources.text import Paths, list_files, scan_numbered_lines, stretch_of_line
 from hitmill.workspace import scratch_database
 
 SCHEMAS = {
@@ -23,12 +24,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`log_lines`, ready for parsing: a table too small to occupy half the cores is spread out."""
+    """`log_lines`, ready for parsing."""
     lines = read_table(spark, data_dir, "log_lines")
-    cores = spark.sparkContext.defaultParallelism
-    if 2 * lines.rdd.getNumPartitions() < cores:
-        return spread_lines(lines, "file_id", cores)
-    return lines
+    return _occupy_cores(lines, F.col("file_id"), stretch_of_line())
+
+
+def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`log_uploads`, ready for decoding."""
+    return _occupy_cores(read_table(spark, data_dir, "log_uploads"), F.col("upload_id"))
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,5 +56,11 @@ def archive_landed_files(spark: SparkSession, landing: Paths, data_dir: str) ->
     files.write.parquet(_table_path(data_dir, "log_files"))
 
 
+def _occupy_cores(table: DataFrame, *keys: Column) -> DataFrame:
+    """Spread out a table that is too small to keep half the cores busy; leave any other alone."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, *keys) if 2 * table.rdd.getNumPartitions() < cores else table
+
+
 def _table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

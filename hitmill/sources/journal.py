@@ -10,6 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hitmill.session import batched_listing
 from hitmill.sources.location import Location
 
 _ENTRY_PREFIX = "batch="
@@ -48,9 +49,10 @@ class Journal:
             raise
 
     def read(self, schema: str) -> DataFrame:
-        """For entries that add up: the Parquet rows of all, with their entry's number as `batch`."""
+        """For entries that add up: the Parquet rows of all, each with its number as `batch`."""
         paths = [str(self._root)] if self._root.exists() else []
-        return self._spark.read.schema(f"{schema}, batch BIGINT").parquet(*paths)
+        with batched_listing(self._spark):
+            return self._spark.read.schema(f"{schema}, batch BIGINT").parquet(*paths)
 
     def read_latest(self, schema: str) -> DataFrame:
         """For entries that are versions: the Parquet rows of the last, or none before the first."""

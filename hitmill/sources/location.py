@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """Escape a path so that Spark's readers do not take it for a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder, for the few metadata operations that DataFrames do not offer."""

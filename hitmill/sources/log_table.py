@@ -4,12 +4,13 @@ import json
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitmill.session import session_settings
-from hitmill.sources.location import Location
+from hitmill.session import batched_listing, session_settings
+from hitmill.sources.location import Location, literal_path
 
 STORED_SCHEMA = (
     "host STRING, ident STRING, auth_user STRING, request STRING, "
@@ -54,8 +55,7 @@ class Layout:
 
 def table_layout(spark: SparkSession, table: str) -> Layout:
     """Look a table up in the catalog."""
-    answer = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table) AS JSON", {"table": table})
-    described = json.loads(answer.first()[0])
+    described = _describe(spark, table)
     partition_columns = described.get("partition_columns", [])
     if len(partition_columns) != 1:
         raise ValueError(f"{table} must be partitioned by its day and nothing else")
@@ -107,11 +107,18 @@ def create_log_table(
 def scan_log_table(spark: SparkSession, table: str) -> DataFrame:
     """Read a whole table with as many tasks as its size calls for.
 
-    Grouping `spark.table` by host runs one task per bucket, however large the table and however
-    hot a host. Passing `host` through an identity expression hides the buckets from the planner.
-    To look up single hosts, use `spark.table`, which skips the other buckets.
+    `spark.table` runs many aggregations with one task per bucket, however large the table and
+    however hot a host, so a bucketed table is read here as the plain files that it consists of.
+    They are listed now: scan again after a load. To look up single hosts, use `spark.table`, which
+    skips the other buckets.
     """
-    return spark.table(table).withColumn("host", F.concat("host", F.lit("")))
+    described, rows = _describe(spark, table), spark.table(table)
+    if "num_buckets" not in described:
+        return rows
+    reader = spark.read.format(described["provider"]).schema(rows.schema)
+    with batched_listing(spark):
+        options = described.get("storage_properties", {})
+        return reader.load(literal_path(described["location"]), **options)
 
 
 def overwrite_day_partitions(rows: DataFrame, table: str, split_hot_buckets: bool = True) -> None:
@@ -162,13 +169,18 @@ def data_files(spark: SparkSession, table: str) -> DataFrame:
     """One row per data file: its `day`, `bucket`, `file_name` and `rows`. Reads no column data."""
     day = F.col(table_layout(spark, table).day_column).alias("day")
     return (
-        spark.table(table)
+        scan_log_table(spark, table)
         .groupBy(day, F.col("_metadata.file_name").alias("file_name"))
         .agg(F.count("*").alias("rows"))
         .withColumn("bucket", F.regexp_extract("file_name", _BUCKET_IN_FILE_NAME, 1))
     )
 
 
+def _describe(spark: SparkSession, table: str) -> dict[str, Any]:
+    answer = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table) AS JSON", {"table": table})
+    return json.loads(answer.first()[0])
+
+
 def _insert(rows: DataFrame, table: str, overwrite: bool, split_hot_buckets: bool) -> None:
     spark = rows.sparkSession
     layout = table_layout(spark, table)

@@ -1,6 +1,5 @@
 """Plain text files with one log line per row."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,6 +25,14 @@ def scan_log_lines_lenient(spark: SparkSession, paths: Paths) -> DataFrame:
     return scan_log_lines(spark, paths).select(drop_invalid_utf8(F.col("line")).alias("line"))
 
 
+def scan_lines_by_file(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Read files leniently as `file_name` and `line`."""
+    return scan_log_lines(spark, paths).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        drop_invalid_utf8(F.col("line")).alias("line"),
+    )
+
+
 def scan_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read files leniently as `file_id` (as in `list_files`), `line_no` (from 1) and `line`.
 
@@ -62,11 +69,6 @@ def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
     )
 
 
-def literal_path(path: str) -> str:
-    """Escape a file's path so that Spark's readers do not take it for a glob pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write a single string column, unquoted and in row order, to a folder that does not exist.
 
@@ -80,10 +82,9 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     lines.select(F.concat(mark, line)).write.mode("errorifexists").text(folder)
 
 
-def spread_lines(lines: DataFrame, file_column: str, tasks: int | None = None) -> DataFrame:
-    """Deal numbered lines out in stretches, so that many tasks share one large file."""
-    keys = (file_column, F.floor(F.col("line_no") / _LINES_PER_STRETCH))
-    return lines.repartition(tasks, *keys) if tasks else lines.repartition(*keys)
+def stretch_of_line() -> Column:
+    """A key that cuts a file's numbered lines into stretches, so that many tasks can share it."""
+    return F.floor(F.col("line_no") / _LINES_PER_STRETCH)
 
 
 def _file_id() -> Column:

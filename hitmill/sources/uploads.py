@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from hitmill.functions.text import drop_invalid_utf8, split_lines
 
 
-def scan_upload_lines(uploads: DataFrame, key: str = "upload_id") -> DataFrame:
-    """Turn each upload's `file_bytes` into rows of `key`, `line_no` (from 1) and `line`.
+def scan_upload_lines(uploads: DataFrame) -> DataFrame:
+    """Turn each upload's `file_bytes` into rows of `upload_id`, `line_no` (from 1) and `line`.
 
     Invalid UTF-8 bytes are dropped before the text is split at CRLF, LF and CR. Null and empty
     files give no rows.
     """
     lines = split_lines(drop_invalid_utf8(F.col("file_bytes")))
-    return uploads.select(key, F.posexplode(lines).alias("index", "line")).select(
-        key, (F.col("index") + 1).cast("long").alias("line_no"), "line"
+    return uploads.select("upload_id", F.posexplode(lines).alias("index", "line")).select(
+        "upload_id", (F.col("index") + 1).cast("long").alias("line_no"), "line"
     )

@@ -86,18 +86,20 @@ def stream_error_alerts(
     schedule: Schedule,
     min_errors: int = 3,
     min_share: float = 0.2,
-    window: str = "10 minutes",
-    slide: str = "5 minutes",
+    window_seconds: int = 10 * clock.MINUTE,
+    slide_seconds: int = 5 * clock.MINUTE,
 ) -> StreamJob:
     """Keep a list of the sliding windows with many server errors.
 
     Late lines correct an alert, or withdraw it if they bring the errors below `min_share`.
     """
+    # `F.window` would repeat the parsing of the time until the JVM refuses to compile the stage.
+    starts = clock.window_starts(F.col("second"), window_seconds, slide_seconds)
     changed_windows = (
-        drop_undated(enrich_logs(lines))
-        .groupBy(F.window("datetime", window, slide))
+        enrich_logs(lines)
+        .select(F.explode(starts).alias("start"), "status")
+        .groupBy(F.timestamp_seconds("start").alias("window_start"))
         .agg(F.count("*").alias("requests"), measures.server_errors().alias("errors"))
-        .select(F.col("window.start").alias("window_start"), "requests", "errors")
     )
     errors = F.col("errors")
     share = F.lit(min_share).cast("decimal(10, 9)")
