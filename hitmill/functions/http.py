@@ -1,4 +1,4 @@
-"""Request lines, status classes, referrers and host names."""
+"""Request lines, status classes, referrers, agents and host names."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,22 +19,27 @@ _IPV4 = r"^\d+\.\d+\.\d+\.\d+\z"
 
 
 def without_query(path: Column) -> Column:
+    """A path up to its first `?`."""
     return F.substring_index(path, "?", 1)
 
 
 def is_page(resource: Column) -> Column:
+    """Whether a resource is an HTML page or the index of a folder."""
     return resource.endswith("/") | resource.endswith(".html")
 
 
 def is_asset(resource: Column) -> Column:
+    """Whether a resource is an image, style, script or font."""
     return F.lower(F.substring_index(resource, ".", -1)).isin(*_ASSET_TYPES)
 
 
 def is_failure(status: Column) -> Column:
+    """Whether a status is a client or server error."""
     return status.between(400, 599)
 
 
 def is_server_error(status: Column) -> Column:
+    """Whether a status is from 500 to 599."""
     return status.between(500, 599)
 
 
@@ -48,6 +53,22 @@ def referrer_site(tail: Column) -> Column:
     return empty_as_null(ascii_lower(F.regexp_extract(tail, r'^ "(?i:https?)://([^/:?#"]*)', 1)))
 
 
+def referrer_page(tail: Column) -> Column:
+    """A tail's referrer without its query and fragment; null unless it is an HTTP(S) address."""
+    return empty_as_null(F.regexp_extract(tail, r'^ "((?i:https?)://[^?#"]++)[^"]*"', 1))
+
+
+def has_agent(tail: Column) -> Column:
+    """Whether a quoted user agent follows the referrer in a line's tail."""
+    return tail.rlike(r'^ "[^"]*" "[^"]*"')
+
+
+def agent_product(tail: Column) -> Column:
+    """The name that a tail's user agent starts with, without a version; null if it gives none."""
+    name = F.regexp_extract(tail, r'^ "[^"]*" "([^/ "]*)', 1)
+    return F.nullif(empty_as_null(name), F.lit(ANONYMOUS))
+
+
 def host_domain(host: Column) -> Column:
     """The last two labels of a host name, or one shared value for all IP addresses."""
     is_address = host.contains(":") | host.rlike(_IPV4)

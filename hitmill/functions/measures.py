@@ -22,18 +22,22 @@ def stored_bytes() -> Column:
 
 
 def count_status(status: int) -> Column:
+    """The number of responses with `status`."""
     return F.count_if(F.col("status") == status)
 
 
 def not_found() -> Column:
+    """The number of 404 responses."""
     return count_status(http.NOT_FOUND)
 
 
 def failures() -> Column:
+    """The number of client and server errors."""
     return F.count_if(http.is_failure(F.col("status")))
 
 
 def server_errors() -> Column:
+    """The number of server errors."""
     return F.count_if(http.is_server_error(F.col("status")))
 
 

@@ -52,8 +52,10 @@ def ascii_lower(text: Column) -> Column:
 
 
 def empty_as_null(text: Column) -> Column:
+    """The text, or null if it is empty."""
     return F.nullif(text, F.lit(""))
 
 
 def is_blank(text: Column) -> Column:
+    """Whether the text is empty or only ASCII white space."""
     return ~text.rlike(r"\S")

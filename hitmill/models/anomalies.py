@@ -74,7 +74,7 @@ def _excess_share(share: Column, trials: Column, rate: float) -> Column:
 
 
 def _excess_level(level: Column, site_mean: float | None, site_deviation: float | None) -> Column:
-    """How far a day lies above the mean of the host's other days and one average day of the site."""
+    """How far a day lies above the mean of the host's other days and the site's average day."""
     if not site_deviation:
         return F.lit(0.0)
     host = Window.partitionBy("host")

@@ -24,7 +24,7 @@ class NextPages:
 
 
 def next_page_prediction(records: DataFrame, cutoff: datetime, n: int = 3) -> NextPages:
-    """Learn each page's `n` likeliest successors from the moves before `cutoff`; test on the rest."""
+    """Learn each page's `n` likeliest successors from moves before `cutoff`; test on the rest."""
     if cutoff.tzinfo is None:
         raise ValueError("cutoff must have a time zone")
     is_training = F.col("second") < cutoff.timestamp()

@@ -58,7 +58,8 @@ def train_robot_classifier(
     training_hosts = sizes.get((False, False), 0) + sizes.get((False, True), 0)
     if not training_hosts:
         log.warning("no training host has any record, so no model is saved and all scores are 0.5")
-        return RobotTraining(hosts.select("host", "requests", F.lit(0.5).alias("robot_score")), None)
+        undecided = hosts.select("host", "requests", F.lit(0.5).alias("robot_score"))
+        return RobotTraining(undecided, held_out_auc=None)
 
     # The forest samples rows by position, so a fixed layout makes the fit repeatable.
     training = (
@@ -75,7 +76,7 @@ def train_robot_classifier(
     if (True, False) in sizes and (True, True) in sizes:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="robot_score")
         auc = evaluator.evaluate(_with_score(labelled.where("held_out"), model))
-    log.info("fitted to %d hosts; area under the ROC curve on held-out hosts: %s", training_hosts, auc)
+    log.info("fitted to %d hosts; held-out area under the ROC curve: %s", training_hosts, auc)
     return RobotTraining(_with_score(hosts, model).select("host", "requests", "robot_score"), auc)
 
 

@@ -5,8 +5,6 @@ the site downwards: where a route has many different children of one kind, they
 parameter and not routes of their own.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,40 +29,37 @@ def path_templates(
     section_share: float = 0.001,
     landmark_share: float = 0.5,
 ) -> DataFrame:
-    """Traffic per route, with the number of resources that it covers and an `example`.
+    """Traffic per route, with the number of its resources and the most requested as `example`.
 
     A route's children fold into a placeholder if there are `min_variants` of one kind. A child
     keeps its name nevertheless if it takes `landmark_share` of their requests or, at the top of the
     site, `section_share` of all requests. Case and query strings are ignored.
     """
-    routes = materialize(
-        _add_up(
-            records.groupBy("resource")
-            .agg(
-                F.lit(1).alias("resources"),
-                F.count("*").alias("requests"),
-                measures.failures().alias("failed_requests"),
-                measures.byte_sum().alias("bytes"),
-            )
-            .withColumns({"example": F.col("resource"), **_fold_by_form(F.col("resource"))})
-        )
-    )
-    all_requests = routes.agg(F.sum("requests")).first()[0] or 0
-    keeps_name_from = F.lit(section_share * all_requests)
-
-    finished = []
-    while _has_crowded_route(routes, min_variants):
-        finished.append(routes.where(F.col("rest") == ""))
-        unfinished = routes.where(F.col("rest") != "")
-        routes = materialize(_fold_next_segment(unfinished, min_variants, keeps_name_from))
-        keeps_name_from = landmark_share * F.col("sibling_requests")
-
-    whole = reduce(DataFrame.unionByName, finished, routes).withColumns(
-        {"template": F.concat("template", "rest"), "rest": F.lit("")}
+    resources = records.groupBy("resource").agg(
+        F.lit(1).alias("resources"),
+        F.count("*").alias("requests"),
+        measures.failures().alias("failed_requests"),
+        measures.byte_sum().alias("bytes"),
+        F.struct((-F.count("*")).alias("rarity"), "resource").alias("example"),
     )
-    total_bytes = F.col("bytes").try_cast("long").alias("total_bytes")
+    routes = materialize(_add_up(resources.withColumns(_fold_by_form(F.col("resource")))))
+    section = F.lit(section_share * (routes.agg(F.sum("requests")).first()[0] or 0))
+    landmark = landmark_share * F.col("sibling_requests")
+
+    depth = 0
+    while (folders := _folders_before_a_crowd(routes, min_variants)) is not None:
+        depth += folders + 1
+        steps = _next_segment(routes.withColumn("folders", F.lit(folders)))
+        routes = materialize(_fold(steps, min_variants, section if depth == 1 else landmark))
+
+    whole = routes.withColumns({"template": F.concat("template", "rest"), "rest": F.lit("")})
     return _add_up(whole).select(
-        "template", "resources", "requests", "failed_requests", total_bytes, "example"
+        "template",
+        "resources",
+        "requests",
+        "failed_requests",
+        F.col("bytes").try_cast("long").alias("total_bytes"),
+        F.col("example.resource").alias("example"),
     )
 
 
@@ -79,20 +74,40 @@ def _fold_by_form(resource: Column) -> dict[str, Column]:
     }
 
 
-def _has_crowded_route(routes: DataFrame, min_variants: int) -> bool:
-    """Whether anything can still fold. A lone path of a thousand segments cannot."""
-    continuations = routes.where(F.col("rest") != "").groupBy("template").count()
-    return not continuations.where(F.col("count") >= min_variants).isEmpty()
+def _folders_before_a_crowd(routes: DataFrame, min_variants: int) -> int | None:
+    """How many folders lie before the next level at which anything can fold, if there is one.
+
+    Skipping them at once keeps a crawler trap of a thousand levels from taking a thousand passes.
+    """
+    levels = F.explode(F.sequence(F.lit(0), F.regexp_count("rest", F.lit("/"))))
+    families = (
+        _next_segment(routes.withColumn("folders", levels))
+        .groupBy("folders", F.xxhash64("template"), "kind")
+        .agg(F.count_distinct("stem").alias("variants"))
+    )
+    return families.where(F.col("variants") >= min_variants).agg(F.min("folders")).first()[0]
 
 
-def _fold_next_segment(routes: DataFrame, min_variants: int, keeps_name_from: Column) -> DataFrame:
+def _next_segment(routes: DataFrame) -> DataFrame:
+    """Move `folders` folders into the template, then split off any next `stem` and `kind`."""
+    passed = F.expr("length(substring_index(rest, '/', folders)) + least(folders, 1)")
+    ahead = routes.withColumns(
+        {
+            "template": F.concat("template", F.left("rest", passed)),
+            "rest": F.substr("rest", passed + 1),
+        }
+    )
     stem, kind, rest = (F.regexp_extract("rest", _NEXT_SEGMENT, group) for group in (1, 2, 3))
-    steps = routes.withColumns({"stem": stem, "kind": kind, "rest": rest})
+    stem = F.when(F.col("rest") != "", stem)
+    return ahead.withColumns({"stem": stem, "kind": kind, "rest": rest})
+
+
+def _fold(steps: DataFrame, min_variants: int, keeps_name_from: Column) -> DataFrame:
     family = ["template", "kind"]
     children = steps.groupBy(*family, "stem").agg(F.sum("requests").alias("child_requests"))
     crowded = (
         children.groupBy(*family)
-        .agg(F.count("*").alias("variants"), F.sum("child_requests").alias("sibling_requests"))
+        .agg(F.count("stem").alias("variants"), F.sum("child_requests").alias("sibling_requests"))
         .where(F.col("variants") >= min_variants)
     )
     stem = F.col("stem")
@@ -102,7 +117,7 @@ def _fold_next_segment(routes: DataFrame, min_variants: int, keeps_name_from: Co
         .where((F.col("child_requests") < keeps_name_from) & (stem != ""))
         .select(*family, "stem", placeholder.alias("placeholder"))
     )
-    template = F.concat("template", F.coalesce("placeholder", "stem"), "kind")
+    template = F.concat_ws("", "template", F.coalesce("placeholder", "stem"), "kind")
     return _add_up(steps.join(values, [*family, "stem"], "left").withColumn("template", template))
 
 

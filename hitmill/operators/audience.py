@@ -1,4 +1,4 @@
-"""Who is asking: host profiles, activity, retention, domains, bursts and shared logins."""
+"""Who is asking: profiles, domains, agents, robots, activity, bursts and shared logins."""
 
 from collections.abc import Sequence
 
@@ -76,6 +76,44 @@ def host_domain_traffic(stored: DataFrame) -> DataFrame:
     )
 
 
+def agent_traffic(records: DataFrame) -> DataFrame:
+    """Traffic per browser or tool, from the lines that carry a user agent."""
+    tail = F.col("tail")
+    return (
+        records.where(http.has_agent(tail))
+        .groupBy(http.agent_product(tail).alias("agent"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_distinct("host").alias("unique_hosts"),
+            measures.failures().alias("failed_requests"),
+            measures.total_bytes().alias("total_bytes"),
+        )
+    )
+
+
+def robot_traffic_by_day(records: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Each day's traffic from robots, people and hosts that `verdicts` does not list.
+
+    `verdicts` has one row per `host` with `is_robot`. Records are reduced to host-days before the
+    join, so a proxy brings one row a day to it.
+    """
+    visitor = F.when(F.col("is_robot"), "robot").when(~F.col("is_robot"), "person")
+    return (
+        drop_undated(records)
+        .groupBy("day", "host")
+        .agg(F.count("*").alias("requests"), measures.byte_sum().alias("bytes"))
+        .join(verdicts, "host", "left")
+        .withColumn("date", clock.iso_date(F.col("day")))
+        .groupBy("date", visitor.otherwise("unknown").alias("visitor"))
+        .agg(
+            F.sum("requests").alias("requests"),
+            F.count("*").alias("unique_hosts"),
+            measures.total_bytes("bytes").alias("total_bytes"),
+        )
+        .withColumn("share", F.col("requests") / F.sum("requests").over(Window.partitionBy("date")))
+    )
+
+
 def rolling_active_hosts(records: DataFrame, windows: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """Per day with traffic: the new hosts, and the exact distinct hosts of the last `windows` days.
 

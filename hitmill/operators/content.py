@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmill.functions import clock, http, measures
-from hitmill.operators.parse import drop_undated
+from hitmill.operators.parse import drop_undated, filter_status
 from hitmill.workspace import materialize
 
 _SIZE_BAND_BITS = 16
@@ -71,18 +71,30 @@ def broken_resources(records: DataFrame) -> DataFrame:
     )
 
 
+def broken_links(records: DataFrame) -> DataFrame:
+    """The pages that link to missing resources, which is where a 404 has to be fixed."""
+    return (
+        filter_status(records, http.NOT_FOUND)
+        .withColumn("referrer", http.referrer_page(F.col("tail")))
+        .where(F.col("referrer").isNotNull())
+        .groupBy("referrer", "resource")
+        .agg(
+            F.count("*").alias("not_found"),
+            F.count_distinct("host").alias("unique_hosts"),
+            F.max("datetime").alias("last_404"),
+        )
+    )
+
+
 def directory_bandwidth(records: DataFrame) -> DataFrame:
     """Requests, bytes and cache hits under every folder of the site, at every depth.
 
     Records are reduced to one row per resource before they fan out to the folders above it.
     """
-    resources = (
-        records.groupBy("resource")
-        .agg(
-            F.count("*").alias("requests"),
-            measures.count_status(http.NOT_MODIFIED).alias("not_modified"),
-            measures.byte_sum().alias("bytes"),
-        )
+    resources = records.groupBy("resource").agg(
+        F.count("*").alias("requests"),
+        measures.count_status(http.NOT_MODIFIED).alias("not_modified"),
+        measures.byte_sum().alias("bytes"),
     )
     resource = F.col("resource")
     deepest = F.regexp_count(resource, F.lit("/")) - 1

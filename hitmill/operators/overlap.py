@@ -6,10 +6,10 @@ ways that lose no answer:
 
 1. Items that are in too few groups to reach the threshold are dropped.
 2. Groups with the same members collapse into one group with a weight.
-3. Each item sets its largest groups aside, up to half the threshold in weight. A pair that reaches
-   the threshold must meet in the smaller groups as well, so candidates come from those alone, and
-   the large groups are only probed for them. This is the prefix filter of Chaudhuri, Ganti and
-   Kaushik (2006).
+3. Each item sets its largest groups aside, up to about half the threshold in weight. A pair that
+   reaches the threshold must meet in the smaller groups as well, so candidates come from those
+   alone, and the large groups are only probed for them. This is the prefix filter of Chaudhuri,
+   Ganti and Kaushik (2006).
 """
 
 from pyspark.sql import DataFrame, Window
@@ -35,7 +35,8 @@ def overlapping_pairs(memberships: DataFrame, min_shared: int) -> DataFrame:
         .where(F.col("size") >= min_shared)
     )
     members = materialize(_collapse_equal_groups(memberships.join(items, "item", "left_semi")))
-    members = materialize(members.join(_set_aside(members, min_shared // 2), "item"))
+    allowance = min((min_shared + 1) // 2, min_shared - 1)
+    members = materialize(members.join(materialize(_set_aside(members, allowance)), "item"))
     candidates = materialize(
         _meetings_in_small_groups(members).where(F.col("shared") + F.col("aside") >= min_shared)
     )

@@ -1,6 +1,6 @@
 """Checks on deliveries: what parses, what overlaps, what is late, what a reload would change."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmill.functions import clock, measures
@@ -13,6 +13,9 @@ from hitmill.workspace import materialize
 
 LATE_AFTER = 48 * clock.HOUR
 
+# A file name around its first date stamp, which is `yyyyMMdd` or `yyyy-MM-dd`.
+_STAMPED_NAME = r"(?s)^(|.*?\D)([12]\d{3})-?(\d\d)-?(\d\d)(|\D.*)\z"
+
 
 def triage_lines(lines: DataFrame) -> DataFrame:
     """Type every line and add the first `reason` why it is not fully usable, or null."""
@@ -129,16 +132,44 @@ def late_lines_by_day(
     )
 
 
+def missing_deliveries(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The runs of days that a series of daily files skips, or for which only empty ones landed.
+
+    A `series` is a file name with `*` for its date stamp. A run lies between two days that were
+    delivered, so a series that has simply ended is not reported.
+    """
+    before, year, month, day, after = (
+        F.regexp_extract("file_name", _STAMPED_NAME, group) for group in range(1, 6)
+    )
+    delivered = (
+        files.join(lines.select("file_id").distinct(), "file_id")
+        .select(
+            F.concat_ws("*", before, after).alias("series"),
+            F.concat_ws("-", year, month, day).try_cast("date").alias("day"),
+        )
+        .where(F.col("day").isNotNull())
+        .distinct()
+        .withColumn("previous", F.lag("day").over(Window.partitionBy("series").orderBy("day")))
+    )
+    return delivered.select(
+        "series",
+        F.date_add("previous", 1).alias("first_missing"),
+        F.date_sub("day", 1).alias("last_missing"),
+        (F.datediff("day", "previous") - 1).alias("missing_days"),
+    ).where(F.col("missing_days") > 0)
+
+
 def reload_impact(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per day of the `new` stored rows: how many `old` rows a reload would lose and gain.
 
     Rows match one to one, null matching null. Both sides are counted in one aggregation, since a
     join would multiply equal rows.
     """
-    sides = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    old, new = old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))
     surplus = F.col("old_rows") - F.col("new_rows")
     return (
-        sides.groupBy(*parse.STORED_COLUMNS)
+        old.unionByName(new)
+        .groupBy(*parse.STORED_COLUMNS)
         .agg(F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows"))
         .groupBy("log_date")
         .agg(

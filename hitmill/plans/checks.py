@@ -22,6 +22,7 @@ class RowCountError(RuntimeError):
 
 
 def require_equal_counts(what: str, found: int, expected: int) -> None:
+    """Raise a `RowCountError` about `what` unless the counts agree."""
     if found != expected:
         raise RowCountError(f"{what}: found {found}, expected {expected}")
 

@@ -76,6 +76,7 @@ def merge_clean_records(lines: DataFrame, folder: str) -> DataFrame:
         absent.hint("rebalance", "log_day").write.partitionBy("log_day").parquet(str(draft))
 
     inserted = F.count_if(F.col("batch") == number)
+    merged_lines = measures.sum_where(F.col("batch").isNull(), "copies")
     return (
         journal.read(schema)
         .unionByName(offered, allowMissingColumns=True)
@@ -83,7 +84,7 @@ def merge_clean_records(lines: DataFrame, folder: str) -> DataFrame:
         .agg(
             F.count_if(F.col("batch") < number).alias("existing_rows"),
             inserted.alias("inserted_rows"),
-            (measures.sum_where(F.col("batch").isNull(), "copies") - inserted).alias("skipped_rows"),
+            (merged_lines - inserted).alias("skipped_rows"),
         )
     )
 

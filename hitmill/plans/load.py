@@ -19,6 +19,7 @@ from hitmill.sources.archives import unpack_archives
 from hitmill.sources.csv import write_csv
 from hitmill.sources.log_table import DEFAULT_BUCKETS
 from hitmill.sources.text import Paths, scan_log_lines
+from hitmill.sources.text_table import scan_text_table
 from hitmill.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -65,6 +66,13 @@ def ingest_logs(
     return load_rows(parse.stored_rows(scan_log_lines(spark, landing)), table, buckets)
 
 
+def import_text_table(
+    spark: SparkSession, folder: str, table: str, buckets: int = DEFAULT_BUCKETS
+) -> int:
+    """Take over the days of a tab-delimited Hive table, whose raw files may be long gone."""
+    return load_rows(scan_text_table(spark, folder), table, buckets)
+
+
 def reload_landed_files(
     lines: DataFrame, files: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS
 ) -> Load:

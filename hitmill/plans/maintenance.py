@@ -1,4 +1,4 @@
-"""Upkeep of the log table: compaction, retention and migration to real dates."""
+"""Upkeep of the log table: compaction, retention, erasure and migration to real dates."""
 
 import logging
 from datetime import date
@@ -10,12 +10,12 @@ from hitmill.functions import clock, measures
 from hitmill.plans.checks import require_equal_counts
 from hitmill.sources import log_table
 from hitmill.sources.journal import Journal
-from hitmill.sources.log_table import Day
+from hitmill.sources.log_table import DEFAULT_BUCKETS, Day
 from hitmill.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-JOURNAL_FOLDER = "_compactions"
+JOURNAL_FOLDER = "_rewrites"
 
 
 def describe_days(spark: SparkSession, table: str) -> DataFrame:
@@ -41,30 +41,44 @@ def compact_log_table(
     before anything else writes to the table. One file per day and bucket also means one task, so
     set `split_hot_buckets` where a single bucket of a day is too much for one.
     """
-    layout = log_table.table_layout(spark, table)
-    journal = Journal(spark, f"{layout.location}/{JOURNAL_FOLDER}")
-    spark.catalog.refreshTable(table)
-    for entry in journal.unapplied():
-        _restore_short_days(spark.read.parquet(str(entry / "rows")), table, layout.day_column)
-        journal.mark_applied(entry)
-
+    _finish_stopped_rewrites(spark, table)
     files_per_bucket = log_table.data_files(spark, table).groupBy("day", "bucket").count()
     days = log_table.days_of(files_per_bucket.where(F.col("count") > 1), "day")
-    if days:
-        number = journal.next_number()
-        rows = log_table.on_days(spark.table(table), layout.day_column, days)
-        with journal.drafting(number) as draft:
-            rows.write.parquet(str(draft / "rows"))
-        saved = journal.entry(number) / "rows"
-        log_table.overwrite_day_partitions(
-            spark.read.schema(rows.schema).parquet(str(saved)), table, split_hot_buckets
-        )
-        journal.mark_applied(journal.entry(number))
-        saved.remove()
+    _rewrite_days(log_table.scan_log_table(spark, table), table, days, split_hot_buckets)
     log.info("compacted %d days of %s", len(days), table)
     return days
 
 
+def erase_hosts(hosts: DataFrame, table: str) -> DataFrame:
+    """Remove every row of the listed `host`s, as when people ask to be forgotten.
+
+    Only days that hold such rows are rewritten, with the same safeguard as in a compaction. Returns
+    those days with the hosts and rows that were erased, and the rows that are left.
+    """
+    spark = hosts.sparkSession
+    _finish_stopped_rewrites(spark, table)
+    hosts = materialize(hosts.select("host", F.lit(True).alias("listed")).distinct())
+    stored = log_table.scan_log_table(spark, table)
+    affected = materialize(
+        stored.groupBy("log_date", "host")
+        .count()
+        .join(hosts, "host", "left")
+        .groupBy("log_date")
+        .agg(
+            F.count("listed").alias("erased_hosts"),
+            measures.sum_where(F.col("listed"), "count").alias("erased_rows"),
+            measures.sum_where(F.col("listed").isNull(), "count").alias("rows_left"),
+        )
+        .where(F.col("erased_hosts") > 0)
+    )
+
+    emptied = F.col("rows_left") == 0
+    kept = stored.join(hosts, "host", "left_anti")
+    _rewrite_days(kept, table, log_table.days_of(affected.where(~emptied), "log_date"))
+    log_table.drop_days(spark, table, log_table.days_of(affected.where(emptied), "log_date"))
+    return affected
+
+
 def expire_old_days(spark: SparkSession, table: str, cutoff: date) -> DataFrame:
     """Drop the days before `cutoff`, going by the calendar and not by the order of their keys.
 
@@ -91,7 +105,7 @@ def expire_old_days(spark: SparkSession, table: str, cutoff: date) -> DataFrame:
 
 
 def migrate_to_calendar_days(
-    stored: DataFrame, target: str, buckets: int = log_table.DEFAULT_BUCKETS
+    stored: DataFrame, target: str, buckets: int = DEFAULT_BUCKETS, location: str | None = None
 ) -> DataFrame:
     """Copy stored rows to a table partitioned by `log_day`, the date that their key names.
 
@@ -100,7 +114,9 @@ def migrate_to_calendar_days(
     """
     spark = stored.sparkSession
     schema = f"{log_table.STORED_SCHEMA}, log_day DATE"
-    log_table.create_log_table(spark, target, buckets, schema=schema, day_column="log_day")
+    log_table.create_log_table(
+        spark, target, buckets, location=location, schema=schema, day_column="log_day"
+    )
     dated = stored.withColumn("log_day", clock.calendar_day(F.col("log_date")))
     log_table.overwrite_day_partitions(dated, target)
 
@@ -111,6 +127,35 @@ def migrate_to_calendar_days(
     return migrated.groupBy("log_day").agg(total_rows, source_keys, *other_totals)
 
 
+def _rewrite_days(
+    rows: DataFrame, table: str, days: list[Day], split_hot_buckets: bool = True
+) -> None:
+    """Replace `days` by their part of `rows`, by way of a journal entry."""
+    if not days:
+        return
+    spark = rows.sparkSession
+    layout = log_table.table_layout(spark, table)
+    journal = Journal(spark, f"{layout.location}/{JOURNAL_FOLDER}")
+    number = journal.next_number()
+    with journal.drafting(number) as draft:
+        log_table.on_days(rows, layout.day_column, days).write.parquet(str(draft / "rows"))
+    saved = journal.entry(number) / "rows"
+    log_table.overwrite_day_partitions(
+        spark.read.schema(rows.schema).parquet(str(saved)), table, split_hot_buckets
+    )
+    journal.mark_applied(journal.entry(number))
+    saved.remove()
+
+
+def _finish_stopped_rewrites(spark: SparkSession, table: str) -> None:
+    layout = log_table.table_layout(spark, table)
+    journal = Journal(spark, f"{layout.location}/{JOURNAL_FOLDER}")
+    for entry in journal.unapplied():
+        spark.catalog.refreshTable(table)
+        _restore_short_days(spark.read.parquet(str(entry / "rows")), table, layout.day_column)
+        journal.mark_applied(entry)
+
+
 def _restore_short_days(saved: DataFrame, table: str, day_column: str) -> None:
     held = saved.sparkSession.table(table).select(day_column, F.lit(-1).alias("missing"))
     short = (
@@ -122,4 +167,4 @@ def _restore_short_days(saved: DataFrame, table: str, day_column: str) -> None:
     )
     days = log_table.days_of(short, day_column)
     log_table.overwrite_day_partitions(log_table.on_days(saved, day_column, days), table)
-    log.warning("restored %d days of %s after a stopped compaction", len(days), table)
+    log.warning("restored %d days of %s after a stopped rewrite", len(days), table)

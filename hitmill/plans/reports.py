@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 FILE_TOP = 20
 TABLE_TOP = 10
 
+# The names that the log format's fields commonly go by, and the columns that hold them.
+FIELD_ALIASES = {"identity": "ident", "user": "auth_user", "size": "size_bytes"}
+
 Report = Callable[[DataFrame], DataFrame]
 Choice = TypeVar("Choice")
 
@@ -137,6 +140,17 @@ def run_sql(
         spark.catalog.setCurrentDatabase(earlier)
 
 
+def aliased_log_view(spark: SparkSession, table: str, name: str = "processed_logs") -> DataFrame:
+    """Declare a view of the table that also has the `FIELD_ALIASES` and the parts of the request.
+
+    Statements written for a table with those columns then run unchanged.
+    """
+    aliases = {alias: F.col(column) for alias, column in FIELD_ALIASES.items()}
+    view = parse.split_request(scan_log_table(spark, table)).withColumns(aliases)
+    view.createOrReplaceTempView(name)
+    return spark.table(name)
+
+
 def export_status_csv(stored: DataFrame, output: str, status: int = NOT_FOUND) -> None:
     """Write every stored row with the given status as CSV."""
     write_csv(parse.filter_status(stored, status).select(*parse.STORED_COLUMNS), output)

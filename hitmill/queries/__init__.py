@@ -3,3 +3,22 @@
 Each takes `(spark, data_dir)` and returns a DataFrame. Where plain SQL can state the result, a
 `*_SQL` constant beside the query does so for DuckDB, and the tests compare the two.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def dataset_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package, by name."""
+    return {
+        name: function
+        for module in pkgutil.iter_modules(__path__, f"{__name__}.")
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+        if function.__module__ == module.name
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
+    }

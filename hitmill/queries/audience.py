@@ -52,6 +52,35 @@ GROUP BY 1
 """
 
 
+def agent_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic per browser or tool."""
+    return audience.agent_traffic(read_records(spark, data_dir))
+
+
+AGENT_TRAFFIC_SQL = f"""{READINGS}
+SELECT nullif(nullif(split_part(split_part(quoted[4], ' ', 1), '/', 1), ''), '-') AS agent,
+    count(*) AS requests, count(DISTINCT host) AS unique_hosts,
+    count(*) FILTER (status BETWEEN 400 AND 599) AS failed_requests, {TOTAL_BYTES}
+FROM (SELECT *, string_split(tail, '"') AS quoted FROM records)
+WHERE len(quoted) >= 5 AND quoted[1] = ' ' AND quoted[3] = ' ' GROUP BY 1
+"""
+
+
+def robot_traffic_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's traffic comes from hosts that are labelled as robots."""
+    labels = read_table(spark, data_dir, "host_labels")
+    return audience.robot_traffic_by_day(read_records(spark, data_dir), labels)
+
+
+ROBOT_TRAFFIC_BY_DAY_SQL = f"""{READINGS}
+SELECT "date",
+    CASE is_robot WHEN true THEN 'robot' WHEN false THEN 'person' ELSE 'unknown' END AS visitor,
+    count(*) AS requests, count(DISTINCT host) AS unique_hosts, {TOTAL_BYTES},
+    count(*) / sum(count(*)) OVER (PARTITION BY "date") AS "share"
+FROM dated LEFT JOIN host_labels USING (host) GROUP BY "date", is_robot
+"""
+
+
 def rolling_active_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and monthly active hosts for each day."""
     return audience.rolling_active_hosts(read_records(spark, data_dir))

@@ -40,6 +40,20 @@ FROM records GROUP BY resource HAVING not_found > 0
 """
 
 
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages whose links lead visitors to a 404."""
+    return content.broken_links(read_records(spark, data_dir))
+
+
+BROKEN_LINKS_SQL = f"""{READINGS}
+SELECT split_part(split_part(split_part(tail, '"', 2), '?', 1), '#', 1) AS referrer, resource,
+    count(*) AS not_found, count(DISTINCT host) AS unique_hosts, max("datetime") AS last_404
+FROM records
+WHERE status = 404 AND tail LIKE ' "%"%' AND regexp_matches(referrer, '^[Hh][Tt][Tt][Pp][Ss]?://.')
+GROUP BY referrer, resource
+"""
+
+
 def directory_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and bytes under every folder of the site."""
     return content.directory_bandwidth(read_records(spark, data_dir))

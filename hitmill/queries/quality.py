@@ -95,6 +95,29 @@ GROUP BY a.file_id, b.file_id, a.size, b.size HAVING shared_lines >= 3
 """
 
 
+def missing_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days for which a server's rotated log never landed, so that reports come out short."""
+    lines, files = (read_table(spark, data_dir, name) for name in ("log_lines", "log_files"))
+    return quality.missing_deliveries(lines, files)
+
+
+MISSING_DELIVERIES_SQL = r"""
+WITH delivered AS (
+    SELECT name.head || '*' || name.tail AS series,
+        try_strptime(replace(name.stamp, '-', ''), '%Y%m%d')::DATE AS landed_for
+    FROM (
+        SELECT regexp_extract(file_name, '(?s)^(|.*?\D)([12]\d{3}-?\d\d-?\d\d)(|\D.*)$',
+                              ['head', 'stamp', 'tail']) AS name
+        FROM log_files SEMI JOIN log_lines USING (file_id)
+    )
+)
+SELECT series, a.landed_for + 1 AS first_missing, min(b.landed_for) - 1 AS last_missing,
+    (last_missing - first_missing + 1)::INT AS missing_days
+FROM delivered a JOIN delivered b USING (series) WHERE a.landed_for < b.landed_for
+GROUP BY series, a.landed_for HAVING missing_days > 0
+"""
+
+
 def reload_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows that a reload from the landed lines would lose and gain."""
     stored = read_table(spark, data_dir, "processed_logs")

@@ -25,16 +25,20 @@ class Journal:
         self._root = Location.of(spark, folder)
 
     def numbers(self) -> list[int]:
+        """The numbers of the finished entries, ascending."""
         names = (name for name in self._root.names() if name.startswith(_ENTRY_PREFIX))
         return sorted(int(name.removeprefix(_ENTRY_PREFIX)) for name in names)
 
     def next_number(self) -> int:
+        """The number for a new entry, starting at 0."""
         return max(self.numbers(), default=-1) + 1
 
     def entry(self, number: int) -> Location:
+        """The folder of an entry, whether or not it exists."""
         return self._root / f"{_ENTRY_PREFIX}{number}"
 
     def entries(self) -> list[Location]:
+        """The folders of the finished entries, oldest first."""
         return [self.entry(number) for number in self.numbers()]
 
     @contextmanager
@@ -64,7 +68,9 @@ class Journal:
         return (entry / _APPLIED_MARKER).exists()
 
     def unapplied(self) -> list[Location]:
+        """The entries that are still to be carried out, oldest first."""
         return [entry for entry in self.entries() if not self.is_applied(entry)]
 
     def mark_applied(self, entry: Location) -> None:
+        """Record that `entry` has been carried out."""
         (entry / _APPLIED_MARKER).touch()

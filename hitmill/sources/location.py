@@ -23,6 +23,7 @@ class Location:
 
     @classmethod
     def of(cls, spark: SparkSession, uri: str) -> Location:
+        """Resolve a path or URI as the session's readers and writers would."""
         path = spark._jvm.org.apache.hadoop.fs.Path(uri)
         file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         return cls(file_system, file_system.makeQualified(path))
@@ -34,6 +35,7 @@ class Location:
         return self._path.toString()
 
     def exists(self) -> bool:
+        """Whether a file or folder is here."""
         return self._file_system.exists(self._path)
 
     def names(self) -> list[str]:
@@ -48,9 +50,11 @@ class Location:
         return [name for name in self.names() if not name.startswith(("_", "."))]
 
     def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._path)
 
     def touch(self) -> None:
+        """Create an empty file, unless one exists."""
         self._file_system.createNewFile(self._path)
 
     def move_to(self, target: Location) -> None:

@@ -33,6 +33,7 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
+_LAYOUT_MARKER = "_layout-"
 _BUCKET_IN_FILE_NAME = r"_(\d+)\.[^_]*$"
 
 Day = str | date | None
@@ -68,6 +69,13 @@ def table_layout(spark: SparkSession, table: str) -> Layout:
     )
 
 
+def create_database_of(spark: SparkSession, table: str) -> None:
+    """Create the database that a qualified table name starts with, unless it exists."""
+    database, _, _ = table.rpartition(".")
+    if database:
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+
+
 def create_log_table(
     spark: SparkSession,
     table: str,
@@ -80,28 +88,32 @@ def create_log_table(
 ) -> None:
     r"""Create the table and its database, unless they exist.
 
-    With a `location`, the table is external and adopts the days already stored there. That is how
-    a session without a lasting catalog finds the table of an earlier one. The `tsv` format writes
-    null as `\N`, so unlike Parquet it reads a text of exactly that spelling back as null.
+    With a `location`, the table is external. If a table already lies there, it is adopted with its
+    days, buckets and format, which is how a session without a lasting catalog finds the table of
+    an earlier one. The `tsv` format writes null as `\N`, so unlike Parquet it reads a text of
+    exactly that spelling back as null.
     """
     if spark.catalog.tableExists(table):
         return
-    database, _, _ = table.rpartition(".")
-    if database:
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-    statement = (
-        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({schema}) "
-        f"USING {FILE_FORMATS[file_format]} PARTITIONED BY ({day_column})"
+    create_database_of(spark, table)
+    names = {"table": table}
+    if location:
+        folder = Location.of(spark, location)
+        folder.make_folder()
+        file_format, buckets = _noted_layout(folder) or (file_format, buckets)
+        names["folder"] = str(folder)
+
+    clauses = (
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({schema})",
+        f"USING {FILE_FORMATS[file_format]} PARTITIONED BY ({day_column})",
+        f"CLUSTERED BY (host) INTO {buckets:d} BUCKETS" if buckets != 1 else "",
+        "LOCATION :folder" if location else "",
     )
-    if buckets != 1:
-        statement += f" CLUSTERED BY (host) INTO {buckets:d} BUCKETS"
-    if location is None:
-        spark.sql(statement, {"table": table})
-        return
-    folder = Location.of(spark, location)
-    folder.make_folder()
-    spark.sql(f"{statement} LOCATION :folder", {"table": table, "folder": str(folder)})
-    spark.catalog.recoverPartitions(table)
+    spark.sql(" ".join(clauses), names)
+    folder = Location.of(spark, table_layout(spark, table).location)
+    (folder / f"{_LAYOUT_MARKER}{file_format}-{buckets}").touch()
+    if location:
+        spark.catalog.recoverPartitions(table)
 
 
 def scan_log_table(spark: SparkSession, table: str) -> DataFrame:
@@ -135,13 +147,13 @@ def append_rows(rows: DataFrame, table: str) -> None:
     _insert(rows, table, overwrite=False, split_hot_buckets=True)
 
 
-def drop_days(spark: SparkSession, table: str, days: Collection[str | date]) -> None:
+def drop_days(spark: SparkSession, table: str, days: Collection[Day]) -> None:
     """Have the catalog drop the given days together with their rows."""
     layout = table_layout(spark, table)
     partition = f"PARTITION ({layout.day_column} = :day)"
     no_rows = f"SELECT {', '.join(['NULL'] * (len(layout.columns) - 1))} WHERE false"
     for day in days:
-        names = {"table": table, "day": str(day)}
+        names = {"table": table, "day": None if day is None else str(day)}
         if not layout.managed:
             # The catalog only forgets a partition of an external table, so empty it first.
             spark.sql(f"INSERT OVERWRITE IDENTIFIER(:table) {partition} {no_rows}", names)
@@ -176,6 +188,15 @@ def data_files(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+def _noted_layout(folder: Location) -> tuple[str, int] | None:
+    """The format and buckets of the table in `folder`. With others, lookups would miss rows."""
+    for name in folder.names():
+        if name.startswith(_LAYOUT_MARKER):
+            file_format, buckets = name.removeprefix(_LAYOUT_MARKER).split("-")
+            return file_format, int(buckets)
+    return None
+
+
 def _describe(spark: SparkSession, table: str) -> dict[str, Any]:
     answer = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table) AS JSON", {"table": table})
     return json.loads(answer.first()[0])

@@ -39,6 +39,7 @@ class Schedule:
     interval: str | None = None
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """A writer for `stream` with this checkpoint and trigger."""
         writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
         if self.interval:
             return writer.trigger(processingTime=self.interval)
@@ -71,6 +72,7 @@ class Summary:
         self._published: list[Location] = []
 
     def read(self) -> DataFrame:
+        """The latest version; empty before the first."""
         return self._journal.read_latest(self._schema)
 
     def update(

@@ -6,18 +6,25 @@ from hitmill.operators import clean, parse
 from hitmill.plans.clean import write_clean_tsv
 from hitmill.sources.journal import Journal
 from hitmill.sources.location import Location
+from hitmill.sources.log_table import create_database_of
 from hitmill.streaming.jobs import Schedule, StreamJob, first_sightings, for_each_batch, write_once
 
 
-def stream_ingest_logs(lines: DataFrame, table: str, schedule: Schedule) -> StreamJob:
+def stream_ingest_logs(
+    lines: DataFrame, table: str, schedule: Schedule, location: str | None = None
+) -> StreamJob:
     """Append one stored row per line to `table`, which is partitioned by `log_date`.
 
     Spark's file sink keeps a log of the files that each batch committed, and readers go by that
     log, so a replayed batch adds nothing. For the same reason, no other job may write to the table.
+    A `location` lets a session without a lasting catalog find the table again.
     """
     spark = lines.sparkSession
+    create_database_of(spark, table)
     rows = parse.stored_rows(lines).hint("rebalance", "log_date")
     writer = schedule.writer(rows).format("parquet").partitionBy("log_date")
+    if location:
+        writer = writer.option("path", str(Location.of(spark, location)))
 
     def result() -> DataFrame:
         spark.catalog.refreshTable(table)

@@ -24,15 +24,22 @@ JOURNAL_FOLDER = "_batches"
 
 
 def stream_host_sessions(
-    lines: DataFrame, table: str, schedule: Schedule, max_idle: int = MAX_IDLE
+    lines: DataFrame,
+    table: str,
+    schedule: Schedule,
+    location: str | None = None,
+    max_idle: int = MAX_IDLE,
 ) -> StreamJob:
     """Maintain one row per session in `table`, which is partitioned by the UTC day of its end.
 
     A batch's changes go to a journal before they are applied, so a replay repeats the same
-    overwrite instead of adding its lines again.
+    overwrite instead of adding its lines again. A `location` lets a session without a lasting
+    catalog find the table again.
     """
     spark = lines.sparkSession
-    log_table.create_log_table(spark, table, buckets=1, schema=SESSIONS_SCHEMA, day_column="end_day")
+    log_table.create_log_table(
+        spark, table, buckets=1, location=location, schema=SESSIONS_SCHEMA, day_column="end_day"
+    )
     journal = Journal(spark, f"{log_table.table_layout(spark, table).location}/{JOURNAL_FOLDER}")
 
     def merge_batch(records: DataFrame, number: int) -> None:
@@ -59,7 +66,7 @@ def stream_host_sessions(
 
 
 def _changed_days(stored: DataFrame, records: DataFrame, max_idle: int) -> DataFrame:
-    """All sessions of the days that the records change; those that no longer exist are `retired`."""
+    """All sessions of the days that the records change; superseded ones are `retired`."""
     fresh = materialize(_as_sessions(session_spans(records, max_idle)))
     pause = F.make_dt_interval(secs=F.lit(max_idle))
     reach = fresh.select(

@@ -165,7 +165,8 @@ def _publish(
 
 def _upsert(key: str, current: DataFrame, changes: DataFrame) -> DataFrame:
     """Replace or insert rows by `key`, reading the batch once, as a stateful batch must be."""
-    versions = changes.withColumn("_age", F.lit(0)).unionByName(current.withColumn("_age", F.lit(1)))
+    older = current.withColumn("_age", F.lit(1))
+    versions = changes.withColumn("_age", F.lit(0)).unionByName(older)
     newest = F.min_by(F.struct(*current.columns), "_age")
     return versions.groupBy(key).agg(newest.alias("row")).select("row.*")
 

@@ -76,6 +76,8 @@ TAILS = [
     *(" ", "\t", ' "', ' ""', ' "http://"', '  "http://a.test/"'),
     ' "HTTPS://İ.Site.Test:8080/x" "agent"',
     ' "ftp://a.test/" "agent" 200 7',
+    ' "http://a.test/x?q#f" "Tool/1.0 (x)"',
+    *(' "http://a.test/cut', ' "-" "cut', ' "-" "-"', ' "http://?" ""', ' "-" " x"'),
 ]
 
 ODD_LOG = [
@@ -88,7 +90,7 @@ ODD_LOG = [
         for status in (200, 404)
     ),
     *(log_line(host, status=404) for host in HOSTS),
-    *(log_line("tail.example", tail=tail) for tail in TAILS),
+    *(log_line("tail.example", status=code, tail=tail) for tail in TAILS for code in (200, 404)),
     *(log_line(status=status) for status in ("000", "099", "999", "2000", "٢٠٠")),
     *("", " \t\f", "\N{NO-BREAK SPACE}", " " + log_line(), log_line() + log_line("glued.example")),
     log_line("v\vt.example"),
@@ -117,7 +119,7 @@ def busy_log(seed: int = 5, size: int = 1_500) -> list[str]:
 def mangled_lines(size: int, seed: int = 3) -> list[str]:
     """Sound lines with random stretches replaced by the characters that the format turns on."""
     rng = random.Random(seed)
-    pieces = ["", " ", "\t", '"', "]", "[", '] "', '" 200 ', '" 404 7', "-", ":", "/", "0", "9", "é"]
+    pieces = ["", " ", "\t", '"', "]", "[", '] "', '" 200 ', '" 404 7', *"-:/09é"]
     lines = []
     for _ in range(size):
         line = rng.choice(SAMPLE_LOG)
@@ -160,12 +162,21 @@ DAMAGED_ARCHIVES = [
 ]
 
 
+ROTATED_NAMES = [
+    *(f"edge1-{stamp}.log" for stamp in (20231230, 20240102, 20240102, 20240103, 20240104)),
+    *(f"edge1-{stamp}.log" for stamp in ("2024-01-06", 20240230, 202401091, 120240111)),
+    *("20240227", "20240301", "edge2-20240101.log"),
+]
+
+
 def write_dataset(folder: Path, empty: bool = False) -> str:
     """Write all tables of the dataset, or with `empty` only their schemas."""
     busy = busy_log()
     files = [ODD_LOG, SAMPLE_LOG, SAMPLE_LOG[::-1], busy[:900], busy[890:], busy[:2], busy[::7]]
     landings = [(1, "a.log", 9), (2, "b.log", 20), (3, "b.log", 20), (4, "c.log", 6.0000001)]
     landings += [(5, "a.log", 70), (6, "d.log", 49 / 24), (99, "idle.log", 1)]
+    landings += [(100 + number, name, 1) for number, name in enumerate(ROTATED_NAMES)]
+    files += [[]] * (99 - len(files)) + [[] if "0104" in name else ["-"] for name in ROTATED_NAMES]
     landed_at = [MONDAY + timedelta(days=days) for _, _, days in landings]
 
     stored = [brute_force.stored_row(line) for line in SAMPLE_LOG * 2 + ODD_LOG + busy[::2]]
@@ -194,7 +205,10 @@ def write_dataset(folder: Path, empty: bool = False) -> str:
             ]
         ),
         "host_labels": pa.Table.from_pylist(
-            [{"host": f"h{n}.example", "is_robot": n % 2 == 0, "held_out": n > 8} for n in range(14)]
+            [
+                {"host": f"h{n}.example", "is_robot": n % 2 == 0, "held_out": n > 8}
+                for n in range(14)
+            ]
         ),
     }
     for name, table in tables.items():

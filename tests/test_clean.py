@@ -78,7 +78,9 @@ def test_quarantine_gives_each_line_one_outcome(spark, tmp_path):
 
 def test_sample_holds_whole_hosts_and_depends_on_names_alone(spark, tmp_path):
     hosts = [f"h{n}.example" for n in range(2_000)]
-    lines = [log_line(host, tail=' "-" "x"') for n, host in enumerate(hosts) for _ in range(n % 3 + 1)]
+    lines = [
+        log_line(host, tail=' "-" "x"') for n, host in enumerate(hosts) for _ in range(n % 3 + 1)
+    ]
     sample = clean.sample_logs_by_host(lines_frame(spark, lines, ["junk"]), str(tmp_path / "all"))
     chosen = dict(rows_of(sample))
 

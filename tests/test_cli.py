@@ -9,7 +9,7 @@ import pytest
 
 from hitmill import cli
 from tests.odd_data import SAMPLE_LOG, as_bytes
-from tests.support import read_parts, write_log
+from tests.support import log_line, read_parts, write_log
 
 
 @pytest.fixture
@@ -29,7 +29,7 @@ def landing(tmp_path):
 
 def test_the_module_runs_as_a_program():
     command = [sys.executable, "-m", "hitmill", "query", "--help"]
-    done = subprocess.run(command, cwd=Path(cli.__file__).parents[1], capture_output=True, check=True)
+    done = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, check=True)
     assert b"host_sessions" in done.stdout
 
 
@@ -42,6 +42,7 @@ def test_commands_on_files(hitmill, landing, tmp_path):
     assert "|malformed|2|" in hitmill("quarantine", landing, tmp_path / "triage")
     assert "|01/Jul/1995|0|2|2|" in hitmill("merge-clean", landing, tmp_path / "merged")
     assert "|01/Jul/1995|404|2|" in hitmill("summarize", landing, tmp_path / "summary", "first")
+    assert "|all|all|11|5|" in hitmill("estimate-hosts", landing, tmp_path / "sketches", "first")
     hitmill("sample", landing, tmp_path / "sample", "--fraction", 1)
     assert "".join(read_parts(tmp_path / "sample")).count("\n") == 12
 
@@ -57,10 +58,28 @@ def test_commands_on_the_table(hitmill, landing, tmp_path, table):
     assert "|500|" in hitmill("sql", database, "SELECT max(status) FROM processed_logs")
     hitmill("sql", database, "SELECT nothing FROM nowhere", status=1)
     hitmill("export", table, tmp_path / "export", "--status", 500)
-    assert "e.example,-,-,GET /z HTTP/1.0,500,,01/Aug/1995" in "".join(read_parts(tmp_path / "export"))
+    exported = "".join(read_parts(tmp_path / "export"))
+    assert "e.example,-,-,GET /z HTTP/1.0,500,,01/Aug/1995" in exported
     assert "|1995-07-01|4|" in hitmill("migrate", table, f"{database}.by_date")
     hitmill("compact", table)
     assert "|01/Jul/1995|true|4|0|" in hitmill("expire", table, "1995-07-02")
+    write_log(tmp_path / "hosts.txt", ["b.example"])
+    assert "|31/Jul/1995|1|1|0|" in hitmill("erase", table, tmp_path / "hosts.txt")
+
+
+def test_a_mistyped_location_is_no_empty_table(hitmill, tmp_path, table):
+    hitmill("report-table", table, "row_total", "--location", tmp_path / "typo", status=1)
+    assert not (tmp_path / "typo").exists()
+
+
+def test_an_imported_table_answers_to_the_common_field_names(spark, hitmill, tmp_path, table):
+    write_log(tmp_path / "old/log_date=01%2FJul%2F1995/000000_0", ["a\t-\t-\tGET /x\t200\t7"])
+    hitmill("import-table", tmp_path / "old", table, "--format", "tsv")
+    statement = "SELECT path, avg(size) FROM processed_logs GROUP BY path"
+    try:
+        assert "|/x|7.0|" in hitmill("sql", table.partition(".")[0], statement, "--aliases")
+    finally:
+        spark.catalog.dropTempView("processed_logs")
 
 
 def test_commands_that_add_to_the_table(spark, hitmill, landing, tmp_path, table):
@@ -72,13 +91,32 @@ def test_commands_that_add_to_the_table(spark, hitmill, landing, tmp_path, table
     assert spark.table(table).count() == 28
 
 
-def test_query_on_archived_files_and_stream(hitmill, landing, tmp_path):
-    hitmill("archive", landing, tmp_path / "data")
-    assert "access.log|14|12|2|3|" in hitmill("query", "parse_audit_by_file", tmp_path / "data")
+def test_commands_on_archived_files(hitmill, landing, tmp_path, table):
+    data = tmp_path / "data"
+    hitmill("archive", landing, data)
+    assert "access.log|14|12|2|3|" in hitmill("query", "parse_audit_by_file", data)
+    assert "|01/Jul/1995|true|4|1|200|" in hitmill("load-dataset", data, table)
+
+    inputs = data / "log_lines.parquet", data / "log_files.parquet"
+    outputs = (tmp_path / name for name in ("hourly", "late", "checkpoint"))
+    assert ":00|0|4|" in hitmill("stream-hourly", *inputs, *outputs)
+
+
+def test_a_summary_is_streamed(hitmill, landing, tmp_path):
     daily = hitmill("stream", "daily-traffic", landing, tmp_path / "daily", tmp_path / "checkpoint")
     assert "|1995-07-01|4|2|50.0|" in daily
 
 
+@pytest.mark.parametrize(("name", "rows"), [("ingest", 15), ("sessions", 7)])
+def test_a_stream_finds_its_table_again(spark, hitmill, landing, tmp_path, table, name, rows):
+    arguments = name, landing, table, tmp_path / "checkpoint", "--location", tmp_path / "table"
+    hitmill("stream-table", *arguments)
+    spark.sql(f"DROP TABLE {table}")
+    write_log(landing / "later.log", [log_line()])
+    hitmill("stream-table", *arguments)
+    assert spark.table(table).count() == rows
+
+
 def test_robot_model_is_trained_and_reused(spark, hitmill, landing, tmp_path):
     labels = [("a.example", True, False), ("b.example", False, False)]
     frame = spark.createDataFrame(labels, ["host", "is_robot", "held_out"])

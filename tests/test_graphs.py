@@ -45,7 +45,8 @@ def walks(spark, *routes):
         for second, page in enumerate(route)
     ]
     pages = sorted({page for route in routes for page in route})
-    return records_frame(spark, lines), pages, [move for route in routes for move in pairwise(route)]
+    moves = [move for route in routes for move in pairwise(route)]
+    return records_frame(spark, lines), pages, moves
 
 
 def test_page_rank_solves_its_equations_on_sample_data(spark):
@@ -99,6 +100,14 @@ def test_overlap_join_is_exact_with_huge_and_equal_groups(spark, min_shared):
 
 
 def test_overlap_join_does_not_pair_up_a_group_that_holds_everything(spark):
-    everything = spark.range(200_000).selectExpr("id AS item", "explode(array(-1, id, -id - 9)) group")
+    items = spark.range(200_000)
+    everything = items.selectExpr("id AS item", "explode(array(-1, id, -id - 9)) AS group")
     twins = spark.createDataFrame([(7, -2), (8, -2), (7, -3), (8, -3)], ["item", "group"])
     assert_rows(overlapping_pairs(everything.union(twins), 3), [(7, 8, 3, 5, 5)])
+
+
+def test_overlap_join_does_not_pair_up_two_such_groups_either(spark):
+    items = spark.range(200_000)
+    everything = items.selectExpr("id AS item", "explode(array(-1, -2, id)) AS group")
+    twins = spark.createDataFrame([(7, -3), (8, -3)], ["item", "group"])
+    assert_rows(overlapping_pairs(everything.union(twins), 3), [(7, 8, 3, 4, 4)])

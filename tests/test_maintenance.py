@@ -1,4 +1,4 @@
-"""Compaction, retention, migration and the stored summaries."""
+"""Compaction, erasure, retention, migration and the stored summaries."""
 
 from datetime import date
 
@@ -54,6 +54,23 @@ def test_compaction_recovers_a_day_lost_in_a_stop(spark, fragmented, monkeypatch
     assert len(table_files(spark, fragmented)) == 10
 
 
+@pytest.mark.parametrize("external", [False, True])
+def test_erasure_rewrites_or_drops_only_the_days_of_its_hosts(spark, tmp_path, table, external):
+    staying = [log_line("stays"), log_line("Gone", 2 * DAY)]
+    leaving = [log_line("gone"), log_line("gone"), log_line("gone", DAY), 'gone - - [] "" 200 1']
+    log_table.create_log_table(spark, table, location=str(tmp_path) if external else None)
+    load.load_rows(stored_rows(lines_frame(spark, staying + leaving)), table)
+    untouched = {p: t for p, t in table_files(spark, table).items() if "03%2FJan" in str(p)}
+
+    hosts = spark.createDataFrame([("gone",), ("gone",), ("unknown",), (None,)], ["host"])
+    affected = [("01/Jan/2024", 1, 2, 1), ("02/Jan/2024", 1, 1, 0), (None, 1, 1, 0)]
+    for expected in (affected, []):
+        assert_rows(maintenance.erase_hosts(hosts, table), expected)
+        assert_rows(spark.table(table), map(stored_row, staying))
+    files = table_files(spark, table)
+    assert len(files) == 2 and untouched.items() < files.items()
+
+
 @pytest.mark.parametrize("external", [False, True])
 def test_expiry_goes_by_the_calendar(spark, tmp_path, table, external):
     log_table.create_log_table(spark, table, location=str(tmp_path) if external else None)

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
 from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -35,7 +36,8 @@ def test_robot_scores_rank_held_out_hosts_without_seeing_their_labels(spark, tmp
     assert_rows(robots.score_hosts(records, str(tmp_path / "model")), rows)
 
     flipped = labels.withColumn("is_robot", F.col("is_robot") != F.col("held_out"))
-    assert_rows(robots.train_robot_classifier(records, flipped, str(tmp_path / "again")).scores, rows)
+    retrained = robots.train_robot_classifier(records, flipped, str(tmp_path / "again"))
+    assert_rows(retrained.scores, rows)
 
 
 @pytest.mark.parametrize("verdict", [False, True])
@@ -50,8 +52,8 @@ def test_robot_model_of_a_single_class(spark, tmp_path, verdict):
 def test_clusters_explain_most_of_the_variance(spark):
     rows = rows_of(models.host_behaviour_clusters(spark, dataset("sf0.01")))
     counts = f"""{READINGS} SELECT host, count(*), count(DISTINCT path),
-        count(*) FILTER (status BETWEEN 400 AND 599), count(*) FILTER ("method" = 'HEAD'), count(page)
-        FROM records GROUP BY host"""
+        count(*) FILTER (status BETWEEN 400 AND 599), count(*) FILTER ("method" = 'HEAD'),
+        count(page) FROM records GROUP BY host"""
     assert_rows([row[:-1] for row in rows], rows_of(run_sql(dataset("sf0.01"), counts)))
 
     numbers = np.array([row[1:] for row in rows])
@@ -65,7 +67,8 @@ def test_clusters_explain_most_of_the_variance(spark):
 @pytest.mark.parametrize(("statuses", "clusters"), [([200, 200, 200], 1), ([200, 200, 404], 2)])
 def test_equal_hosts_share_a_cluster(spark, statuses, clusters):
     lines = [log_line(f"h{number}", status=status) for number, status in enumerate(statuses)]
-    found = dict(rows_of(segments.host_behaviour_clusters(records_frame(spark, lines))["host", "cluster"]))
+    hosts = segments.host_behaviour_clusters(records_frame(spark, lines))
+    found = dict(rows_of(hosts.select("host", "cluster")))
     assert found["h0"] == found["h1"] and len(set(found.values())) == clusters
 
 
@@ -130,7 +133,8 @@ def test_next_pages_cover_at_least_what_the_most_frequent_successors_do(spark):
     assert all(sum(targets.values()) <= 1 for targets in lists.values())
 
     covered = sum(target in lists[source] for source, target in tests)
-    assert covered >= sum(target in dict(successors[source].most_common(3)) for source, target in tests)
+    plain = sum(target in dict(successors[source].most_common(3)) for source, target in tests)
+    assert covered >= plain
     assert model.coverage == pytest.approx(covered / len(tests))
 
 
@@ -170,11 +174,24 @@ def test_routes_fold_parameters_and_keep_fixed_names(spark):
         ("/users/me/posts", 1, 60),
         ("/news/{slug}.html", 27, 27),
         ("/img/{id}.png", 4, 4),
-        *((name, 1, 1) for name in ("/", "/api/health", "/api/version", "/f/{id}", routes.NOT_A_PATH)),
+        *((name, 1, 1) for name in ("/", "/api/health", "/api/version", "/f/{id}")),
+        (routes.NOT_A_PATH, 1, 1),
     ]
     assert_rows(templates.select("template", "resources", "requests"), expected)
 
 
+def test_routes_deep_in_a_crawler_trap_fold_in_one_pass(spark, monkeypatch):
+    traps = ["/loop" * depth + "/" for depth in range(1, 201)]
+    leaves = [f"{traps[-1]}{letter}.html" for letter in "abcdefghijkl"]
+    passes = Mock(wraps=routes.materialize)
+    monkeypatch.setattr(routes, "materialize", passes)
+    records = records_frame(spark, [log_line(path=path) for path in traps + leaves + leaves[-1:]])
+
+    expected = [(trap, trap) for trap in traps] + [(traps[-1] + "{slug}.html", leaves[-1])]
+    assert_rows(routes.path_templates(records).select("template", "example"), expected)
+    assert passes.call_count == 2
+
+
 def test_routes_account_for_every_request_and_resource(spark):
     records = read_records(spark, dataset("sf0.01")).unionByName(records_frame(spark, ODD_LOG))
     templates, resources, requests, *_ = zip(*rows_of(routes.path_templates(records)))

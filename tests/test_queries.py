@@ -4,7 +4,7 @@ import sys
 
 import pytest
 
-from hitmill.cli import dataset_queries
+from hitmill.queries import dataset_queries
 from hitmill.queries.reports import FAILING_HOSTS_SQL
 from tests.support import assert_matches_sql, dataset
 

@@ -7,9 +7,10 @@ from pyspark.errors import AnalysisException
 from hitmill import workspace
 from hitmill.plans import load, reports
 from hitmill.queries import reports as report_queries
+from hitmill.session import session_settings
 from hitmill.sources.dataset import read_table
 from tests import brute_force
-from tests.odd_data import SAMPLE_LOG, UPLOADS
+from tests.odd_data import SAMPLE_LOG, UPLOADS, busy_log
 from tests.support import assert_rows, dataset, read_parts, rows_of, write_log
 
 FILE_RESULTS = {
@@ -141,6 +142,23 @@ def test_own_sql_finds_the_table_by_its_plain_name(spark, database, tmp_path):
     assert "auth_user,size_bytes\nbob,300\n" in read_parts(tmp_path / "out")
 
 
+def test_the_aliased_view_answers_to_the_common_field_names(spark, database):
+    reports.aliased_log_view(spark, f"{database}.processed_logs", "aliased")
+    statement = "SELECT `user`, path, avg(size) FROM aliased WHERE identity = 'id' GROUP BY ALL"
+    assert rows_of(spark.sql(statement)) == [("bob", "/y?q=1", 300)]
+
+
+def test_a_file_that_is_read_in_splits_gets_one_sheet(spark, tmp_path):
+    logs = {"big.log": busy_log(), "small.log": SAMPLE_LOG, "junk.log": ["junk"]}
+    for name, lines in logs.items():
+        write_log(tmp_path / name, lines)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        run = reports.report_each_file(spark, str(tmp_path))
+
+    sheets = {f"file:{tmp_path}/{name}": brute_force.report_sheet(logs[name]) for name in logs}
+    assert_rows(run.result, [(name, *row) for name, sheet in sheets.items() for row in sheet])
+
+
 def test_failing_sql_raises_and_restores_the_database(spark, database):
     with pytest.raises(AnalysisException, match="path"):
         reports.run_sql(spark, database, "SELECT path FROM processed_logs")

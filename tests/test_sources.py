@@ -57,7 +57,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
         datasets.archive_landed_files(spark, str(tmp_path / "landing"), str(tmp_path))
 
-    lines, files = (datasets.read_table(spark, str(tmp_path), n) for n in ("log_lines", "log_files"))
+    lines = datasets.read_table(spark, str(tmp_path), "log_lines")
+    files = datasets.read_table(spark, str(tmp_path), "log_files")
     found = lines.join(files, "file_id").select("file_name", "line_no", "line")
     landed = [(f"file:{tmp_path}/landing/{name}", as_bytes(log)) for name, log in logs.items()]
     assert_rows(found, numbered(landed))

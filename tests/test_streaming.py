@@ -118,7 +118,8 @@ def test_top_lists_remember_items_that_were_not_listed(feed, out):
 
 def test_late_lines_correct_and_withdraw_alerts(feed, out):
     stream = feed(partial(summaries.stream_error_alerts, folder=out))
-    assert_rows(stream.land([log_line(second=300, status=503)] * 3), [(at(0), 3, 3), (at(300), 3, 3)])
+    raised = stream.land([log_line(second=300, status=503)] * 3)
+    assert_rows(raised, [(at(0), 3, 3), (at(300), 3, 3)])
     diluted = stream.land([log_line(second=299)] * 12 + [log_line(second=600)] * 13)
     assert diluted == [(at(0), 15, 3)]
     assert stream.replay() == diluted
