@@ -15,11 +15,19 @@ HOURS_PER_WEEK = 168
 # English month abbreviations, as servers write them, in calendar order.
 _MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 
-_MONTH_AND_YEAR = r"[A-Za-z]{3}/(?!0000)\d{4}"
-_TIME_OF_DAY = r"(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d"
-_OFFSET = r"Z|[+-](?:(?:0\d|1[0-7]):?[0-5]\d|18:?00)"
-_LOG_TIME = rf"^\d\d?/{_MONTH_AND_YEAR}:{_TIME_OF_DAY}(?: (?:{_OFFSET}))?\z"
-_DAY_KEY = rf"^\d\d/{_MONTH_AND_YEAR}\z"
+_DAY = r"^\d\d/[A-Za-z]{3}/(?!0000)\d{4}"
+_TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_OFFSET = r"[+-](?:(?:0\d|1[0-7])[0-5]\d|1800)"
+_DAY_KEY = rf"{_DAY}\z"
+_STANDARD_TIME = rf"{_DAY}:{_TIME_OF_DAY} {_OFFSET}\z"
+
+# Other accepted spellings and their standard form: an offset with a colon, one-digit numbers, and
+# UTC as `Z` or as no offset at all.
+_RESPELLINGS = (
+    (r"( [+-]\d\d):(\d\d)\z", "$1$2"),
+    (r"(?<!\d)\d(?!\d)", "0$0"),
+    (r"^(\S+)(?: Z)?\z", "$1 +0000"),
+)
 
 _HOURS_FROM_MONDAY_TO_EPOCH = 72
 
@@ -36,22 +44,34 @@ def month_name(key: Column) -> Column:
 
 def calendar_day(key: Column) -> Column:
     """The date that a day key names; null for junk and impossible dates."""
-    return F.when(key.rlike(_DAY_KEY), _to_date(key))
+    return F.when(key.rlike(_DAY_KEY), written_date(key).try_cast("date"))
 
 
-def local_day(time: Column) -> Column:
-    """The date written in a time, not shifted to UTC; null unless the whole time is valid."""
-    return F.when(time.rlike(_LOG_TIME), _to_date(F.substring_index(time, ":", 1)))
+def standard_time(time: Column) -> Column:
+    """A time as `dd/Mon/yyyy:HH:mm:ss +hhmm`, or null if it is no time.
+
+    Nearly all times are written that way already, and their parts then lie at fixed positions.
+    Whether the date exists is not checked.
+    """
+    respelled = time
+    for pattern, replacement in _RESPELLINGS:
+        respelled = F.regexp_replace(respelled, pattern, replacement)
+    checked = F.regexp_substr(respelled, F.lit(_STANDARD_TIME))
+    return F.when(time.rlike(_STANDARD_TIME), time).otherwise(checked)
+
+
+def written_date(time: Column) -> Column:
+    """The day of a standard time as `yyyy-MM-dd`, not shifted to UTC. It may be impossible."""
+    month = F.find_in_set(F.lower(month_name(time)), F.lit(_MONTHS))
+    return F.concat_ws("-", F.substring(time, 8, 4), F.lpad(month, 2, "0"), F.substring(time, 1, 2))
 
 
 def epoch_second(time: Column, day: Column) -> Column:
-    """The instant of a time whose `local_day` is `day`. A time without an offset is UTC."""
-    valid_time = F.when(day.isNotNull(), time)
-    clock = F.split(F.substring_index(valid_time, " ", 1), ":")
-    since_midnight = (
-        clock[1].cast("int") * HOUR + clock[2].cast("int") * MINUTE + clock[3].cast("int")
-    )
-    return F.unix_date(day).cast("long") * DAY + since_midnight - _offset_seconds(valid_time)
+    """The instant of a standard time whose written date is `day`."""
+    hour, minute, second = (F.substring(time, start, 2).cast("int") for start in (13, 16, 19))
+    signed_hhmm = F.substring(time, 22, 5).cast("int")
+    offset = (signed_hhmm / 100).cast("int") * HOUR + signed_hhmm % 100 * MINUTE
+    return F.unix_date(day).cast("long") * DAY + hour * HOUR + minute * MINUTE + second - offset
 
 
 def iso_date(day: Column) -> Column:
@@ -85,15 +105,3 @@ def window_starts(second: Column, length: int, slide: int) -> Column:
 def hour_of_week(epoch_hour: Column) -> Column:
     """0 for the first hour of a Monday in UTC, up to 167 for the last of a Sunday."""
     return F.pmod(epoch_hour + _HOURS_FROM_MONDAY_TO_EPOCH, F.lit(HOURS_PER_WEEK))
-
-
-def _to_date(text: Column) -> Column:
-    year = F.substring(text, -4, 4)
-    month = F.find_in_set(F.lower(F.substring(text, -8, 3)), F.lit(_MONTHS))
-    return F.concat_ws("-", year, month, F.substring_index(text, "/", 1)).try_cast("date")
-
-
-def _offset_seconds(time: Column) -> Column:
-    signed_hhmm = F.replace(F.substring_index(time, " ", -1), F.lit(":")).cast("int")
-    seconds = (signed_hhmm / 100).cast("int") * HOUR + signed_hhmm % 100 * MINUTE
-    return F.when(time.contains(" ") & ~time.endswith("Z"), seconds).otherwise(0)

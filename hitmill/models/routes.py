@@ -104,8 +104,11 @@ def _next_segment(routes: DataFrame) -> DataFrame:
 
 def _fold(steps: DataFrame, min_variants: int, keeps_name_from: Column) -> DataFrame:
     family = ["template", "kind"]
-    children = steps.groupBy(*family, "stem").agg(F.sum("requests").alias("child_requests"))
-    crowded = (
+    # Both sides of the join are plain tables, which lets Spark split a huge family as a skewed key.
+    children = materialize(
+        steps.groupBy(*family, "stem").agg(F.sum("requests").alias("child_requests"))
+    )
+    crowded = materialize(
         children.groupBy(*family)
         .agg(F.count("stem").alias("variants"), F.sum("child_requests").alias("sibling_requests"))
         .where(F.col("variants") >= min_variants)

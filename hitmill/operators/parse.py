@@ -76,15 +76,18 @@ def normalize_size(fields: DataFrame, data_type: str = "long") -> DataFrame:
 
 def add_calendar_keys(fields: DataFrame) -> DataFrame:
     """Add the line's own `day`, and the same as text in `date` and `month`; null if invalid."""
-    day = F.col("day")
-    return fields.withColumn("day", clock.local_day(F.col("time"))).withColumns(
-        {"date": clock.iso_date(day), "month": clock.year_month(day)}
+    date = F.when(F.col("day").isNotNull(), F.col("date"))
+    return (
+        fields.withColumn("standard_time", clock.standard_time(F.col("time")))
+        .withColumn("date", clock.written_date(F.col("standard_time")))
+        .withColumn("day", F.col("date").try_cast("date"))
+        .withColumns({"date": date, "month": F.substring(date, 1, len("yyyy-MM"))})
     )
 
 
 def add_timestamp(fields: DataFrame) -> DataFrame:
     """After `add_calendar_keys`: add the instant as epoch `second` and as `datetime`."""
-    second = clock.epoch_second(F.col("time"), F.col("day"))
+    second = clock.epoch_second(F.col("standard_time"), F.col("day"))
     return fields.withColumn("second", second).withColumn("datetime", F.timestamp_seconds("second"))
 
 

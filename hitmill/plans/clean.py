@@ -71,7 +71,9 @@ def merge_clean_records(lines: DataFrame, folder: str) -> DataFrame:
     schema = records.schema.toDDL()
 
     held = on_days(journal.read(schema), "log_day", days_of(records, "log_day"))
-    absent = records.join(held, list(FIELDS), "left_anti")
+    # In this direction a small delivery can be broadcast, and the data set is then not shuffled.
+    known = held.join(records, list(FIELDS), "left_semi")
+    absent = records.join(known, list(FIELDS), "left_anti")
     with journal.drafting(number) as draft:
         absent.hint("rebalance", "log_day").write.partitionBy("log_day").parquet(str(draft))
 

@@ -41,6 +41,8 @@ TIMES = [
     "20/Nov/2023:00:00:00 +1801",
     "20/Nov/2023:00:00:00 -0030",
     "20/Nov/2023:00:00:00 +0160",
+    "20/Nov/2023:00:00:00 +1:30",
+    "20/Nov/2023:00:00:00 +01:3",
     "20/Nov/2023:00:00:00 z",
     "20/Nov/2023:00:00:00 ",
     "20/Nov/2023:24:00:00",

@@ -183,13 +183,13 @@ def test_routes_fold_parameters_and_keep_fixed_names(spark):
 def test_routes_deep_in_a_crawler_trap_fold_in_one_pass(spark, monkeypatch):
     traps = ["/loop" * depth + "/" for depth in range(1, 201)]
     leaves = [f"{traps[-1]}{letter}.html" for letter in "abcdefghijkl"]
-    passes = Mock(wraps=routes.materialize)
-    monkeypatch.setattr(routes, "materialize", passes)
+    passes = Mock(wraps=routes._fold)
+    monkeypatch.setattr(routes, "_fold", passes)
     records = records_frame(spark, [log_line(path=path) for path in traps + leaves + leaves[-1:]])
 
     expected = [(trap, trap) for trap in traps] + [(traps[-1] + "{slug}.html", leaves[-1])]
     assert_rows(routes.path_templates(records).select("template", "example"), expected)
-    assert passes.call_count == 2
+    assert passes.call_count == 1
 
 
 def test_routes_account_for_every_request_and_resource(spark):

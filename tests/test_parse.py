@@ -1,6 +1,7 @@
 """Parsing against a brute-force reading of the same lines."""
 
 import time
+from itertools import product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -73,6 +74,16 @@ def test_any_valid_time_gives_its_instant(spark, moments):
     assert_rows(records.select("time", "second"), expected)
 
 
+def test_every_mix_of_spellings_is_read_like_brute_force(spark):
+    days = [f"{day}/{month}" for day in ("5", "05", "005", "0", "31") for month in ("feB", "Xyz")]
+    clocks = ["1:2:3", "01:02:03", "23:59:59", "24:0:0", "0:60:0", "0:0:060", "1:2", "1:2:3:4"]
+    offsets = ["", " ", "Z", " Z", " Z Z", " +1", " +01", " -1:30", " -01:3", " -01:30", " +18:01"]
+    times = map("".join, product(days, ("/2024:", "/4:", "/02024:"), clocks, offsets))
+    lines = [f'a - - [{text}] "GET /" 200 1' for text in times]
+    records = records_frame(spark, lines).select(*parse.RECORD_COLUMNS)
+    assert_rows(records, [tuple(brute_force.record(line).values()) for line in lines])
+
+
 def test_long_junk_does_not_make_the_pattern_backtrack(spark):
     junk = "h - - [" + '] "' * 500_000
     started = time.monotonic()
