@@ -47,3 +47,14 @@ def repeated_records(fields: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") > 1)
     )
+
+
+def absent_records(offered: DataFrame, held: DataFrame) -> DataFrame:
+    """The offered clean records that are not held.
+
+    An anti-join alone would always shuffle what is held. Looking the offer up there first lets
+    Spark broadcast a small one instead. A large one is shuffled once for both joins, provided that
+    they filter it alike, so the null check that Spark would add to just one is spelled out.
+    """
+    records = offered.select(*FIELDS).where(" AND ".join(f"{name} IS NOT NULL" for name in FIELDS))
+    return records.join(held.join(records, list(FIELDS), "left_semi"), list(FIELDS), "left_anti")

@@ -20,6 +20,8 @@ from hitmill.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+_DATA_SET_SCHEMA = ", ".join([*(f"{field} STRING" for field in FIELDS), "log_day DATE"])
+
 
 @dataclass(frozen=True)
 class Triage:
@@ -61,26 +63,24 @@ def merge_clean_records(lines: DataFrame, folder: str) -> DataFrame:
     journal = Journal(spark, folder)
     number = journal.next_number()
     day_key = clock.day_key(F.col("time"))
+    log_day = clock.calendar_day(day_key).alias("log_day")
     offered = materialize(
         clean.clean_fields(parse.extract_fields(lines))
         .groupBy(*FIELDS)
         .agg(F.count("*").alias("copies"))
-        .withColumn("log_day", clock.calendar_day(day_key))
     )
-    records = offered.drop("copies")
-    schema = records.schema.toDDL()
 
-    held = on_days(journal.read(schema), "log_day", days_of(records, "log_day"))
-    # In this direction a small delivery can be broadcast, and the data set is then not shuffled.
-    known = held.join(records, list(FIELDS), "left_semi")
-    absent = records.join(known, list(FIELDS), "left_anti")
+    days = days_of(offered.select(log_day), "log_day")
+    held = on_days(journal.read(_DATA_SET_SCHEMA), "log_day", days)
+    absent = clean.absent_records(offered, held)
     with journal.drafting(number) as draft:
-        absent.hint("rebalance", "log_day").write.partitionBy("log_day").parquet(str(draft))
+        by_day = absent.select("*", log_day).hint("rebalance", "log_day")
+        by_day.write.partitionBy("log_day").parquet(str(draft))
 
     inserted = F.count_if(F.col("batch") == number)
     merged_lines = measures.sum_where(F.col("batch").isNull(), "copies")
     return (
-        journal.read(schema)
+        journal.read(_DATA_SET_SCHEMA)
         .unionByName(offered, allowMissingColumns=True)
         .groupBy(day_key.alias("day_key"))
         .agg(

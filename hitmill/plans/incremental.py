@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hitmill.operators.parse import stored_rows
 from hitmill.plans.load import count_table_rows
+from hitmill.plans.rewrite import recover_stopped_rewrites
 from hitmill.sources import log_table
 from hitmill.sources.journal import Journal
 from hitmill.sources.location import Location, literal_path
@@ -25,7 +26,7 @@ from hitmill.workspace import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
-JOURNAL_FOLDER = "_loads"
+JOURNAL = "loads"
 
 _HISTORY_SCHEMA = "run_no INT, log_date STRING, new_rows BIGINT, total_rows BIGINT"
 _CONCURRENT_MOVES = 16
@@ -45,25 +46,18 @@ def load_new_files(
     readers do not see it. `on_progress` is told each day folder as it is completed.
     """
     log_table.create_log_table(spark, table, buckets)
-    location = log_table.table_layout(spark, table).location
-    journal = Journal(spark, f"{location}/{JOURNAL_FOLDER}")
-
-    def apply_entries() -> None:
-        for entry in journal.unapplied():
-            _move_days(entry / "rows", Location.of(spark, location), on_progress)
-            spark.catalog.recoverPartitions(table)
-            journal.mark_applied(entry)
-
-    apply_entries()
+    recover_stopped_rewrites(spark, table)
+    journal = log_table.table_journal(spark, table, JOURNAL)
+    _apply_entries(spark, journal, table, on_progress)
     with temporary_tables(spark):
         _stage_files(_unloaded_files(spark, landing, journal), table, journal)
-    apply_entries()
+    _apply_entries(spark, journal, table, on_progress)
     return count_table_rows(spark, table)
 
 
 def load_history(spark: SparkSession, table: str) -> DataFrame:
     """Per finished run that found files, from 1, and day: the rows it added and left in all."""
-    journal = Journal(spark, f"{log_table.table_layout(spark, table).location}/{JOURNAL_FOLDER}")
+    journal = log_table.table_journal(spark, table, JOURNAL)
     runs = [str(entry / "days") for entry in journal.entries() if journal.is_applied(entry)]
     return spark.read.schema(_HISTORY_SCHEMA).parquet(*runs)
 
@@ -113,6 +107,16 @@ def _growth(held: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _apply_entries(
+    spark: SparkSession, journal: Journal, table: str, on_progress: Callable[[str], None]
+) -> None:
+    for entry in journal.unapplied():
+        folder = Location.of(spark, log_table.table_layout(spark, table).location)
+        _move_days(entry / "rows", folder, on_progress)
+        spark.catalog.recoverPartitions(table)
+        journal.mark_applied(entry)
+
+
 def _move_days(staged: Location, table: Location, on_progress: Callable[[str], None]) -> None:
     """A day that the table lacks moves as one folder; otherwise its files join the others."""
     with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:

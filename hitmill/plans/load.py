@@ -14,6 +14,7 @@ from hitmill.functions import measures
 from hitmill.operators import parse, quality
 from hitmill.operators.reports import row_total
 from hitmill.plans.checks import run_and_measure
+from hitmill.plans.rewrite import recover_stopped_rewrites
 from hitmill.sources import log_table
 from hitmill.sources.archives import unpack_archives
 from hitmill.sources.csv import write_csv
@@ -55,6 +56,7 @@ def load_rows(stored: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) ->
     """Create the table if it is absent and replace the days in `stored`; returns its row count."""
     spark = stored.sparkSession
     log_table.create_log_table(spark, table, buckets)
+    recover_stopped_rewrites(spark, table)
     log_table.overwrite_day_partitions(stored, table)
     return count_table_rows(spark, table)
 

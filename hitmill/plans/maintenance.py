@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 
 from hitmill.functions import clock, measures
 from hitmill.plans.checks import require_equal_counts
+from hitmill.plans.rewrite import recover_stopped_rewrites, rewrite_days
 from hitmill.sources import log_table
-from hitmill.sources.journal import Journal
 from hitmill.sources.log_table import DEFAULT_BUCKETS, Day
 from hitmill.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-JOURNAL_FOLDER = "_rewrites"
-
 
 def describe_days(spark: SparkSession, table: str) -> DataFrame:
     """Per day of the table: its rows, distinct hosts, bytes and data files."""
@@ -36,15 +34,13 @@ def compact_log_table(
 ) -> list[Day]:
     """Rewrite the days that have several files in a bucket, and return those days.
 
-    Replacing a day is not atomic, so its rows are first saved in a journal inside the table's
-    folder. If a run stops, the next one restores from there any day that was left short; run it
-    before anything else writes to the table. One file per day and bucket also means one task, so
-    set `split_hot_buckets` where a single bucket of a day is too much for one.
+    A run that stops loses no rows. One file per day and bucket also means one task, so set
+    `split_hot_buckets` where a single bucket of a day is too much for one.
     """
-    _finish_stopped_rewrites(spark, table)
+    recover_stopped_rewrites(spark, table)
     files_per_bucket = log_table.data_files(spark, table).groupBy("day", "bucket").count()
     days = log_table.days_of(files_per_bucket.where(F.col("count") > 1), "day")
-    _rewrite_days(log_table.scan_log_table(spark, table), table, days, split_hot_buckets)
+    rewrite_days(log_table.scan_log_table(spark, table), table, days, split_hot_buckets)
     log.info("compacted %d days of %s", len(days), table)
     return days
 
@@ -52,11 +48,11 @@ def compact_log_table(
 def erase_hosts(hosts: DataFrame, table: str) -> DataFrame:
     """Remove every row of the listed `host`s, as when people ask to be forgotten.
 
-    Only days that hold such rows are rewritten, with the same safeguard as in a compaction. Returns
-    those days with the hosts and rows that were erased, and the rows that are left.
+    Only days that hold such rows are rewritten. Returns those days with the hosts and rows that
+    were erased, and the rows that are left.
     """
     spark = hosts.sparkSession
-    _finish_stopped_rewrites(spark, table)
+    recover_stopped_rewrites(spark, table)
     hosts = materialize(hosts.select("host", F.lit(True).alias("listed")).distinct())
     stored = log_table.scan_log_table(spark, table)
     affected = materialize(
@@ -74,7 +70,7 @@ def erase_hosts(hosts: DataFrame, table: str) -> DataFrame:
 
     emptied = F.col("rows_left") == 0
     kept = stored.join(hosts, "host", "left_anti")
-    _rewrite_days(kept, table, log_table.days_of(affected.where(~emptied), "log_date"))
+    rewrite_days(kept, table, log_table.days_of(affected.where(~emptied), "log_date"))
     log_table.drop_days(spark, table, log_table.days_of(affected.where(emptied), "log_date"))
     return affected
 
@@ -84,6 +80,7 @@ def expire_old_days(spark: SparkSession, table: str, cutoff: date) -> DataFrame:
 
     Null, junk and impossible keys never expire. Returns the rows of each day before and after.
     """
+    recover_stopped_rewrites(spark, table)
     expired = F.coalesce(clock.calendar_day(F.col("log_date")) < cutoff, F.lit(False))
     before = materialize(log_table.scan_log_table(spark, table).groupBy("log_date").count())
     days = log_table.days_of(before.where(expired), "log_date")
@@ -125,46 +122,3 @@ def migrate_to_calendar_days(
     total_rows, *other_totals = measures.control_totals()
     source_keys = F.count_distinct("log_date").alias("source_keys")
     return migrated.groupBy("log_day").agg(total_rows, source_keys, *other_totals)
-
-
-def _rewrite_days(
-    rows: DataFrame, table: str, days: list[Day], split_hot_buckets: bool = True
-) -> None:
-    """Replace `days` by their part of `rows`, by way of a journal entry."""
-    if not days:
-        return
-    spark = rows.sparkSession
-    layout = log_table.table_layout(spark, table)
-    journal = Journal(spark, f"{layout.location}/{JOURNAL_FOLDER}")
-    number = journal.next_number()
-    with journal.drafting(number) as draft:
-        log_table.on_days(rows, layout.day_column, days).write.parquet(str(draft / "rows"))
-    saved = journal.entry(number) / "rows"
-    log_table.overwrite_day_partitions(
-        spark.read.schema(rows.schema).parquet(str(saved)), table, split_hot_buckets
-    )
-    journal.mark_applied(journal.entry(number))
-    saved.remove()
-
-
-def _finish_stopped_rewrites(spark: SparkSession, table: str) -> None:
-    layout = log_table.table_layout(spark, table)
-    journal = Journal(spark, f"{layout.location}/{JOURNAL_FOLDER}")
-    for entry in journal.unapplied():
-        spark.catalog.refreshTable(table)
-        _restore_short_days(spark.read.parquet(str(entry / "rows")), table, layout.day_column)
-        journal.mark_applied(entry)
-
-
-def _restore_short_days(saved: DataFrame, table: str, day_column: str) -> None:
-    held = saved.sparkSession.table(table).select(day_column, F.lit(-1).alias("missing"))
-    short = (
-        saved.select(day_column, F.lit(1).alias("missing"))
-        .unionByName(held)
-        .groupBy(day_column)
-        .agg(F.sum("missing").alias("missing"))
-        .where(F.col("missing") > 0)
-    )
-    days = log_table.days_of(short, day_column)
-    log_table.overwrite_day_partitions(log_table.on_days(saved, day_column, days), table)
-    log.warning("restored %d days of %s after a stopped rewrite", len(days), table)

@@ -1,0 +1,66 @@
+"""Replacing days of the log table by rows that come from the table itself.
+
+Spark replaces a day by deleting its folder and renaming a new one into place. A load that stops in
+between can be run again from the raw files, but a compaction has no such source. Its rows are
+therefore first saved in a journal inside the table's folder, and every job that changes the table
+starts by restoring from there any day that was left short.
+"""
+
+import logging
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hitmill.sources import log_table
+from hitmill.sources.log_table import Day
+
+log = logging.getLogger(__name__)
+
+JOURNAL = "rewrites"
+
+
+def rewrite_days(
+    rows: DataFrame, table: str, days: Collection[Day], split_hot_buckets: bool = True
+) -> None:
+    """Replace `days` of the table by their part of `rows`, which may read that table."""
+    if not days:
+        return
+    spark = rows.sparkSession
+    day_column = log_table.table_layout(spark, table).day_column
+    journal = log_table.table_journal(spark, table, JOURNAL)
+    number = journal.next_number()
+    with journal.drafting(number) as draft:
+        log_table.on_days(rows, day_column, days).write.parquet(str(draft / "rows"))
+
+    saved = journal.entry(number) / "rows"
+    log_table.overwrite_day_partitions(
+        spark.read.schema(rows.schema).parquet(str(saved)), table, split_hot_buckets
+    )
+    journal.mark_applied(journal.entry(number))
+    saved.remove()
+
+
+def recover_stopped_rewrites(spark: SparkSession, table: str) -> None:
+    """Restore the days that a stopped rewrite left with fewer rows than it had saved."""
+    journal = log_table.table_journal(spark, table, JOURNAL)
+    for entry in journal.unapplied():
+        spark.catalog.refreshTable(table)
+        _restore_short_days(spark.read.parquet(str(entry / "rows")), table)
+        journal.mark_applied(entry)
+
+
+def _restore_short_days(saved: DataFrame, table: str) -> None:
+    spark = saved.sparkSession
+    day_column = log_table.table_layout(spark, table).day_column
+    held = log_table.scan_log_table(spark, table).select(day_column, F.lit(-1).alias("missing"))
+    short = (
+        saved.select(day_column, F.lit(1).alias("missing"))
+        .unionByName(held)
+        .groupBy(day_column)
+        .agg(F.sum("missing").alias("missing"))
+        .where(F.col("missing") > 0)
+    )
+    days = log_table.days_of(short, day_column)
+    log_table.overwrite_day_partitions(log_table.on_days(saved, day_column, days), table)
+    log.warning("restored %d days of %s after a stopped rewrite", len(days), table)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.session import batched_listing, session_settings
+from hitmill.sources.journal import Journal
 from hitmill.sources.location import Location, literal_path
 
 STORED_SCHEMA = (
@@ -69,6 +70,11 @@ def table_layout(spark: SparkSession, table: str) -> Layout:
     )
 
 
+def table_journal(spark: SparkSession, table: str, name: str) -> Journal:
+    """A journal that lies in the table's own folder, where readers do not see it."""
+    return Journal(spark, f"{table_layout(spark, table).location}/_{name}")
+
+
 def create_database_of(spark: SparkSession, table: str) -> None:
     """Create the database that a qualified table name starts with, unless it exists."""
     database, _, _ = table.rpartition(".")

@@ -12,7 +12,6 @@ from hitmill.functions import clock
 from hitmill.operators.parse import enrich_logs
 from hitmill.operators.sessions import MAX_IDLE, merge_spans, session_spans
 from hitmill.sources import log_table
-from hitmill.sources.journal import Journal
 from hitmill.streaming.jobs import Schedule, StreamJob, for_each_batch
 from hitmill.workspace import materialize
 
@@ -20,7 +19,7 @@ SESSIONS_SCHEMA = (
     "host STRING, session_start TIMESTAMP, session_end TIMESTAMP, requests BIGINT, "
     "total_bytes DECIMAL(38, 0), end_day DATE"
 )
-JOURNAL_FOLDER = "_batches"
+JOURNAL = "batches"
 
 
 def stream_host_sessions(
@@ -40,7 +39,7 @@ def stream_host_sessions(
     log_table.create_log_table(
         spark, table, buckets=1, location=location, schema=SESSIONS_SCHEMA, day_column="end_day"
     )
-    journal = Journal(spark, f"{log_table.table_layout(spark, table).location}/{JOURNAL_FOLDER}")
+    journal = log_table.table_journal(spark, table, JOURNAL)
 
     def merge_batch(records: DataFrame, number: int) -> None:
         entry = journal.entry(number)

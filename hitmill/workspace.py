@@ -82,6 +82,8 @@ def freeze(frame: DataFrame) -> DataFrame:
 
 def release(spark: SparkSession) -> None:
     """Remove the working tables that this run made. Results that read them become unusable."""
+    if not spark.sparkContext.getCheckpointDir():
+        return
     for database in spark.catalog.listDatabases(f"{_RUN_NAME}_*"):
         spark.sql("DROP DATABASE IDENTIFIER(:name) CASCADE", {"name": database.name})
     Location.of(spark, _run_folder(spark)).remove()

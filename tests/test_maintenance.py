@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from hitmill.operators.parse import stored_rows
-from hitmill.plans import load, maintenance, summaries
+from hitmill.plans import incremental, load, maintenance, summaries
 from hitmill.plans.checks import RowCountError
 from hitmill.sources import log_table
 from tests.brute_force import stored_row
 from tests.odd_data import SAMPLE_LOG
-from tests.support import assert_rows, lines_frame, log_line, records_frame, table_files
+from tests.support import assert_rows, lines_frame, log_line, records_frame, table_files, write_log
 
 DAY = 86_400
 SPLIT_DAYS = [*(log_line(f"h{n}") for n in range(40)), "junk"]
@@ -40,7 +40,8 @@ def test_compaction_rewrites_split_days_only(spark, fragmented):
     assert table_files(spark, fragmented) == files
 
 
-def test_compaction_recovers_a_day_lost_in_a_stop(spark, fragmented, monkeypatch):
+@pytest.fixture
+def half_compacted(spark, fragmented, monkeypatch):
     def stop_between_delete_and_rename(rows, table, split_hot_buckets):
         spark.sql(f"TRUNCATE TABLE {table} PARTITION (log_date = '01/Jan/2024')")
         raise KeyboardInterrupt
@@ -48,10 +49,27 @@ def test_compaction_recovers_a_day_lost_in_a_stop(spark, fragmented, monkeypatch
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(log_table, "overwrite_day_partitions", stop_between_delete_and_rename)
         maintenance.compact_log_table(spark, fragmented)
+    return fragmented
 
-    maintenance.compact_log_table(spark, fragmented)
-    assert_rows(spark.table(fragmented), map(stored_row, ALL_LINES))
-    assert len(table_files(spark, fragmented)) == 10
+
+def test_compaction_recovers_a_day_lost_in_a_stop(spark, half_compacted):
+    maintenance.compact_log_table(spark, half_compacted)
+    assert_rows(spark.table(half_compacted), map(stored_row, ALL_LINES))
+    assert len(table_files(spark, half_compacted)) == 10
+
+
+def test_rows_added_after_a_stopped_compaction_survive_the_next(spark, half_compacted, tmp_path):
+    write_log(tmp_path / "late.log", [log_line("late")])
+    assert incremental.load_new_files(spark, str(tmp_path), half_compacted) == len(ALL_LINES) + 1
+    maintenance.compact_log_table(spark, half_compacted)
+    assert_rows(spark.table(half_compacted), map(stored_row, [*ALL_LINES, log_line("late")]))
+
+
+def test_a_stopped_compaction_brings_back_no_replaced_day(spark, half_compacted):
+    load.load_rows(stored_rows(lines_frame(spark, [log_line("new")])), half_compacted)
+    maintenance.compact_log_table(spark, half_compacted)
+    expected = [log_line("new"), log_line("only", DAY), "junk", "junk"]
+    assert_rows(spark.table(half_compacted), map(stored_row, expected))
 
 
 @pytest.mark.parametrize("external", [False, True])

@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from hitmill.functions.grammar import FIELDS
 from hitmill.models import behaviour
-from hitmill.operators import audience, graphs, navigation, parse, quality, reports, traffic
+from hitmill.operators import audience, clean, graphs, navigation, parse, quality, reports, traffic
 from hitmill.plans import load
 from hitmill.session import session_settings
 from hitmill.sources import log_table
@@ -112,6 +113,15 @@ def test_a_date_range_opens_its_own_days(spark, loaded):
     assert_rows(report, [(day, 100, 100, 0, 100.0)])
 
 
+def test_a_large_delivery_is_shuffled_once_for_a_merge(spark, explain, lines):
+    records = parse.extract_fields(lines).select(*FIELDS)
+    offered, held = materialize(records), materialize(records.where("status_text = '200'"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        absent = clean.absent_records(offered, held)
+        assert set(absent.toArrow()["status_text"].to_pylist()) & {"200", "404"} == {"404"}
+    assert "ReusedExchange" in explain(absent)
+
+
 def test_a_hot_bucket_is_written_by_several_tasks(spark, table):
     line = F.format_string(log_line("proxy", path="/%d"), "id").alias("line")
     stored = parse.stored_rows(spark.range(40_000, numPartitions=8).select(line))

@@ -21,6 +21,12 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(session_without_a_folder("yarn"))
 
 
+def test_a_run_that_used_no_folder_has_nothing_to_release():
+    spark = session_without_a_folder("yarn")
+    workspace.release(spark)
+    spark.sql.assert_not_called()
+
+
 def test_a_local_session_gets_a_folder_of_its_own():
     spark = session_without_a_folder("local[2]")
     folder = workspace.shared_folder(spark)
