@@ -1,4 +1,4 @@
-"""A forecast of requests per hour: a weekly profile, scaled by a linear trend.
+"""A forecast of requests per hour: the usual shape of a week, at the latest level of traffic.
 
 Spark reduces the log to hourly counts. The fit sees only those of the last few weeks, a matrix of
 168 columns whose size does not depend on the traffic.
@@ -17,7 +17,14 @@ from hitmill.functions.clock import HOUR, HOURS_PER_WEEK, period_of
 
 log = logging.getLogger(__name__)
 
-_FITTING_PASSES = 4
+_GROWTH_WEEKS = 4
+# Growth tends to level off, so each further week is given only this part of the one before's.
+_GROWTH_DAMPING = 0.6
+# How many past weeks may make up the shape; the span that predicted the latest weeks best is used.
+_SHAPE_SPANS = (52, 4, 1)
+_BACKTEST_WEEKS = 3
+
+_CLEANING_PASSES = 3
 _OUTLIER_DEVIATIONS = 4
 # The standard deviation of normal noise, in units of its median absolute value.
 _MEDIAN_TO_DEVIATION = 1.4826
@@ -64,50 +71,61 @@ def hourly_traffic_forecast(
 def extrapolate_weeks(history: np.ndarray, weeks: int) -> np.ndarray:
     """Continue a matrix of hourly counts, one row per week, by `weeks` more rows.
 
-    Silent days are taken for outages or for the time before logging began. They are left out of
-    the fit, as are hours far from it, such as shorter outages and floods.
+    The level of a whole week is far more certain than any of its hours, at any volume, so the
+    forecast starts from the latest one instead of from a line through older weeks.
     """
-    logged = np.repeat(history.reshape(-1, 24).any(axis=1), 24).reshape(history.shape)
-    if not logged.any():
+    logged = history[history.any(axis=1)]
+    if not len(logged):
         return np.zeros((weeks, HOURS_PER_WEEK))
+    counts = _without_incidents(logged)
+    levels = np.maximum(counts.mean(axis=1), 1 / HOURS_PER_WEEK)
+    return np.outer(_next_levels(levels, weeks), _next_shape(counts / levels[:, None]))
+
+
+def _without_incidents(history: np.ndarray) -> np.ndarray:
+    """Replace outages and floods by what is usual for their hour at their week's level.
 
-    known = len(history)
-    clock = np.arange((known + weeks) * HOURS_PER_WEEK).reshape(-1, HOURS_PER_WEEK)
-    clock = clock - clock[:known][logged].mean()
-    usable, level = logged, np.ones(clock.shape)
-    profile = np.ma.median(np.ma.array(history, mask=~logged), axis=0).filled(0)
-    for _ in range(_FITTING_PASSES):
-        misfit = np.abs(np.sqrt(history) - np.sqrt(level[:known] * profile))
+    Silent days are taken for outages, or for the time before logging began. Shorter incidents show
+    as hours that lie far from the usual.
+    """
+    daily = np.ma.masked_equal(history.reshape(-1, 7, 24).sum(axis=2), 0)
+    logged = np.repeat(~np.ma.getmaskarray(daily), 24, axis=1)
+    levels = np.ma.median(daily / np.ma.median(daily, axis=0), axis=1).filled()[:, None]
+    relative = np.ma.array(history / levels, mask=~logged)
+
+    medians = np.ma.median(relative, axis=0).filled(0)
+    usual = levels * medians
+    for _ in range(_CLEANING_PASSES):
+        misfit = np.abs(np.sqrt(history) - np.sqrt(usual))
         noise = max(_MEDIAN_TO_DEVIATION * np.median(misfit[logged]), _COUNTING_NOISE)
-        usable = logged & (misfit <= _OUTLIER_DEVIATIONS * noise) & (level[:known] > 0)
-        profile = _weekly_profile(np.ma.array(history, mask=~usable) / level[:known])
-        expected = np.broadcast_to(profile, history.shape)
-        growth = _growth(history[usable], expected[usable], clock[:known][usable])
-        level = np.maximum(1 + growth * clock, 0)
-    return level[known:] * profile
+        ordinary = logged & (misfit <= _OUTLIER_DEVIATIONS * noise)
+        usual = levels * np.ma.masked_where(~ordinary, relative).mean(axis=0).filled(medians)
+    return np.where(ordinary, history, usual)
 
 
-def _weekly_profile(counts: np.ma.MaskedArray) -> np.ndarray:
-    """The mean of each hour of the week, pulled towards weekday × hour as far as it is noisy."""
-    means = counts.mean(axis=0).reshape(7, 24)
-    overall = means.mean()
-    if not overall:
-        return np.zeros(HOURS_PER_WEEK)
-    by_weekday, by_hour = means.mean(axis=1).filled(overall), means.mean(axis=0).filled(overall)
-    smooth = np.outer(by_weekday, by_hour) / overall
-    noise = np.ma.filled((counts.var(axis=0, ddof=1) / counts.count(axis=0)).mean(), 0)
-    detail = means - smooth
-    return (smooth + _signal_share(_rms(detail) ** 2, noise) * detail.filled(0)).ravel()
+def _next_levels(levels: np.ndarray, weeks: int) -> np.ndarray:
+    changes = np.diff(np.log(levels))[-_GROWTH_WEEKS:]
+    growth = np.median(changes) if len(changes) == _GROWTH_WEEKS else 0
+    return levels[-1] * np.exp(growth * np.cumsum(_GROWTH_DAMPING ** np.arange(1, weeks + 1)))
 
 
-def _growth(counts: np.ndarray, expected: np.ndarray, clock: np.ndarray) -> float:
-    """The relative change per hour, pulled towards none as far as it is uncertain."""
-    leverage = (expected * clock**2).sum()
-    if not leverage:
-        return 0.0
-    slope = ((counts - expected) * clock).sum() / leverage
-    residuals = counts - expected * (1 + slope * clock)
-    return slope * _signal_share(slope**2, ((residuals * clock) ** 2).sum() / leverage**2)
+def _next_shape(shapes: np.ndarray) -> np.ndarray:
+    def backtest_error(span: int) -> float:
+        tested = range(1, len(shapes))[-_BACKTEST_WEEKS:]
+        return sum(_rms(_mean_shape(shapes[:week][-span:]) - shapes[week]) for week in tested)
+
+    return _mean_shape(shapes[-min(_SHAPE_SPANS, key=backtest_error) :])
+
+
+def _mean_shape(shapes: np.ndarray) -> np.ndarray:
+    """The mean of each hour of the week, pulled towards weekday × hour as far as it is noisy."""
+    means = shapes.mean(axis=0).reshape(7, 24)
+    if len(shapes) == 1 or not means.any():
+        return means.ravel()
+    smooth = np.outer(means.mean(axis=1), means.mean(axis=0)) / means.mean()
+    noise = shapes.var(axis=0, ddof=1).mean() / len(shapes)
+    detail = means - smooth
+    return (smooth + _signal_share(_rms(detail) ** 2, noise) * detail).ravel()
 
 
 def _signal_share(observed_variance: float, noise_variance: float) -> float:

@@ -103,6 +103,31 @@ def test_forecast_sees_through_outages_and_floods_at_any_volume(volume, weekly_g
     assert error < np.mean((history[-1] - actual) ** 2.0)
 
 
+@pytest.mark.parametrize("visits", [1, 10, 100, 1_000, 10_000, 100_000])
+def test_forecast_does_not_overshoot_traffic_that_levels_off(visits):
+    hours = np.arange(14 * 168)
+    audience = (1 - 0.3 * np.exp(-hours / 400)) * (1 + 0.005 * hours / 168)
+    people = audience * (1.2 + np.sin(hours / 12 * np.pi)) * np.where(hours % 168 >= 120, 0.55, 1)
+    rng = np.random.default_rng(visits)
+    counts = rng.poisson(8 * rng.poisson(visits * (people + 0.1)))
+    counts[790:820] = 0
+    counts[1_400:1_430] *= 2
+
+    history, actual = np.split(counts.reshape(14, 168), [12])
+    error = np.mean((forecast.extrapolate_weeks(history, 2) - actual) ** 2)
+    assert error < np.mean((history[-1] - actual) ** 2.0)
+
+
+@pytest.mark.parametrize("busy_hours", [1, 2, 5, 30, 300])
+def test_forecast_from_a_sparse_history_is_finite_and_not_negative(busy_hours):
+    rng = np.random.default_rng(busy_hours)
+    for _ in range(40):
+        history = np.zeros(12 * 168, dtype=int)
+        history[rng.integers(0, history.size, busy_hours)] = 10 ** rng.integers(0, 7, busy_hours)
+        predicted = forecast.extrapolate_weeks(history.reshape(12, 168), 2)
+        assert np.isfinite(predicted).all() and (predicted >= 0).all()
+
+
 def test_forecast_ignores_everything_from_the_cutoff_on(spark):
     history = [log_line(second=-hour * HOUR - 1) for hour in range(0, 400, 3)]
     future = [log_line(second=0)] * 50 + [log_line(second=20 * DAY)]
