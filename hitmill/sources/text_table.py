@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.session import batched_listing
+from hitmill.sources.location import Location
 
 NULL_MARKER = r"\N"
 
@@ -11,13 +12,16 @@ _FIELDS_BEFORE_REQUEST, _FIELDS_AFTER_REQUEST = 3, 2
 
 
 def scan_text_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Read such a table as stored rows.
+    r"""Read such a table as stored rows. A field that is exactly `\N` is null.
 
     The layout does not escape tabs, but only a request can hold one. The other fields are
     therefore counted from both ends, and what lies between them is the request.
     """
-    with batched_listing(spark):
-        rows = spark.read.schema("row STRING, log_date STRING").text(folder)
+    if Location.of(spark, folder).data_names():
+        with batched_listing(spark):
+            rows = spark.read.schema("row STRING, log_date STRING").text(folder)
+    else:
+        rows = spark.read.text(folder).selectExpr("value AS row", "string(NULL) AS log_date")
     fields = F.col("fields")
     pieces = F.greatest(F.size(fields) - _FIELDS_BEFORE_REQUEST - _FIELDS_AFTER_REQUEST, F.lit(0))
     texts = {
