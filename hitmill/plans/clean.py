@@ -14,7 +14,7 @@ from hitmill.operators.sketches import sample_hosts
 from hitmill.plans.checks import require_equal_counts
 from hitmill.sources.journal import Journal
 from hitmill.sources.location import Location
-from hitmill.sources.log_table import days_of, on_days
+from hitmill.sources.log_table import skip_other_days
 from hitmill.sources.text import Paths, scan_log_lines, write_lines
 from hitmill.workspace import materialize
 
@@ -70,8 +70,7 @@ def merge_clean_records(lines: DataFrame, folder: str) -> DataFrame:
         .agg(F.count("*").alias("copies"))
     )
 
-    days = days_of(offered.select(log_day), "log_day")
-    held = on_days(journal.read(_DATA_SET_SCHEMA), "log_day", days)
+    held = skip_other_days(journal.read(_DATA_SET_SCHEMA), offered.select(log_day), "log_day")
     absent = clean.absent_records(offered, held)
     with journal.drafting(number) as draft:
         by_day = absent.select("*", log_day).hint("rebalance", "log_day")

@@ -96,8 +96,7 @@ def reload_landed_files(
 def preview_reload(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """What loading `lines` would lose and gain per day. Reads only those days and changes none."""
     new = materialize(parse.stored_rows(lines))
-    old = log_table.on_days(stored, "log_date", log_table.days_of(new, "log_date"))
-    return quality.reload_impact(old, new)
+    return quality.reload_impact(log_table.skip_other_days(stored, new, "log_date"), new)
 
 
 def ingest_rotated_archives(

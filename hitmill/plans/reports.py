@@ -37,6 +37,8 @@ class ReportRun:
     """A computed report, whether it was written as CSV, and the input rows if they were counted.
 
     Those are the parsed lines for reports on files, and the table's rows for reports after a load.
+    Lines that had to be parsed again after an executor was lost count twice here, but never in the
+    report itself.
     """
 
     result: DataFrame

@@ -5,6 +5,8 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+Settings = Mapping[str, str]
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -19,9 +21,7 @@ DEFAULT_SETTINGS = {
 _LEAST_LISTING_TASKS = 8
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Settings | None = None) -> SparkSession:
     """Start or join a session; without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("hitmill")
     if master:
@@ -30,7 +30,7 @@ def build_session(
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def session_settings(spark: SparkSession, settings: Settings) -> Iterator[None]:
     """Apply SQL settings for the duration of the block, then restore the earlier ones."""
     earlier = {key: spark.conf.get(key, None) for key in settings}
     try:

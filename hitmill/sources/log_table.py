@@ -34,6 +34,7 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
+_MOST_DAYS_IN_A_FILTER = 10_000
 _LAYOUT_MARKER = "_layout-"
 _BUCKET_IN_FILE_NAME = r"_(\d+)\.[^_]*$"
 
@@ -183,6 +184,14 @@ def on_days(rows: DataFrame, day_column: str, days: Collection[Day]) -> DataFram
     return rows.where(is_one_of(day_column, days))
 
 
+def skip_other_days(rows: DataFrame, wanted: DataFrame, day_column: str) -> DataFrame:
+    """Save reading the days that `wanted` lacks, unless junk gives it too many keys to list."""
+    days = wanted.select(day_column).distinct().take(_MOST_DAYS_IN_A_FILTER + 1)
+    if len(days) > _MOST_DAYS_IN_A_FILTER:
+        return rows
+    return on_days(rows, day_column, [row[0] for row in days])
+
+
 def data_files(spark: SparkSession, table: str) -> DataFrame:
     """One row per data file: its `day`, `bucket`, `file_name` and `rows`. Reads no column data."""
     day = F.col(table_layout(spark, table).day_column).alias("day")

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hitmill.session import session_settings
+from hitmill.session import Settings, session_settings
 from hitmill.sources.journal import Journal
 from hitmill.sources.location import Location
 from hitmill.workspace import temporary_tables
 
-STATE_ON_DISK = {
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -24,6 +24,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# For state with a key per day or window, thousands of partitions would be mostly empty files.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -104,16 +107,19 @@ def write_once(
 
 
 def for_each_batch(
-    stream: DataFrame, handle: BatchHandler, schedule: Schedule, large_state: bool = False
+    stream: DataFrame, handle: BatchHandler, schedule: Schedule, state: Settings | None = None
 ) -> StreamingQuery:
-    """Start passing the rows that each batch adds or changes to `handle`."""
+    """Start passing the rows that each batch adds or changes to `handle`.
+
+    For a stream that keeps state, pass `SMALL_STATE` or `LARGE_STATE`.
+    """
 
     def handle_and_tidy(batch: DataFrame, number: int) -> None:
         with temporary_tables(batch.sparkSession):
             handle(batch, number)
 
     writer = schedule.writer(stream).outputMode("update").foreachBatch(handle_and_tidy)
-    with session_settings(stream.sparkSession, STATE_ON_DISK if large_state else {}):
+    with session_settings(stream.sparkSession, state or {}):
         return writer.start()
 
 

@@ -7,7 +7,14 @@ from hitmill.plans.clean import write_clean_tsv
 from hitmill.sources.journal import Journal
 from hitmill.sources.location import Location
 from hitmill.sources.log_table import create_database_of
-from hitmill.streaming.jobs import Schedule, StreamJob, first_sightings, for_each_batch, write_once
+from hitmill.streaming.jobs import (
+    LARGE_STATE,
+    Schedule,
+    StreamJob,
+    first_sightings,
+    for_each_batch,
+    write_once,
+)
 
 
 def stream_ingest_logs(
@@ -46,4 +53,4 @@ def stream_clean_records(lines: DataFrame, output: str, schedule: Schedule) -> S
     def result() -> DataFrame:
         return spark.read.schema("clean_line STRING").text(output).select("clean_line")
 
-    return StreamJob(for_each_batch(new_records, append, schedule, large_state=True), result)
+    return StreamJob(for_each_batch(new_records, append, schedule, LARGE_STATE), result)

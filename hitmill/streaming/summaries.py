@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from hitmill.functions import clock, measures
 from hitmill.operators.parse import drop_undated, enrich_logs
 from hitmill.operators.quality import LATE_AFTER
+from hitmill.session import Settings
 from hitmill.sources.journal import Journal
 from hitmill.streaming.jobs import (
+    LARGE_STATE,
+    SMALL_STATE,
     Schedule,
     StreamJob,
     Summary,
@@ -41,7 +44,7 @@ def stream_daily_traffic(lines: DataFrame, folder: str, schedule: Schedule) -> S
         )
     )
     summary = Summary(lines.sparkSession, folder, DAILY_TRAFFIC_SCHEMA)
-    return _publish(changed_days, summary, partial(_upsert, "date"), schedule)
+    return _publish(changed_days, summary, partial(_upsert, "date"), schedule, SMALL_STATE)
 
 
 def stream_monthly_unique_hosts(lines: DataFrame, folder: str, schedule: Schedule) -> StreamJob:
@@ -49,7 +52,7 @@ def stream_monthly_unique_hosts(lines: DataFrame, folder: str, schedule: Schedul
     new_hosts = first_sightings(drop_undated(enrich_logs(lines)), ["month", "host"])
     gains = new_hosts.select("month", F.lit(1).alias("unique_hosts"))
     summary = Summary(lines.sparkSession, folder, MONTHLY_HOSTS_SCHEMA)
-    return _publish(gains, summary, partial(_add_up, "month"), schedule, large_state=True)
+    return _publish(gains, summary, partial(_add_up, "month"), schedule, LARGE_STATE)
 
 
 def stream_top_lists(lines: DataFrame, folder: str, schedule: Schedule, top: int = 20) -> StreamJob:
@@ -77,7 +80,7 @@ def stream_top_lists(lines: DataFrame, folder: str, schedule: Schedule, top: int
         )
 
     summary = Summary(lines.sparkSession, folder, TOP_LISTS_SCHEMA)
-    return _publish(changed_totals, summary, rank, schedule, large_state=True)
+    return _publish(changed_totals, summary, rank, schedule, LARGE_STATE)
 
 
 def stream_error_alerts(
@@ -109,7 +112,7 @@ def stream_error_alerts(
         return _upsert("window_start", alerts, changes).where(alarming)
 
     summary = Summary(lines.sparkSession, folder, ERROR_ALERTS_SCHEMA)
-    return _publish(changed_windows, summary, revise, schedule)
+    return _publish(changed_windows, summary, revise, schedule, SMALL_STATE)
 
 
 def stream_hourly_with_cutoff(
@@ -153,13 +156,9 @@ def stream_hourly_with_cutoff(
 
 
 def _publish(
-    changes: DataFrame,
-    summary: Summary,
-    merge: Merge,
-    schedule: Schedule,
-    large_state: bool = False,
+    changes: DataFrame, summary: Summary, merge: Merge, schedule: Schedule, state: Settings
 ) -> StreamJob:
-    query = for_each_batch(changes, partial(summary.update, merge=merge), schedule, large_state)
+    query = for_each_batch(changes, partial(summary.update, merge=merge), schedule, state)
     return StreamJob(query, summary.read)
 
 

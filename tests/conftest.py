@@ -5,6 +5,7 @@ import pytest
 from hitmill import workspace
 from hitmill.session import build_session
 from tests import odd_data
+from tests.support import dataset
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +40,8 @@ def odd_dataset(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dataset(tmp_path_factory):
     return odd_data.write_dataset(tmp_path_factory.mktemp("empty"), empty=True)
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request, odd_dataset):
+    return dataset("sf0.01") if request.param == "sample" else odd_dataset

@@ -10,7 +10,7 @@ import pytest
 from hitmill.operators import graphs, navigation
 from hitmill.operators.overlap import overlapping_pairs
 from hitmill.queries import navigation as navigation_queries
-from tests.support import assert_rows, dataset, log_line, records_frame, rows_of, run_sql
+from tests.support import assert_rows, log_line, records_frame, rows_of, run_sql
 
 
 def page_graph(data_dir):
@@ -49,9 +49,9 @@ def walks(spark, *routes):
     return records_frame(spark, lines), pages, moves
 
 
-def test_page_rank_solves_its_equations_on_sample_data(spark):
-    scores = dict(rows_of(navigation_queries.page_rank(spark, dataset("sf0.01"))))
-    assert scores == pytest.approx(solve_page_rank(*page_graph(dataset("sf0.01"))), rel=1e-7)
+def test_page_rank_solves_its_equations(spark, data_dir):
+    scores = dict(rows_of(navigation_queries.page_rank(spark, data_dir)))
+    assert scores == pytest.approx(solve_page_rank(*page_graph(data_dir)), rel=1e-7)
 
 
 def test_page_rank_with_dead_ends_a_trap_and_a_lone_page(spark):
@@ -61,9 +61,9 @@ def test_page_rank_with_dead_ends_a_trap_and_a_lone_page(spark):
     assert scores == pytest.approx(solve_page_rank(pages, moves), rel=1e-7)
 
 
-def test_click_depth_on_sample_data(spark):
-    depths = navigation_queries.click_depth(spark, dataset("sf0.01"))
-    assert_rows(depths, search_depths(*page_graph(dataset("sf0.01"))))
+def test_click_depth_matches_a_plain_search(spark, data_dir):
+    depths = navigation_queries.click_depth(spark, data_dir)
+    assert_rows(depths, search_depths(*page_graph(data_dir)))
 
 
 @pytest.mark.parametrize("start", ["/", "/elsewhere/"])

@@ -49,12 +49,12 @@ def test_robot_model_of_a_single_class(spark, tmp_path, verdict):
     assert training.held_out_auc is None
 
 
-def test_clusters_explain_most_of_the_variance(spark):
-    rows = rows_of(models.host_behaviour_clusters(spark, dataset("sf0.01")))
+def test_clusters_explain_most_of_the_variance(spark, data_dir):
+    rows = rows_of(models.host_behaviour_clusters(spark, data_dir))
     counts = f"""{READINGS} SELECT host, count(*), count(DISTINCT path),
         count(*) FILTER (status BETWEEN 400 AND 599), count(*) FILTER ("method" = 'HEAD'),
         count(page) FROM records GROUP BY host"""
-    assert_rows([row[:-1] for row in rows], rows_of(run_sql(dataset("sf0.01"), counts)))
+    assert_rows([row[:-1] for row in rows], rows_of(run_sql(data_dir, counts)))
 
     numbers = np.array([row[1:] for row in rows])
     traits = np.hstack([np.log1p(numbers[:, :2]), numbers[:, 2:5] / numbers[:, :1]])
@@ -138,10 +138,10 @@ def test_forecast_ignores_everything_from_the_cutoff_on(spark):
     assert rows_of(forecasts[0]) == rows_of(forecasts[1])
 
 
-def test_next_pages_cover_at_least_what_the_most_frequent_successors_do(spark):
-    cutoff = datetime(2024, 3, 1, tzinfo=UTC)
-    model = next_page.next_page_prediction(read_records(spark, dataset("sf0.01")), cutoff)
-    moves = run_sql(dataset("sf0.01"), f"{MOVES} SELECT instant, from_page, to_page FROM moves")
+def test_next_pages_cover_at_least_what_the_most_frequent_successors_do(spark, data_dir):
+    cutoff = MONDAY + timedelta(days=60 if data_dir == dataset("sf0.01") else 10)
+    model = next_page.next_page_prediction(read_records(spark, data_dir), cutoff)
+    moves = run_sql(data_dir, f"{MOVES} SELECT instant, from_page, to_page FROM moves")
     successors, tests = defaultdict(Counter), []
     for second, source, target in sorted(rows_of(moves), key=lambda move: move[2]):
         if second < cutoff.timestamp():
@@ -185,6 +185,17 @@ def test_planted_attacks_stand_out_and_a_steady_proxy_does_not(spark):
     assert_rows(flagged, planted.items())
 
 
+def test_every_host_day_is_counted_and_scored(spark, data_dir):
+    rows = rows_of(models.unusual_host_days(spark, data_dir))
+    counts = f"""{READINGS} SELECT host, "date", count(*), count(*) FILTER (status = 404),
+        count(*) FILTER (status = 401), count(page), max(in_minute)
+        FROM (SELECT *, count(*) OVER (PARTITION BY host, "date", floor(instant / 60)) AS in_minute
+              FROM dated)
+        GROUP BY 1, 2"""
+    assert_rows([row[:-2] for row in rows], rows_of(run_sql(data_dir, counts)))
+    assert all(0 <= score < np.inf and (score >= 4) == bool(why) for *_, score, why in rows)
+
+
 def test_routes_fold_parameters_and_keep_fixed_names(spark):
     names = ["".join(letters) for letters in product("xyz", repeat=3)]
     paths = [f"/users/{name}/{tab}" for name in names for tab in ("posts", "likes")]

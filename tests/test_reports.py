@@ -11,7 +11,7 @@ from hitmill.session import session_settings
 from hitmill.sources.dataset import read_table
 from tests import brute_force
 from tests.odd_data import SAMPLE_LOG, UPLOADS, busy_log
-from tests.support import assert_rows, dataset, read_parts, rows_of, write_log
+from tests.support import assert_rows, read_parts, rows_of, write_log
 
 FILE_RESULTS = {
     "top_paths": [("/x", 5), ("", 1), ("/a", 1)],
@@ -117,9 +117,7 @@ def test_the_sheet_after_a_load_agrees_with_the_single_reports(spark, landing, t
     assert run.input_rows == 14
 
 
-@pytest.mark.parametrize("data", ["sample", "odd"])
-def test_every_upload_gets_its_own_sheet(spark, odd_dataset, data):
-    data_dir = dataset("sf0.01") if data == "sample" else odd_dataset
+def test_every_upload_gets_its_own_sheet(spark, data_dir):
     expected = [
         (upload["upload_id"], *row)
         for upload in pq.read_table(f"{data_dir}/log_uploads.parquet").to_pylist()
