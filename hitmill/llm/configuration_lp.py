@@ -5,6 +5,7 @@ fewest configurations, fractions allowed, that cover the demand for every length
 Gomory, 1961). Its cost depends on the capacity alone, not on the number of pieces.
 """
 
+from bisect import bisect_left, insort
 from collections import Counter
 from itertools import chain
 
@@ -15,73 +16,81 @@ from hitmill.llm.arrays import bounds_of
 Configuration = tuple[int, ...]
 
 _FIRST_PRICINGS = 40
-_LATER_PRICINGS = 6
-_UPDATES_PER_PRICING = 60
-# The updates are stable while the product of the two rates stays well below 1.
-_USAGE_RATE = 60.0
-_PRICE_RATE = 0.4 / _USAGE_RATE
-_NEGLIGIBLE = 1e-4
+_LATER_PRICINGS = 8
+_REWARDS_PER_PRICING = 6
+_UPDATES_PER_REWARD = 10
+_RATE = 30.0
+_TRIAL_SHARE = 0.01
+_NEGLIGIBLE = 1e-3
 
 
 def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
     """How often to use each configuration so that exactly `demand[n]` pieces have length n.
 
     The capacity is the last index of `demand`. The program's solution is rounded in passes: each
-    fixes at least half of it, and solves the program again for the pieces that are left. Best fit
-    then empties the lightest sequences into the gaps of the others, as far as they have room.
+    fixes at least half of it, and solves the program again for the pieces that are left. After each
+    pass, best fit could place those pieces instead; the shortest of these plans is returned.
     """
     left = demand.astype(np.int64)
     program = ConfigurationProgram(len(demand) - 1)
-    plan: Counter[Configuration] = Counter()
+    fixed: Counter[Configuration] = Counter()
+    plans = []
     while left.any():
-        usage = program.solve(left, _LATER_PRICINGS if plan else _FIRST_PRICINGS)
-        plan += _round(usage, left)
-    while tighter := _without_lightest(plan, program.capacity):
-        plan = tighter
-    return plan
+        fixed += _round(program.solve(left, _LATER_PRICINGS if fixed else _FIRST_PRICINGS), left)
+        plans.append(_complete(fixed, left))
+    return min(plans, key=Counter.total, default=fixed)
 
 
 class ConfigurationProgram:
     """Solves the program by multiplicative weights, starting from its previous solution.
 
-    Each length has a price, which grows while the length is short of cover. Each configuration has
-    a usage, which grows while its lengths are worth more than one sequence. A knapsack at the
-    current prices supplies new configurations, and those that fall out of use are forgotten.
+    Each length has a weight, whose logarithm is its price. An update multiplies the weights of the
+    lengths that are short of cover, and with them the usage of their configurations. A reward
+    multiplies the usage of configurations whose lengths are worth more than one sequence. Knapsacks
+    at the current prices supply new configurations, and those that fall out of use are forgotten.
     """
 
     def __init__(self, capacity: int) -> None:
-        self.capacity = capacity
         self.prices = np.arange(capacity + 1) / capacity
         self._usage: dict[Configuration, float] = {}
 
-    def solve(self, demand: np.ndarray, pricings: int = _FIRST_PRICINGS) -> dict[Configuration, float]:
-        """The fractional usage of configurations that covers the demand, very nearly at least cost."""
-        lengths = np.flatnonzero(demand).tolist()
-        self._usage = {c: x for c, x in self._usage.items() if all(demand[n] for n in c)}
+    def solve(self, demand: np.ndarray, pricings: int) -> dict[Configuration, float]:
+        """A fractional usage of configurations that covers the demand at nearly the least cost."""
+        lengths, supply = np.flatnonzero(demand).tolist(), demand.tolist()
+        usage = {c: x for c, x in self._usage.items() if all(c.count(n) <= supply[n] for n in c)}
+        # Any packing at all gives the configurations with which the demand can be met exactly.
+        feasible = _complete(Counter(), demand)
         for _ in range(pricings):
-            trial_share = 0.01 if self._usage else 1.0
+            share = _TRIAL_SHARE if usage else 1.0
+            usage = {c: share * times for c, times in feasible.items()} | usage
             for found in best_configurations(self.prices, lengths, demand):
-                room = min(demand[length] / count for length, count in Counter(found).items())
-                self._usage.setdefault(found, trial_share * room)
-            self._reweigh(demand)
-        return self._usage
-
-    def _reweigh(self, demand: np.ndarray) -> None:
-        sizes = np.array([len(configuration) for configuration in self._usage])
-        members, firsts = np.fromiter(chain(*self._usage), np.intp), bounds_of(sizes)[:-1]
-        usage = np.array([*self._usage.values()])
-        wanted = np.flatnonzero(demand)
-        earlier = 0.0
-        for _ in range(_UPDATES_PER_PRICING):
-            cover = np.bincount(members, np.repeat(usage, sizes), len(demand))[wanted]
-            shortage = np.log(demand[wanted] / cover).clip(-1, 1)
-            # Counting the latest shortage twice damps the swings between prices and usage.
-            self.prices[wanted] *= np.exp(_PRICE_RATE * (2 * shortage - earlier))
-            gain = np.add.reduceat(self.prices[members], firsts) - 1
-            usage *= np.exp((_USAGE_RATE * gain).clip(-1, 1))
-            earlier = shortage
+                usage.setdefault(found, _TRIAL_SHARE * min(supply[n] for n in found) / len(found))
+            usage = self._reweigh(usage, demand)
+        self._usage = usage
+        return usage
+
+    def _reweigh(
+        self, start: dict[Configuration, float], demand: np.ndarray
+    ) -> dict[Configuration, float]:
+        sizes = np.array([len(configuration) for configuration in start])
+        members, firsts = np.fromiter(chain(*start), np.intp), bounds_of(sizes)[:-1]
+        owners = np.repeat(np.arange(len(sizes)), sizes)
+        usage, wanted = np.array([*start.values()]), np.flatnonzero(demand)
+        change = np.zeros(len(demand))
+
+        def by_length(values: np.ndarray) -> np.ndarray:
+            return np.bincount(members, values[owners], len(demand))[wanted]
+
+        for _ in range(_REWARDS_PER_PRICING):
+            usage *= np.exp((_RATE * (np.bincount(owners, self.prices[members]) - 1)).clip(-9, 9))
+            for _ in range(_UPDATES_PER_REWARD):
+                cover = by_length(usage)
+                # The lengths of a configuration share its correction, or it would overshoot.
+                change[wanted] = np.log(demand[wanted] / cover) * cover / by_length(usage * sizes)
+                usage *= np.exp(np.bincount(owners, change[members]).clip(-9, 9))
+                self.prices += change / _RATE
         least = _NEGLIGIBLE * np.minimum.reduceat(demand[members], firsts) / sizes
-        self._usage = {c: x for c, x, bar in zip(self._usage, usage, least) if x >= bar}
+        return {c: x for c, x, bar in zip(start, usage.tolist(), least.tolist()) if x >= bar}
 
 
 def best_configurations(
@@ -152,15 +161,26 @@ def _round(usage: dict[Configuration, float], left: np.ndarray) -> Counter[Confi
     return fixed
 
 
-def _without_lightest(plan: Counter[Configuration], capacity: int) -> Counter[Configuration] | None:
-    """The plan with its lightest sequence emptied into the tightest gaps, if all its pieces fit."""
-    if not plan:
-        return None
-    lightest = min(plan, key=sum)
-    plan = plan - Counter([lightest])
-    for length in lightest:
-        host = max((c for c in plan if sum(c) + length <= capacity), key=sum, default=None)
-        if host is None:
-            return None
-        plan = plan - Counter([host]) + Counter([tuple(sorted((*host, length), reverse=True))])
+def _complete(fixed: Counter[Configuration], left: np.ndarray) -> Counter[Configuration]:
+    """Add the pieces that are left, longest first, each to the fullest sequence that has room.
+
+    Equal sequences are filled together, so the cost does not depend on the number of pieces.
+    """
+    capacity = len(left) - 1
+    rooms = sorted((capacity - sum(contents), contents, times) for contents, times in fixed.items())
+    rooms.append((capacity, (), int(left.sum())))
+    for length in np.flatnonzero(left)[::-1].tolist():
+        pieces = int(left[length])
+        while pieces:
+            room, contents, times = rooms.pop(bisect_left(rooms, (length,)))
+            each = min(room // length, pieces)
+            filled = min(times, pieces // each)
+            pieces -= each * filled
+            insort(rooms, (room - each * length, contents + (length,) * each, filled))
+            if filled < times:
+                insort(rooms, (room, contents, times - filled))
+    plan: Counter[Configuration] = Counter()
+    for _, contents, times in rooms:
+        plan[tuple(sorted(contents, reverse=True))] += times
+    del plan[()]
     return plan
