@@ -127,4 +127,5 @@ def _reported_speech(state: tuple[bool, bool], symbol: int) -> Arc:
     if symbol == Role.STOP:
         return Arc((False, False), symbol)
     weight = REPORTED if symbol == Role.MATCH and (reported or quoted) else 1.0
-    return Arc((reported or symbol == Role.REPORT, quoted != (symbol == Role.QUOTE)), symbol, weight)
+    following = (reported or symbol == Role.REPORT, quoted != (symbol == Role.QUOTE))
+    return Arc(following, symbol, weight)

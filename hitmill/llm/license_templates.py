@@ -37,6 +37,8 @@ _BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of
 may be used to [endorse] or promote products derived from this software without specific prior
 written permission."""
 
+_APACHE_NOTICE = "Licensed under the [Apache] License, Version [2].0"
+
 _APACHE = """Licensed under the [Apache] License, Version 2.0 (the "License"); you may not use this
 file except in compliance with the License. You may obtain a copy of the License at
 Unless required by applicable law or agreed to in writing, software distributed under the License is
@@ -83,7 +85,7 @@ TEMPLATES = (
     LicenseTemplate("BSD-2-Clause", "permissive", _BSD_TWO_CLAUSES),
     LicenseTemplate("BSD-3-Clause", "permissive", f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE}"),
     LicenseTemplate("Apache-2.0", "permissive", _APACHE),
-    LicenseTemplate("Apache-2.0", "permissive", "Licensed under the [Apache] License, Version [2].0"),
+    LicenseTemplate("Apache-2.0", "permissive", _APACHE_NOTICE),
     LicenseTemplate("MPL-2.0", "copyleft", _MOZILLA),
     LicenseTemplate("Unlicense", "public-domain", _UNLICENSE),
     LicenseTemplate("CC0-1.0", "public-domain", "under [CC0] 1.0 Universal"),

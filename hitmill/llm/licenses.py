@@ -91,7 +91,8 @@ def _unique_places(words: Sequence[Hashable], places: range) -> dict[Hashable, i
 
 def _equal_ends(text: Sequence, template: Sequence, here: range, there: range) -> list[Pair]:
     """Where a gap has no anchor, its first or else its last words, if they are the same."""
-    return [(here[end], there[end]) for end in (0, -1) if text[here[end]] == template[there[end]]][:1]
+    ends = (here[0], there[0]), (here[-1], there[-1])
+    return [pair for pair in ends if text[pair[0]] == template[pair[1]]][:1]
 
 
 class _Pattern(NamedTuple):
@@ -108,15 +109,12 @@ class _Match(NamedTuple):
     first: int
     last: int
     matched: int
-    pattern: _Pattern
-
-    @property
-    def coverage(self) -> float:
-        return self.matched / len(self.pattern.words)
+    coverage: float
+    template: LicenseTemplate
 
     @property
     def strictness(self) -> tuple[bool, int, float]:
-        category = self.pattern.template.category
+        category = self.template.category
         return category != "proprietary", CATEGORIES.index(category), self.coverage
 
 
@@ -151,9 +149,9 @@ class _Scanner:
             found = _best_apart([m for _, cue in own for m in self._matches(numbers, cue, limits)])
             if found:
                 spans = words.spans(row, [m.first for m in found], [m.last for m in found])
-                listed = [(m.pattern.template.license, m.coverage, *s) for m, s in zip(found, spans)]
+                listed = [(m.template.license, m.coverage, *at) for m, at in zip(found, spans)]
                 ruling = max(found, key=lambda match: match.strictness)
-                results[row] = (*ruling.pattern.template[:2], ruling.coverage, listed)
+                results[row] = (*ruling.template[:2], ruling.coverage, listed)
         names = ("license", "license_category", "license_coverage", "license_matches")
         return dict(zip(names, zip(*results)))
 
@@ -166,13 +164,14 @@ class _Scanner:
             if np.count_nonzero(numbers[start:stop] >= 0) < self._min_coverage * size:
                 continue
             # Both sides are read away from the cue, so that repeated words match nearest to it.
-            before = patience_alignment(numbers[start:cue][::-1].tolist(), pattern.words[:pin][::-1])
+            backwards = numbers[start:cue][::-1].tolist()
+            before = patience_alignment(backwards, pattern.words[:pin][::-1])
             after = patience_alignment(numbers[cue + 1 : stop].tolist(), pattern.words[pin + 1 :])
             places = {pin - 1 - there: cue - 1 - here for here, there in before} | {pin: cue}
             places |= {pin + 1 + there: cue + 1 + here for here, there in after}
-            match = _Match(min(places.values()), max(places.values()), len(places), pattern)
-            if match.coverage >= self._min_coverage and places.keys() >= set(pattern.required):
-                yield match
+            first, last, coverage = min(places.values()), max(places.values()), len(places) / size
+            if coverage >= self._min_coverage and places.keys() >= set(pattern.required):
+                yield _Match(first, last, len(places), coverage, pattern.template)
 
 
 def _best_apart(matches: list[_Match]) -> list[_Match]:

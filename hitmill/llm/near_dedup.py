@@ -113,7 +113,8 @@ def fingerprint_links(
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cells, values in _whole_cells(batches):
-            roots = _least_linked(len(values), *close_pairs(cells, values, references, max_distance))
+            pairs = close_pairs(cells, values, references, max_distance)
+            roots = _least_linked(len(values), *pairs)
             moved = roots != np.arange(len(values))
             signed = values.view(np.int64)
             yield pa.record_batch({"source": signed[moved], "target": signed[roots[moved]]})
@@ -142,7 +143,8 @@ def close_pairs(
         left = rows
         for distances in table[1:]:
             left = left[np.abs(distances[left] - distances[left + step]) <= max_distance]
-        left = left[np.bitwise_count(fingerprints[left] ^ fingerprints[left + step]) <= max_distance]
+        differing_bits = np.bitwise_count(fingerprints[left] ^ fingerprints[left + step])
+        left = left[differing_bits <= max_distance]
         found.append((order[left], order[left + step]))
         step += 1
     return tuple(map(np.concatenate, zip(*found)))

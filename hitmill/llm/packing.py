@@ -107,7 +107,9 @@ def _rank_by_length(pieces: DataFrame, serial: str, rank: str) -> DataFrame:
     )
 
 
-def _place(plan: Counter[Configuration], demand: np.ndarray, length: Column, rank: Column) -> Column:
+def _place(
+    plan: Counter[Configuration], demand: np.ndarray, length: Column, rank: Column
+) -> Column:
     """The `sequence_id` and `offset` of the piece that has this rank among those of its length."""
     runs, first_sequence = [], 0
     for configuration, times in sorted(plan.items()):

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitmill.functions.measures import sum_where
 from hitmill.llm.abuse_grammar import ROLES, Role, abuse_grammar
 from hitmill.llm.arrays import GAP, MARK, WORD, CharacterClasses, Words, block_slices, rows_at
 from hitmill.llm.frames import block_function, text_of, with_fields
@@ -56,7 +57,7 @@ class ToxicityModel:
         }
 
     def _read(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The role and weight of each token. Whole words go before stems, long stems before short."""
+        """The role and weight of each token. A whole word counts first, then its longest stem."""
         tokens = tokens.dictionary_encode()
         weights = np.zeros(len(tokens.dictionary))
         for length in sorted({len(stem) for stem in self.stems}):
@@ -74,7 +75,7 @@ class ToxicityModel:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The last token and the weight of each matched clause.
 
-        The grammar starts afresh in every sentence, and can match only where there is abuse or harm.
+        The grammar starts afresh in every sentence, and matches only those with abuse or harm.
         """
         sentences = np.union1d(bounds, np.flatnonzero(roles == Role.STOP) + 1)
         triggers = np.flatnonzero((roles == Role.ABUSE) | (roles == Role.HARM))
@@ -152,7 +153,8 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 def _count_words(examples: DataFrame) -> DataFrame:
     """For each `term`, its occurrences in `clean` texts and its distinct contexts in `toxic` ones.
 
-    Counting contexts keeps near copies of one toxic text from incriminating all of its words.
+    Contexts are the different tokens before it, or those after it if they are fewer. That keeps
+    near copies of one toxic text from incriminating all of its words.
     """
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,15 +171,12 @@ def _count_words(examples: DataFrame) -> DataFrame:
                 grouped = seen.group_by(seen.column_names, use_threads=False)
                 yield from grouped.aggregate([([], "count_all")]).to_batches()
 
-    schema = "term STRING, before STRING, after STRING, count_all BIGINT"
-    context = F.when(F.col("before").isNotNull(), F.hash("before", "after")).alias("context")
     return (
-        examples.mapInArrow(occurrences, schema)
-        .select("term", context, "count_all")
+        examples.mapInArrow(occurrences, "term STRING, before STRING, after STRING, count_all LONG")
         .groupBy("term")
         .agg(
-            F.count_distinct("context").alias("toxic"),
-            F.sum(F.when(F.col("context").isNull(), F.col("count_all")).otherwise(0)).alias("clean"),
+            F.least(F.count_distinct("before"), F.count_distinct("after")).alias("toxic"),
+            sum_where(F.col("before").isNull(), "count_all").alias("clean"),
         )
     )
 
