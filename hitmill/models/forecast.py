@@ -1,7 +1,8 @@
 """A forecast of requests per hour: the usual shape of a week, at the latest level of traffic.
 
-Spark reduces the log to hourly counts. The fit sees only those of the last few weeks, a matrix of
-168 columns whose size does not depend on the traffic.
+Spark reduces the whole log to one row of 168 hourly counts for each week that has traffic, so the
+calendar bounds what the fit sees. A week weighs by the requests that it holds, which leaves little
+say to the stray weeks of wrong clocks.
 """
 
 import logging
@@ -20,8 +21,8 @@ log = logging.getLogger(__name__)
 _GROWTH_WEEKS = 4
 # Growth tends to level off, so each further week is given only this part of the one before's.
 _GROWTH_DAMPING = 0.6
-# How many past weeks may make up the shape; the span that predicted the latest weeks best is used.
-_SHAPE_SPANS = (52, 4, 1)
+# How much a week counts towards the shape against the next. The best for the latest weeks is used.
+_SHAPE_MEMORIES = (1.0, 0.7, 0.3)
 _BACKTEST_WEEKS = 3
 
 _CLEANING_PASSES = 3
@@ -41,21 +42,16 @@ class Forecast:
     repeated_week_rmse: float
 
 
-def hourly_traffic_forecast(
-    records: DataFrame, cutoff: datetime, weeks: int = 2, history_weeks: int = 12
-) -> Forecast:
-    """Forecast the `weeks` from `cutoff`, a full UTC hour, using only the hours before it."""
+def hourly_traffic_forecast(records: DataFrame, cutoff: datetime, weeks: int = 2) -> Forecast:
+    """Forecast the `weeks` from `cutoff`, a full UTC hour, from all the hours before it."""
     if cutoff.tzinfo is None or cutoff.timestamp() % HOUR:
         raise ValueError("cutoff must have a time zone and be a full hour in UTC")
     start = int(cutoff.timestamp()) // HOUR
-    first, end = start - history_weeks * HOURS_PER_WEEK, start + weeks * HOURS_PER_WEEK
+    end = start + weeks * HOURS_PER_WEEK
 
-    # Hours outside the span share the null group; a filter would have each time parsed again.
-    hour = period_of(F.col("second"), HOUR)
-    in_span = F.when(hour.between(first, end - 1), hour - first)
-    requests = dict(records.groupBy(in_span).count().collect())
-    counts = np.array([requests.get(index, 0) for index in range(end - first)])
-    history, actual = np.split(counts.reshape(-1, HOURS_PER_WEEK), [history_weeks])
+    silent = np.zeros(HOURS_PER_WEEK, np.int64)
+    counts = dict.fromkeys(range(-1, weeks), silent) | _weekly_counts(records, start, weeks)
+    history, actual = np.split(np.array([counts[week] for week in sorted(counts)]), [-weeks])
 
     predicted = extrapolate_weeks(history, weeks)
     rmse, repeated_week_rmse = _rms(predicted - actual), _rms(history[-1] - actual)
@@ -77,12 +73,44 @@ def extrapolate_weeks(history: np.ndarray, weeks: int) -> np.ndarray:
     logged = history[history.any(axis=1)]
     if not len(logged):
         return np.zeros((weeks, HOURS_PER_WEEK))
-    counts = _without_incidents(logged)
+    weights = _week_weights(logged.sum(axis=1))
+    counts = _without_incidents(logged, weights)
     levels = np.maximum(counts.mean(axis=1), 1 / HOURS_PER_WEEK)
-    return np.outer(_next_levels(levels, weeks), _next_shape(counts / levels[:, None]))
+    return np.outer(_next_levels(levels, weeks), _next_shape(counts / levels[:, None], weights))
+
+
+def _weekly_counts(records: DataFrame, start: int, weeks: int) -> dict[int, np.ndarray]:
+    """The hourly counts of each week with traffic, numbered from `start`, up to `weeks`."""
+    hour = period_of(F.col("second"), HOUR) - start
+    week = period_of(F.col("hour"), HOURS_PER_WEEK).alias("week")
+    entry = F.struct(F.pmod("hour", F.lit(HOURS_PER_WEEK)), "count")
+    hours = F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))
+    table = (
+        # Later hours share the null group; a filter would have each time parsed again.
+        records.groupBy(F.when(hour < weeks * HOURS_PER_WEEK, hour).alias("hour"))
+        .count()
+        .groupBy(week)
+        .agg(F.map_from_entries(F.collect_list(F.when(F.isnotnull("hour"), entry))).alias("counts"))
+        .select("week", F.transform(hours, lambda n: F.coalesce(F.col("counts")[n], F.lit(0))))
+        .toArrow()
+    )
+    return {n.as_py(): row.values.to_numpy() for n, row in zip(*table.columns) if n.is_valid}
+
+
+def _week_weights(requests: np.ndarray) -> np.ndarray:
+    """Each week's requests against those of the week that a typical request lies in, at most 1."""
+    return np.minimum(requests / _weighted_median(np.ma.array(requests[:, None]), requests)[0], 1)
 
 
-def _without_incidents(history: np.ndarray) -> np.ndarray:
+def _weighted_median(values: np.ma.MaskedArray, weights: np.ndarray) -> np.ma.MaskedArray:
+    """Of each column, with one weight per row."""
+    order = values.argsort(axis=0)
+    ranked = np.take_along_axis(values, order, axis=0)
+    below = np.cumsum(np.where(np.ma.getmaskarray(ranked), 0, weights[order]), axis=0)
+    return ranked[(below < below[-1] / 2).sum(axis=0), np.arange(values.shape[1])]
+
+
+def _without_incidents(history: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Replace outages and floods by what is usual for their hour at their week's level.
 
     Silent days are taken for outages, or for the time before logging began. Shorter incidents show
@@ -90,16 +118,19 @@ def _without_incidents(history: np.ndarray) -> np.ndarray:
     """
     daily = np.ma.masked_equal(history.reshape(-1, 7, 24).sum(axis=2), 0)
     logged = np.repeat(~np.ma.getmaskarray(daily), 24, axis=1)
-    levels = np.ma.median(daily / np.ma.median(daily, axis=0), axis=1).filled()[:, None]
+    levels = np.ma.median(daily / _weighted_median(daily, weights), axis=1).filled()[:, None]
     relative = np.ma.array(history / levels, mask=~logged)
 
-    medians = np.ma.median(relative, axis=0).filled(0)
+    medians = _weighted_median(relative, weights).filled(0)
     usual = levels * medians
     for _ in range(_CLEANING_PASSES):
         misfit = np.abs(np.sqrt(history) - np.sqrt(usual))
-        noise = max(_MEDIAN_TO_DEVIATION * np.median(misfit[logged]), _COUNTING_NOISE)
+        all_hours = np.ma.array(misfit, mask=~logged).reshape(-1, 1)
+        typical = _weighted_median(all_hours, weights.repeat(HOURS_PER_WEEK))[0]
+        noise = max(_MEDIAN_TO_DEVIATION * typical, _COUNTING_NOISE)
         ordinary = logged & (misfit <= _OUTLIER_DEVIATIONS * noise)
-        usual = levels * np.ma.masked_where(~ordinary, relative).mean(axis=0).filled(medians)
+        means = np.ma.average(np.ma.masked_where(~ordinary, relative), axis=0, weights=weights)
+        usual = levels * means.filled(medians)
     return np.where(ordinary, history, usual)
 
 
@@ -109,21 +140,26 @@ def _next_levels(levels: np.ndarray, weeks: int) -> np.ndarray:
     return levels[-1] * np.exp(growth * np.cumsum(_GROWTH_DAMPING ** np.arange(1, weeks + 1)))
 
 
-def _next_shape(shapes: np.ndarray) -> np.ndarray:
-    def backtest_error(span: int) -> float:
+def _next_shape(shapes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    def shape_for(week: int, memory: float) -> np.ndarray:
+        return _mean_shape(shapes[:week], weights[:week] * memory ** np.arange(week)[::-1])
+
+    def backtest_error(memory: float) -> float:
         tested = range(1, len(shapes))[-_BACKTEST_WEEKS:]
-        return sum(_rms(_mean_shape(shapes[:week][-span:]) - shapes[week]) for week in tested)
+        return sum(weights[week] * _rms(shape_for(week, memory) - shapes[week]) for week in tested)
 
-    return _mean_shape(shapes[-min(_SHAPE_SPANS, key=backtest_error) :])
+    return shape_for(len(shapes), min(_SHAPE_MEMORIES, key=backtest_error))
 
 
-def _mean_shape(shapes: np.ndarray) -> np.ndarray:
+def _mean_shape(shapes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The mean of each hour of the week, pulled towards weekday × hour as far as it is noisy."""
-    means = shapes.mean(axis=0).reshape(7, 24)
-    if len(shapes) == 1 or not means.any():
+    shares = weights / weights.sum()
+    means, concentration = (shares @ shapes).reshape(7, 24), shares @ shares
+    if concentration >= 1 or not means.any():
         return means.ravel()
     smooth = np.outer(means.mean(axis=1), means.mean(axis=0)) / means.mean()
-    noise = shapes.var(axis=0, ddof=1).mean() / len(shapes)
+    spread = (shares @ (shapes - means.ravel()) ** 2).mean()
+    noise = spread * concentration / (1 - concentration)
     detail = means - smooth
     return (smooth + _signal_share(_rms(detail) ** 2, noise) * detail).ravel()
 

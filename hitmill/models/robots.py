@@ -31,7 +31,6 @@ _SHARES = (
     "unauthorized",
     "not_found",
 )
-_HOSTS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -43,11 +42,17 @@ class RobotTraining:
 
 
 def train_robot_classifier(
-    records: DataFrame, labels: DataFrame, model_path: str, trees: int = 40, seed: int = 0
+    records: DataFrame,
+    labels: DataFrame,
+    model_path: str,
+    trees: int = 40,
+    seed: int = 0,
+    partitions: int = 8,
 ) -> RobotTraining:
     """Fit a model to the labels that are not `held_out`, save it, and score every host.
 
-    `labels` has `host`, `is_robot` and `held_out`. `model_path` must not exist.
+    `labels` has `host`, `is_robot` and `held_out`. `model_path` must not exist. The fit runs in
+    `partitions` tasks; allow one for every few hundred thousand labels.
     """
     hosts = materialize(count_behaviour(records, "host"))
     labelled = hosts.join(labels, "host").withColumn("label", F.col("is_robot").cast("double"))
@@ -64,7 +69,7 @@ def train_robot_classifier(
     # The forest samples rows by position, so a fixed layout makes the fit repeatable.
     training = (
         labelled.where(~F.col("held_out"))
-        .repartition(1 + training_hosts // _HOSTS_PER_TASK, "host")
+        .repartition(partitions, "host")
         .sortWithinPartitions("host")
     )
     forest = RandomForestClassifier(numTrees=trees, maxDepth=6, minInstancesPerNode=2, seed=seed)
