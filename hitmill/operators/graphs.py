@@ -6,13 +6,14 @@ aggregations combine within tasks first, and Spark splits the skewed keys of the
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.session import session_settings
-from hitmill.workspace import materialize
+from hitmill.workspace import discard, materialize
 
 _STEPS_PER_QUERY = 8
 _STEP_SETTINGS = {
@@ -52,32 +53,45 @@ def page_rank(
     start = walk.where(F.col("share").isNull()).select(
         F.col("source").alias("node"), F.lit(1.0).alias("score")
     )
-    for _, scores in _propagate(start, walk, score, earlier):
+    for scores in _propagate(start, walk, score, earlier):
         moved, total = scores.agg(change, F.sum(real_score)).first()
         if moved <= tolerance:
             break
+    discard(edges, walk)
     named = nodes.join(scores.withColumnRenamed("node", "number"), "number")
     return named.select("node", (F.col("score") / total).alias("score"))
 
 
 def breadth_first(roots: DataFrame, edges: DataFrame) -> DataFrame:
-    """Every `node` reachable from `roots`, its `depth`, and `via`, the least node a step before."""
-    edges = materialize(edges.select("source", "target"))
-    reachable = roots.select("node").union(edges.select("target")).distinct()
-    steps = materialize(edges.union(_loops(reachable)))
-
-    moves = (F.col("source") != F.col("target")).cast("int")
-    depth = F.min(F.col("depth") + moves).alias("depth")
-    for taken, depths in _propagate(roots.withColumn("depth", F.lit(0)), steps, depth):
-        if depths.where(F.col("depth") == taken).isEmpty():
+    """Every `node` reachable from `roots`, its `depth`, and `via`, the least node a step before.
+
+    A step follows only the edges of the frontier. After each query the edges into reached nodes are
+    dropped, so a long chain does not pay again and again for the part of the graph that is done.
+    """
+    edges = edges.select("source", "target")
+    ahead = materialize(edges.union(_loops(edges.select(F.col("target").alias("node")).distinct())))
+    no_node = F.lit(None).cast(roots.schema["node"].dataType).alias("via")
+    found = [materialize(roots.select("node", F.lit(0).alias("depth"), no_node).distinct())]
+
+    moves = F.col("source") != F.col("target")
+    arrival = F.struct((F.col("depth") + 1).alias("depth"), F.col("source").alias("via"))
+    best = F.min(F.when(moves, arrival).otherwise(F.struct("depth", "via")))
+    for level in count(0, _STEPS_PER_QUERY):
+        reached = found[-1].where(F.col("depth") == level)
+        if reached.isEmpty():
             break
+        behind = ahead
+        ahead = materialize(behind.join(found[-1], F.col("target") == F.col("node"), "left_anti"))
+        discard(behind)
+        for frontier in range(level, level + _STEPS_PER_QUERY):
+            sent = ahead.join(reached, _from_node() & (~moves | (F.col("depth") == frontier)))
+            reached = _by_target(sent, best["depth"].alias("depth"), best["via"].alias("via"))
+        with session_settings(edges.sparkSession, _STEP_SETTINGS):
+            found.append(materialize(reached))
 
-    arrivals = (
-        edges.join(depths.withColumnRenamed("node", "source"), "source")
-        .groupBy(F.col("target").alias("node"), (F.col("depth") + 1).alias("depth"))
-        .agg(F.min("source").alias("via"))
-    )
-    return depths.join(arrivals, ["node", "depth"], "left")
+    depths = materialize(reduce(DataFrame.unionByName, found))
+    discard(ahead, *found)
+    return depths
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -96,7 +110,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ranked = edges.where(F.col("source") == F.col("target")).select(
             node, F.struct(F.xxhash64(F.lit(seed), "source").alias("hash"), node).alias("leader")
         )
-        _, leaders = next(_propagate(ranked, edges, F.min("leader").alias("leader")))
+        leaders = next(_propagate(ranked, edges, F.min("leader").alias("leader")))
         merges.append(leaders.select("node", F.col("leader.node").alias("component")))
         edges = _relabel(_relabel(edges, "source", merges[-1]), "target", merges[-1])
 
@@ -106,20 +120,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _propagate(
-    values: DataFrame, edges: DataFrame, *combine: Column
-) -> Iterator[tuple[int, DataFrame]]:
-    """Keep sending values along edges. After each query, yield the steps so far and the values."""
-    # The null-safe key also gives the values a shuffle of their own, without which Spark could not
-    # split a hub's edges.
-    from_node = F.col("source").eqNullSafe(F.col("node"))
-    for taken in count(_STEPS_PER_QUERY, _STEPS_PER_QUERY):
+def _propagate(values: DataFrame, edges: DataFrame, *combine: Column) -> Iterator[DataFrame]:
+    """Keep sending values along edges. Each query yields values that replace the earlier ones."""
+    superseded = []
+    while True:
         for _ in range(_STEPS_PER_QUERY):
-            sent = edges.join(values, from_node)
-            values = sent.groupBy(F.col("target").alias("node")).agg(*combine)
+            values = _by_target(edges.join(values, _from_node()), *combine)
         with session_settings(edges.sparkSession, _STEP_SETTINGS):
             values = materialize(values)
-        yield taken, values
+        discard(*superseded)
+        superseded = [values]
+        yield values
+
+
+def _from_node() -> Column:
+    # The null-safe key also gives the values a shuffle of their own, without which Spark could not
+    # split a hub's edges.
+    return F.col("source").eqNullSafe(F.col("node"))
+
+
+def _by_target(sent: DataFrame, *combine: Column) -> DataFrame:
+    return sent.groupBy(F.col("target").alias("node")).agg(*combine)
 
 
 def _loops(nodes: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RUN_NAME = f"hitmill_{uuid4().hex[:12]}"
 _temporary_paths: ContextVar[list[str]] = ContextVar("temporary_paths")
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,7 +60,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = scratch_path(spark, "table")
     _temporary_paths.get([]).append(path)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove working tables that `materialize` returned and that nothing will read again."""
+    for table in tables:
+        Location.of(table.sparkSession, _table_paths.pop(table)).remove()
 
 
 @contextmanager
