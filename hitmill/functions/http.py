@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hitmill.functions.text import ascii_lower, empty_as_null
 
 OK = 200
+PARTIAL_CONTENT = 206
 NOT_MODIFIED = 304
 UNAUTHORIZED = 401
 NOT_FOUND = 404
@@ -15,6 +16,9 @@ ADDRESS_DOMAIN = "(address)"
 
 # Extensions of the files that a browser fetches along with a page.
 _ASSET_TYPES = ("css", "gif", "ico", "jpeg", "jpg", "js", "png", "svg", "webp", "woff", "woff2")
+# Products that browsers name only for compatibility, most telling first, and tokens that are none.
+_BORROWED_PRODUCTS = ("Chrome", "Safari", "Trident")
+_FILLER_PRODUCTS = ("AppleWebKit", "Gecko", "Mobile", "Mozilla", "Version")
 _IPV4 = r"^\d+\.\d+\.\d+\.\d+\z"
 
 
@@ -64,9 +68,21 @@ def has_agent(tail: Column) -> Column:
 
 
 def agent_product(tail: Column) -> Column:
-    """The name that a tail's user agent starts with, without a version; null if it gives none."""
-    name = F.regexp_extract(tail, r'^ "[^"]*" "([^/ "]*)', 1)
-    return F.nullif(empty_as_null(name), F.lit(ANONYMOUS))
+    """The browser or tool of a tail's user agent, without a version; null if it names none.
+
+    Nearly every browser and robot starts with `Mozilla/`. Its own name is then the one after
+    `compatible;`, or else the first product outside brackets that is not borrowed from another.
+    """
+    agent = F.regexp_extract(tail, r'^ "[^"]*" "([^"]*)', 1)
+    generic = "|".join(_BORROWED_PRODUCTS + _FILLER_PRODUCTS)
+    uncommented = F.regexp_replace(agent, r"\([^)]*\)?", " ")
+    specific = F.coalesce(
+        empty_as_null(F.regexp_extract(agent, r"compatible; *([A-Za-z][^/ ;)]*)", 1)),
+        empty_as_null(F.regexp_extract(uncommented, rf" (?!(?:{generic})/)([A-Za-z][\w.-]*)/", 1)),
+        *(F.when(agent.contains(f"{product}/"), product) for product in _BORROWED_PRODUCTS),
+    )
+    first = F.nullif(empty_as_null(F.regexp_extract(agent, "^[^/ ]*", 0)), F.lit(ANONYMOUS))
+    return F.coalesce(F.when(agent.startswith("Mozilla/"), specific), first)
 
 
 def host_domain(host: Column) -> Column:

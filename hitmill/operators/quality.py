@@ -135,20 +135,24 @@ def late_lines_by_day(
 def missing_deliveries(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The runs of days that a series of daily files skips, or for which only empty ones landed.
 
-    A `series` is a file name with `*` for its date stamp. A run lies between two days that were
-    delivered, so a series that has simply ended is not reported.
+    A `series` is a file name with `*` for its date stamp, up to the first extension after that. A
+    copy such as `.log.resent` or `.log.gz` therefore stands in for its original. A series spans the
+    days from its first file to its last, empty or not; one that has simply ended is not reported.
     """
     before, year, month, day, after = (
         F.regexp_extract("file_name", _STAMPED_NAME, group) for group in range(1, 6)
     )
+    filled = lines.select("file_id", F.lit(True).alias("filled")).distinct()
+    stamp = F.col("stamp")
+    # The days on either side of the span count as delivered, which closes the runs at its ends.
+    fences = F.array(F.date_sub(F.min(stamp), 1), F.date_add(F.max(stamp), 1))
     delivered = (
-        files.join(lines.select("file_id").distinct(), "file_id")
-        .select(
-            F.concat_ws("*", before, after).alias("series"),
-            F.concat_ws("-", year, month, day).try_cast("date").alias("day"),
-        )
-        .where(F.col("day").isNotNull())
-        .distinct()
+        files.join(filled, "file_id", "left")
+        .withColumn("stamp", F.concat_ws("-", year, month, day).try_cast("date"))
+        .where(stamp.isNotNull())
+        .groupBy(F.concat_ws("*", before, F.substring_index(after, ".", 2)).alias("series"))
+        .agg(F.concat(F.collect_set(F.when(F.col("filled"), stamp)), fences).alias("days"))
+        .select("series", F.explode("days").alias("day"))
         .withColumn("previous", F.lag("day").over(Window.partitionBy("series").orderBy("day")))
     )
     return delivered.select(

@@ -57,12 +57,24 @@ def agent_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.agent_traffic(read_records(spark, data_dir))
 
 
-AGENT_TRAFFIC_SQL = f"""{READINGS}
-SELECT nullif(nullif(split_part(split_part(quoted[4], ' ', 1), '/', 1), ''), '-') AS agent,
+AGENT_TRAFFIC_SQL = rf"""{READINGS},
+agents AS (
+    SELECT *, quoted[4] AS said,
+        regexp_extract_all(regexp_replace(said, '\([^)]*\)?', ' ', 'g'), ' ([A-Za-z][\w.-]*)/', 1)
+            AS products
+    FROM (SELECT *, string_split(tail, '"') AS quoted FROM records)
+    WHERE len(quoted) >= 5 AND quoted[1] = ' ' AND quoted[3] = ' '
+)
+SELECT coalesce(
+        CASE WHEN said LIKE 'Mozilla/%' THEN list_concat(
+            regexp_extract_all(said, 'compatible; *([A-Za-z][^/ ;)]*)', 1),
+            [p FOR p IN products IF p NOT IN ('AppleWebKit', 'Chrome', 'Gecko', 'Mobile', 'Mozilla',
+                                              'Safari', 'Trident', 'Version')],
+            [p FOR p IN ['Chrome', 'Safari', 'Trident'] IF contains(said, p || '/')])[1] END,
+        nullif(nullif(split_part(split_part(said, ' ', 1), '/', 1), ''), '-')) AS agent,
     count(*) AS requests, count(DISTINCT host) AS unique_hosts,
     count(*) FILTER (status BETWEEN 400 AND 599) AS failed_requests, {TOTAL_BYTES}
-FROM (SELECT *, string_split(tail, '"') AS quoted FROM records)
-WHERE len(quoted) >= 5 AND quoted[1] = ' ' AND quoted[3] = ' ' GROUP BY 1
+FROM agents GROUP BY 1
 """
 
 

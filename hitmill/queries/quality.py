@@ -102,14 +102,19 @@ def missing_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MISSING_DELIVERIES_SQL = r"""
-WITH delivered AS (
-    SELECT name.head || '*' || name.tail AS series,
+WITH listed AS (
+    SELECT file_id, name.head || '*' || regexp_extract(name.tail, '^[^.]*(\.[^.]*)?') AS series,
         try_strptime(replace(name.stamp, '-', ''), '%Y%m%d')::DATE AS landed_for
     FROM (
-        SELECT regexp_extract(file_name, '(?s)^(|.*?\D)([12]\d{3}-?\d\d-?\d\d)(|\D.*)$',
-                              ['head', 'stamp', 'tail']) AS name
-        FROM log_files SEMI JOIN log_lines USING (file_id)
+        SELECT file_id, regexp_extract(file_name, '(?s)^(|.*?\D)([12]\d{3}-?\d\d-?\d\d)(|\D.*)$',
+                                       ['head', 'stamp', 'tail']) AS name
+        FROM log_files
     )
+),
+delivered AS (
+    SELECT series, landed_for FROM listed SEMI JOIN log_lines USING (file_id)
+    UNION ALL
+    SELECT series, unnest([min(landed_for) - 1, max(landed_for) + 1]) FROM listed GROUP BY series
 )
 SELECT series, a.landed_for + 1 AS first_missing, min(b.landed_for) - 1 AS last_missing,
     (last_missing - first_missing + 1)::INT AS missing_days
