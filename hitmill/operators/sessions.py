@@ -38,14 +38,15 @@ def merge_spans(spans: DataFrame, max_idle: int = MAX_IDLE) -> DataFrame:
     )
 
 
+def slot_spans(records: DataFrame, max_idle: int, *aggregates: Column) -> DataFrame:
+    """One span per host and slot, with the given aggregates of its records."""
+    return _slotted(records, max_idle).groupBy("host", "slot").agg(*_extent(), *aggregates)
+
+
 def session_spans(records: DataFrame, max_idle: int = MAX_IDLE) -> DataFrame:
     """One row per session: `host`, its `first` and `last` second, `requests` and `bytes`."""
-    slots = (
-        _slotted(records, max_idle)
-        .groupBy("host", "slot")
-        .agg(*_extent(), F.count("*").alias("requests"), measures.byte_sum().alias("bytes"))
-    )
-    return merge_spans(slots, max_idle)
+    totals = F.count("*").alias("requests"), measures.byte_sum().alias("bytes")
+    return merge_spans(slot_spans(records, max_idle, *totals), max_idle)
 
 
 def host_sessions(records: DataFrame, max_idle: int = MAX_IDLE) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitmill.operators import content
+from hitmill.operators import caching, content
 from hitmill.queries.line_sql import NOT_FOUND, READINGS, TOTAL_BYTES
 from hitmill.sources.dataset import read_records, read_table
 
@@ -102,3 +102,8 @@ SELECT nullif(translate(name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrs
     count(*) AS requests, count(DISTINCT host) AS unique_hosts, {NOT_FOUND}
 FROM referred GROUP BY 1
 """
+
+
+def cache_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests and bytes that caching for a minute, an hour or a day would have saved."""
+    return caching.cache_savings(read_records(spark, data_dir))

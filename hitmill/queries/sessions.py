@@ -1,8 +1,10 @@
 """Visits, separated by thirty idle minutes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hitmill.operators import sessions
+from hitmill.functions import http
+from hitmill.operators import funnels, sessions
 from hitmill.queries.line_sql import READINGS, TOTAL_BYTES
 from hitmill.sources.dataset import read_records
 
@@ -69,3 +71,42 @@ SELECT utc_day, count(*) AS open_sessions, peak_sessions, peak_at
 FROM (SELECT DISTINCT moment::DATE AS utc_day, host, visit FROM open_seconds)
 JOIN peaks USING (utc_day) GROUP BY utc_day, peak_sessions, peak_at
 """
+
+
+def visit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where visits drop out between the home page, the news, an article and a download."""
+    page, served = F.col("page"), F.col("status").isin(http.OK, http.PARTIAL_CONTENT)
+    stages = [
+        page == "/",
+        page == "/news/",
+        page.startswith("/news/") & (page != "/news/"),
+        served & F.col("resource").startswith("/files/"),
+    ]
+    return funnels.visit_funnel(read_records(spark, data_dir), stages)
+
+
+VISIT_FUNNEL_SQL = f"""{VISITS},
+home AS (
+    SELECT *, min(instant) FILTER (page = '/') OVER (PARTITION BY host, visit) AS t1 FROM visits
+),
+news AS (
+    SELECT *, min(instant) FILTER (page = '/news/' AND instant >= t1)
+        OVER (PARTITION BY host, visit) AS t2
+    FROM home
+),
+article AS (
+    SELECT *, min(instant) FILTER (page LIKE '/news/_%' AND instant >= t2)
+        OVER (PARTITION BY host, visit) AS t3
+    FROM news
+),
+reached AS (
+    SELECT host, min("datetime")::DATE AS start_day, unnest([1, 2, 3, 4]) AS stage,
+        unnest([t1, t2, t3, min(instant) FILTER (
+            status IN (200, 206) AND resource LIKE '/files/%' AND instant >= t3)]) AS reached_at
+    FROM article WHERE t1 IS NOT NULL GROUP BY host, visit, t1, t2, t3
+)
+SELECT start_day, stage, count(reached_at) AS sessions,
+    count(DISTINCT host) FILTER (reached_at IS NOT NULL) AS unique_hosts,
+    sessions / nullif(lag(sessions) OVER (PARTITION BY start_day ORDER BY stage), 0) AS conversion
+FROM reached GROUP BY start_day, stage
+"""
