@@ -1,12 +1,13 @@
 """Subcommands that work straight on log files."""
 
 from argparse import Namespace
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from hitmill.cli.common import CSV, NEW_FOLDER, SOURCE, Commands, option, show, show_and_export
 from hitmill.operators import parse, sheets
-from hitmill.plans import clean, reports, summaries
+from hitmill.plans import clean, reports, sharing, summaries
 from hitmill.sources import text
 
 commands = Commands()
@@ -56,6 +57,18 @@ def _sample(spark: SparkSession, args: Namespace) -> None:
     clean.sample_logs_by_host(lines, args.output, args.fraction, args.seed)
 
 
+@commands.add(
+    "pseudonymize",
+    SOURCE,
+    NEW_FOLDER,
+    option("secret_file", type=Path, help="a local file with the secret that keys the aliases"),
+)
+def _pseudonymize(spark: SparkSession, args: Namespace) -> None:
+    """Copy logs with aliases for hosts and logins, and without query strings or tails."""
+    lines = text.scan_log_lines_lenient(spark, args.source)
+    sharing.pseudonymize_logs(lines, args.output, args.secret_file.read_bytes().strip())
+
+
 @commands.add("report-files", SOURCE, option("name", choices=reports.file_reports()), _TOP, CSV)
 def _report_files(spark: SparkSession, args: Namespace) -> None:
     """Run a standard report straight on log files."""

@@ -47,7 +47,7 @@ def _load_new(spark: SparkSession, args: Namespace) -> None:
 
 @commands.add("load-archives", SOURCE, *_TABLE, option("damaged", help="new folder for their list"))
 def _load_archives(spark: SparkSession, args: Namespace) -> None:
-    """Load gzip archives into the table, setting the damaged ones aside."""
+    """Add gzip archives to the table, each only once, setting the damaged ones aside."""
     archives = text.list_files(spark, args.source)
     load.ingest_rotated_archives(archives, _table_to_load(spark, args), args.damaged, "file_id")
 
@@ -71,7 +71,8 @@ def _import_table(spark: SparkSession, args: Namespace) -> None:
 def _preview_load(spark: SparkSession, args: Namespace) -> None:
     """Show which stored rows a load would lose and gain, without loading."""
     lines = text.scan_log_lines(spark, args.source)
-    show_and_export(load.preview_reload(lines, _stored_rows(spark, args)), args)
+    with log_table.split_scans(spark):
+        show_and_export(load.preview_reload(lines, _stored_rows(spark, args)), args)
 
 
 @commands.add("load-and-report", SOURCE, *_TABLE, _TOP, CSV)
@@ -98,22 +99,23 @@ def _report_table(spark: SparkSession, args: Namespace) -> None:
 def _report_days(spark: SparkSession, args: Namespace) -> None:
     """Report on a range of calendar days in the table."""
     days = traffic.date_range_report(_stored_rows(spark, args), args.first, args.last)
-    show_and_export(days.orderBy("log_day"), args)
+    with log_table.split_scans(spark):
+        show_and_export(days.orderBy("log_day"), args)
 
 
 @commands.add("report-host", *_TABLE, option("host"), CSV)
 def _report_host(spark: SparkSession, args: Namespace) -> None:
     """Look up one host's history in the table."""
-    stored = spark.table(_existing_table(spark, args))
-    show_and_export(audience.host_history(stored, args.host), args)
+    show_and_export(audience.host_history(_stored_rows(spark, args), args.host), args)
 
 
 @commands.add(
     "sql",
-    option("database"),
+    option("database", help="where the statement's tables are; `default` will do for --raw alone"),
     option("statement"),
     *_LAYOUT,
     option("--aliases", action="store_true", help="add the columns identity, user, size and path"),
+    option("--raw", metavar="FOLDER", help="log files to query in place as raw_logs"),
     CSV,
 )
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -122,7 +124,8 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     table = _existing_table(spark, args)
     if args.aliases:
         reports.aliased_log_view(spark, table)
-    show(reports.run_sql(spark, args.database, args.statement, args.csv).result, args)
+    run = reports.run_sql(spark, args.database, args.statement, args.csv, raw=args.raw)
+    show(run.result, args)
 
 
 @commands.add("export", *_TABLE, NEW_FOLDER, option("--status", type=int, default=NOT_FOUND))

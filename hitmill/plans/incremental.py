@@ -1,35 +1,27 @@
 """Keeping the log table current as files keep landing, at a cost that depends on new files only.
 
-A run has two phases. It first writes a journal entry with the names of the new files and their
-rows, already in the table's layout. It then moves those data files into the table. A run that stops
-in the first phase leaves no trace, and the next run completes one that stopped in the second, so
-every line is loaded exactly once.
+The names of new files are staged together with their rows (see `hitmill.plans.staging`), so every
+line is loaded exactly once, wherever a run stops.
 """
 
 import logging
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from uuid import uuid4
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.operators.parse import stored_rows
+from hitmill.plans import staging
 from hitmill.plans.load import count_table_rows
-from hitmill.plans.rewrite import recover_stopped_rewrites
 from hitmill.sources import log_table
 from hitmill.sources.journal import Journal
-from hitmill.sources.location import Location, literal_path
+from hitmill.sources.location import literal_path
 from hitmill.sources.text import list_files, scan_log_lines
 from hitmill.workspace import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
-JOURNAL = "loads"
-
 _HISTORY_SCHEMA = "run_no INT, log_date STRING, new_rows BIGINT, total_rows BIGINT"
-_CONCURRENT_MOVES = 16
 
 
 def load_new_files(
@@ -38,66 +30,64 @@ def load_new_files(
     table: str,
     buckets: int = log_table.DEFAULT_BUCKETS,
     on_progress: Callable[[str], None] = log.debug,
+    run_no: int | None = None,
+    files_per_batch: int = 20_000,
 ) -> int:
     """Add the landed files that no earlier run has loaded; returns the table's row count.
 
     A delivery is known by its path, size and modification time, so a file that lands again under
     an old name counts as new. The record of loaded files is kept in the table's own folder, where
-    readers do not see it. `on_progress` is told each day folder as it is completed.
+    readers do not see it. A backlog is worked off in batches, each of which is final on its own.
+    `on_progress` is told each day folder as it is completed. `run_no` names the run in
+    `load_history`; by default it follows the last one there.
     """
     log_table.create_log_table(spark, table, buckets)
-    recover_stopped_rewrites(spark, table)
-    journal = log_table.table_journal(spark, table, JOURNAL)
-    _apply_entries(spark, journal, table, on_progress)
-    with temporary_tables(spark):
-        _stage_files(_unloaded_files(spark, landing, journal), table, journal)
-    _apply_entries(spark, journal, table, on_progress)
+    staging.apply_staged_changes(spark, table, on_progress)
+    journal = log_table.table_journal(spark, table, staging.LOADS)
+    if run_no is None:
+        run_no = (load_history(spark, table).agg(F.max("run_no")).first()[0] or 0) + 1
+
+    landed = list_files(spark, landing).drop("file_bytes")
+    staged = files_per_batch
+    while staged == files_per_batch:
+        new = landed.join(journal.read_part("files", landed.schema), landed.columns, "left_anti")
+        with temporary_tables(spark):
+            staged = _stage(new.orderBy("file_name").limit(files_per_batch), table, journal, run_no)
+        staging.apply_staged_changes(spark, table, on_progress)
     return count_table_rows(spark, table)
 
 
 def load_history(spark: SparkSession, table: str) -> DataFrame:
-    """Per finished run that found files, from 1, and day: the rows it added and left in all."""
-    journal = log_table.table_journal(spark, table, JOURNAL)
-    runs = [str(entry / "days") for entry in journal.entries() if journal.is_applied(entry)]
-    return spark.read.schema(_HISTORY_SCHEMA).parquet(*runs)
-
-
-def _unloaded_files(spark: SparkSession, landing: str, journal: Journal) -> DataFrame:
-    landed = list_files(spark, landing).drop("file_bytes")
-    ledgers = [str(entry / "files") for entry in journal.entries()]
-    loaded = spark.read.schema(landed.schema).parquet(*ledgers)
-    return landed.join(loaded, landed.columns, "left_anti")
+    """Per run and day: the rows that the run added, and those that the day then held in all."""
+    journal = log_table.table_journal(spark, table, staging.LOADS)
+    return (
+        journal.read_part("days", _HISTORY_SCHEMA)
+        .groupBy("run_no", "log_date")
+        .agg(F.sum("new_rows").alias("new_rows"), F.max("total_rows").alias("total_rows"))
+    )
 
 
-def _stage_files(files: DataFrame, table: str, journal: Journal) -> None:
-    """Write the journal entry for `files`, unless there are none."""
+def _stage(files: DataFrame, table: str, journal: Journal, run_no: int) -> int:
+    """Write the journal entry for one batch of files, unless it is empty; returns their number."""
     spark = files.sparkSession
-    # Spark's reader takes its files as a list, so the names of the new ones are collected.
     paths = [literal_path(file.file_name) for file in files.select("file_name").collect()]
     if not paths:
-        return
-    number = journal.next_number()
-    with journal.drafting(number) as draft, _staging_table(spark, table, draft / "rows") as staged:
+        return 0
+    with (
+        journal.drafting(journal.next_number()) as draft,
+        staging.staging_table(spark, table, draft) as staged,
+        log_table.split_scans(spark),
+    ):
         files.write.parquet(str(draft / "files"))
         log_table.append_rows(stored_rows(scan_log_lines(spark, paths)), staged)
         growth = _growth(*(log_table.scan_log_table(spark, name) for name in (table, staged)))
-        growth.withColumn("run_no", F.lit(number + 1)).write.parquet(str(draft / "days"))
-
-
-@contextmanager
-def _staging_table(spark: SparkSession, table: str, folder: Location) -> Iterator[str]:
-    """A passing name for `folder`, laid out like `table`: Spark buckets only catalog tables."""
-    staged = f"staged_{uuid4().hex}"
-    folder.make_folder()
-    spark.sql(f"CREATE TABLE {staged} LIKE {table} LOCATION :folder", {"folder": str(folder)})
-    try:
-        yield staged
-    finally:
-        spark.sql(f"DROP TABLE {staged}")
+        growth.withColumn("run_no", F.lit(run_no)).write.parquet(str(draft / "days"))
+    return len(paths)
 
 
 def _growth(held: DataFrame, new: DataFrame) -> DataFrame:
     gains = materialize(new.groupBy("log_date").count())
+    # Unlike a join, a list of the staged partitions keeps the catalog from even listing the others.
     same_days = log_table.on_days(held, "log_date", log_table.days_of(gains, "log_date"))
     return (
         gains.withColumn("new_rows", F.col("count"))
@@ -105,27 +95,3 @@ def _growth(held: DataFrame, new: DataFrame) -> DataFrame:
         .groupBy("log_date")
         .agg(F.sum("new_rows").alias("new_rows"), F.sum("count").alias("total_rows"))
     )
-
-
-def _apply_entries(
-    spark: SparkSession, journal: Journal, table: str, on_progress: Callable[[str], None]
-) -> None:
-    for entry in journal.unapplied():
-        folder = Location.of(spark, log_table.table_layout(spark, table).location)
-        _move_days(entry / "rows", folder, on_progress)
-        spark.catalog.recoverPartitions(table)
-        journal.mark_applied(entry)
-
-
-def _move_days(staged: Location, table: Location, on_progress: Callable[[str], None]) -> None:
-    """A day that the table lacks moves as one folder; otherwise its files join the others."""
-    with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
-        for day in staged.data_names():
-            source, target = staged / day, table / day
-            if target.exists():
-                names = source.data_names()
-                for move in [pool.submit((source / name).move_to, target / name) for name in names]:
-                    move.result()
-            else:
-                source.move_to(target)
-            on_progress(day)

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from hitmill.functions import measures
 from hitmill.operators import parse, quality
 from hitmill.operators.reports import row_total
-from hitmill.plans.checks import run_and_measure
-from hitmill.plans.rewrite import recover_stopped_rewrites
+from hitmill.plans import staging
 from hitmill.sources import log_table
 from hitmill.sources.archives import unpack_archives
 from hitmill.sources.csv import write_csv
@@ -47,7 +46,8 @@ def raw_log_view(spark: SparkSession, source: Paths, name: str = "raw_logs") ->
 
 def count_table_rows(spark: SparkSession, table: str) -> int:
     """Count and log the table's rows, as the check that ends every load."""
-    rows = row_total(log_table.scan_log_table(spark, table)).first().total_rows
+    with log_table.split_scans(spark):
+        rows = row_total(spark.table(table)).first().total_rows
     log.info("%s holds %d rows", table, rows)
     return rows
 
@@ -56,7 +56,7 @@ def load_rows(stored: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) ->
     """Create the table if it is absent and replace the days in `stored`; returns its row count."""
     spark = stored.sparkSession
     log_table.create_log_table(spark, table, buckets)
-    recover_stopped_rewrites(spark, table)
+    staging.apply_staged_changes(spark, table)
     log_table.overwrite_day_partitions(stored, table)
     return count_table_rows(spark, table)
 
@@ -82,15 +82,20 @@ def reload_landed_files(
 
     The details describe each day of the resulting table and say whether this load `replaced` it.
     """
-    table_rows, days = run_and_measure(
-        lambda stored: load_rows(stored, table, buckets),
-        parse.stored_rows(quality.current_lines(lines, files)),
-        F.collect_set(F.struct("log_date")),
-    )
-    replaced = log_table.is_one_of("log_date", [day.log_date for day in days])
-    per_day = quality.describe_rows(log_table.scan_log_table(lines.sparkSession, table), "log_date")
-    totals = per_day.drop("log_date").columns
-    return Load(table_rows, per_day.select("log_date", replaced.alias("replaced"), *totals))
+    spark = lines.sparkSession
+    log_table.create_log_table(spark, table, buckets)
+    staging.apply_staged_changes(spark, table)
+    # Every write names its files anew, so a day has been replaced unless it kept its first one.
+    first_file = F.min("_metadata.file_path").alias("file")
+    with log_table.split_scans(spark):
+        before = spark.table(table).groupBy("log_date").agg(first_file, F.lit(True).alias("old"))
+        before = materialize(before.drop("log_date"))
+    table_rows = load_rows(parse.stored_rows(quality.current_lines(lines, files)), table)
+
+    days = log_table.scan_log_table(spark, table).groupBy("log_date")
+    compared = days.agg(first_file, *measures.control_totals()).join(before, "file", "left")
+    totals = compared.drop("log_date", "file", "old").columns
+    return Load(table_rows, compared.select("log_date", F.isnull("old").alias("replaced"), *totals))
 
 
 def preview_reload(lines: DataFrame, stored: DataFrame) -> DataFrame:
@@ -106,18 +111,35 @@ def ingest_rotated_archives(
     key: str = "archive_id",
     buckets: int = DEFAULT_BUCKETS,
 ) -> Load:
-    """Load the sound gzip archives, and write the damaged ones as CSV to `damaged_list`.
+    """Add the sound gzip archives to the table, and write the damaged ones to `damaged_list`.
 
-    A damaged archive loads nothing, not even its readable start. The details have one row per
-    archive.
+    An archive is known by its key and content, and is added only once. A damaged one loads nothing,
+    not even its readable start. The details have a row for each archive that was not loaded before.
     """
-    unpacked = unpack_archives(archives, key).withColumn("is_line", F.col("line").isNotNull())
+    spark = archives.sparkSession
+    log_table.create_log_table(spark, table, buckets)
+    staging.apply_staged_changes(spark, table)
+    journal = log_table.table_journal(spark, table, staging.ARCHIVES)
+    identity = F.concat_ws(":", F.col(key).cast("string"), F.sha2("file_bytes", 256))
+    loaded = journal.read_part("archives", "identity STRING")
+    new = archives.join(loaded, identity == F.col("identity"), "left_anti")
+
+    unpacked = unpack_archives(new, key).withColumn("is_line", F.col("line").isNotNull())
     rows = materialize(parse.stored_rows(unpacked, key, "damaged", "is_line"))
+    damaged = materialize(rows.where("damaged").select(key))
+    write_csv(archives.drop("file_bytes").join(damaged, key, "left_semi"), damaged_list)
+    with (
+        journal.drafting(journal.next_number()) as draft,
+        staging.staging_table(spark, table, draft) as staged,
+    ):
+        sound = new.select(key, identity.alias("identity")).join(damaged, key, "left_anti")
+        sound.write.parquet(str(draft / "archives"))
+        log_table.append_rows(rows.where("is_line"), staged)
+    staging.apply_staged_changes(spark, table)
+
     details = rows.groupBy(key, "damaged").agg(
         F.count_if("is_line").alias("total_rows"),
         F.count_if(F.col("is_line") & F.col("host").isNull()).alias("unmatched_rows"),
         measures.stored_bytes().alias("total_bytes"),
     )
-    damaged = archives.drop("file_bytes").join(rows.where("damaged"), key, "left_semi")
-    write_csv(damaged, damaged_list)
-    return Load(load_rows(rows.where("is_line"), table, buckets), details)
+    return Load(count_table_rows(spark, table), details)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.functions import clock, measures
+from hitmill.plans import staging
 from hitmill.plans.checks import require_equal_counts
-from hitmill.plans.rewrite import recover_stopped_rewrites, rewrite_days
 from hitmill.sources import log_table
 from hitmill.sources.log_table import DEFAULT_BUCKETS, Day
 from hitmill.workspace import materialize
@@ -16,31 +16,32 @@ from hitmill.workspace import materialize
 log = logging.getLogger(__name__)
 
 
+class IncompleteErasure(RuntimeError):
+    """The table no longer holds the hosts, but files that a killed run left behind still may."""
+
+
 def describe_days(spark: SparkSession, table: str) -> DataFrame:
     """Per day of the table: its rows, distinct hosts, bytes and data files."""
     day_column = log_table.table_layout(spark, table).day_column
-    return (
-        log_table.scan_log_table(spark, table)
-        .groupBy(day_column)
-        .agg(
-            *measures.control_totals(),
-            F.count_distinct("_metadata.file_name").alias("data_files"),
-        )
-    )
+    files = F.count_distinct("_metadata.file_name").alias("data_files")
+    days = log_table.scan_log_table(spark, table).groupBy(day_column)
+    return _computed(days.agg(*measures.control_totals(), files))
 
 
 def compact_log_table(
-    spark: SparkSession, table: str, split_hot_buckets: bool = False
+    spark: SparkSession, table: str, split_hot_buckets: bool = False, file_rows: int = 10_000_000
 ) -> list[Day]:
-    """Rewrite the days that have several files in a bucket, and return those days.
+    """Rewrite the buckets that have more files than they need, and return their days.
 
-    A run that stops loses no rows. One file per day and bucket also means one task, so set
-    `split_hot_buckets` where a single bucket of a day is too much for one.
+    A run that stops loses no rows. One file per day and bucket also means one task. Where that is
+    too much, `split_hot_buckets` allows a bucket one file for every `file_rows` rows.
     """
-    recover_stopped_rewrites(spark, table)
-    files_per_bucket = log_table.data_files(spark, table).groupBy("day", "bucket").count()
-    days = log_table.days_of(files_per_bucket.where(F.col("count") > 1), "day")
-    rewrite_days(log_table.scan_log_table(spark, table), table, days, split_hot_buckets)
+    staging.apply_staged_changes(spark, table)
+    needed = F.ceil(F.sum("rows") / file_rows) if split_hot_buckets else F.lit(1)
+    parts = F.when(F.count("*") > needed, needed).alias("parts")
+    by_bucket = log_table.data_files(spark, table).groupBy("day", "bucket")
+    buckets = _computed(by_bucket.agg(F.collect_list("file").alias("files"), parts))
+    days = staging.rewrite_buckets(table, buckets)
     log.info("compacted %d days of %s", len(days), table)
     return days
 
@@ -48,31 +49,33 @@ def compact_log_table(
 def erase_hosts(hosts: DataFrame, table: str) -> DataFrame:
     """Remove every row of the listed `host`s, as when people ask to be forgotten.
 
-    Only days that hold such rows are rewritten. Returns those days with the hosts and rows that
-    were erased, and the rows that are left.
+    Only buckets that hold such rows are rewritten. Returns their days with the hosts and rows that
+    were erased, and the rows that are left. Ends with an `IncompleteErasure` while the table's
+    folder has leftovers of killed runs, which its owner must delete.
     """
     spark = hosts.sparkSession
-    recover_stopped_rewrites(spark, table)
+    staging.apply_staged_changes(spark, table)
     hosts = materialize(hosts.select("host", F.lit(True).alias("listed")).distinct())
-    stored = log_table.scan_log_table(spark, table)
-    affected = materialize(
-        stored.groupBy("log_date", "host")
-        .count()
+    listed = F.col("listed").isNotNull()
+    buckets = _computed(
+        log_table.data_files(spark, table, "host")
         .join(hosts, "host", "left")
-        .groupBy("log_date")
+        .groupBy("day", "bucket")
         .agg(
-            F.count("listed").alias("erased_hosts"),
-            measures.sum_where(F.col("listed"), "count").alias("erased_rows"),
-            measures.sum_where(F.col("listed").isNull(), "count").alias("rows_left"),
+            F.collect_set("file").alias("files"),
+            F.count_distinct(F.when(listed, F.col("host"))).alias("erased_hosts"),
+            measures.sum_where(listed, "rows").alias("erased_rows"),
+            measures.sum_where(~listed, "rows").alias("rows_left"),
         )
-        .where(F.col("erased_hosts") > 0)
+        .withColumn("parts", F.when(F.col("erased_rows") > 0, F.size("files")))
     )
+    staging.rewrite_buckets(table, buckets, lambda rows: rows.join(hosts, "host", "left_anti"))
+    if leftovers := staging.abandoned_drafts(spark, table):
+        raise IncompleteErasure(f"erased, but also delete {', '.join(map(str, leftovers))}")
 
-    emptied = F.col("rows_left") == 0
-    kept = stored.join(hosts, "host", "left_anti")
-    rewrite_days(kept, table, log_table.days_of(affected.where(~emptied), "log_date"))
-    log_table.drop_days(spark, table, log_table.days_of(affected.where(emptied), "log_date"))
-    return affected
+    day = F.col("day").alias(log_table.table_layout(spark, table).day_column)
+    totals = measures.sums("erased_hosts", "erased_rows", "rows_left")
+    return buckets.groupBy(day).agg(*totals).where(F.col("erased_rows") > 0)
 
 
 def expire_old_days(spark: SparkSession, table: str, cutoff: date) -> DataFrame:
@@ -80,19 +83,20 @@ def expire_old_days(spark: SparkSession, table: str, cutoff: date) -> DataFrame:
 
     Null, junk and impossible keys never expire. Returns the rows of each day before and after.
     """
-    recover_stopped_rewrites(spark, table)
-    expired = F.coalesce(clock.calendar_day(F.col("log_date")) < cutoff, F.lit(False))
-    before = materialize(log_table.scan_log_table(spark, table).groupBy("log_date").count())
-    days = log_table.days_of(before.where(expired), "log_date")
+    staging.apply_staged_changes(spark, table)
+    name = log_table.table_layout(spark, table).day_column
+    before = _computed(log_table.scan_log_table(spark, table).groupBy(name).count())
+    day = F.col(name) if (name, "date") in before.dtypes else clock.calendar_day(F.col(name))
+    expired = F.coalesce(day < cutoff, F.lit(False))
+    days = log_table.days_of(before.where(expired), name)
     log_table.drop_days(spark, table, days)
     log.info("dropped %d days of %s", len(days), table)
 
-    left = log_table.scan_log_table(spark, table)
-    after = left.groupBy("log_date").agg(F.count("*").alias("left"))
+    after = log_table.scan_log_table(spark, table).groupBy(name).agg(F.count("*").alias("left"))
     return (
-        before.unionByName(after, allowMissingColumns=True)
+        before.unionByName(_computed(after), allowMissingColumns=True)
         .fillna(0, ["count", "left"])
-        .groupBy("log_date")
+        .groupBy(name)
         .agg(
             expired.alias("expired"),
             F.sum("count").alias("rows_before"),
@@ -114,6 +118,7 @@ def migrate_to_calendar_days(
     log_table.create_log_table(
         spark, target, buckets, location=location, schema=schema, day_column="log_day"
     )
+    staging.apply_staged_changes(spark, target)
     dated = stored.withColumn("log_day", clock.calendar_day(F.col("log_date")))
     log_table.overwrite_day_partitions(dated, target)
 
@@ -121,4 +126,10 @@ def migrate_to_calendar_days(
     require_equal_counts(f"rows of {target}", migrated.count(), stored.count())
     total_rows, *other_totals = measures.control_totals()
     source_keys = F.count_distinct("log_date").alias("source_keys")
-    return migrated.groupBy("log_day").agg(total_rows, source_keys, *other_totals)
+    return _computed(migrated.groupBy("log_day").agg(total_rows, source_keys, *other_totals))
+
+
+def _computed(summary: DataFrame) -> DataFrame:
+    """Compute a summary of the whole table now, with as many tasks as the table calls for."""
+    with log_table.split_scans(summary.sparkSession):
+        return materialize(summary)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import TypeVar
@@ -12,18 +13,18 @@ from pyspark.sql import functions as F
 from hitmill.functions.http import NOT_FOUND
 from hitmill.operators import parse, reports, sheets
 from hitmill.plans.checks import run_and_measure
-from hitmill.plans.load import ingest_logs
-from hitmill.session import session_settings
+from hitmill.plans.load import ingest_logs, raw_log_view
 from hitmill.sources.csv import export_report_csv, write_csv
-from hitmill.sources.log_table import DEFAULT_BUCKETS, scan_log_table
-from hitmill.sources.text import Paths, scan_lines_by_file, scan_log_lines_lenient, stretch_of_line
-from hitmill.sources.uploads import scan_upload_lines
+from hitmill.sources.log_table import DEFAULT_BUCKETS, has_escaped_keys, scan_log_table, split_scans
+from hitmill.sources.text import Paths, scan_lines_by_file, scan_log_lines_lenient
+from hitmill.sources.uploads import upload_lines
 from hitmill.workspace import freeze
 
 log = logging.getLogger(__name__)
 
 FILE_TOP = 20
 TABLE_TOP = 10
+TABLE_NAME = "processed_logs"
 
 # The names that the log format's fields commonly go by, and the columns that hold them.
 FIELD_ALIASES = {"identity": "ident", "user": "auth_user", "size": "size_bytes"}
@@ -95,8 +96,7 @@ def report_from_uploads(
     uploads: DataFrame, name: str | None = None, output: str | None = None, top: int = FILE_TOP
 ) -> ReportRun:
     """`report_each_file` for files that a table holds as `upload_id` and `file_bytes`."""
-    lines = scan_upload_lines(uploads).repartition("upload_id", stretch_of_line())
-    return _sheet_per_file(lines, "upload_id", name, output, top)
+    return _sheet_per_file(upload_lines(uploads), "upload_id", name, output, top)
 
 
 def report_from_table(
@@ -104,7 +104,8 @@ def report_from_table(
 ) -> ReportRun:
     """Run one of the `table_reports` on the log table, given by its qualified name."""
     report = _choose(table_reports(top), name)
-    return _deliver(report(scan_log_table(spark, table)), output)
+    with split_scans(spark):
+        return _deliver(report(scan_log_table(spark, table)), output)
 
 
 def landing_to_reports(
@@ -118,7 +119,8 @@ def landing_to_reports(
     """Load the landed files into the table, then answer all six reports from it as one sheet."""
     table_rows = ingest_logs(spark, landing, table, buckets)
     sheet = sheets.table_sheet(scan_log_table(spark, table), top).orderBy("report", "position")
-    return replace(_deliver(sheet, output), input_rows=table_rows)
+    with split_scans(spark):
+        return replace(_deliver(sheet, output), input_rows=table_rows)
 
 
 def run_sql(
@@ -127,22 +129,29 @@ def run_sql(
     statement: str,
     output: str | None = None,
     use_buckets: bool = False,
+    raw: Paths | None = None,
 ) -> ReportRun:
     """Run a user's own statement with `database` as the current one. A failure is raised.
 
+    The statement finds the log table as `processed_logs`, and the files now at `raw` as `raw_logs`.
     A scan that uses the host buckets runs one task per bucket. That suits the lookup of a few
     hosts but not a query over the whole table, so it has to be asked for.
     """
-    earlier = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(database)
-    try:
-        with session_settings(spark, {"spark.sql.sources.bucketing.enabled": str(use_buckets)}):
-            return _deliver(spark.sql(statement), output)
-    finally:
-        spark.catalog.setCurrentDatabase(earlier)
-
-
-def aliased_log_view(spark: SparkSession, table: str, name: str = "processed_logs") -> DataFrame:
+    catalog, table = spark.catalog, f"{database}.{TABLE_NAME}"
+    with ExitStack() as scope:
+        scope.callback(catalog.setCurrentDatabase, catalog.currentDatabase())
+        catalog.setCurrentDatabase(database)
+        if raw is not None:
+            raw_log_view(spark, raw)
+        if has_escaped_keys(spark, table) and not catalog.getTable(TABLE_NAME).isTemporary:
+            scan_log_table(spark, table).createTempView(TABLE_NAME)
+            scope.callback(catalog.dropTempView, TABLE_NAME)
+        if not use_buckets:
+            scope.enter_context(split_scans(spark))
+        return _deliver(spark.sql(statement), output)
+
+
+def aliased_log_view(spark: SparkSession, table: str, name: str = TABLE_NAME) -> DataFrame:
     """Declare a view of the table that also has the `FIELD_ALIASES` and the parts of the request.
 
     Statements written for a table with those columns then run unchanged.

@@ -4,12 +4,12 @@ Each runs the job of the same purpose, whose CSV output goes to the run's workin
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hitmill.functions import http
 from hitmill.operators import parse
 from hitmill.plans import reports
 from hitmill.queries.line_sql import PATH_OF_REQUEST
+from hitmill.sources.csv import read_csv_records
 from hitmill.sources.dataset import attach_log_table, read_table, read_uploads
 from hitmill.workspace import scratch_path
 
@@ -121,8 +121,7 @@ def export_not_found_csv(
     """Export the stored rows with a status, and return the written lines without the headers."""
     output = scratch_path(spark, "export")
     reports.export_status_csv(read_table(spark, data_dir, "processed_logs"), output, status)
-    written = spark.read.text(output, lineSep="\n").toDF("csv_line")
-    return written.where(F.col("csv_line") != ",".join(parse.STORED_COLUMNS))
+    return read_csv_records(spark, output, parse.STORED_COLUMNS)
 
 
 EXPORT_NOT_FOUND_CSV_SQL = r"""

@@ -1,6 +1,9 @@
 """CSV export in the dialect of RFC 4180."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Spark's own defaults trim values, escape quotes with a backslash and quote empty strings. It also
 # quotes a first value that starts with the comment character; the separator is quoted anyway.
@@ -27,6 +30,18 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     writer.csv(folder)
 
 
+def read_csv_records(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    """Each record that `write_csv` wrote for several columns as one `csv_line`, without headers.
+
+    Records are parsed and rendered again, since a quoted value may hold line ends of its own.
+    """
+    schema = ", ".join(f"`{name}` STRING" for name in columns)
+    reader = spark.read.schema(schema).options(**_STANDARD_CSV, multiLine=True, lineSep="\n")
+    rendered = F.to_csv(F.struct("*"), {**_STANDARD_CSV, "header": False})
+    # A record of nulls starts with the separator, so the reader must not take that for a comment.
+    return reader.csv(folder, comment="\r").select(rendered.alias("csv_line"))
+
+
 def export_report_csv(report: DataFrame, folder: str) -> bool:
     """Write a report unless it is empty; returns whether it was written."""
     if report.isEmpty():

@@ -1,11 +1,10 @@
 """A dataset folder: one site's logs and their bookkeeping as Parquet tables, `<name>.parquet`."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from hitmill.operators.parse import enrich_logs
 from hitmill.sources.log_table import STORED_SCHEMA
-from hitmill.sources.text import Paths, list_files, scan_numbered_lines, stretch_of_line
+from hitmill.sources.text import Paths, list_files, scan_numbered_lines
 from hitmill.workspace import scratch_database
 
 SCHEMAS = {
@@ -15,6 +14,7 @@ SCHEMAS = {
     "log_uploads": "upload_id BIGINT, file_name STRING, uploaded_at TIMESTAMP, file_bytes BINARY",
     "log_archives": "archive_id BIGINT, file_name STRING, file_bytes BINARY",
     "host_labels": "host STRING, is_robot BOOLEAN, held_out BOOLEAN",
+    "text_table_lines": "file_id BIGINT, line_no BIGINT, folder STRING, line STRING",
 }
 
 
@@ -24,14 +24,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`log_lines`, ready for parsing."""
-    lines = read_table(spark, data_dir, "log_lines")
-    return _occupy_cores(lines, F.col("file_id"), stretch_of_line())
+    """The numbered lines of all landed files."""
+    return read_table(spark, data_dir, "log_lines")
 
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`log_uploads`, ready for decoding."""
-    return _occupy_cores(read_table(spark, data_dir, "log_uploads"), F.col("upload_id"))
+    """The files that users handed in."""
+    return read_table(spark, data_dir, "log_uploads")
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,11 +55,5 @@ def archive_landed_files(spark: SparkSession, landing: Paths, data_dir: str) ->
     files.write.parquet(_table_path(data_dir, "log_files"))
 
 
-def _occupy_cores(table: DataFrame, *keys: Column) -> DataFrame:
-    """Spread out a table that is too small to keep half the cores busy; leave any other alone."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, *keys) if 2 * table.rdd.getNumPartitions() < cores else table
-
-
 def _table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

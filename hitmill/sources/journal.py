@@ -9,11 +9,13 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hitmill.session import batched_listing
 from hitmill.sources.location import Location
 
 _ENTRY_PREFIX = "batch="
+_DRAFT_PREFIX = "_draft-"
 _APPLIED_MARKER = "_APPLIED"
 
 
@@ -44,14 +46,18 @@ class Journal:
     @contextmanager
     def drafting(self, number: int) -> Iterator[Location]:
         """Yield a hidden folder to write to, which becomes entry `number` if the block succeeds."""
-        draft = self._root / f"_draft-{uuid4().hex}"
+        draft = self._root / f"{_DRAFT_PREFIX}{uuid4().hex}"
         try:
             yield draft
             draft.move_to(self.entry(number))
-        except Exception:
+        except BaseException:
             draft.remove()
             raise
 
+    def drafts(self) -> list[Location]:
+        """The folders that have not become entries."""
+        return [self._root / name for name in self._root.names() if name.startswith(_DRAFT_PREFIX)]
+
     def read(self, schema: str) -> DataFrame:
         """For entries that add up: the Parquet rows of all, each with its number as `batch`."""
         paths = [str(self._root)] if self._root.exists() else []
@@ -63,6 +69,11 @@ class Journal:
         paths = [str(self.entry(number)) for number in self.numbers()[-1:]]
         return self._spark.read.schema(schema).parquet(*paths)
 
+    def read_part(self, name: str, schema: str | StructType) -> DataFrame:
+        """The Parquet rows that all applied entries hold in their folder `name`."""
+        paths = [str(entry / name) for entry in self.entries() if self.is_applied(entry)]
+        return self._spark.read.schema(schema).parquet(*paths)
+
     def is_applied(self, entry: Location) -> bool:
         """For entries that are planned changes: whether `entry` has been carried out."""
         return (entry / _APPLIED_MARKER).exists()

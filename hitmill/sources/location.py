@@ -34,6 +34,11 @@ class Location:
     def __str__(self) -> str:
         return self._path.toString()
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._path.getName()
+
     def exists(self) -> bool:
         """Whether a file or folder is here."""
         return self._file_system.exists(self._path)

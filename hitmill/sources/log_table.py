@@ -1,17 +1,25 @@
-"""Catalog tables that are partitioned by day and, usually, bucketed by host."""
+"""Catalog tables that are partitioned by day and, usually, bucketed by host.
+
+A day key is whatever a line says, and no folder name can hold a NUL. Such a key is stored in
+hexadecimal behind a prefix, and `scan_log_table` gives it back as it was.
+"""
 
 import json
-from collections.abc import Collection
+import re
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.session import batched_listing, session_settings
 from hitmill.sources.journal import Journal
-from hitmill.sources.location import Location, literal_path
+from hitmill.sources.location import Location
+from hitmill.workspace import materialize
 
 STORED_SCHEMA = (
     "host STRING, ident STRING, auth_user STRING, request STRING, "
@@ -34,9 +42,14 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
-_MOST_DAYS_IN_A_FILTER = 10_000
+_ESCAPED_KEY = "hexadecimal-"
+# How Hive's folder layout writes a null value, and the characters that it percent-encodes.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_ENCODED_IN_FOLDERS = re.compile(r"""[\x01-\x1F"#%'*/:=?\[\\\]^{\x7F]""")
+
+_PARTITIONS_PER_STATEMENT = 200
 _LAYOUT_MARKER = "_layout-"
-_BUCKET_IN_FILE_NAME = r"_(\d+)\.[^_]*$"
+_BUCKET_IN_FILE_NAME = r"_(\d+)\.[^_/]*$"
 
 Day = str | date | None
 
@@ -55,6 +68,11 @@ class Layout:
         """The bucket in which Spark files a row."""
         return F.pmod(F.hash("host"), F.lit(self.buckets))
 
+    def folder_name(self, day: Day) -> str:
+        """The name that Spark gives to a day's folder."""
+        value = _ENCODED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", _stored_key(day))
+        return f"{self.day_column}={value}"
+
 
 def table_layout(spark: SparkSession, table: str) -> Layout:
     """Look a table up in the catalog."""
@@ -124,47 +142,86 @@ def create_log_table(
 
 
 def scan_log_table(spark: SparkSession, table: str) -> DataFrame:
-    """Read a whole table with as many tasks as its size calls for.
+    """The rows of the partitions that the catalog knows. See `split_scans` for large queries."""
+    rows = spark.table(table)
+    for name in _text_columns(rows, _describe(spark, table).get("partition_columns", [])):
+        key = F.col(name)
+        original = F.unhex(F.substr(key, F.lit(len(_ESCAPED_KEY) + 1))).cast("string")
+        rows = rows.withColumn(name, F.when(key.startswith(_ESCAPED_KEY), original).otherwise(key))
+    return rows
+
 
-    `spark.table` runs many aggregations with one task per bucket, however large the table and
-    however hot a host, so a bucketed table is read here as the plain files that it consists of.
-    They are listed now: scan again after a load. To look up single hosts, use `spark.table`, which
-    skips the other buckets.
+@contextmanager
+def split_scans(spark: SparkSession) -> Iterator[None]:
+    """Within the block, read tables with as many tasks as their size calls for.
+
+    Spark otherwise runs many aggregations with one task per bucket, however large the table and
+    however hot a host. Look up single hosts outside the block, which skips the other buckets.
     """
-    described, rows = _describe(spark, table), spark.table(table)
-    if "num_buckets" not in described:
-        return rows
-    reader = spark.read.format(described["provider"]).schema(rows.schema)
-    with batched_listing(spark):
-        options = described.get("storage_properties", {})
-        return reader.load(literal_path(described["location"]), **options)
+    settings = {"spark.sql.sources.bucketing.enabled": "false"}
+    with session_settings(spark, settings), batched_listing(spark):
+        yield
+
+
+def escape_day_keys(rows: DataFrame, day_column: str) -> DataFrame:
+    """Give the rows' day keys the form in which they can be partition values."""
+    for name in _text_columns(rows, [day_column]):
+        key = F.col(name)
+        unfit = key.contains("\0") | key.startswith(_ESCAPED_KEY)
+        escaped = F.concat(F.lit(_ESCAPED_KEY), F.hex(key))
+        rows = rows.withColumn(name, F.when(unfit, escaped).otherwise(key))
+    return rows
+
 
+def has_escaped_keys(spark: SparkSession, table: str) -> bool:
+    """Whether plain SQL on the table would see a day key that `scan_log_table` reads otherwise."""
+    if not spark.catalog.tableExists(table) or "partition_columns" not in _describe(spark, table):
+        return False
+    return any(f"={_ESCAPED_KEY}" in name for name in _folder_names(spark, table))
 
-def overwrite_day_partitions(rows: DataFrame, table: str, split_hot_buckets: bool = True) -> None:
+
+def overwrite_day_partitions(rows: DataFrame, table: str) -> None:
     """Replace the days that occur in `rows`, the null day included, and touch no other.
 
-    Each day and bucket gets one file. With `split_hot_buckets`, one that exceeds Spark's advisory
-    partition size is written by several tasks, as several files.
+    Each day and bucket gets one file. One that exceeds Spark's advisory partition size is written
+    by several tasks, as several files.
     """
-    _insert(rows, table, overwrite=True, split_hot_buckets=split_hot_buckets)
+    _insert(rows, table, overwrite=True)
+
 
+def append_rows(rows: DataFrame, table: str, part: Column | None = None) -> None:
+    """Add `rows` as new files; with `part`, at most one for each day, bucket and value of it."""
+    _insert(rows, table, overwrite=False, part=part)
 
-def append_rows(rows: DataFrame, table: str) -> None:
-    """Add `rows` to their days as new files."""
-    _insert(rows, table, overwrite=False, split_hot_buckets=True)
+
+def add_day_folders(spark: SparkSession, table: str, names: Sequence[str]) -> dict[str, Location]:
+    """Register the days with these folder names, and say where the files of each belong."""
+    layout = table_layout(spark, table)
+    values = {name: unquote(name.partition("=")[2]) for name in names}
+    unknown = sorted(values.keys() - _folder_names(spark, table))
+    _alter_partitions(spark, table, "ADD", " ", [values[name] for name in unknown])
+    root = Location.of(spark, layout.location)
+    present = set(root.names())
+
+    def moved_to(value: str) -> Location:
+        described = _describe(spark, table, f"PARTITION ({layout.day_column} = :day)", day=value)
+        return Location.of(spark, described["location"])
+
+    return {name: root / name if name in present else moved_to(values[name]) for name in names}
 
 
 def drop_days(spark: SparkSession, table: str, days: Collection[Day]) -> None:
     """Have the catalog drop the given days together with their rows."""
     layout = table_layout(spark, table)
-    partition = f"PARTITION ({layout.day_column} = :day)"
+    values = [_stored_key(day) for day in days]
     no_rows = f"SELECT {', '.join(['NULL'] * (len(layout.columns) - 1))} WHERE false"
-    for day in days:
-        names = {"table": table, "day": None if day is None else str(day)}
-        if not layout.managed:
-            # The catalog only forgets a partition of an external table, so empty it first.
-            spark.sql(f"INSERT OVERWRITE IDENTIFIER(:table) {partition} {no_rows}", names)
-        spark.sql(f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS {partition}", names)
+    # The catalog only forgets a partition of an external table, so empty it first.
+    for value in () if layout.managed else values:
+        spark.sql(
+            f"INSERT OVERWRITE IDENTIFIER(:table) PARTITION ({layout.day_column} = :day) {no_rows}",
+            {"table": table, "day": None if value == NULL_FOLDER else value},
+        )
+    _alter_partitions(spark, table, "DROP IF EXISTS", ", ", values)
 
 
 def days_of(rows: DataFrame, day_column: str) -> list[Day]:
@@ -172,37 +229,62 @@ def days_of(rows: DataFrame, day_column: str) -> list[Day]:
     return [row[0] for row in rows.select(day_column).distinct().collect()]
 
 
-def is_one_of(day_column: str, days: Collection[Day]) -> Column:
-    """Whether a row is on one of `days`; `None` stands for the null day."""
+def on_days(rows: DataFrame, day_column: str, days: Collection[Day]) -> DataFrame:
+    """Keep the given days, with a filter that prunes partitions; `None` stands for the null day."""
     day = F.col(day_column)
     listed = day.isin([value for value in days if value is not None])
-    return day.isNull() | listed if None in days else day.isNotNull() & listed
-
-
-def on_days(rows: DataFrame, day_column: str, days: Collection[Day]) -> DataFrame:
-    """Keep the given days, with a filter that prunes partitions."""
-    return rows.where(is_one_of(day_column, days))
+    return rows.where(day.isNull() | listed if None in days else listed)
 
 
 def skip_other_days(rows: DataFrame, wanted: DataFrame, day_column: str) -> DataFrame:
-    """Save reading the days that `wanted` lacks, unless junk gives it too many keys to list."""
-    days = wanted.select(day_column).distinct().take(_MOST_DAYS_IN_A_FILTER + 1)
-    if len(days) > _MOST_DAYS_IN_A_FILTER:
-        return rows
-    return on_days(rows, day_column, [row[0] for row in days])
+    """Keep the days that occur in `wanted`, the null day included, however many they are.
 
+    Spark prunes partitions by a join only if that has a plain equality and a filtered other side.
+    """
+    key = F.coalesce(F.col(day_column).cast("string"), F.lit(NULL_FOLDER))
+    days = materialize(wanted.groupBy(key.alias("wanted_day")).count()).where("count > 0")
+    return rows.join(days, key == F.col("wanted_day"), "left_semi")
 
-def data_files(spark: SparkSession, table: str) -> DataFrame:
-    """One row per data file: its `day`, `bucket`, `file_name` and `rows`. Reads no column data."""
+
+def data_files(spark: SparkSession, table: str, *keys: str) -> DataFrame:
+    """The `rows` of each `file`, by `keys` if any, with its `day` and `bucket`."""
     day = F.col(table_layout(spark, table).day_column).alias("day")
+    bucket = F.regexp_extract("file", _BUCKET_IN_FILE_NAME, 1).try_cast("int")
     return (
         scan_log_table(spark, table)
-        .groupBy(day, F.col("_metadata.file_name").alias("file_name"))
+        .groupBy(day, F.col("_metadata.file_path").alias("file"), *keys)
         .agg(F.count("*").alias("rows"))
-        .withColumn("bucket", F.regexp_extract("file_name", _BUCKET_IN_FILE_NAME, 1))
+        .withColumn("bucket", F.coalesce(bucket, F.lit(0)))
     )
 
 
+def _text_columns(rows: DataFrame, names: Collection[str]) -> list[str]:
+    return [name for name, kind in rows.dtypes if name in names and kind == "string"]
+
+
+def _stored_key(day: Day) -> str:
+    """One day as a partition value, escaped as by `escape_day_keys`."""
+    key = NULL_FOLDER if day is None else str(day)
+    unfit = "\0" in key or key.startswith(_ESCAPED_KEY)
+    return _ESCAPED_KEY + key.encode().hex().upper() if unfit else key
+
+
+def _folder_names(spark: SparkSession, table: str) -> list[str]:
+    listing = spark.sql("SHOW PARTITIONS IDENTIFIER(:table)", {"table": table})
+    return [row.partition for row in listing.collect()]
+
+
+def _alter_partitions(
+    spark: SparkSession, table: str, action: str, separator: str, values: Sequence[str]
+) -> None:
+    day_column = table_layout(spark, table).day_column
+    for start in range(0, len(values), _PARTITIONS_PER_STATEMENT):
+        batch = values[start : start + _PARTITIONS_PER_STATEMENT]
+        days = {f"day{number}": value for number, value in enumerate(batch)}
+        partitions = separator.join(f"PARTITION ({day_column} = :{name})" for name in days)
+        spark.sql(f"ALTER TABLE IDENTIFIER(:table) {action} {partitions}", {"table": table, **days})
+
+
 def _noted_layout(folder: Location) -> tuple[str, int] | None:
     """The format and buckets of the table in `folder`. With others, lookups would miss rows."""
     for name in folder.names():
@@ -212,16 +294,18 @@ def _noted_layout(folder: Location) -> tuple[str, int] | None:
     return None
 
 
-def _describe(spark: SparkSession, table: str) -> dict[str, Any]:
-    answer = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table) AS JSON", {"table": table})
-    return json.loads(answer.first()[0])
+def _describe(spark: SparkSession, table: str, clause: str = "", **values: str) -> dict[str, Any]:
+    statement = f"DESCRIBE TABLE EXTENDED IDENTIFIER(:table) {clause} AS JSON"
+    return json.loads(spark.sql(statement, {"table": table, **values}).first()[0])
 
 
-def _insert(rows: DataFrame, table: str, overwrite: bool, split_hot_buckets: bool) -> None:
+def _insert(rows: DataFrame, table: str, overwrite: bool, part: Column | None = None) -> None:
     spark = rows.sparkSession
     layout = table_layout(spark, table)
-    keyed = rows.withColumn("_bucket", layout.bucket())
-    method = "rebalance" if split_hot_buckets else "repartition"
-    arranged = keyed.hint(method, layout.day_column, "_bucket").select(*layout.columns)
+    keyed = escape_day_keys(rows, layout.day_column).withColumn("_bucket", layout.bucket())
+    if part is None:
+        arranged = keyed.hint("rebalance", layout.day_column, "_bucket")
+    else:
+        arranged = keyed.repartition(layout.day_column, "_bucket", part)
     with session_settings(spark, _WRITE_SETTINGS):
-        arranged.write.insertInto(table, overwrite=overwrite)
+        arranged.select(*layout.columns).write.insertInto(table, overwrite=overwrite)

@@ -12,7 +12,6 @@ Paths = str | Sequence[str]
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _ROW_IN_TASK_MASK = (1 << 33) - 1
-_LINES_PER_STRETCH = 2_048
 
 
 def scan_log_lines(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -82,11 +81,6 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     lines.select(F.concat(mark, line)).write.mode("errorifexists").text(folder)
 
 
-def stretch_of_line() -> Column:
-    """A key that cuts a file's numbered lines into stretches, so that many tasks can share it."""
-    return F.floor(F.col("line_no") / _LINES_PER_STRETCH)
-
-
 def _file_id() -> Column:
     return F.xxhash64("_metadata.file_path", "_metadata.file_modification_time")
 

@@ -1,10 +1,11 @@
 """A log table in Hive's text layout: a folder per `log_date`, and unquoted tab-separated rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.session import batched_listing
 from hitmill.sources.location import Location
+from hitmill.sources.log_table import NULL_FOLDER
 
 NULL_MARKER = r"\N"
 
@@ -15,24 +16,41 @@ def scan_text_table(spark: SparkSession, folder: str) -> DataFrame:
     r"""Read such a table as stored rows. A field that is exactly `\N` is null.
 
     The layout does not escape tabs, but only a request can hold one. The other fields are
-    therefore counted from both ends, and what lies between them is the request.
+    therefore counted from both ends, and what lies between them is the request. A row that was
+    cut off keeps the fields that it has, and a number that is no 32-bit integer is null.
     """
     if Location.of(spark, folder).data_names():
         with batched_listing(spark):
             rows = spark.read.schema("row STRING, log_date STRING").text(folder)
     else:
         rows = spark.read.text(folder).selectExpr("value AS row", "string(NULL) AS log_date")
-    fields = F.col("fields")
-    pieces = F.greatest(F.size(fields) - _FIELDS_BEFORE_REQUEST - _FIELDS_AFTER_REQUEST, F.lit(0))
+    return _stored_rows(rows)
+
+
+def read_text_table_lines(lines: DataFrame) -> DataFrame:
+    """`scan_text_table` for a table's rows that are held as `line` and the name of its `folder`."""
+    key = F.nullif(F.substring_index("folder", "=", -1), F.lit(NULL_FOLDER))
+    day = F.url_decode(F.replace(key, F.lit("+"), F.lit("%2B")))
+    return _stored_rows(lines.select(F.col("line").alias("row"), day.alias("log_date")))
+
+
+def _stored_rows(rows: DataFrame) -> DataFrame:
+    fields, first = F.col("fields"), _FIELDS_BEFORE_REQUEST
+    pieces = F.greatest(F.size(fields) - first - _FIELDS_AFTER_REQUEST, F.lit(1))
+    request = F.array_join(F.slice(fields, first + 1, pieces), "\t")
     texts = {
         "host": F.get(fields, 0),
         "ident": F.get(fields, 1),
         "auth_user": F.get(fields, 2),
-        "request": F.array_join(F.slice(fields, _FIELDS_BEFORE_REQUEST + 1, pieces), "\t"),
+        "request": F.when(F.size(fields) > first, request),
     }
     return rows.withColumn("fields", F.split("row", "\t")).select(
         *(F.nullif(text, F.lit(NULL_MARKER)).alias(name) for name, text in texts.items()),
-        F.get(fields, F.size(fields) - 2).try_cast("int").alias("status"),
-        F.get(fields, F.size(fields) - 1).try_cast("int").alias("size_bytes"),
+        _integer(F.get(fields, first + pieces)).alias("status"),
+        _integer(F.get(fields, first + pieces + 1)).alias("size_bytes"),
         "log_date",
     )
+
+
+def _integer(text: Column) -> Column:
+    return F.when(text.rlike(r"^[+-]?\d+\z"), text.try_cast("int"))

@@ -1,18 +1,71 @@
-"""Whole log files held as bytes, one file per row."""
+"""Whole log files held as bytes, one file per row.
 
-from pyspark.sql import DataFrame
+An upload is cut into blocks of whole lines, which are spread over the cluster before any of them
+is decoded. Invalid UTF-8 bytes are dropped before the text is split at CRLF, LF and CR. Null and
+empty files give no rows.
+"""
+
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hitmill.functions.text import drop_invalid_utf8, split_lines
+from hitmill.workspace import materialize
 
+BLOCK_BYTES = 1 << 18
 
-def scan_upload_lines(uploads: DataFrame) -> DataFrame:
-    """Turn each upload's `file_bytes` into rows of `upload_id`, `line_no` (from 1) and `line`.
+# A CR ends a line for certain only before an ASCII byte: dropping any other might bring an LF next.
+_CERTAIN_LINE_END = re.compile(rb"\n|\r(?=[\x00-\x09\x0B-\x7F])")
 
-    Invalid UTF-8 bytes are dropped before the text is split at CRLF, LF and CR. Null and empty
-    files give no rows.
-    """
-    lines = split_lines(drop_invalid_utf8(F.col("file_bytes")))
-    return uploads.select("upload_id", F.posexplode(lines).alias("index", "line")).select(
-        "upload_id", (F.col("index") + 1).cast("long").alias("line_no"), "line"
+
+def upload_lines(uploads: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Turn each upload's `file_bytes` into rows of `upload_id` and `line`."""
+    return _blocks(uploads, block_bytes).select("upload_id", F.explode(_lines()).alias("line"))
+
+
+def scan_upload_lines(uploads: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Like `upload_lines`, with a `line_no` from 1, which the blocks' line counts give."""
+    decoded = _blocks(uploads, block_bytes).select("upload_id", "start", _lines().alias("lines"))
+    blocks = materialize(decoded.withColumn("size", F.size("lines")))
+    before = F.sum("size").over(Window.partitionBy("upload_id").orderBy("start")) - F.col("size")
+    offsets = blocks.select("upload_id", "start", before.alias("before"))
+    return (
+        blocks.join(offsets, ["upload_id", "start"])
+        .select("upload_id", "before", F.posexplode("lines").alias("index", "line"))
+        .select("upload_id", (F.col("before") + F.col("index") + 1).alias("line_no"), "line")
     )
+
+
+def _blocks(uploads: DataFrame, block_bytes: int) -> DataFrame:
+    """`upload_id`, `start` and `block`, which ends at the first line end after that many bytes.
+
+    Spark's own `substring` would copy the whole upload for every block that it takes from it.
+    """
+
+    # This is local so that it travels with the task and executors need not install the package.
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, starts, blocks = [], [], []
+            for row, cell in enumerate(batch["file_bytes"]):
+                data, start = memoryview(cell.as_buffer() or b""), 0
+                while start < len(data):
+                    line_end = _CERTAIN_LINE_END.search(data, start + block_bytes)
+                    rows.append(row)
+                    starts.append(start)
+                    blocks.append(data[start : line_end.end() if line_end else None])
+                    start += len(blocks[-1])
+            if rows:
+                columns = [batch["upload_id"].take(rows), starts, pa.array(blocks, pa.binary())]
+                yield pa.record_batch(columns, ["upload_id", "start", "block"])
+
+    schema = StructType([uploads.schema["upload_id"]]).add("start", "long").add("block", "binary")
+    blocks = uploads.select("upload_id", "file_bytes").mapInArrow(cut, schema)
+    return blocks.repartition("upload_id", "start")
+
+
+def _lines() -> Column:
+    return split_lines(drop_invalid_utf8(F.col("block")))

@@ -6,7 +6,7 @@ from hitmill.operators import clean, parse
 from hitmill.plans.clean import write_clean_tsv
 from hitmill.sources.journal import Journal
 from hitmill.sources.location import Location
-from hitmill.sources.log_table import create_database_of
+from hitmill.sources.log_table import create_database_of, escape_day_keys, scan_log_table
 from hitmill.streaming.jobs import (
     LARGE_STATE,
     Schedule,
@@ -28,14 +28,14 @@ def stream_ingest_logs(
     """
     spark = lines.sparkSession
     create_database_of(spark, table)
-    rows = parse.stored_rows(lines).hint("rebalance", "log_date")
+    rows = escape_day_keys(parse.stored_rows(lines), "log_date").hint("rebalance", "log_date")
     writer = schedule.writer(rows).format("parquet").partitionBy("log_date")
     if location:
         writer = writer.option("path", str(Location.of(spark, location)))
 
     def result() -> DataFrame:
         spark.catalog.refreshTable(table)
-        return spark.table(table)
+        return scan_log_table(spark, table)
 
     return StreamJob(writer.toTable(table), result)
 

@@ -2,24 +2,30 @@
 
 Spark's session windows need a watermark, which drops late lines, or else emit every session in
 every batch. Here the table of sessions is itself the state: a batch is cut into sessions, merged
-with the stored ones that it touches, and only the days that change are rewritten.
+with the stored ones that it touches, and only the partitions that change are rewritten.
+
+A partition holds the sessions of one group of hosts that end on one UTC day. Sessions of more than
+a day lie in one further partition per group, so a line has at most four places to look in.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.functions import clock
 from hitmill.operators.parse import enrich_logs
 from hitmill.operators.sessions import MAX_IDLE, merge_spans, session_spans
+from hitmill.session import batched_listing
 from hitmill.sources import log_table
+from hitmill.sources.journal import Journal
 from hitmill.streaming.jobs import Schedule, StreamJob, for_each_batch
 from hitmill.workspace import materialize
 
 SESSIONS_SCHEMA = (
     "host STRING, session_start TIMESTAMP, session_end TIMESTAMP, requests BIGINT, "
-    "total_bytes DECIMAL(38, 0), end_day DATE"
+    "total_bytes DECIMAL(38, 0), part STRING"
 )
-JOURNAL = "batches"
+
+_LONG = "long"
 
 
 def stream_host_sessions(
@@ -28,18 +34,19 @@ def stream_host_sessions(
     schedule: Schedule,
     location: str | None = None,
     max_idle: int = MAX_IDLE,
+    host_groups: int = 4,
 ) -> StreamJob:
-    """Maintain one row per session in `table`, which is partitioned by the UTC day of its end.
+    """Maintain one row per session in `table`, whose `host_groups` must not change once it exists.
 
-    A batch's changes go to a journal before they are applied, so a replay repeats the same
-    overwrite instead of adding its lines again. A `location` lets a session without a lasting
-    catalog find the table again.
+    A batch's changes go to a journal in the stream's checkpoint before they are applied, so a
+    replay repeats the same overwrite instead of adding its lines again. A `location` lets a session
+    without a lasting catalog find the table again.
     """
     spark = lines.sparkSession
     log_table.create_log_table(
-        spark, table, buckets=1, location=location, schema=SESSIONS_SCHEMA, day_column="end_day"
+        spark, table, buckets=1, location=location, schema=SESSIONS_SCHEMA, day_column="part"
     )
-    journal = log_table.table_journal(spark, table, JOURNAL)
+    journal = Journal(spark, f"{schedule.checkpoint}/sessions")
 
     def merge_batch(records: DataFrame, number: int) -> None:
         entry = journal.entry(number)
@@ -47,9 +54,10 @@ def stream_host_sessions(
             return
         is_replay = entry.exists()
         if not is_replay:
-            with journal.drafting(number) as draft:
+            with journal.drafting(number) as draft, batched_listing(records.sparkSession):
                 stored = records.sparkSession.table(table)
-                _changed_days(stored, records, max_idle).write.parquet(str(draft / "rows"))
+                changes = _changed_parts(stored, records, max_idle, host_groups)
+                changes.write.parquet(str(draft / "rows"))
         _apply(records.sparkSession.read.parquet(str(entry / "rows")), table)
         journal.mark_applied(entry)
         if not is_replay:
@@ -58,15 +66,15 @@ def stream_host_sessions(
     def result() -> DataFrame:
         spark.catalog.refreshTable(table)
         total_bytes = F.col("total_bytes").try_cast("long")
-        return spark.table(table).withColumn("total_bytes", total_bytes).drop("end_day")
+        return spark.table(table).withColumn("total_bytes", total_bytes).drop("part")
 
     records = enrich_logs(lines).select("host", "day", "second", "size_bytes")
     return StreamJob(for_each_batch(records, merge_batch, schedule), result)
 
 
-def _changed_days(stored: DataFrame, records: DataFrame, max_idle: int) -> DataFrame:
-    """All sessions of the days that the records change; superseded ones are `retired`."""
-    fresh = materialize(_as_sessions(session_spans(records, max_idle)))
+def _changed_parts(stored: DataFrame, records: DataFrame, max_idle: int, groups: int) -> DataFrame:
+    """All sessions of the partitions that the records change; superseded ones are `retired`."""
+    fresh = materialize(_as_sessions(session_spans(records, max_idle), groups))
     pause = F.make_dt_interval(secs=F.lit(max_idle))
     reach = fresh.select(
         F.col("host").alias("fresh_host"),
@@ -78,32 +86,48 @@ def _changed_days(stored: DataFrame, records: DataFrame, max_idle: int) -> DataF
         & (F.col("session_end") >= F.col("since"))
         & (F.col("session_start") <= F.col("until"))
     )
-    first_day = reach.agg(F.min(clock.utc_day(F.unix_seconds("since")))).first()[0]
-    recent = stored.where(F.col("end_day") >= F.lit(first_day))
-    touched = materialize(recent.join(reach, touches, "left_semi"))
-
-    parts = touched.unionByName(fresh)
-    merged = _as_sessions(merge_spans(_as_spans(parts), max_idle))
-    on_same_days = log_table.on_days(stored, "end_day", log_table.days_of(parts, "end_day"))
-    untouched = on_same_days.join(touched, ["host", "session_start"], "left_anti")
+    nearby = log_table.on_days(stored, "part", _parts_within(reach, groups))
+    touched = materialize(nearby.join(reach, touches, "left_semi"))
+
+    spans = merge_spans(_as_spans(touched.unionByName(fresh)), max_idle)
+    merged = materialize(_as_sessions(spans, groups))
+    changing = log_table.days_of(merged.unionByName(touched), "part")
+    neighbours = log_table.on_days(stored, "part", changing)
+    untouched = neighbours.join(touched, ["host", "session_start"], "left_anti")
     live = untouched.unionByName(merged).withColumn("retired", F.lit(False))
     return live.unionByName(touched.withColumn("retired", F.lit(True)))
 
 
+def _parts_within(reach: DataFrame, groups: int) -> list[log_table.Day]:
+    """The partitions that can hold a session which overlaps one of the stretches in `reach`."""
+    first, last = (clock.utc_day(F.unix_seconds(edge)) for edge in ("since", "until"))
+    days = F.sequence(F.unix_date(first), F.unix_date(last) + 1)
+    periods = F.transform(days, lambda day: F.date_from_unix_date(day).cast("string"))
+    places = reach.withColumn("period", F.explode(F.array_append(periods, _LONG)))
+    part = _part(F.col("period"), F.col("fresh_host"), groups)
+    return log_table.days_of(places.select(part), "part")
+
+
+def _part(period: Column, host: Column, groups: int) -> Column:
+    return F.concat_ws("_", period, F.pmod(F.xxhash64(host), F.lit(groups))).alias("part")
+
+
 def _apply(changes: DataFrame, table: str) -> None:
     log_table.overwrite_day_partitions(changes.where(~F.col("retired")), table)
-    emptied = changes.groupBy("end_day").agg(F.every("retired").alias("empty")).where("empty")
-    log_table.drop_days(changes.sparkSession, table, log_table.days_of(emptied, "end_day"))
+    emptied = changes.groupBy("part").agg(F.every("retired").alias("empty")).where("empty")
+    log_table.drop_days(changes.sparkSession, table, log_table.days_of(emptied, "part"))
 
 
-def _as_sessions(spans: DataFrame) -> DataFrame:
+def _as_sessions(spans: DataFrame, groups: int) -> DataFrame:
+    end_day = clock.utc_day(F.col("last")).cast("string")
+    period = F.when(F.col("last") - F.col("first") > clock.DAY, _LONG).otherwise(end_day)
     return spans.select(
         "host",
         F.timestamp_seconds("first").alias("session_start"),
         F.timestamp_seconds("last").alias("session_end"),
         "requests",
         F.col("bytes").alias("total_bytes"),
-        clock.utc_day(F.col("last")).alias("end_day"),
+        _part(period, F.col("host"), groups),
     )
 
 

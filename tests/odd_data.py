@@ -34,6 +34,7 @@ SAMPLE_LOG = [
 
 TIMES = [
     *("", "-", " ", "..", "a=b%2F:*?[", "день/время", "a\tb", "1.50", "NULL", "x] y"),
+    *("01/Jan\0/2024:00:00:00", "\0", "\x01\x1f\x7f{^}'#", "hexadecimal-"),
     "5/dec/2023:1:2:3",
     "05/DEC/2023:01:02:03 Z",
     "05/Dec/2023:23:59:59 -18:00",
@@ -169,6 +170,10 @@ ROTATED_NAMES = [
     *(f"edge1-{stamp}.log" for stamp in ("2024-01-06", 20240230, 202401091, 120240111)),
     *("20240227", "20240301", "edge2-20240101.log"),
 ]
+TEXT_TABLE_ROWS = [
+    *("", "cut", "h\t-\t-\tGET /", "h\t-\t-\tGET /\t200", "h\t-\t-\t\t200\t1.5"),
+    *("h\t\\N\t-\ta\tb\t+7\t2147483648", "\t".join(["\\N"] * 6), "h\t-\t-\tr\t 7\t-1"),
+]
 
 
 def write_dataset(folder: Path, empty: bool = False) -> str:
@@ -183,6 +188,7 @@ def write_dataset(folder: Path, empty: bool = False) -> str:
 
     stored = [brute_force.stored_row(line) for line in SAMPLE_LOG * 2 + ODD_LOG + busy[::2]]
     stored += [(*stored[2][:column], None, *stored[2][column + 1 :]) for column in range(7)]
+    stored += [("h", "-", "-", text, 404, 1, "hexadecimal-00") for text in ("a\nb", '"\r\n\r')]
     texts = dict.fromkeys(["host", "ident", "auth_user", "request"], pa.string())
     numbers = dict.fromkeys(["status", "size_bytes"], pa.int32())
     stored_schema = pa.schema({**texts, **numbers, "log_date": pa.string()})
@@ -206,6 +212,13 @@ def write_dataset(folder: Path, empty: bool = False) -> str:
                 for n, data in enumerate(archives)
             ]
         ),
+        "text_table_lines": pa.Table.from_pylist(
+            [
+                {"file_id": file_id, "line_no": line_no, "folder": f"log_date={key}", "line": line}
+                for file_id, key in enumerate(["01%2fJul", "__HIVE_DEFAULT_PARTITION__", "%00%25"])
+                for line_no, line in enumerate(TEXT_TABLE_ROWS, start=1)
+            ]
+        ),
         "host_labels": pa.Table.from_pylist(
             [
                 {"host": f"h{n}.example", "is_robot": n % 2 == 0, "held_out": n > 8}

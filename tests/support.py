@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -84,6 +85,16 @@ def table_files(spark: SparkSession, table: str) -> dict[Path, int]:
     return file_states(table_layout(spark, table).location)
 
 
+def ruin_files(spark: SparkSession, table: str, spared: str) -> dict[Path, bytes]:
+    """Overwrite data files with junk, so that opening them fails; returns what they held."""
+    folder = Path(table_layout(spark, table).location.removeprefix("file:"))
+    paths = [folder / path for path in file_states(folder) if not re.search(spared, str(path))]
+    contents = {path: path.read_bytes() for path in paths}
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    return contents
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in their order, with timestamps as naive UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

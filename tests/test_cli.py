@@ -67,6 +67,23 @@ def test_commands_on_the_table(hitmill, landing, tmp_path, table):
     assert "|31/Jul/1995|1|1|0|" in hitmill("erase", table, tmp_path / "hosts.txt")
 
 
+def test_sql_reads_the_raw_files_that_are_there_now(hitmill, landing, tmp_path):
+    statement = "SELECT count(*) AS lines, count_if(size_text = '-') AS dashes FROM raw_logs"
+    assert "|14|1|" in hitmill("sql", "default", statement, "--raw", landing)
+    write_log(landing / "later.log", ["junk"])
+    hitmill("sql", "default", statement, "--raw", landing, "--csv", tmp_path / "csv")
+    assert read_parts(tmp_path / "csv") == ["lines,dashes\n15,1\n"]
+
+
+def test_a_copy_is_pseudonymised_with_the_secret_in_a_file(hitmill, landing, tmp_path):
+    # The secret is made up for the test.
+    for secret, status in (("", 1), ("made-up", 0)):
+        write_log(tmp_path / "secret", [secret])
+        hitmill("pseudonymize", landing, tmp_path / "copy", tmp_path / "secret", status=status)
+    copy = "".join(read_parts(tmp_path / "copy"))
+    assert copy.count("\n") == 12 and "example" not in copy
+
+
 def test_a_mistyped_location_is_no_empty_table(hitmill, tmp_path, table):
     hitmill("report-table", table, "row_total", "--location", tmp_path / "typo", status=1)
     assert not (tmp_path / "typo").exists()

@@ -1,14 +1,18 @@
 """Compaction, erasure, retention, migration and the stored summaries."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from hitmill.operators.parse import stored_rows
 from hitmill.plans import incremental, load, maintenance, summaries
 from hitmill.plans.checks import RowCountError
+from hitmill.session import session_settings
 from hitmill.sources import log_table
+from hitmill.sources.location import Location
 from tests.brute_force import stored_row
 from tests.odd_data import SAMPLE_LOG
 from tests.support import assert_rows, lines_frame, log_line, records_frame, table_files, write_log
@@ -40,14 +44,53 @@ def test_compaction_rewrites_split_days_only(spark, fragmented):
     assert table_files(spark, fragmented) == files
 
 
+def test_compaction_leaves_a_days_whole_buckets_and_odd_keys_as_they_are(spark, tmp_path, table):
+    lines = [f'h{number} - - [1 %41\0] "" 200 1' for number in range(40)]
+    lines.append('h - - [1 %41] "" 200 1')
+    log_table.create_log_table(spark, table, location=str(tmp_path / "my 100% table"))
+    for batch in (lines, [lines[0], lines[-1]]):
+        log_table.append_rows(stored_rows(lines_frame(spark, batch)), table)
+    before = table_files(spark, table)
+
+    assert sorted(maintenance.compact_log_table(spark, table)) == ["1 %41", "1 %41\0"]
+    assert len(before.items() & table_files(spark, table).items()) == 7
+    days = [("1 %41\0", False, 41, 41), ("1 %41", False, 2, 2)]
+    assert_rows(maintenance.expire_old_days(spark, table, date.max), days)
+
+
+def test_compaction_that_splits_hot_buckets_settles(spark, table):
+    log_table.create_log_table(spark, table)
+    for _ in range(4):
+        log_table.append_rows(stored_rows(lines_frame(spark, ["junk"] * 30)), table)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        runs = [maintenance.compact_log_table(spark, table, True, file_rows=40) for _ in range(2)]
+    assert runs == [[None], []]
+    assert 2 <= len(table_files(spark, table)) <= 3 and spark.table(table).count() == 120
+
+
+def test_a_compaction_stopped_while_moving_files_is_finished(spark, fragmented, monkeypatch):
+    move_to, allowed = Location.move_to, iter(range(4))
+
+    def move_until_killed(source, target):
+        if next(allowed, None) is None:
+            raise KeyboardInterrupt
+        move_to(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Location, "move_to", move_until_killed)
+        maintenance.compact_log_table(spark, fragmented)
+    assert maintenance.compact_log_table(spark, fragmented) == []
+    assert_rows(spark.table(fragmented), map(stored_row, ALL_LINES))
+
+
 @pytest.fixture
 def half_compacted(spark, fragmented, monkeypatch):
-    def stop_between_delete_and_rename(rows, table, split_hot_buckets):
+    def stop_after_one_day(spark, table, days):
         spark.sql(f"TRUNCATE TABLE {table} PARTITION (log_date = '01/Jan/2024')")
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(log_table, "overwrite_day_partitions", stop_between_delete_and_rename)
+        patch.setattr(log_table, "drop_days", stop_after_one_day)
         maintenance.compact_log_table(spark, fragmented)
     return fragmented
 
@@ -72,6 +115,19 @@ def test_a_stopped_compaction_brings_back_no_replaced_day(spark, half_compacted)
     assert_rows(spark.table(half_compacted), map(stored_row, expected))
 
 
+def test_erasure_after_a_stop_leaves_the_host_in_no_file(spark, half_compacted):
+    hosts = spark.sql("SELECT 'h7' AS host")
+    maintenance.erase_hosts(hosts, half_compacted)
+    folder = Path(log_table.table_layout(spark, half_compacted).location.removeprefix("file:"))
+    files = map(pq.ParquetFile, folder.rglob("*.parquet"))
+    rows = [row for file in files for row in file.read().to_pylist()]
+    assert {row.get("host") for row in rows} & {"h7", "h8"} == {"h8"}
+
+    (folder / "_loads/_draft-of-a-killed-run").mkdir(parents=True)
+    with pytest.raises(maintenance.IncompleteErasure, match="killed-run"):
+        maintenance.erase_hosts(hosts, half_compacted)
+
+
 @pytest.mark.parametrize("external", [False, True])
 def test_erasure_rewrites_or_drops_only_the_days_of_its_hosts(spark, tmp_path, table, external):
     staying = [log_line("stays"), log_line("Gone", 2 * DAY)]
@@ -113,6 +169,17 @@ def test_migration_joins_keys_that_name_the_same_date(spark, table):
     assert (layout.day_column, layout.buckets) == ("log_day", 3)
 
 
+def test_a_migrated_table_can_be_erased_and_expired(spark, tmp_path, table):
+    lines = [log_line("old"), log_line("gone", DAY), log_line("stays", DAY), 'gone - - [] "" 200 1']
+    stored = stored_rows(lines_frame(spark, lines))
+    maintenance.migrate_to_calendar_days(stored, table, location=str(tmp_path))
+
+    erased = maintenance.erase_hosts(spark.sql("SELECT 'gone' AS host"), table)
+    assert_rows(erased, [(date(2024, 1, 2), 1, 1, 1), (None, 1, 1, 0)])
+    days = [(date(2024, 1, 1), True, 1, 0), (date(2024, 1, 2), False, 1, 1)]
+    assert_rows(maintenance.expire_old_days(spark, table, date(2024, 1, 2)), days)
+
+
 def test_migration_fails_if_the_row_counts_differ(spark, table):
     maintenance.migrate_to_calendar_days(stored_rows(lines_frame(spark, [log_line()])), table)
     with pytest.raises(RowCountError):

@@ -15,7 +15,7 @@ from hitmill.session import session_settings
 from hitmill.sources import log_table
 from hitmill.sources.dataset import read_table
 from hitmill.workspace import materialize
-from tests.support import assert_rows, dataset, lines_frame, log_line, table_files
+from tests.support import assert_rows, dataset, lines_frame, log_line, ruin_files, table_files
 
 DAY = 86_400
 # The JVM interprets longer methods instead of compiling them, which is about ten times slower.
@@ -44,14 +44,6 @@ def loaded(spark, table):
     return table
 
 
-def ruin_files(spark, table, spared):
-    """Overwrite data files with junk, so that a query fails if it opens them."""
-    folder = Path(log_table.table_layout(spark, table).location.removeprefix("file:"))
-    for path in table_files(spark, table):
-        if not re.search(spared, str(path)):
-            (folder / path).write_bytes(b"junk")
-
-
 @pytest.mark.parametrize(
     "operator",
     [
@@ -96,14 +88,16 @@ def test_the_status_filter_reaches_the_files(spark, explain, loaded):
 )
 def test_a_whole_table_is_not_read_by_one_task_per_bucket(spark, explain, loaded, operator):
     assert "Bucketed: true" in explain(operator(spark.table(loaded)))
-    assert "Bucketed: true" not in explain(operator(log_table.scan_log_table(spark, loaded)))
+    with log_table.split_scans(spark):
+        assert "Bucketed: true" not in explain(operator(log_table.scan_log_table(spark, loaded)))
 
 
 def test_a_host_lookup_opens_one_bucket(spark, loaded):
     bucket = log_table.table_layout(spark, loaded).bucket()
     [number] = spark.createDataFrame([("h7",)], ["host"]).select(bucket).first()
     ruin_files(spark, loaded, spared=rf"_0*{number}\.")
-    assert_rows(audience.host_history(spark.table(loaded), "h7"), [("04/Jan/2024", 1, 1, 0, 100)])
+    history = audience.host_history(log_table.scan_log_table(spark, loaded), "h7")
+    assert_rows(history, [("04/Jan/2024", 1, 1, 0, 100)])
 
 
 def test_a_date_range_opens_its_own_days(spark, loaded):
@@ -113,6 +107,14 @@ def test_a_date_range_opens_its_own_days(spark, loaded):
     assert_rows(report, [(day, 100, 100, 0, 100.0)])
 
 
+def test_a_preview_opens_its_own_days_however_many_keys_it_brings(spark, loaded):
+    ruin_files(spark, loaded, spared="02%2FJan")
+    lines = [log_line("h1", DAY), "junk", *(f'a - - [{key}] "" 200 1' for key in range(12_000))]
+    stored = log_table.scan_log_table(spark, loaded)
+    preview = load.preview_reload(lines_frame(spark, lines), stored)
+    assert_rows(preview.where("old_rows > 0"), [("02/Jan/2024", 100, 1, 99, 0)])
+
+
 def test_a_large_delivery_is_shuffled_once_for_a_merge(spark, explain, lines):
     records = parse.extract_fields(lines).select(*FIELDS)
     offered, held = materialize(records), materialize(records.where("status_text = '200'"))
@@ -140,6 +142,7 @@ def test_every_graph_step_splits_the_edges_of_a_hub(spark, explain, monkeypatch)
 
     monkeypatch.setattr(graphs, "materialize", keep_the_plan)
     as_if_large = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
@@ -148,3 +151,22 @@ def test_every_graph_step_splits_the_edges_of_a_hub(spark, explain, monkeypatch)
     with session_settings(spark, as_if_large):
         graphs.breadth_first(spark.range(1).toDF("node"), star.union(star))
     assert max(plan.count("skew=true") for plan in plans) == 8
+
+
+def test_a_long_chain_leaves_the_dense_part_of_its_graph_behind(spark, monkeypatch):
+    sizes, folders = [], []
+
+    def keep_the_size(frame):
+        table = materialize(frame)
+        sizes.append(table.count())
+        folders.append(Path(table.inputFiles()[0].removeprefix("file:")).parent)
+        return table
+
+    monkeypatch.setattr(graphs, "materialize", keep_the_size)
+    dense = spark.range(10_000).selectExpr("id DIV 100 AS source", "id % 100 AS target")
+    chain = spark.range(99, 118).selectExpr("id AS source", "explode(array(0, id + 1)) AS target")
+    depths = graphs.breadth_first(spark.range(1).toDF("node"), dense.union(chain))
+
+    assert_rows(depths.where("node = 118"), [(118, 20, 117)])
+    assert sum(size > 200 for size in sizes) == 2
+    assert [folder for folder in folders if folder.exists()] == folders[-1:]

@@ -8,9 +8,11 @@ import gzip
 import io
 import random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from hitmill.queries import parsing
 from hitmill.session import session_settings
@@ -19,7 +21,7 @@ from hitmill.sources import text
 from hitmill.sources.archives import unpack_archives
 from hitmill.sources.csv import export_report_csv, write_csv
 from hitmill.sources.journal import Journal
-from hitmill.sources.uploads import scan_upload_lines
+from hitmill.sources.uploads import scan_upload_lines, upload_lines
 from tests import brute_force
 from tests.odd_data import DAMAGED_ARCHIVES, ODD_LOG, SOUND_ARCHIVES, UPLOADS, as_bytes, busy_log
 from tests.support import assert_rows, dataset, lines_frame, read_parts, write_log
@@ -64,13 +66,23 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert_rows(found, numbered(landed))
 
 
-def test_upload_lines_match_python_on_random_bytes(spark):
+@pytest.mark.parametrize("block_bytes", [3, 1 << 18])
+def test_upload_lines_match_python_on_random_bytes(spark, block_bytes):
     rng = random.Random(1)
     alphabet = b"a\r\n\x00\x0c\x80\x85\x90\x9f\xa0\xbb\xbd\xbf\xc0\xc2\xe0\xe2\xed\xef\xf0\xf4\xff"
     noise = [bytes(rng.choices(alphabet, k=rng.randrange(30))) for _ in range(3_000)]
     files = list(enumerate(UPLOADS + noise))
     uploads = spark.createDataFrame(files, "upload_id BIGINT, file_bytes BINARY")
-    assert_rows(scan_upload_lines(uploads), numbered(files))
+    assert_rows(scan_upload_lines(uploads, block_bytes), numbered(files))
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r"])
+def test_one_large_upload_is_decoded_by_several_tasks(spark, line_end):
+    rng = random.Random(1)
+    data = as_bytes([rng.randbytes(50).hex() for _ in range(60_000)], line_end)
+    uploads = spark.createDataFrame(pa.table({"upload_id": [1], "file_bytes": [data]}))
+    tasks = dict(upload_lines(uploads).groupBy(F.spark_partition_id()).count().collect())
+    assert len(tasks) > 2 and sum(tasks.values()) == 60_000
 
 
 def test_upload_lines_match_python_on_sample_data(spark):

@@ -22,6 +22,7 @@ from tests.support import (
     log_line,
     records_frame,
     rows_of,
+    ruin_files,
     write_log,
 )
 
@@ -42,13 +43,16 @@ class Feed:
         self._files = 0
 
     def land(self, lines):
+        return rows_of(self.land_unread(lines))
+
+    def land_unread(self, lines):
         path = self._landing / f"{self._files}.log"
         if self._numbered:
             pq.write_table(lines_table(*[[]] * self._files, lines), path)
         else:
             write_log(path, lines)
         self._files += 1
-        return rows_of(self._start().finish())
+        return self._start().finish()
 
     def replay(self):
         """Run again as if the job had died after writing its last batch but before noting that."""
@@ -134,6 +138,20 @@ def test_a_late_line_joins_two_sessions_across_midnight(feed, table):
     assert stream.land(["junk"]) == joined
 
 
+def test_a_batch_finds_long_sessions_without_opening_unrelated_days(spark, feed, table):
+    stream = feed(partial(sessions.stream_host_sessions, table=table))
+    endless = [log_line("proxy", second) for second in range(0, 5 * DAY + 1, 1_800)]
+    stream.land([*endless, log_line(second=-9 * DAY), log_line(second=9 * DAY)])
+
+    unrelated = ruin_files(spark, table, spared="long")
+    result = stream.land_unread([log_line("proxy", -1), log_line(second=-8_766 * DAY)])
+    for path, content in unrelated.items():
+        path.write_bytes(content)
+    alone = [("a.example", at(day * DAY), at(day * DAY), 1, 100) for day in (-8_766, -9, 9)]
+    assert len(unrelated) == 2
+    assert_rows(result, [("proxy", at(-1), at(5 * DAY), 242, 24_200), *alone])
+
+
 def test_streamed_sessions_equal_batch_sessions_despite_a_failure(spark, feed, table, monkeypatch):
     lines = busy_log() + ODD_LOG
     stream = feed(partial(sessions.stream_host_sessions, table=table))
