@@ -5,6 +5,8 @@ All but the last return some of those rows unchanged, extra columns included. Ev
 nulls in any column, repeated rows and an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hitmill.llm.corpus import read_corpus_table
@@ -13,7 +15,8 @@ from hitmill.llm.exact_dedup import drop_exact_duplicates
 from hitmill.llm.language import drop_unidentified
 from hitmill.llm.near_dedup import drop_near_duplicates
 from hitmill.llm.queries import corpus_language_model, pack_documents
-from hitmill.workspace import materialize
+from hitmill.session import build_session
+from hitmill.workspace import scratch_path, temporary_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +53,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a corpus folder's documents, storing each result as Parquet."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to a corpus folder's documents, and return the last one's result.
+
+    Each result is written as Parquet to a new folder of the stage's name, in `output` or else among
+    the run's working tables.
+    """
+    output = output or scratch_path(spark, "pipeline")
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with temporary_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="a corpus folder with documents and benchmark")
+    parser.add_argument("output", help="the folder for the results of all stages")
+    arguments = parser.parse_args()
+    with build_session() as session:
+        run(session, arguments.data_dir, arguments.output)

@@ -1,11 +1,14 @@
 """The corpus queries against their SQL and on empty tables, and the pipeline from end to end."""
 
+import zlib
+
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from hitmill.llm import __main__ as command_line
 from hitmill.llm import queries
 from hitmill.llm.corpus import read_corpus_table
 from hitmill.workspace import materialize
@@ -58,6 +61,17 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 
 
+def test_the_command_line_writes_a_whole_manifest(spark, tmp_path):
+    arguments = ["shard_manifest", dataset("sf0.001"), str(tmp_path / "out")]
+    command_line.run(spark, command_line.build_parser().parse_args(arguments))
+    manifest = rows_of(pq.read_table(tmp_path / "out"))
+
+    texts = {row["doc_id"]: row["text"].encode() for row in sample_rows("documents", "sf0.001")}
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text), "rows") for doc_id, text in texts.items()]
+    assert_rows([row[:4] for row in manifest], expected)
+    assert_rows([row[4:] for row in manifest], [(n % 16, n // 16, None) for n in range(len(texts))])
+
+
 def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, tmp_path):
     sample, items = sample_rows("documents", "sf0.001"), sample_rows("benchmark", "sf0.001")
     book = " ".join(row["text"] for row in sample if row["lang"] == "en")
