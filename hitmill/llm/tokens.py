@@ -57,9 +57,11 @@ class BytePairEncoder:
         ids, merges = definition["model"]["vocab"], definition["model"]["merges"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
         hidden = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
-        letters = {byte: 0x100 + place for place, byte in enumerate(hidden)}
+        byte_of = {chr(0x100 + hidden.index(b) if b in hidden else b): b for b in range(256)}
 
-        self._byte_ids = np.array([ids[chr(letters.get(b, b))] for b in range(256)], np.int32)
+        self._byte_ids = np.array([ids[letter] for letter in byte_of], np.int32)
+        self._never_joined = np.ones(1 << 16, bool)
+        self._never_joined[[byte_of[a[-1]] << 8 | byte_of[b[0]] for a, b in merges]] = False
         self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges])
         self._merged = np.array([ids[left + right] for left, right in merges], np.int32)
         self._no_rank = len(merges)
@@ -111,6 +113,8 @@ class BytePairEncoder:
             start, end = contraction.span()
             if cuts[start] and not (walls[start + 1] or walls[end - 1]):
                 cuts[start + 1], cuts[end] = False, True
+        # Cuts that no merge could bridge change nothing, and save a very long word many rounds.
+        cuts[1:-1] |= self._never_joined[data[:-1].astype(np.uint16) << 8 | data[1:]]
         for start, end in specials:
             cuts[start + 1 : end] = False
         return np.flatnonzero(cuts)

@@ -40,7 +40,7 @@ def test_nothing_reaches_across_the_end_of_a_text(encoder):
 
 
 def test_long_runs_without_white_space(encoder):
-    assert_same_ids(encoder, ["a" * 100_001, "=" * 4_099, prose(1, 2_000).replace(" ", "")])
+    assert_same_ids(encoder, ["a" * 100_001, "=" * 4_099, prose(1, 20_000).replace(" ", "")])
 
 
 def test_odd_rows(spark, encoder):
