@@ -37,9 +37,12 @@ _FURNITURE_NAMES = {
     navigation newsletter notice pagination popup promo related search share sidebar social sponsor
     sponsored subscribe""".split()
 }
+# Ids are often made from headings, so one counts only if its other words are among these.
+_LAYOUT_NAMES = {*"area bar bottom box container left main page right section site top".split()}
 
 _LINE_BREAKS = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+")
+_STATE_CLASSES = re.compile(r"\b(?:has|no|with|tag|category)-\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -104,8 +107,8 @@ class _Reader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
-            self._end_block()
-            while self._open[-1].tag == "p" or self._open[-1].tag in _SIBLINGS.get(tag, ()):
+            self.handle_endtag("p")
+            while self._open[-1].tag in _SIBLINGS.get(tag, ()):
                 self._close_innermost()
         elif tag == "br":
             self.handle_data(" ")
@@ -148,8 +151,7 @@ class _Reader(HTMLParser):
         return bool(self._open_tags["pre"])
 
     def _mark(self, tag: str, attributes: dict[str, str]) -> Mark:
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        words = {word.lower() for word in _NAME_PARTS.findall(names)} if attributes else set()
+        words = _names(attributes) if attributes else set()
         if tag == "main" or attributes.get("role") == "main":
             return Mark.MAIN
         if tag == "article" and "comment" not in words:
@@ -179,5 +181,15 @@ class _Reader(HTMLParser):
         return element.tag
 
 
+def _names(attributes: dict[str, str]) -> set[str]:
+    """The words by which an element's class, role and id say what it is."""
+    classes = _STATE_CLASSES.sub("", attributes.get("class", ""))
+    kind, identifier = (
+        {word.lower() for word in _NAME_PARTS.findall(names)}
+        for names in (f"{classes} {attributes.get('role', '')}", attributes.get("id", ""))
+    )
+    return kind if identifier - _FURNITURE_NAMES - _LAYOUT_NAMES - {"header"} else kind | identifier
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))

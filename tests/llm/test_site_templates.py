@@ -37,9 +37,11 @@ def undeclared_page(number, body):
         ('x<article><header><h1>a</h1></header>b<div id="comments">x</div></article>', ["a", "b"]),
         ('<form class="has-sidebar"><main>a</main><aside><article>x</article></aside>', ["a"]),
         ('<pre>a <span class="comment">b</span></pre><![odd]]><?php x ?>', ["a b"]),
+        ('<div class="has-sidebar"><h2 id="related-work">a</h2><p id="site-nav">x', ["a"]),
+        ('<p>a<span class="share">x<p>b', ["a", "b"]),
         ("<div>" * 20_000 + "a", ["a"]),
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_a_single_page(source, blocks):
     assert main_text(outline(source), {}).decode() == "\n\n".join(blocks)
