@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hitmill.llm.arrays import GAP, WORD, CharacterClasses, Words, bounds_of
 from hitmill.llm.frames import block_function, text_of, unused_name, with_fields
-from hitmill.workspace import materialize
+from hitmill.workspace import discard, materialize
 
 _OVERLAP_SCHEMA = """n_words BIGINT, n_hit BIGINT, item_ids ARRAY<STRING>,
     spans ARRAY<STRUCT<start BIGINT, end BIGINT, first_word BIGINT, last_word BIGINT>>"""
@@ -56,10 +56,14 @@ def benchmark_overlap(
     items = benchmark.select(F.col("item_id").cast("string"), item_text).distinct()
     found = unused_name(docs, "_overlap")
     docs = docs.withColumn(found, F.lit(None).cast(f"STRUCT<{_OVERLAP_SCHEMA}>"))
+    stored = []
     for number, part in enumerate(_parts(items, automaton_bytes)):
+        if number:
+            # Storing the passes in between leaves a task with one automaton at a time.
+            docs = materialize(docs)
+            discard(*stored)
+            stored = [docs]
         scan = block_function(_Scanner(part, window), _OVERLAP_SCHEMA)
-        # Storing the passes in between leaves a task with one automaton at a time.
-        docs = materialize(docs) if number else docs
         docs = docs.withColumn(found, scan(text_of(text_column), F.col(found)))
     return with_fields(docs, F.col(found)).drop(found)
 
