@@ -27,23 +27,29 @@ def unusual_host_days(records: DataFrame, threshold: float = 4.0) -> DataFrame:
     """One row per host and day, with a `score` and, from `threshold` up, the `reason` for it.
 
     The reasons are `scanning` (mostly missing pages), `password_guessing` (refused logins),
-    `scraping` (pages without their images and styles), `rapid_fire` (a very busy minute) and
-    `volume` (very many requests). The last two allow for what the host does on its other days.
+    `scraping` (pages without their images and styles, the more so if they come fast), `rapid_fire`
+    (a very busy minute) and `volume` (very many requests). The last two allow for what the host
+    does on its other days.
     """
     days = materialize(count_behaviour(drop_undated(records), "host", "day"))
     requests = F.col("requests")
     trials = requests / (1 + (requests - 1) / _INDEPENDENT_REQUESTS)
     shares = {reason: F.col(count) / requests for reason, count in _SHARE_SIGNALS.items()}
     levels = {"rapid_fire": F.log("peak_per_minute"), "volume": F.log(requests)}
+    pace = F.log1p(F.col("page_views") / F.col("active_minutes"))
 
     site = days.agg(
         *(_smoothed_rate(share, trials).alias(reason) for reason, share in shares.items()),
         *(F.array(F.avg(x), F.stddev_pop(x)).alias(reason) for reason, x in levels.items()),
+        F.avg(pace).alias("pace"),
+        F.stddev_pop(pace).alias("pace_deviation"),
     ).first()
     signals = {
         **{reason: _excess_share(x, trials, site[reason]) for reason, x in shares.items()},
         **{reason: _excess_level(x, *site[reason]) for reason, x in levels.items()},
     }
+    haste = F.try_divide(pace - F.lit(site.pace), F.lit(site.pace_deviation))
+    signals["scraping"] = F.greatest(signals["scraping"], (signals["scraping"] + haste) / 2**0.5)
     strongest = F.greatest(
         *(F.struct(F.col(name).alias("score"), F.lit(name).alias("reason")) for name in signals)
     )

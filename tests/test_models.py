@@ -128,6 +128,24 @@ def test_forecast_from_a_sparse_history_is_finite_and_not_negative(busy_hours):
         assert np.isfinite(predicted).all() and (predicted >= 0).all()
 
 
+def test_forecast_learns_from_weeks_of_any_age(spark):
+    usual = [log_line(second=-hour * HOUR - 1) for hour in range(0, 20 * 168, 8)]
+    long_ago = [log_line(second=-19 * 7 * DAY - 1)]
+    forecasts = [
+        forecast.hourly_traffic_forecast(records_frame(spark, lines), MONDAY).hours
+        for lines in (usual, usual + long_ago)
+    ]
+    assert rows_of(forecasts[0]) != rows_of(forecasts[1])
+
+
+def test_many_stray_weeks_of_wrong_clocks_hardly_move_the_forecast():
+    rng = np.random.default_rng(0)
+    real = rng.poisson(500 * (1.2 + np.sin(np.arange(168) / 12 * np.pi)), (10, 168))
+    with_strays = np.vstack((rng.poisson(0.05, (60, 168)), real))
+    expected = forecast.extrapolate_weeks(real, 2)
+    assert forecast.extrapolate_weeks(with_strays, 2) == pytest.approx(expected, rel=0.02)
+
+
 def test_forecast_ignores_everything_from_the_cutoff_on(spark):
     history = [log_line(second=-hour * HOUR - 1) for hour in range(0, 400, 3)]
     future = [log_line(second=0)] * 50 + [log_line(second=20 * DAY)]
@@ -185,6 +203,15 @@ def test_planted_attacks_stand_out_and_a_steady_proxy_does_not(spark):
     assert_rows(flagged, planted.items())
 
 
+def test_host_days_known_to_be_attacks_score_above_the_others(spark):
+    data_dir = dataset("sf0.1")
+    verdicts = spark.read.parquet(f"{data_dir}/host_day_labels.parquet")
+    judged = models.unusual_host_days(spark, data_dir).join(verdicts, ["host", "date"]).toPandas()
+    scores = {attack: days["score"].to_numpy() for attack, days in judged.groupby("attack")}
+    for attack in ("scan", "scrape"):
+        assert np.mean(scores[attack][:, None] > scores["none"]) >= 0.9
+
+
 def test_every_host_day_is_counted_and_scored(spark, data_dir):
     rows = rows_of(models.unusual_host_days(spark, data_dir))
     counts = f"""{READINGS} SELECT host, "date", count(*), count(*) FILTER (status = 404),
