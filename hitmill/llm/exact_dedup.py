@@ -34,7 +34,7 @@ _ENTRY_BYTES = 400
 class Entry(NamedTuple):
     """A text in a run, with the best row found for it so far. Better rows sort first."""
 
-    digest: bytes
+    digest: int
     content: bytes
     shortness: int
     unnamed: bool
@@ -43,7 +43,7 @@ class Entry(NamedTuple):
     group_size: int
 
 
-_ENTRY_TYPES = (pa.binary(), pa.binary(), pa.int32(), pa.bool_(), *[pa.int64()] * 3)
+_ENTRY_TYPES = (pa.int64(), pa.binary(), pa.int32(), pa.bool_(), *[pa.int64()] * 3)
 _RUN_SCHEMA = pa.schema(
     {"team": pa.int32(), "member": pa.int32()}
     | {name: pa.list_(kind) for name, kind in zip(Entry._fields, _ENTRY_TYPES)}
@@ -55,7 +55,7 @@ def exact_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
     fan_in: int = 8,
-    digest_bytes: int = 12,
+    digest_bits: int = 64,
 ) -> DataFrame:
     """Group the texts that are identical once all white space is deleted.
 
@@ -64,26 +64,30 @@ def exact_duplicates(
     the smallest id; null ids come last. A null text is empty. Repeated rows each count, and exactly
     one row of a group is `kept`. Other columns are ignored, and no rows give no rows.
 
-    `fan_in` and `digest_bytes` change the cost, never the result.
+    `fan_in` and `digest_bits` change the cost, never the result.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
-    content = text_of(text_column)
+    content = text_of("text")
     for space in WHITE_SPACE:
         content = F.replace(content, F.lit(space))
-    texts = docs.select(
-        row_key(id_column, text_column).alias("row_key"),
-        content.cast("binary").alias("content"),
-        (-F.length(text_of(text_column))).alias("shortness"),
-    ).withColumn("sha256", F.unhex(F.sha2("content", 256)))
-    texts = texts.withColumn("digest", F.substring("sha256", 1, digest_bytes))
-
-    digests = _pin(texts.withColumn("content", F.lit(b"")))
+    content = content.cast("binary")
+    digest = F.shiftleft(F.xxhash64(content), 64 - digest_bits)
+    described = (
+        row_key("id", "text").alias("row_key"),
+        digest.alias("digest"),
+        F.unhex(F.sha2(content, 256)).alias("sha256"),
+        (-F.length(text_of("text"))).alias("shortness"),
+    )
+
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    digests = _pin(texts.select(*described, F.lit(b"").alias("content")))
     shared = materialize(_merge_tree(digests, fan_in).where("group_size > 1").select("digest"))
     alone = digests.join(shared, "digest", "left_anti").withColumns(
         {"keep_id": F.col("row_key.id"), "keep_serial": F.col("serial"), "group_size": F.lit(1)}
     )
-    suspects = _pin(texts.join(shared, "digest", "left_semi"))
+    doubtful = texts.join(shared, digest == shared["digest"], "left_semi")
+    suspects = _pin(doubtful.select(*described, content.alias("content")))
     verified = suspects.join(materialize(_merge_tree(suspects, fan_in)), ["digest", "content"])
 
     return verified.unionByName(alone).select(
@@ -145,7 +149,7 @@ class _Round(NamedTuple):
         return pa.Table.from_pylist(slices, _RUN_SCHEMA)
 
     def _owner(self, entry: Entry) -> int:
-        return int.from_bytes(entry.digest) * self.members >> 8 * len(entry.digest)
+        return (entry.digest + 2**63) * self.members >> 64
 
 
 def _plan_rounds(pinned: DataFrame, fan_in: int) -> list[_Round]:

@@ -24,8 +24,8 @@ def brute_force(rows):
 
 
 def test_a_merge_unites_entries_only_if_their_texts_agree():
-    first = [Entry(b"1", b"a", -1, False, 5, 0, 2), Entry(b"2", b"c", -1, False, 1, 1, 1)]
-    second = [Entry(b"1", b"a", -1, False, 3, 2, 1), Entry(b"1", b"b", -1, False, 0, 3, 1)]
+    first = [Entry(1, b"a", -1, False, 5, 0, 2), Entry(2, b"c", -1, False, 1, 1, 1)]
+    second = [Entry(1, b"a", -1, False, 3, 2, 1), Entry(1, b"b", -1, False, 0, 3, 1)]
     merged = [(e.content, e.keep_id, e.group_size) for e in merge_runs([first, second])]
     assert merged == [(b"a", 3, 3), (b"b", 0, 1), (b"c", 1, 1)]
 
@@ -34,7 +34,7 @@ def test_colliding_digests_are_told_apart_over_three_binary_rounds(spark):
     rng = random.Random(1)
     texts = ["hot" if n % 3 == 0 else f"t{rng.randrange(900)}" for n in range(2_000)]
     rows = [(n - 50, " " * rng.randrange(3) + text) for n, text in enumerate(texts)]
-    result = exact_duplicates(documents(spark, rows, partitions=7), fan_in=2, digest_bytes=1)
+    result = exact_duplicates(documents(spark, rows, partitions=7), fan_in=2, digest_bits=8)
     assert_rows(result.drop("row_key"), brute_force(rows))
 
 
