@@ -1,21 +1,22 @@
 """Near-duplicate detection by SimHash fingerprints and pivot distance tables.
 
-Each distinct fingerprint gets its Hamming distances to a set of reference fingerprints, the pivots.
-By the triangle inequality, two fingerprints are at least as far apart as the largest difference
-between their distances, so that difference discards pairs, and only the survivors are verified.
-
-Pivot distances cluster around 32, which makes them a poor way to deal rows out to tasks. The table
-is therefore dealt into cells by blocks of bits: fingerprints within d bits agree on one of d + 1
-blocks. A crowded cell is dealt again by its remaining bits, so cells are small and no link is lost.
+Each distinct fingerprint gets a table of its Hamming distances to 33 reference fingerprints, the
+pivots. By the triangle inequality, two fingerprints are at least as far apart as the largest
+difference between their tables. That difference discards pairs, and only survivors are verified.
+
+The tables also decide which fingerprints meet at all. Each pivot differs from the one before in two
+bits of its own, so a flipped bit alters just one step from a distance to the next. Fingerprints
+within d bits therefore agree on a whole band of steps, out of any d + 1 bands, and share that
+band's cell. A crowded cell is dealt again by its other steps, so cells are small and lose no link.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import islice, repeat
+from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -26,8 +27,12 @@ from hitmill.workspace import materialize
 HASH_SEED = 42
 
 _BITS = 64
+_ALL_BITS = -1
+_STEP_BITS = 2
+# As signed numbers: no bit, the lowest two, the lowest four, and so on.
+PIVOTS = (*((1 << bits) - 1 for bits in range(0, _BITS, _STEP_BITS)), _ALL_BITS)
+
 _HASHES_AT_ONCE = (1 << 16) - 1
-_CELL = ["fixed_bits", "fixed_values"]
 
 
 def near_duplicates(
@@ -36,7 +41,6 @@ def near_duplicates(
     text_column: str = "text",
     shingle_words: int = 3,
     max_distance: int = 2,
-    pivots: int = 32,
     cell_rows: int = 512,
 ) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most `max_distance` bits.
@@ -46,7 +50,7 @@ def near_duplicates(
     come last, and `row_key` decides between equal ids. Null and blank texts have the fingerprint 0.
     Repeated rows get equal results, other columns are ignored, and no rows give no rows.
 
-    `pivots` and `cell_rows` change the cost, never the result.
+    `cell_rows` changes the cost, never the result.
     """
 
     def kernel(texts: pa.Array) -> dict[str, Sequence]:
@@ -58,7 +62,7 @@ def near_duplicates(
     rows = materialize(docs.select(key.alias("row_key"), fingerprint.alias("fingerprint")))
     classes = materialize(rows.groupBy("fingerprint").agg(F.min("row_key").alias("least")))
 
-    links = fingerprint_links(classes.select("fingerprint"), max_distance, pivots, cell_rows)
+    links = fingerprint_links(classes.select("fingerprint"), max_distance, cell_rows)
     linked = materialize(connected_components(links).withColumnRenamed("node", "fingerprint"))
     leaders = classes.join(linked, "fingerprint").groupBy("component").agg(F.min("least"))
     led = linked.join(materialize(leaders.toDF("component", "leader")), "component")
@@ -100,48 +104,61 @@ def simhash(text: bytes, shingle_words: int = 3) -> int:
 
 
 def fingerprint_links(
-    fingerprints: DataFrame, max_distance: int = 2, pivots: int = 32, cell_rows: int = 512
+    fingerprints: DataFrame, max_distance: int = 2, cell_rows: int = 512
 ) -> DataFrame:
     """Edges, `source` to `target`, that connect the distinct fingerprints as their links do.
 
     Each task replaces the links that it finds by a spanning forest, so a dense cluster gives about
     as many edges as it has members.
     """
-    if not 0 <= max_distance < _BITS or cell_rows < 2**max_distance or pivots < 1:
-        raise ValueError("needs 0 <= max_distance < 64, cell_rows >= 2 ** max_distance and a pivot")
-    references = np.random.default_rng(HASH_SEED).integers(2**_BITS, size=pivots, dtype=np.uint64)
+    if max_distance < 0 or cell_rows < 2**max_distance:
+        raise ValueError("max_distance must be from 0 to the binary logarithm of cell_rows")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cells, values in _whole_cells(batches):
-            pairs = close_pairs(cells, values, references, max_distance)
+        for cells, values, tables in _whole_cells(batches):
+            pairs = close_pairs(cells, values.view(np.uint64), unpack_tables(tables), max_distance)
             roots = _least_linked(len(values), *pairs)
             moved = roots != np.arange(len(values))
-            signed = values.view(np.int64)
-            yield pa.record_batch({"source": signed[moved], "target": signed[roots[moved]]})
+            yield pa.record_batch({"source": values[moved], "target": values[roots[moved]]})
 
-    dealt = _deal_into_cells(fingerprints, max_distance + 1, cell_rows)
-    ordered = dealt.repartition(*_CELL).sortWithinPartitions(*_CELL).select(*_CELL, "fingerprint")
+    tabled = fingerprints.select("fingerprint", pivot_table(F.col("fingerprint")).alias("table"))
+    dealt = _deal_into_cells(tabled, max_distance + 1, cell_rows)
+    ordered = dealt.select("cell", *tabled.columns).repartition("cell").sortWithinPartitions("cell")
     return ordered.mapInArrow(search, "source BIGINT, target BIGINT")
 
 
+def pivot_table(fingerprint: Column) -> Column:
+    """The distances to all pivots in one number, as steps of +2, 0 or -2 written as 0, 1 or 2."""
+    distances = (F.bit_count(fingerprint.bitwiseXOR(pivot)).cast("long") for pivot in PIVOTS)
+    steps = (F.shiftright(_STEP_BITS + before - after, 1) for before, after in pairwise(distances))
+    placed = (F.shiftleft(step, _STEP_BITS * number) for number, step in enumerate(steps))
+    return reduce(lambda table, step: table.bitwiseOR(step), placed)
+
+
+def unpack_tables(packed: np.ndarray) -> np.ndarray:
+    """The distances that `pivot_table` holds, a row per pivot. The first and last add up to 64."""
+    steps = _STEP_BITS - 2 * (packed >> np.arange(0, _BITS, _STEP_BITS)[:, None] & 3)
+    first = (_BITS - steps.sum(axis=0)) // 2
+    return np.cumsum(np.vstack((first, steps)), axis=0, dtype=np.int8)
+
+
 def close_pairs(
-    cells: np.ndarray, fingerprints: np.ndarray, references: np.ndarray, max_distance: int
+    cells: np.ndarray, fingerprints: np.ndarray, tables: np.ndarray, max_distance: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The positions of all pairs that share a cell and differ in at most `max_distance` bits.
 
     Rows are sorted by their first pivot distance, so pairs that it rules out are never formed.
     """
-    table = np.bitwise_count(references[:, None] ^ fingerprints).astype(np.int8)
-    order = np.lexsort((table[0], cells))
-    table, fingerprints = table[:, order], fingerprints[order]
-    place = cells[order] * 2 * _BITS + table[0]
-    reach = np.searchsorted(place, place + max_distance, side="right")
+    places = np.unique(cells, return_inverse=True)[1] * 2 * _BITS + tables[0]
+    order = np.argsort(places)
+    places, tables, fingerprints = places[order], tables[:, order], fingerprints[order]
+    reach = np.searchsorted(places, places + max_distance, side="right")
 
     rows, step = np.arange(len(order)), 1
     found = [(rows[:0], rows[:0])]
     while len(rows := rows[rows + step < reach[rows]]):
         left = rows
-        for distances in table[1:]:
+        for distances in tables[1:]:
             left = left[np.abs(distances[left] - distances[left + step]) <= max_distance]
         differing_bits = np.bitwise_count(fingerprints[left] ^ fingerprints[left + step])
         left = left[differing_bits <= max_distance]
@@ -150,46 +167,56 @@ def close_pairs(
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def _deal_into_cells(fingerprints: DataFrame, blocks: int, cell_rows: int) -> DataFrame:
-    """Copies of the fingerprints in cells of 2 to `cell_rows` rows; every close pair shares one.
+def _deal_into_cells(tabled: DataFrame, bands: int, cell_rows: int) -> DataFrame:
+    """Copies of the rows in cells of 2 to `cell_rows`, so that every close pair shares a `cell`.
 
-    A cell holds the fingerprints that have `fixed_values` in its `fixed_bits`.
+    `free` marks the steps on which the rows of a cell need not agree. Should those run out, the
+    pivots cannot tell the rows apart, and the fingerprints' own bits take their place.
     """
-    crowded = fingerprints.withColumn("fixed_bits", F.lit(0).cast("long"))
-    masks, settled = [0], []
+    crowded = tabled.withColumns({"cell": F.lit(0), "free": F.lit(_ALL_BITS)})
+    column, width, masks, settled = "table", _STEP_BITS, [_ALL_BITS], []
     while masks:
-        wider = {mask: F.lit(_widen(mask, blocks)).cast("array<long>") for mask in masks}
-        choices = F.map_from_arrays(F.lit(masks).cast("array<long>"), F.array(*wider.values()))
-        dealt = crowded.select(
-            "fingerprint", F.explode(choices[F.col("fixed_bits")]).alias("fixed_bits")
-        ).withColumn("fixed_values", F.col("fingerprint").bitwiseAND(F.col("fixed_bits")))
-        sizes = materialize(dealt.groupBy(*_CELL).count().where("count > 1"))
+        choices = [_bands(mask, width, bands) for mask in masks]
+        if column == "table" and not all(map(all, choices)):
+            column, width, masks = "fingerprint", 1, [_ALL_BITS]
+            crowded = crowded.withColumn("free", F.lit(_ALL_BITS))
+            continue
+        by_mask = F.map_from_arrays(_longs(masks), F.array(*map(_longs, choices)))
+        band, free = F.col("band"), F.col("free")
+        dealt = crowded.withColumn("band", F.explode(by_mask[free])).select(
+            *tabled.columns,
+            F.xxhash64("cell", band, F.col(column).bitwiseAND(band)).alias("cell"),
+            free.bitwiseXOR(band).alias("free"),
+        )
+        sizes = materialize(dealt.groupBy("cell", "free").count().where("count > 1"))
         too_full = F.col("count") > cell_rows
-        settled.append(dealt.join(sizes.where(~too_full), _CELL, "left_semi"))
-        # Each level has at most `blocks` times as many masks as the one before.
-        masks = sizes.where(too_full).agg(F.collect_set("fixed_bits")).first()[0]
+        settled.append(dealt.join(sizes.where(~too_full), "cell", "left_semi"))
+        # Each level has at most `bands` times as many masks as the one before.
+        masks = sizes.where(too_full).agg(F.collect_set("free")).first()[0]
         if masks:
-            crowded = materialize(dealt.join(sizes.where(too_full), _CELL, "left_semi"))
+            crowded = materialize(dealt.join(sizes.where(too_full), "cell", "left_semi"))
     return reduce(DataFrame.unionByName, settled)
 
 
-def _widen(mask: int, blocks: int) -> list[int]:
-    """Deal the bits outside a signed mask into blocks, and add each block to the mask in turn."""
-    weights = [1 << bit for bit in range(_BITS - 1)] + [-(1 << _BITS - 1)]
-    free = [weight for weight in weights if not mask & weight]
-    return [mask + sum(free[block::blocks]) for block in range(blocks)]
+def _bands(free: int, width: int, bands: int) -> list[int]:
+    """Deal the free fields of `width` bits out to bands in turn, and give the mask of each."""
+    fields = np.int64((1 << width) - 1) << np.arange(0, _BITS, width)
+    fields = fields[fields & free != 0]
+    return [int(np.bitwise_or.reduce(fields[band::bands])) for band in range(bands)]
+
+
+def _longs(values: list[int]) -> Column:
+    return F.lit(values).cast("array<long>")
 
 
-def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Regroup sorted rows so that no cell is cut, as cell numbers and fingerprints."""
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Regroup rows that are sorted by their first column, the cell, so that no cell is cut."""
     pending = np.empty((3, 0), np.int64)
     for batch in batches:
         rows = np.hstack((pending, [column.to_numpy() for column in batch.columns]))
-        cells = np.cumsum(np.append(False, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)))
-        last = np.searchsorted(cells, cells[-1])
-        pending = rows[:, last:]
-        yield cells[:last], rows[2, :last].astype(np.uint64)
-    yield np.zeros(pending.shape[1], np.int64), pending[2].astype(np.uint64)
+        whole, pending = np.hsplit(rows, [np.searchsorted(rows[0], rows[0, -1])])
+        yield whole
+    yield pending
 
 
 def _least_linked(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

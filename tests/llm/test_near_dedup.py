@@ -2,15 +2,21 @@
 
 import random
 import re
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from hitmill.llm import near_dedup, queries
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, with_clashes
 from tests.support import assert_rows, dataset
 
+# Fingerprints that all lie equally far from every pivot, and one neighbour of theirs.
+TWINS = [*(int("".join(bits), 2) for bits in product(["01", "10"], repeat=6)), 0b010101010111]
+
 
 def plain_simhash(text):
     words = re.findall("[^ \t-\r]+", re.sub("[A-Z]", lambda found: found[0].lower(), text or ""))
@@ -48,24 +54,37 @@ def test_fingerprints_of_odd_texts(number):
     assert near_dedup.simhash((text or "").encode()) % 2**64 == plain_simhash(text)
 
 
-@pytest.mark.parametrize(("pivots", "distance"), [(1, 2), (32, 2), (8, 0), (8, 5)])
-def test_pivots_discard_no_close_pair(pivots, distance):
+def distances_to_pivots(values):
+    pivots = [pivot % 2**64 for pivot in near_dedup.PIVOTS]
+    return np.array([[(value ^ pivot).bit_count() for value in values] for pivot in pivots])
+
+
+def fingerprint_frame(spark, values):
+    signed = np.array(values, np.uint64).view(np.int64)
+    return spark.createDataFrame(pa.table({"fingerprint": signed})).coalesce(2)
+
+
+def test_a_packed_table_holds_every_distance(spark):
+    values = clustered(0, 100)
+    packed = fingerprint_frame(spark, values).select(near_dedup.pivot_table(F.col("fingerprint")))
+    tables = near_dedup.unpack_tables(packed.toArrow()[0].to_numpy())
+    assert (tables == distances_to_pivots(values)).all()
+
+
+@pytest.mark.parametrize("distance", [0, 1, 2, 5])
+def test_pivots_discard_no_close_pair(distance):
     values = clustered(1, 300)
-    references = np.random.default_rng(0).integers(2**64, size=pivots, dtype=np.uint64)
     cells, fingerprints = np.zeros(len(values), np.int64), np.array(values, np.uint64)
-    pairs = zip(*near_dedup.close_pairs(cells, fingerprints, references, distance))
+    pairs = zip(*near_dedup.close_pairs(cells, fingerprints, distances_to_pivots(values), distance))
     found = sorted((values[min(pair)], values[max(pair)]) for pair in pairs)
     assert found == close(values, distance)
 
 
-def test_crowded_cells_are_split_without_losing_links(spark):
-    values = clustered(2, 400)
-    signed = [(value - (value >> 63 << 64),) for value in values]
-    edges = near_dedup.fingerprint_links(
-        spark.createDataFrame(signed, "fingerprint BIGINT").coalesce(2), cell_rows=48
-    )
+@pytest.mark.parametrize(("values", "distance"), [(clustered(2, 400), 2), (TWINS, 1)], ids="ab")
+def test_crowded_cells_are_split_without_losing_links(spark, values, distance):
+    edges = near_dedup.fingerprint_links(fingerprint_frame(spark, values), distance, cell_rows=48)
     links = [(source % 2**64, target % 2**64) for source, target in edges.collect()]
-    assert groups_of(values, links) == groups_of(values, close(values, 2))
+    assert links and groups_of(values, links) == groups_of(values, close(values, distance))
 
 
 def test_groups_match_brute_force_on_sample_data(spark):
