@@ -8,8 +8,6 @@ from hitmill.operators.parse import stored_rows
 from hitmill.plans import load, maintenance, sharing, summaries
 from hitmill.queries.line_sql import DAY_OF_LOG_DATE, READINGS, TOTAL_BYTES
 from hitmill.sources.dataset import read_lines, read_table
-from hitmill.sources.log_table import scan_log_table
-from hitmill.sources.text_table import read_text_table_lines
 from hitmill.workspace import scratch_database, scratch_path
 
 SECRET_VARIABLE = "HITMILL_SECRET"
@@ -22,23 +20,6 @@ def ingest_rotated_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.ingest_rotated_archives(archives, table, scratch_path(spark, "damaged")).details
 
 
-def load_text_table_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the lines of an older, tab-delimited log table into a new one, and return its rows."""
-    table = f"{scratch_database(spark)}.processed_logs"
-    load.load_rows(read_text_table_lines(read_table(spark, data_dir, "text_table_lines")), table)
-    return scan_log_table(spark, table)
-
-
-LOAD_TEXT_TABLE_LINES_SQL = r"""
-SELECT nullif(f[1], '\N') AS host, nullif(f[2], '\N') AS ident, nullif(f[3], '\N') AS auth_user,
-    CASE WHEN len(f) > 3 THEN nullif(array_to_string(f[4:n - 2], chr(9)), '\N') END AS request,
-    try_cast(regexp_extract(f[n - 1], '^[+-]?\d+$') AS INT) AS status,
-    try_cast(regexp_extract(f[n], '^[+-]?\d+$') AS INT) AS size_bytes,
-    url_decode(nullif(folder[10:], '__HIVE_DEFAULT_PARTITION__')) AS log_date
-FROM (SELECT *, string_split(line, chr(9)) AS f, greatest(len(f), 6) AS n FROM text_table_lines)
-"""
-
-
 def pseudonymize_logs(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     """Write a copy of the lines with aliases for hosts and logins, and return its records.
 

@@ -44,7 +44,7 @@ _WRITE_SETTINGS = {
 
 _ESCAPED_KEY = "hexadecimal-"
 # How Hive's folder layout writes a null value, and the characters that it percent-encodes.
-NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ENCODED_IN_FOLDERS = re.compile(r"""[\x01-\x1F"#%'*/:=?\[\\\]^{\x7F]""")
 
 _PARTITIONS_PER_STATEMENT = 200
@@ -219,7 +219,7 @@ def drop_days(spark: SparkSession, table: str, days: Collection[Day]) -> None:
     for value in () if layout.managed else values:
         spark.sql(
             f"INSERT OVERWRITE IDENTIFIER(:table) PARTITION ({layout.day_column} = :day) {no_rows}",
-            {"table": table, "day": None if value == NULL_FOLDER else value},
+            {"table": table, "day": None if value == _NULL_FOLDER else value},
         )
     _alter_partitions(spark, table, "DROP IF EXISTS", ", ", values)
 
@@ -241,7 +241,7 @@ def skip_other_days(rows: DataFrame, wanted: DataFrame, day_column: str) -> Data
 
     Spark prunes partitions by a join only if that has a plain equality and a filtered other side.
     """
-    key = F.coalesce(F.col(day_column).cast("string"), F.lit(NULL_FOLDER))
+    key = F.coalesce(F.col(day_column).cast("string"), F.lit(_NULL_FOLDER))
     days = materialize(wanted.groupBy(key.alias("wanted_day")).count()).where("count > 0")
     return rows.join(days, key == F.col("wanted_day"), "left_semi")
 
@@ -264,7 +264,7 @@ def _text_columns(rows: DataFrame, names: Collection[str]) -> list[str]:
 
 def _stored_key(day: Day) -> str:
     """One day as a partition value, escaped as by `escape_day_keys`."""
-    key = NULL_FOLDER if day is None else str(day)
+    key = _NULL_FOLDER if day is None else str(day)
     unfit = "\0" in key or key.startswith(_ESCAPED_KEY)
     return _ESCAPED_KEY + key.encode().hex().upper() if unfit else key
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from hitmill.session import batched_listing
 from hitmill.sources.location import Location
-from hitmill.sources.log_table import NULL_FOLDER
 
 NULL_MARKER = r"\N"
 
@@ -27,13 +26,6 @@ def scan_text_table(spark: SparkSession, folder: str) -> DataFrame:
     return _stored_rows(rows)
 
 
-def read_text_table_lines(lines: DataFrame) -> DataFrame:
-    """`scan_text_table` for a table's rows that are held as `line` and the name of its `folder`."""
-    key = F.nullif(F.substring_index("folder", "=", -1), F.lit(NULL_FOLDER))
-    day = F.url_decode(F.replace(key, F.lit("+"), F.lit("%2B")))
-    return _stored_rows(lines.select(F.col("line").alias("row"), day.alias("log_date")))
-
-
 def _stored_rows(rows: DataFrame) -> DataFrame:
     fields, first = F.col("fields"), _FIELDS_BEFORE_REQUEST
     pieces = F.greatest(F.size(fields) - first - _FIELDS_AFTER_REQUEST, F.lit(1))
