@@ -101,9 +101,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the least hash within a few steps. That shrinks the graph by a constant factor, so even a long
     chain takes a logarithmic number of iterations, which together cost little more than the first.
     """
-    merges = []
+    merges, superseded = [], []
     for seed in count():
         edges = materialize(_both_ways(edges))
+        discard(*superseded)
+        superseded = [edges]
         if merges and edges.isEmpty():
             break
         node = F.col("source").alias("node")

@@ -87,13 +87,12 @@ def reload_landed_files(
     staging.apply_staged_changes(spark, table)
     # Every write names its files anew, so a day has been replaced unless it kept its first one.
     first_file = F.min("_metadata.file_path").alias("file")
-    with log_table.split_scans(spark):
-        before = spark.table(table).groupBy("log_date").agg(first_file, F.lit(True).alias("old"))
-        before = materialize(before.drop("log_date"))
+    before = log_table.compute(spark.table(table).groupBy("log_date").agg(first_file))
     table_rows = load_rows(parse.stored_rows(quality.current_lines(lines, files)), table)
 
     days = log_table.scan_log_table(spark, table).groupBy("log_date")
-    compared = days.agg(first_file, *measures.control_totals()).join(before, "file", "left")
+    after = log_table.compute(days.agg(first_file, *measures.control_totals()))
+    compared = after.join(before.select("file", F.lit(True).alias("old")), "file", "left")
     totals = compared.drop("log_date", "file", "old").columns
     return Load(table_rows, compared.select("log_date", F.isnull("old").alias("replaced"), *totals))
 

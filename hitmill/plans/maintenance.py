@@ -10,7 +10,7 @@ from hitmill.functions import clock, measures
 from hitmill.plans import staging
 from hitmill.plans.checks import require_equal_counts
 from hitmill.sources import log_table
-from hitmill.sources.log_table import DEFAULT_BUCKETS, Day
+from hitmill.sources.log_table import DEFAULT_BUCKETS, Day, compute
 from hitmill.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -25,7 +25,7 @@ def describe_days(spark: SparkSession, table: str) -> DataFrame:
     day_column = log_table.table_layout(spark, table).day_column
     files = F.count_distinct("_metadata.file_name").alias("data_files")
     days = log_table.scan_log_table(spark, table).groupBy(day_column)
-    return _computed(days.agg(*measures.control_totals(), files))
+    return compute(days.agg(*measures.control_totals(), files))
 
 
 def compact_log_table(
@@ -40,7 +40,7 @@ def compact_log_table(
     needed = F.ceil(F.sum("rows") / file_rows) if split_hot_buckets else F.lit(1)
     parts = F.when(F.count("*") > needed, needed).alias("parts")
     by_bucket = log_table.data_files(spark, table).groupBy("day", "bucket")
-    buckets = _computed(by_bucket.agg(F.collect_list("file").alias("files"), parts))
+    buckets = compute(by_bucket.agg(F.collect_list("file").alias("files"), parts))
     days = staging.rewrite_buckets(table, buckets)
     log.info("compacted %d days of %s", len(days), table)
     return days
@@ -57,7 +57,7 @@ def erase_hosts(hosts: DataFrame, table: str) -> DataFrame:
     staging.apply_staged_changes(spark, table)
     hosts = materialize(hosts.select("host", F.lit(True).alias("listed")).distinct())
     listed = F.col("listed").isNotNull()
-    buckets = _computed(
+    buckets = compute(
         log_table.data_files(spark, table, "host")
         .join(hosts, "host", "left")
         .groupBy("day", "bucket")
@@ -85,7 +85,7 @@ def expire_old_days(spark: SparkSession, table: str, cutoff: date) -> DataFrame:
     """
     staging.apply_staged_changes(spark, table)
     name = log_table.table_layout(spark, table).day_column
-    before = _computed(log_table.scan_log_table(spark, table).groupBy(name).count())
+    before = compute(log_table.scan_log_table(spark, table).groupBy(name).count())
     day = F.col(name) if (name, "date") in before.dtypes else clock.calendar_day(F.col(name))
     expired = F.coalesce(day < cutoff, F.lit(False))
     days = log_table.days_of(before.where(expired), name)
@@ -94,7 +94,7 @@ def expire_old_days(spark: SparkSession, table: str, cutoff: date) -> DataFrame:
 
     after = log_table.scan_log_table(spark, table).groupBy(name).agg(F.count("*").alias("left"))
     return (
-        before.unionByName(_computed(after), allowMissingColumns=True)
+        before.unionByName(compute(after), allowMissingColumns=True)
         .fillna(0, ["count", "left"])
         .groupBy(name)
         .agg(
@@ -126,10 +126,4 @@ def migrate_to_calendar_days(
     require_equal_counts(f"rows of {target}", migrated.count(), stored.count())
     total_rows, *other_totals = measures.control_totals()
     source_keys = F.count_distinct("log_date").alias("source_keys")
-    return _computed(migrated.groupBy("log_day").agg(total_rows, source_keys, *other_totals))
-
-
-def _computed(summary: DataFrame) -> DataFrame:
-    """Compute a summary of the whole table now, with as many tasks as the table calls for."""
-    with log_table.split_scans(summary.sparkSession):
-        return materialize(summary)
+    return compute(migrated.groupBy("log_day").agg(total_rows, source_keys, *other_totals))

@@ -163,6 +163,12 @@ def split_scans(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def compute(summary: DataFrame) -> DataFrame:
+    """Materialize a summary of a whole table now, with `split_scans`."""
+    with split_scans(summary.sparkSession):
+        return materialize(summary)
+
+
 def escape_day_keys(rows: DataFrame, day_column: str) -> DataFrame:
     """Give the rows' day keys the form in which they can be partition values."""
     for name in _text_columns(rows, [day_column]):
