@@ -122,7 +122,7 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle the documents into shard files, and list what those files hold."""
-    sharded = shuffle_into_shards(_texts(spark, data_dir), SHARDS, repeatable_input=True)
+    sharded = shuffle_into_shards(_texts(spark, data_dir), SHARDS, from_parquet=True)
     return write_shards(sharded, scratch_path(spark, "shards")).select(
         "doc_id",
         (F.octet_length(text_of("text")).cast("long") + 1).alias("size"),

@@ -3,8 +3,10 @@
 The matrix says how many rows each input partition sends to each target, and is distributed as it
 would be under a uniformly random permutation (Gustedt, 2003). Every partition permutes its rows and
 sends them off by its row of the matrix; every target permutes what it gets. That takes one exchange
-and no global sort. A target is a stretch of a shard's slots about as large as an input partition,
-so a few huge shards still keep all tasks busy.
+and no global sort.
+
+The partitions are Parquet files, which unlike Spark's splits stay the same when executors come and
+go. A target is a stretch of a shard's slots, so a few huge shards still keep all tasks busy.
 """
 
 import math
@@ -19,42 +21,42 @@ from hitmill.llm.arrays import bounds_of
 from hitmill.llm.frames import unused_name
 from hitmill.workspace import materialize
 
-# `monotonically_increasing_id` puts the partition above this many bits of position.
-_POSITION_BITS = 33
-
 
 def shuffle_into_shards(
-    rows: DataFrame, shards: int = 16, seed: int = 0, repeatable_input: bool = False
+    rows: DataFrame,
+    shards: int = 16,
+    seed: int = 0,
+    from_parquet: bool = False,
+    stretch_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Shuffle the rows, adding `shard` and `slot`, the row's place in its shard from 0 on.
 
     Shards differ by at most one row. No column is looked at, so nulls, copies and repeated rows
     are spread like any others. Columns `shard` and `slot` are replaced, and no rows give no rows.
-    The same partitions and seed give the same result.
+    The same partitions and seed give the same result. A task receives about `stretch_bytes` of it.
 
-    The rows are read twice, so they are first stored. Pass `repeatable_input` to save that where
-    every read gives the same partitions in the same order, as a plain scan of files does.
+    The rows are first stored as Parquet. Pass `from_parquet` to save that if they are an unfiltered
+    scan of such files already.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    origin, route, target = (unused_name(rows, name) for name in ("_origin", "_route", "_target"))
-    rows = rows.withColumn(origin, F.monotonically_increasing_id())
-    if not repeatable_input:
+    if not from_parquet:
         rows = materialize(rows)
-
-    counts = dict(rows.groupBy(F.shiftright(origin, _POSITION_BITS)).count().collect())
-    sent = np.array([counts.get(source, 0) for source in range(max(counts, default=0) + 1)])
-    stretches = max(1, math.ceil(len(counts) / shards))
+    origin = rows.metadataColumn("_metadata")
+    files, sent, sizes = _sources(rows.select(origin.alias("origin")))
+    stretches = max(1, math.ceil(sizes.sum() / shards / stretch_bytes))
     received = np.array([_equal_parts(size, stretches) for size in _equal_parts(sum(sent), shards)])
 
-    routed = rows.withColumn(route, _route(F.col(origin), sent, received, seed)).withColumns(
+    route, target = unused_name(rows, "_route"), unused_name(rows, "_target")
+    routed = rows.withColumn(route, _route(origin, files, sent, received, seed)).withColumns(
         {"shard": F.col(route)["shard"], target: F.col(route)["target"]}
     )
-    permuted = Window.partitionBy("shard", target).orderBy(F.xxhash64(F.lit(seed), origin), origin)
+    serial = F.col(route)["serial"]
+    permuted = Window.partitionBy("shard", target).orderBy(F.xxhash64(F.lit(seed), serial), serial)
     return (
         routed.repartitionById(received.size, target)
         .withColumn("slot", F.col(route)["first_slot"] + F.row_number().over(permuted) - 1)
-        .drop(origin, route, target)
+        .drop(route, target)
     )
 
 
@@ -98,26 +100,46 @@ def _equal_parts(total: int, parts: int) -> np.ndarray:
     return total // parts + (np.arange(parts) < total % parts)
 
 
-def _route(origin: Column, sent: np.ndarray, received: np.ndarray, seed: int) -> Column:
-    """The `target` of the row from `origin`, with that target's `shard` and `first_slot`."""
+def _sources(origins: DataFrame) -> list[np.ndarray]:
+    """The hash of each file's path, its rows and its bytes, in the order of the paths."""
+    listing = (
+        origins.groupBy("origin.file_path", "origin.file_size")
+        .agg(F.count("*").alias("rows"), F.max("origin.row_index").alias("last"))
+        .orderBy("file_path")
+        .select(F.xxhash64("file_path"), "rows", "file_size", "last")
+    )
+    files, rows, sizes, last = (column.to_numpy() for column in listing.toArrow().columns)
+    if (rows != last + 1).any():
+        raise ValueError("from_parquet needs every row of the files exactly once")
+    return [files, rows, sizes]
+
+
+def _route(
+    origin: Column, files: np.ndarray, sent: np.ndarray, received: np.ndarray, seed: int
+) -> Column:
+    """A row's `target`, that target's `shard` and `first_slot`, and the row's `serial` number."""
     first_slots = np.concatenate([bounds_of(stretches)[:-1] for stretches in received])
+    first_serials = bounds_of(sent)
 
     def permuted_targets(source: int) -> np.ndarray:
         counts = matrix_row(source, sent, received.ravel(), seed)
         in_order = np.repeat(np.arange(received.size, dtype=np.int32), counts)
         return np.random.default_rng([seed, source, source + 1]).permutation(in_order)
 
-    @F.arrow_udf("target INT, shard INT, first_slot BIGINT")
-    def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        current, plan = None, None
-        for origins in batches:
-            sources, positions = np.divmod(origins.to_numpy(), 1 << _POSITION_BITS)
-            targets = np.empty(len(origins), np.int32)
-            for source in np.unique(sources):
-                if source != current:
-                    current, plan = source, permuted_targets(source)
-                targets[sources == source] = plan[positions[sources == source]]
-            fields = [targets, targets // received.shape[1], first_slots[targets]]
-            yield pa.StructArray.from_arrays(fields, ["target", "shard", "first_slot"])
-
-    return route(origin)
+    @F.arrow_udf("target INT, shard INT, first_slot BIGINT, serial BIGINT")
+    def route(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        current = source = plan = None
+        for batch in batches:
+            homes, positions = (column.to_numpy() for column in batch)
+            targets, serials = np.empty(len(homes), np.int32), positions.copy()
+            for home in np.unique(homes):
+                if home != current:
+                    current, source = home, np.flatnonzero(files == home)[0]
+                    plan = permuted_targets(source)
+                own = homes == home
+                targets[own] = plan[positions[own]]
+                serials[own] += first_serials[source]
+            fields = [targets, targets // received.shape[1], first_slots[targets], serials]
+            yield pa.StructArray.from_arrays(fields, ["target", "shard", "first_slot", "serial"])
+
+    return route(F.xxhash64(origin["file_path"]), origin["row_index"])

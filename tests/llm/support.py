@@ -17,7 +17,8 @@ from tests.support import dataset
 
 # Names that the operators give to their results or use while they work.
 CLASHING_NAMES = """score kept row_key fingerprint digest shard slot n_tokens n_hit license row
-    count offset _fields _origin _overlap _host _row_key _serial _rank _block a.b""".split()
+    count offset _fields _route _metadata _overlap _host _row_key _serial _rank _block
+    a.b""".split()
 
 
 def prose(seed: int, words: int) -> str:

@@ -4,10 +4,12 @@ from collections import Counter
 from math import comb
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from hitmill.llm.sharding import draw, matrix_row, shuffle_into_shards, write_shards
+from hitmill.session import session_settings
 from tests.llm.support import ODD_TEXTS, documents, with_clashes
 
 
@@ -33,7 +35,7 @@ def test_draws_follow_the_hypergeometric_law():
 
 def test_shards_are_exact_mixed_and_written_in_slot_order(spark, tmp_path):
     rows = spark.range(6_002, numPartitions=9).where("id < 1000 OR id > 2000")
-    sharded = shuffle_into_shards(rows, shards=3, seed=1, repeatable_input=True)
+    sharded = shuffle_into_shards(rows, shards=3, seed=1, stretch_bytes=3_000)
     written = write_shards(sharded, str(tmp_path / "out")).toPandas()
 
     assert sorted(written["id"]) == [n for n in range(6_002) if not 1_000 <= n <= 2_000]
@@ -42,15 +44,23 @@ def test_shards_are_exact_mixed_and_written_in_slot_order(spark, tmp_path):
     for shard in range(3):
         files = sorted((tmp_path / f"out/shard={shard}").glob("*.parquet"))
         slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
-        assert len(files) == 3 and slots == list(range(1_667))
+        assert len(files) > 1 and slots == list(range(1_667))
 
 
-def test_the_seed_decides_and_the_rows_are_exchanged_once(spark, capsys):
-    rows = spark.range(200, numPartitions=4)
+def test_the_seed_decides_and_not_how_files_are_split(spark, tmp_path, capsys):
+    for part in range(2):
+        table = pa.table({"id": range(part * 300, part * 300 + 300)})
+        pq.write_table(table, tmp_path / f"{part}.parquet", row_group_size=50)
+    rows = spark.read.parquet(str(tmp_path))
     first, again, other = (shuffle_into_shards(rows, 4, seed, True) for seed in (1, 1, 2))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "900"}):
+        in_other_splits = sorted(again.collect())
+
     first.explain()
     assert capsys.readouterr().out.count("Exchange") == 1
-    assert sorted(first.collect()) == sorted(again.collect()) != sorted(other.collect())
+    assert sorted(first.collect()) == in_other_splits != sorted(other.collect())
+    with pytest.raises(ValueError, match="every row"):
+        shuffle_into_shards(rows.where("id > 0"), from_parquet=True)
 
 
 def test_odd_rows_and_more_shards_than_rows(spark):
@@ -58,4 +68,4 @@ def test_odd_rows_and_more_shards_than_rows(spark):
     sharded = shuffle_into_shards(with_clashes(documents(spark, rows))).collect()
     assert Counter(row[:2] for row in sharded) == Counter(rows)
     assert sorted((row.shard, row.slot) for row in sharded) == [(n, 0) for n in range(len(rows))]
-    assert {row["_origin"] for row in sharded} == {"extra"}
+    assert {row["_route"] for row in sharded} == {"extra"}
