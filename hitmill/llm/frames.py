@@ -58,19 +58,18 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
 
 def row_key(id_column: str, text_column: str) -> Column:
     """Tells documents apart even where ids are null or repeat. It sorts by id, null ids last."""
-    return F.struct(
-        F.col(id_column).isNull().alias("unnamed"),
-        F.col(id_column).cast("long").alias("id"),
-        F.xxhash64(F.col(text_column).cast("string")).alias("text_hash"),
-    )
+    key = F.struct(F.isnull(id_column), id_column, F.xxhash64(F.col(text_column).cast("string")))
+    # This is also its type once stored, so a join needs no cast, which would cost a shuffle.
+    return key.cast("STRUCT<unnamed BOOLEAN, id BIGINT, text_hash BIGINT>")
 
 
 def keep_rows(docs: DataFrame, verdicts: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """One row of `docs`, with all its columns, for each `row_key` that `verdicts` marks `kept`.
 
-    Repeated rows collapse before the texts are shuffled, and the join reuses that one shuffle.
+    Repeated rows collapse before the texts are shuffled, and the join reuses that one shuffle. It
+    is no semi-join, as Spark would move that to the front and then shuffle the texts twice.
     """
     key = unused_name(docs, "_row_key")
-    kept = verdicts.where("kept").select(F.col("row_key").alias(key))
+    kept = verdicts.where("kept").select(F.col("row_key").alias(key)).distinct()
     distinct = docs.withColumn(key, row_key(id_column, text_column)).dropDuplicates([key])
-    return distinct.join(kept, key, "left_semi").drop(key)
+    return distinct.join(kept, key).drop(key)

@@ -6,8 +6,12 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from hitmill.llm.exact_dedup import Entry, drop_exact_duplicates, exact_duplicates, merge_runs
+from hitmill.llm.frames import keep_rows, row_key
+from hitmill.session import session_settings
+from hitmill.workspace import materialize
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, with_clashes
 from tests.support import assert_rows
 
@@ -53,6 +57,15 @@ def test_dropping_leaves_one_whole_row_of_each_text(spark):
     assert Counter(row[:2] for row in kept.collect()) == Counter(set(rows) - {(0, "ab")})
 
 
+def test_applying_verdicts_shuffles_the_texts_once(spark, capsys):
+    docs = materialize(documents(spark, [(1, "a")]))
+    key = row_key("doc_id", "text").alias("row_key")
+    verdicts = materialize(docs.select(key, F.lit(True).alias("kept")))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        keep_rows(docs, verdicts, "doc_id", "text").explain()
+    assert capsys.readouterr().out.count("Exchange") == len([docs, verdicts])
+
+
 def test_a_round_needs_two_teams(spark):
     with pytest.raises(ValueError):
         exact_duplicates(documents(spark, []), fan_in=1)
