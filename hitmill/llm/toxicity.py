@@ -110,17 +110,18 @@ def train_toxicity_model(
     """Learn from the documents that `labels` marks as `toxic` or not.
 
     At most `max_examples` labels are used, chosen by the hash of their ids, and at most `max_terms`
-    words and as many stems are learned. Null labels and null ids teach nothing, an id with several
-    labels is toxic if one says so, and copies of a text count once. Unless both classes occur, the
-    result is the untrained model.
+    words and as many stems are learned. Null labels and null ids teach nothing. An id with several
+    labels is toxic if one says so, and one with several texts gives the last in byte order. Copies
+    of a text count once. Unless both classes occur, the result is the untrained model.
     """
     verdict = F.max(F.col("toxic").cast("int") > 0).alias("toxic")
     verdicts = labels.groupBy(F.col(id_column).alias("id")).agg(verdict).dropna()
     chosen = verdicts.orderBy(F.xxhash64("id")).limit(max_examples)
     texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
+    labelled = texts.join(F.broadcast(chosen), "id").groupBy("id", "toxic")
 
     with temporary_tables(docs.sparkSession):
-        examples = materialize(texts.join(F.broadcast(chosen), "id").drop("id").distinct())
+        examples = materialize(labelled.agg(F.max("text").alias("text")).drop("id").distinct())
         counts = materialize(_count_words(examples))
         totals = counts.agg(F.sum("toxic"), F.sum("clean"), F.count_if(F.col("toxic") > 0)).first()
         if not all(totals):
