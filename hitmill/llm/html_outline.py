@@ -4,16 +4,14 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from enum import Enum
-from html.parser import HTMLParser
 
 from xxhash import xxh3_64
 
+from hitmill.llm.html_tokens import parse_attributes, tokens
+
 # Elements by how they are laid out, after the HTML standard.
 _VOID = {*"area base br col embed hr img input link meta param source track wbr".split()}
-_UNSEEN = {
-    *"""audio button canvas datalist iframe noscript object script select style svg template
-    textarea title video""".split()
-}
+_UNSEEN = {*"audio button canvas datalist noscript object select svg template video".split()}
 _BLOCKS = {
     *"""address article aside blockquote caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre
@@ -41,6 +39,8 @@ _FURNITURE_NAMES = {
 _LAYOUT_NAMES = {*"area bar bottom box container left main page right section site top".split()}
 
 _LINE_BREAKS = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+_TELLING = re.compile("class|hidden|id|role|style", re.IGNORECASE)
+_SELF_CLOSING = re.compile(r"""[\s"']?/""")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+")
 _STATE_CLASSES = re.compile(r"\b(?:has|no|with|tag|category)-\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -80,7 +80,15 @@ def outline(html: str) -> Outline:
     Attributes are ignored, as a menu differs from page to page in little else.
     """
     reader = _Reader()
-    reader.feed(html)
+    for text, tag, attributes in tokens(html):
+        if text:
+            reader.add_text(text)
+        if tag.startswith("/"):
+            reader.end(tag[1:])
+        elif tag:
+            reader.start(tag, parse_attributes(attributes) if _TELLING.search(attributes) else {})
+            if _SELF_CLOSING.fullmatch(attributes[-2:]):
+                reader.end(tag)
     reader.close()
     return reader.outline
 
@@ -95,26 +103,24 @@ class _OpenElement:
     content: xxh3_64 | None
 
 
-class _Reader(HTMLParser):
+class _Reader:
     """Tracks block-level and unseen elements; other markup does not interrupt a block."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.outline = Outline()
         self._open = [_OpenElement("", 0, Mark.NONE, xxh3_64())]
         self._open_tags: Counter[str] = Counter()
         self._text: list[str] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCKS:
-            self.handle_endtag("p")
+            self.end("p")
             while self._open[-1].tag in _SIBLINGS.get(tag, ()):
                 self._close_innermost()
         elif tag == "br":
-            self.handle_data(" ")
-        if tag in _VOID:
+            self.add_text(" ")
+        if tag in _VOID or not (attributes or tag in _BLOCKS or tag in _UNSEEN or self._unseen()):
             return
-        attributes = {name: value or "" for name, value in attrs}
         mark = self._mark(tag, attributes)
         inline_furniture = mark is Mark.FURNITURE and tag not in _BLOCKS and not self._in_code()
         unseen = tag in _UNSEEN or inline_furniture or _is_hidden(attributes) or self._unseen()
@@ -123,23 +129,18 @@ class _Reader(HTMLParser):
             self._open.append(_OpenElement(tag, len(self.outline.blocks), mark, content))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
         if self._open_tags[tag]:
             while self._close_innermost() != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         if not self._unseen():
             self._text.append(data)
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Take `<![...]>` for a comment, as browsers do, where some versions of Python raise."""
-        return self.parse_bogus_comment(i, report)
-
     def close(self) -> None:
-        super().close()
         while len(self._open) > 1:
             self._close_innermost()
         self._end_block()
