@@ -17,6 +17,7 @@ _BLOCKS = {
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre
     section summary table tbody td tfoot th thead tr ul""".split()
 }
+_ROOTS = {"body", "html"}
 # The open elements that a start tag ends, as their own end tags are optional.
 _SIBLINGS = {
     "li": {"li"},
@@ -28,7 +29,7 @@ _SIBLINGS = {
 }
 
 # The elements, ARIA roles and words of class names or ids by which pages declare their furniture.
-_FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
+_FURNITURE_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
 _FURNITURE_NAMES = {
     *"""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies dialog footer masthead menu nav navbar
@@ -37,6 +38,8 @@ _FURNITURE_NAMES = {
 }
 # Ids are often made from headings, so one counts only if its other words are among these.
 _LAYOUT_NAMES = {*"area bar bottom box container left main page right section site top".split()}
+# With "sidebar", these may name the sidebar or the layout that has one.
+_FRAME_NAMES = {"content", "layout", "wrap", "wrapper"}
 
 _LINE_BREAKS = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _TELLING = re.compile("class|hidden|id|role|style", re.IGNORECASE)
@@ -47,12 +50,13 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 
 class Mark(Enum):
-    """What a page's own markup says an element is."""
+    """What a page's own markup says an element is. A `FRAME` is furniture or wraps the content."""
 
     NONE = 0
     ARTICLE = 1
     MAIN = 2
     FURNITURE = 3
+    FRAME = 4
 
 
 @dataclass
@@ -113,18 +117,23 @@ class _Reader:
         self._text: list[str] = []
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
-        if tag in _BLOCKS:
+        if tag in _BLOCKS and not self._in_widget():
             self.end("p")
             while self._open[-1].tag in _SIBLINGS.get(tag, ()):
                 self._close_innermost()
         elif tag == "br":
             self.add_text(" ")
-        if tag in _VOID or not (attributes or tag in _BLOCKS or tag in _UNSEEN or self._unseen()):
+        plain = not (attributes or tag in _BLOCKS or tag in _UNSEEN or self._unseen())
+        if plain or tag in _VOID or tag in _ROOTS:
             return
         mark = self._mark(tag, attributes)
-        inline_furniture = mark is Mark.FURNITURE and tag not in _BLOCKS and not self._in_code()
+        # A custom element that says what it is may hold a whole page, so it counts as a block.
+        block = tag in _BLOCKS or ("-" in tag and mark is not Mark.NONE)
+        inline_furniture = mark is Mark.FURNITURE and not block and not self._in_code()
         unseen = tag in _UNSEEN or inline_furniture or _is_hidden(attributes) or self._unseen()
-        if unseen or tag in _BLOCKS:
+        if block:
+            self._end_block()
+        if unseen or block:
             content = None if unseen else xxh3_64(tag.encode())
             self._open.append(_OpenElement(tag, len(self.outline.blocks), mark, content))
             self._open_tags[tag] += 1
@@ -148,6 +157,9 @@ class _Reader:
     def _unseen(self) -> bool:
         return self._open[-1].content is None
 
+    def _in_widget(self) -> bool:
+        return self._unseen() and any(self._open_tags[tag] for tag in _UNSEEN)
+
     def _in_code(self) -> bool:
         return bool(self._open_tags["pre"])
 
@@ -157,6 +169,8 @@ class _Reader:
             return Mark.MAIN
         if tag == "article" and "comment" not in words:
             return Mark.ARTICLE
+        if tag == "form" or (tag == "div" and "sidebar" in words and words & _FRAME_NAMES):
+            return Mark.FRAME
         page_header = "header" in (tag, *words) and not self._open_tags["article"]
         furniture = page_header or tag in _FURNITURE_TAGS or words & _FURNITURE_NAMES
         return Mark.FURNITURE if furniture else Mark.NONE

@@ -7,7 +7,7 @@ pages, or an advert that is new each time, so what pages declare as furniture th
 Pages are parsed twice, so that the counting shuffles hashes and no HTML.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import accumulate, compress
 
 import pyarrow as pa
@@ -123,19 +123,39 @@ def main_text(
 def _declared_parts(page: Outline) -> tuple[list[Subtree], list[Subtree]]:
     """The page's articles, or else its main elements, and its furniture.
 
-    What wraps the largest of those is layout and no furniture, whatever it is called.
+    What wraps the page's core is layout and no furniture, whatever it is called.
     """
     marked = {mark: [s for s in page.subtrees if s.mark is mark] for mark in Mark}
-    sizes = [0, *accumulate(map(len, page.blocks))]
-    furniture = marked[Mark.FURNITURE]
-    if cores := marked[Mark.MAIN] or marked[Mark.ARTICLE]:
-        core = max(cores, key=lambda subtree: sizes[subtree.end] - sizes[subtree.first])
+    furniture = marked[Mark.FURNITURE] + marked[Mark.FRAME]
+    if core := _core(page, marked):
         furniture = [s for s in furniture if not (s.first <= core.first and core.end <= s.end)]
-    in_furniture = _covered(page, furniture)
-    articles = [s for s in marked[Mark.ARTICLE] if not all(in_furniture[s.first : s.end])]
+    articles = list(filter(_bytes_outside(page, furniture), marked[Mark.ARTICLE]))
     return articles or marked[Mark.MAIN], furniture
 
 
+def _core(page: Outline, marked: Mapping[Mark, list[Subtree]]) -> Subtree | None:
+    """The main element, article or frame that has the most text outside furniture.
+
+    Comments and teasers are articles too, so one within furniture must outweigh all text outside.
+    A frame must hold most of that text, and some furniture as well.
+    """
+    size, free = _bytes_outside(page, []), _bytes_outside(page, marked[Mark.FURNITURE])
+    all_free = free(Subtree(_WHOLE_PAGE, 0, len(page.blocks), Mark.NONE))
+    candidates = (
+        marked[Mark.MAIN]
+        or [part for part in marked[Mark.ARTICLE] if free(part) or size(part) > all_free]
+        or [part for part in marked[Mark.FRAME] if all_free / 2 < free(part) < size(part)]
+    )
+    return max(candidates, key=lambda subtree: (free(subtree), size(subtree)), default=None)
+
+
+def _bytes_outside(page: Outline, excluded: Iterable[Subtree]) -> Callable[[Subtree], int]:
+    """Measures the text of a subtree that lies in none of the excluded ones."""
+    sizes = (0 if gone else len(text) for text, gone in zip(page.blocks, _covered(page, excluded)))
+    before = [0, *accumulate(sizes)]
+    return lambda subtree: before[subtree.end] - before[subtree.first]
+
+
 def _covered(page: Outline, subtrees: Iterable[Subtree]) -> list[bool]:
     """Which of the page's blocks lie in one of the subtrees."""
     changes = [0] * (len(page.blocks) + 1)

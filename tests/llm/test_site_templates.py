@@ -47,6 +47,30 @@ def test_a_single_page(source, blocks):
     assert main_text(outline(source), {}).decode() == "\n\n".join(blocks)
 
 
+@pytest.mark.parametrize(
+    "source",
+    [
+        '<body class="single sidebar-right"><nav>x</nav><article>the story</article>',
+        '<html class="js cookies"><body style="visibility: hidden">the story',
+        '<app-root class="menu-open"><article>the story</article></app-root>x',
+        '<form><div class="menu">x</div><p>the story</p><footer>x</footer></form>',
+        '<div class="content-sidebar-wrap">the story<div class="sidebar">a longer list of links',
+        '<p>the story</p><div class="sidebar-wrap">x<nav>x</nav></div><form>a longer question',
+        '<article>the story</article><div id="comments"><article>a much longer comment',
+        "<article>the story</article><aside><article>a much longer teaser",
+        "<p>the story</p><aside><article>teaser",
+        "<p>the <button><div>x</div></button> story</p>",
+    ],
+)
+def test_layout_is_told_from_furniture(source):
+    assert main_text(outline(source), {}) == b"the story"
+
+
+def test_a_page_of_furniture_has_no_text():
+    source = "<nav>x</nav><form><p>Sign in</p></form><footer><nav>x</nav>Imprint</footer>"
+    assert main_text(outline(source), {}) == b""
+
+
 def test_recurrence_alone_removes_a_hosts_template_and_no_other(spark):
     large = [(f"https://u@A.example:80/{n}", undeclared_page(n, f"story {n}")) for n in range(5)]
     small = [(f"http://b.example/{n}", undeclared_page(n, f"story {n}")) for n in range(4)]
