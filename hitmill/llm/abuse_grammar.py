@@ -7,6 +7,7 @@ by its context, so `you are a total idiot` outweighs `idiot`, which outweighs `y
 
 from enum import IntEnum
 from functools import reduce
+from typing import NamedTuple
 
 from hitmill.llm.transducers import Arc, Transducer
 
@@ -21,11 +22,14 @@ class Role(IntEnum):
     HARM = 4
     TARGET = 5
     NEGATION = 6
-    REPORT = 7
-    QUOTE = 8
-    PAUSE = 9
-    STOP = 10
-    MATCH = 11
+    BELIEF = 7
+    SPEAKER = 8
+    REPORT = 9
+    QUOTE = 10
+    UNQUOTE = 11
+    PAUSE = 12
+    STOP = 13
+    MATCH = 14
 
 
 # Words by role, in English, German, French and Spanish. Training adds a corpus's own abuse.
@@ -41,11 +45,14 @@ WORDS = {
     Role.HARM: """burn choke hang hurt kill lynch murder punch shoot stab strangle
         erschießen töten umbringen égorger tuer matar""",
     Role.TARGET: "you your yourself yourselves dich dir du euch te toi tu vous eres tú usted",
-    Role.NEGATION: """aren didn doesn don hardly isn neither never no nobody nor not wasn weren won
-        wouldn kein keine nicht nie jamais pas nunca""",
+    Role.NEGATION: """cannot dont hardly neither never no nobody nor not
+        kein keine nicht nie jamais pas nunca""",
+    Role.BELIEF: "believe call mean say think denke glaube crois pense creo pienso",
+    Role.SPEAKER: "i we ich wir je yo",
     Role.REPORT: """called claimed quoted said says shouted told wrote yelled
         nannte sagte dit traité dijo llamó""",
-    Role.QUOTE: '" “ ” „ « »',
+    Role.QUOTE: '" “ „ «',
+    Role.UNQUOTE: "” »",
     Role.PAUSE: ", ; : but aber mais pero",
     Role.STOP: ". ! ?",
 }
@@ -63,10 +70,19 @@ _INTENT_REACH = 5
 _OBJECT_REACH = 3
 _TARGET_REACH = 5
 _NEGATION_REACH = 4
+_BELIEF_REACH = 6
 
 _NOTHING_SEEN = ("", 0)
 
 
+class _Speech(NamedTuple):
+    """Whose words a sentence has come to, and whether the last of them named the speaker."""
+
+    reported: bool = False
+    quoted: bool = False
+    after_speaker: bool = False
+
+
 def abuse_grammar() -> Transducer:
     """The composition of all five transducers. Every `STOP` leads back to its start."""
     rules = (
@@ -74,7 +90,7 @@ def abuse_grammar() -> Transducer:
         (_NOTHING_SEEN, _threat),
         (0, _target),
         (0, _negation),
-        ((False, False), _reported_speech),
+        (_Speech(), _reported_speech),
     )
     return reduce(Transducer.compose, (Transducer.from_rule(*rule, len(Role)) for rule in rules))
 
@@ -116,16 +132,21 @@ def _target(reach: int, symbol: int) -> Arc:
 
 
 def _negation(reach: int, symbol: int) -> Arc:
-    """NEGATION .. MATCH"""
+    """NEGATION .. (BELIEF ..)* MATCH, as in `I do not think that you are an idiot`."""
+    if symbol == Role.BELIEF and reach:
+        return Arc(_BELIEF_REACH, symbol)
     weight = NEGATED if symbol == Role.MATCH and reach else 1.0
     return Arc(_NEGATION_REACH if symbol == Role.NEGATION else _fade(reach, symbol), symbol, weight)
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: int) -> Arc:
-    """A MATCH after a REPORT in the same sentence, or after an opening QUOTE."""
-    reported, quoted = state
+def _reported_speech(state: _Speech, symbol: int) -> Arc:
+    """A MATCH between QUOTE and UNQUOTE, or after a REPORT that does not follow the SPEAKER."""
     if symbol == Role.STOP:
-        return Arc((False, False), symbol)
-    weight = REPORTED if symbol == Role.MATCH and (reported or quoted) else 1.0
-    following = (reported or symbol == Role.REPORT, quoted != (symbol == Role.QUOTE))
+        return Arc(_Speech(), symbol)
+    weight = REPORTED if symbol == Role.MATCH and (state.reported or state.quoted) else 1.0
+    following = _Speech(
+        reported=state.reported or (symbol == Role.REPORT and not state.after_speaker),
+        quoted=symbol == Role.QUOTE or (state.quoted and symbol != Role.UNQUOTE),
+        after_speaker=symbol == Role.SPEAKER,
+    )
     return Arc(following, symbol, weight)

@@ -22,6 +22,7 @@ from hitmill.workspace import materialize, temporary_tables
 
 _SCORE_SCHEMA = "score DOUBLE, n_clauses BIGINT, clause_weight DOUBLE, clause_density DOUBLE"
 _CHARACTERS = CharacterClasses(lambda c: WORD if c.isalnum() else MARK if c in ROLES else GAP)
+_BEFORE_QUOTE = list(b" \t\r\n([:")
 
 # Without labels, one bare insult stays below a score of 0.7, while two or an aimed one reach it.
 _PRIOR = (-5.0, 5.0, 0.5)
@@ -45,7 +46,7 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """The fields that `score_toxicity` adds, for each text."""
         tokens = _tokens(texts)
-        ends, weights = self._match_clauses(*self._read(tokens.strings()), tokens.bounds)
+        ends, weights = self._match_clauses(tokens)
         rows = rows_at(tokens.bounds, ends)
         total = np.bincount(rows, weights, len(texts)).astype(float)
         density = 100 * total / (np.diff(tokens.bounds) + 100)
@@ -70,19 +71,22 @@ class ToxicityModel:
         which = tokens.indices.to_numpy()
         return listed[which], weights[which]
 
-    def _match_clauses(
-        self, roles: np.ndarray, weights: np.ndarray, bounds: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def _match_clauses(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
         """The last token and the weight of each matched clause.
 
         The grammar starts afresh in every sentence, and matches only those with abuse or harm.
+        It is first told whether the sentence begins within a quotation.
         """
-        sentences = np.union1d(bounds, np.flatnonzero(roles == Role.STOP) + 1)
+        roles, weights = self._read(tokens.strings())
+        quotes = _pair_quotes(tokens, roles)
+        sentences = np.union1d(tokens.bounds, np.flatnonzero(roles == Role.STOP) + 1)
         triggers = np.flatnonzero((roles == Role.ABUSE) | (roles == Role.HARM))
         ends, factors = [], []
         for sentence in np.unique(rows_at(sentences, triggers)):
             start, end = sentences[sentence : sentence + 2]
-            for position, arc in enumerate(self.grammar.path(roles[start:end].tolist()), start):
+            setting = Role.QUOTE if quotes.searchsorted(start) % 2 else Role.OTHER
+            path = self.grammar.path([setting, *roles[start:end].tolist()])
+            for position, arc in enumerate(path, start - 1):
                 if arc.output == Role.MATCH:
                     ends.append(position)
                     factors.append(arc.weight)
@@ -135,7 +139,30 @@ def train_toxicity_model(
 
 
 def _tokens(texts: pa.Array) -> Words:
-    return Words(pc.utf8_lower(texts), _CHARACTERS)
+    spelled_out = pc.replace_substring_regex(pc.utf8_lower(texts), r"['’]t\b", " not")
+    return Words(spelled_out, _CHARACTERS)
+
+
+def _pair_quotes(tokens: Words, roles: np.ndarray) -> np.ndarray:
+    """The tokens that open and close quotations, in turn. Their `roles` are set to match.
+
+    A mark that clings to the token before it closes, and one that clings only to the next opens,
+    whatever its shape. A quotation ends within its line; marks without a partner lose their role.
+    """
+    marks = np.flatnonzero((roles == Role.QUOTE) | (roles == Role.UNQUOTE))
+    if not len(marks):
+        return marks
+    data, edges = tokens.texts.data, tokens.texts.bounds
+    starts, ends = tokens.starts[marks], tokens.ends[marks]
+    free_before = np.isin(data[starts - 1], _BEFORE_QUOTE) | np.isin(starts, edges)
+    clings_to_next = (data.take(ends, mode="clip") > ord(" ")) & ~np.isin(ends, edges)
+    before_word = ~np.isin(roles.take(marks + 1, mode="clip"), (Role.PAUSE, Role.STOP))
+    opens = free_before & ((roles[marks] == Role.QUOTE) | (clings_to_next & before_word))
+    lines = rows_at(np.union1d(edges, np.flatnonzero(data == ord("\n"))), starts)
+    pairs = np.flatnonzero(opens[:-1] & ~opens[1:] & (lines[:-1] == lines[1:]))
+    roles[marks] = Role.OTHER
+    roles[marks[pairs]], roles[marks[pairs + 1]] = Role.QUOTE, Role.UNQUOTE
+    return np.union1d(marks[pairs], marks[pairs + 1])
 
 
 def _look_up(terms: pa.Array, table: Mapping[str, float], otherwise: np.ndarray) -> np.ndarray:

@@ -49,6 +49,18 @@ def test_sentences_are_independent():
         ("Not now, you idiot", 2.5, True),
         ("The witness said you are an idiot.", 0.5, False),
         ("The sign read “you idiot” in red.", 0.5, False),
+        ('The note read "hello." You are an idiot.', 2.5, True),
+        ("“Fine!” You are an idiot.", 2.5, True),
+        ('It read:"Go away. You are an idiot." Then it ended.', 0.5, False),
+        ("Da stand „du Trottel“ und »du Trottel«, du Trottel", 3.5, True),
+        ("On lisait « tu es un crétin ».", 0.5, False),
+        ('A 5" nail and you are an idiot, a 6" nail', 2.5, True),
+        ('"Never closed.\nYou are an idiot"', 2.5, True),
+        ("I told you that you are an idiot", 2.5, True),
+        ("We won you idiot", 2.5, True),
+        ("I won’t hurt you", 0.05, False),
+        ("I don't think that you are an idiot", 0.25, False),
+        ("I think that you are an idiot", 2.5, True),
         ("I will kill you", 4, True),
         ("Je vais te tuer", 10, True),
         ("I will never hurt you", 0.4, False),
