@@ -66,6 +66,17 @@ _GNU_LICENSES = (
     ("AGPL-3.0", "GNU [Affero] General Public License", "3"),
 )
 
+# How the full texts begin, as in a project's licence file.
+_TITLES = (
+    ("Apache-2.0", "permissive", "[Apache] License Version [2].0, January 2004"),
+    ("MPL-2.0", "copyleft", "[Mozilla] Public License Version [2].0"),
+    ("GPL-2.0", "copyleft", "[GNU] General Public License Version [2], June [1991]"),
+    ("GPL-3.0", "copyleft", "[GNU] General Public License Version [3], 29 June [2007]"),
+    ("LGPL-2.1", "copyleft", "GNU [Lesser] General Public License Version [2.1], February [1999]"),
+    ("LGPL-3.0", "copyleft", "GNU [Lesser] General Public License Version [3], 29 June [2007]"),
+    ("AGPL-3.0", "copyleft", "GNU [Affero] General Public License Version [3], 19 November [2007]"),
+)
+
 _COMMONS_LICENSES = (
     ("BY", "Attribution", "permissive"),
     ("BY-SA", "Attribution-ShareAlike", "copyleft"),
@@ -78,7 +89,7 @@ _COMMONS_LICENSES = (
 # From the most freedom to the least.
 CATEGORIES = ("public-domain", "permissive", "copyleft", "restricted", "proprietary")
 
-TEMPLATES = (
+_WORDINGS = (
     LicenseTemplate("MIT", "permissive", _MIT),
     LicenseTemplate("MIT", "permissive", "Released under the [MIT] License"),
     LicenseTemplate("ISC", "permissive", _ISC),
@@ -104,4 +115,14 @@ TEMPLATES = (
             f"licensed under a Creative [Commons {name} {version}] License",
         )
     ),
+    *(LicenseTemplate(*title) for title in _TITLES),
 )
+
+# The stricter licence comes first, and so wins a tie within a tag that names two.
+_TAGS = tuple(
+    LicenseTemplate(identifier, category, f"[SPDX]-License-Identifier: [{identifier}]")
+    for category in reversed(CATEGORIES)
+    for identifier in sorted({known.license for known in _WORDINGS if known.category == category})
+)
+
+TEMPLATES = _WORDINGS + _TAGS

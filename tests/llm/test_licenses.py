@@ -76,6 +76,19 @@ def test_several_notices_are_located_and_the_strictest_grant_rules(spark):
     assert (row["license"], row["license_category"]) == ("CC-BY-NC-4.0", "restricted")
 
 
+def test_tags_in_source_files_and_titles_of_licence_files(spark):
+    stated = {
+        "# SPDX-License-Identifier: MIT\nimport os": "MIT",
+        "// SPDX-License-Identifier: LGPL-3.0-or-later": "LGPL-3.0",
+        "/* SPDX-License-Identifier: (Apache-2.0 AND GPL-2.0-only) */": "GPL-2.0",
+        "SPDX-License-Identifier: CC-BY-NC-SA-4.0": "CC-BY-NC-SA-4.0",
+        "Every file needs an SPDX-License-Identifier line.": None,
+        "  GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991": "GPL-2.0",
+        "  Apache License\n  Version 2.0, January 2004": "Apache-2.0",
+    }
+    assert [row["license"] for row in scan(spark, stated)] == list(stated.values())
+
+
 def test_odd_rows(spark):
     *odd, long = scan(spark, [*ODD_TEXTS, "Released under the", LONG_TEXT + " All rights reserved"])
     assert all((row["license"], row["license_matches"]) == (None, []) for row in odd)
