@@ -9,8 +9,8 @@ names, comment markers and line breaks therefore cost little, while shuffled wor
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Hashable, Iterator, Sequence
-from itertools import groupby, pairwise
+from collections.abc import Hashable, Iterator, Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -124,9 +124,7 @@ class _Scanner:
     def __init__(self, templates: Sequence[LicenseTemplate], min_coverage: float) -> None:
         self._min_coverage = min_coverage
         self._vocabulary: dict[str, int] = {}
-        self._by_cue: dict[int, list[_Pattern]] = defaultdict(list)
-        for pattern in map(self._compile, templates):
-            self._by_cue[pattern.words[pattern.required[0]]].append(pattern)
+        self._patterns = list(map(self._compile, templates))
 
     def _compile(self, template: LicenseTemplate) -> _Pattern:
         parts = Words(pa.array(re.split(r"[\[\]]", template.text)), _CHARACTERS)
@@ -141,13 +139,15 @@ class _Scanner:
         words = Words(texts, _CHARACTERS)
         vocabulary = pa.array(self._vocabulary.keys(), pa.large_string())
         numbers = pc.index_in(words.strings(), vocabulary).fill_null(-1).to_numpy()
-        cues = np.flatnonzero(np.isin(numbers, list(self._by_cue)))
+        places = _places_by_word(numbers)
+        matches: dict[int, list[_Match]] = defaultdict(list)
+        for pattern in self._patterns:
+            for row, *stretch in self._stretches(pattern, places, words.bounds):
+                matches[row] += self._align(pattern, numbers, *stretch)
 
         results = [(None, None, None, [])] * len(texts)
-        for row, own in groupby(zip(rows_at(words.bounds, cues), cues), lambda cue: cue[0]):
-            limits = range(*words.bounds[row : row + 2])
-            found = _best_apart([m for _, cue in own for m in self._matches(numbers, cue, limits)])
-            if found:
+        for row, own in matches.items():
+            if found := _best_apart(own):
                 spans = words.spans(row, [m.first for m in found], [m.last for m in found])
                 listed = [(m.template.license, m.coverage, *at) for m, at in zip(found, spans)]
                 ruling = max(found, key=lambda match: match.strictness)
@@ -155,23 +155,52 @@ class _Scanner:
         names = ("license", "license_category", "license_coverage", "license_matches")
         return dict(zip(names, zip(*results)))
 
-    def _matches(self, numbers: np.ndarray, cue: int, limits: range) -> Iterator[_Match]:
-        """The templates that are covered well enough when their cue is pinned to this word."""
-        for pattern in self._by_cue[numbers[cue]]:
-            pin, size = pattern.required[0], len(pattern.words)
-            start = max(limits.start, cue - int(_STRETCH * pin) - 2)
-            stop = min(limits.stop, cue + int(_STRETCH * (size - pin - 1)) + 3)
-            if np.count_nonzero(numbers[start:stop] >= 0) < self._min_coverage * size:
-                continue
-            # Both sides are read away from the cue, so that repeated words match nearest to it.
-            backwards = numbers[start:cue][::-1].tolist()
-            before = patience_alignment(backwards, pattern.words[:pin][::-1])
-            after = patience_alignment(numbers[cue + 1 : stop].tolist(), pattern.words[pin + 1 :])
-            places = {pin - 1 - there: cue - 1 - here for here, there in before} | {pin: cue}
-            places |= {pin + 1 + there: cue + 1 + here for here, there in after}
-            first, last, coverage = min(places.values()), max(places.values()), len(places) / size
-            if coverage >= self._min_coverage and places.keys() >= set(pattern.required):
-                yield _Match(first, last, len(places), coverage, pattern.template)
+    def _stretches(
+        self, pattern: _Pattern, places: Mapping[int, np.ndarray], bounds: np.ndarray
+    ) -> list[list[int]]:
+        """The row, start, cue and stop of the cues' surroundings that have the words for a match.
+
+        No alignment pairs a word more often than both sides hold it, so the others cannot match.
+        """
+        pin, size = pattern.required[0], len(pattern.words)
+        required = {pattern.words[place] for place in pattern.required}
+        if not places.keys() >= required:
+            return []
+        cues = places[pattern.words[pin]]
+        rows = rows_at(bounds, cues)
+        starts = np.maximum(bounds[rows], cues - int(_STRETCH * pin) - 2)
+        stops = np.minimum(bounds[rows + 1], cues + int(_STRETCH * (size - pin - 1)) + 3)
+        shared, complete = np.zeros(len(cues), np.int64), np.ones(len(cues), bool)
+        for word in places.keys() & pattern.words:
+            held = places[word].searchsorted(stops) - places[word].searchsorted(starts)
+            shared += np.minimum(held, pattern.words.count(word))
+            if word in required:
+                complete &= held > 0
+        promising = complete & (shared / size >= self._min_coverage)
+        return np.column_stack((rows, starts, cues, stops))[promising].tolist()
+
+    def _align(
+        self, pattern: _Pattern, numbers: np.ndarray, start: int, cue: int, stop: int
+    ) -> Iterator[_Match]:
+        """The match, if the template is covered well enough with its cue pinned to this word."""
+        pin, size = pattern.required[0], len(pattern.words)
+        # Both sides are read away from the cue, so that repeated words match nearest to it.
+        backwards = numbers[start:cue][::-1].tolist()
+        before = patience_alignment(backwards, pattern.words[:pin][::-1])
+        after = patience_alignment(numbers[cue + 1 : stop].tolist(), pattern.words[pin + 1 :])
+        places = {pin - 1 - there: cue - 1 - here for here, there in before} | {pin: cue}
+        places |= {pin + 1 + there: cue + 1 + here for here, there in after}
+        first, last, coverage = min(places.values()), max(places.values()), len(places) / size
+        if coverage >= self._min_coverage and places.keys() >= set(pattern.required):
+            yield _Match(first, last, len(places), coverage, pattern.template)
+
+
+def _places_by_word(numbers: np.ndarray) -> dict[int, np.ndarray]:
+    """The ascending positions of each template word that occurs."""
+    known = np.flatnonzero(numbers >= 0)
+    known = known[np.argsort(numbers[known], kind="stable")]
+    words, firsts = np.unique(numbers[known], return_index=True)
+    return dict(zip(words.tolist(), np.split(known, firsts[1:])))
 
 
 def _best_apart(matches: list[_Match]) -> list[_Match]:

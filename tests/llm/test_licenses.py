@@ -4,10 +4,12 @@ import random
 import textwrap
 from itertools import combinations, pairwise
 
+import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from hitmill.llm import queries
+from hitmill.llm import licenses, queries
 from hitmill.llm.license_templates import TEMPLATES
 from hitmill.llm.licenses import longest_increasing, patience_alignment, scan_licenses
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, by_id, documents, sample_rows, with_clashes
@@ -89,6 +91,12 @@ def test_tags_in_source_files_and_titles_of_licence_files(spark):
     assert [row["license"] for row in scan(spark, stated)] == list(stated.values())
 
 
+def test_cues_without_their_other_words_are_not_aligned(monkeypatch):
+    monkeypatch.setattr(licenses, "patience_alignment", lambda *sides: pytest.fail("aligned"))
+    texts = pa.array(["cc " * 100_000, "the gnu license " * 100_000, ""])
+    assert licenses._Scanner(TEMPLATES, 0.8)(texts)["license"] == (None, None, None)
+
+
 def test_odd_rows(spark):
     *odd, long = scan(spark, [*ODD_TEXTS, "Released under the", LONG_TEXT + " All rights reserved"])
     assert all((row["license"], row["license_matches"]) == (None, []) for row in odd)
