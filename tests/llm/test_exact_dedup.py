@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,3 +70,18 @@ def test_applying_verdicts_shuffles_the_texts_once(spark, capsys):
 def test_a_round_needs_two_teams(spark):
     with pytest.raises(ValueError):
         exact_duplicates(documents(spark, []), fan_in=1)
+
+
+def test_a_third_of_all_rows_being_copies_fills_no_single_task(spark):
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    rows = [(n, f"text {n}" if n % 3 else "copy") for n in range(3_000)]
+    with session_settings(spark, as_if_large):
+        found = exact_duplicates(documents(spark, rows, partitions=8))
+        placed = found.select("doc_id", "keep_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in placed) == [(n, n if n % 3 else 0) for n, _ in rows]
+    assert max(Counter(row.task for row in placed).values()) < 600
+    assert max(pq.read_metadata(file).num_rows for file in found.inputFiles()) < 600
