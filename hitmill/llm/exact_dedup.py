@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hitmill.llm.frames import keep_rows, row_key, text_of
+from hitmill.llm.skew import SaltedJoins
 from hitmill.workspace import materialize
 
 WHITE_SPACE = " \t\n\v\f\r"
 
 _MERGE_BYTES = 32 << 20
 _ENTRY_BYTES = 400
-_SALTS_PER_TASK = 4
 
 
 class Entry(NamedTuple):
@@ -86,7 +86,7 @@ def exact_duplicates(
     shared = materialize(
         _merge_tree(digests, fan_in).where("group_size > 1").select("digest", "group_size")
     )
-    salted = _SaltedJoins(shared, digests.count())
+    salted = SaltedJoins(shared, "digest", digests.count())
     alone = salted.join(digests, "serial", shared, "left_anti").withColumns(
         {"keep_id": F.col("row_key.id"), "keep_serial": F.col("serial"), "group_size": F.lit(1)}
     )
@@ -120,29 +120,6 @@ def merge_runs(runs: Iterable[Iterable[Entry]]) -> Iterator[Entry]:
         yield best._replace(group_size=best.group_size + others) if others else best
 
 
-class _SaltedJoins:
-    """Joins on `digest` that deal the rows of a very large group out to several tasks.
-
-    Copies compress so well that Spark, which looks for skew in shuffled bytes, may overlook them.
-    """
-
-    def __init__(self, shared: DataFrame, all_rows: int) -> None:
-        tasks = int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.ceil(F.col("group_size") * (tasks * _SALTS_PER_TASK / max(all_rows, 1)))
-        # The groups' shares add up to 1, so at most `_SALTS_PER_TASK` of them per task get salts.
-        self._hot = F.broadcast(shared.select("digest", salts.alias("salts")).where("salts > 1"))
-
-    def join(self, rows: DataFrame, by: str, groups: DataFrame, how: str, *keys: str) -> DataFrame:
-        """Join on the digest and any further `keys`. The column `by` chooses a row's salt."""
-        salts = F.coalesce("salts", F.lit(1))
-        one = self._with_salt(rows, F.pmod(F.xxhash64(by), salts))
-        every = self._with_salt(groups, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return one.join(every, ["digest", "salt", *keys], how).drop("salt")
-
-    def _with_salt(self, frame: DataFrame, salt: Column) -> DataFrame:
-        return frame.join(self._hot, "digest", "left").withColumn("salt", salt).drop("salts")
-
-
 def _pin(texts: DataFrame) -> DataFrame:
     """Store rows with their partition and a serial number, which a retry then cannot change."""
     place = {"leaf": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}

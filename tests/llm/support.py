@@ -20,6 +20,13 @@ CLASHING_NAMES = """score kept row_key fingerprint digest shard slot n_tokens n_
     count offset _fields _route _metadata _overlap _host _row_key _serial _rank _block
     a.b""".split()
 
+# Small tables are broadcast and their tasks merged, which would hide an uneven join.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
+}
+
 
 def prose(seed: int, words: int) -> str:
     """Random lower-case words."""

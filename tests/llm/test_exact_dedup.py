@@ -13,7 +13,7 @@ from hitmill.llm.exact_dedup import Entry, drop_exact_duplicates, exact_duplicat
 from hitmill.llm.frames import keep_rows, row_key
 from hitmill.session import session_settings
 from hitmill.workspace import materialize
-from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, with_clashes
+from tests.llm.support import AS_IF_LARGE, LONG_TEXT, ODD_TEXTS, documents, with_clashes
 from tests.support import assert_rows
 
 
@@ -73,15 +73,18 @@ def test_a_round_needs_two_teams(spark):
 
 
 def test_a_third_of_all_rows_being_copies_fills_no_single_task(spark):
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "16",
-    }
     rows = [(n, f"text {n}" if n % 3 else "copy") for n in range(3_000)]
-    with session_settings(spark, as_if_large):
+    with session_settings(spark, AS_IF_LARGE):
         found = exact_duplicates(documents(spark, rows, partitions=8))
         placed = found.select("doc_id", "keep_id", F.spark_partition_id().alias("task")).collect()
     assert sorted(row[:2] for row in placed) == [(n, n if n % 3 else 0) for n, _ in rows]
     assert max(Counter(row.task for row in placed).values()) < 600
     assert max(pq.read_metadata(file).num_rows for file in found.inputFiles()) < 600
+
+
+def test_copies_without_ids_of_their_own_are_spread_too(spark):
+    rows = [(n, f"text {n}") if n % 3 else (None, "copy") for n in range(3_000)]
+    with session_settings(spark, AS_IF_LARGE):
+        found = exact_duplicates(documents(spark, rows, partitions=8))
+        assert_rows(found.drop("row_key"), brute_force(rows))
+    assert max(pq.read_metadata(file).num_rows for file in found.inputFiles()) < 600
