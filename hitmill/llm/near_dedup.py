@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from hitmill.llm.frames import block_function, keep_rows, row_key, text_of
+from hitmill.llm.skew import SaltedJoins
 from hitmill.operators.graphs import connected_components
 from hitmill.workspace import materialize
 
@@ -60,17 +61,19 @@ def near_duplicates(
     fingerprint = block_function(kernel, "value BIGINT")(text_of(text_column))["value"]
     key = row_key(id_column, text_column)
     rows = materialize(docs.select(key.alias("row_key"), fingerprint.alias("fingerprint")))
-    classes = materialize(rows.groupBy("fingerprint").agg(F.min("row_key").alias("least")))
+    classes = _least_keys(rows, "fingerprint", "row_key", "least")
 
     links = fingerprint_links(classes.select("fingerprint"), max_distance, cell_rows)
-    linked = materialize(connected_components(links).withColumnRenamed("node", "fingerprint"))
-    leaders = classes.join(linked, "fingerprint").groupBy("component").agg(F.min("least"))
-    led = linked.join(materialize(leaders.toDF("component", "leader")), "component")
+    components = connected_components(links).withColumnRenamed("node", "fingerprint")
+    linked = materialize(classes.drop("group_size").join(components, "fingerprint"))
+    leaders = _least_keys(linked, "component", "least", "leader")
+    by_component = SaltedJoins(leaders, "component", linked.count())
+    led = by_component.join(linked, "fingerprint", leaders, "inner").select("fingerprint", "leader")
     groups = classes.join(led, "fingerprint", "left").select(
         "fingerprint", F.coalesce("leader", "least").alias("leader")
     )
-    # A stored table on both sides lets Spark split the rows of a very common fingerprint.
-    return rows.join(materialize(groups), "fingerprint").select(
+    by_fingerprint = SaltedJoins(classes, "fingerprint", rows.count())
+    return by_fingerprint.join(rows, "row_key", groups, "inner").select(
         F.col("row_key.id").alias(id_column),
         "fingerprint",
         F.col("leader.id").alias("component_id"),
@@ -167,6 +170,12 @@ def close_pairs(
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def _least_keys(rows: DataFrame, group: str, key: str, name: str) -> DataFrame:
+    """A stored row for each `group`, with its least `key` as `name`, and its `group_size`."""
+    size = F.count("*").alias("group_size")
+    return materialize(rows.groupBy(group).agg(F.min(key).alias(name), size))
+
+
 def _deal_into_cells(tabled: DataFrame, bands: int, cell_rows: int) -> DataFrame:
     """Copies of the rows in cells of 2 to `cell_rows`, so that every close pair shares a `cell`.
 

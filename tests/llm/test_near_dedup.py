@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from hitmill.llm import near_dedup, queries
-from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, with_clashes
+from hitmill.session import session_settings
+from tests.llm.support import AS_IF_LARGE, ODD_TEXTS, documents, prose, sample_rows, with_clashes
 from tests.support import assert_rows, dataset
 
 # Fingerprints that all lie equally far from every pivot, and one neighbour of theirs.
@@ -104,3 +106,12 @@ def test_dropping_leaves_one_whole_row_of_each_group(spark):
     kept = near_dedup.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), staying)
+
+
+def test_a_third_of_all_rows_sharing_a_fingerprint_fills_no_single_task(spark):
+    rows = [(n, prose(n if n % 3 else 0, 21)) for n in range(3_000)]
+    with session_settings(spark, AS_IF_LARGE):
+        found = near_dedup.near_duplicates(documents(spark, rows, partitions=8))
+        placed = found.select("doc_id", "component_id", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in placed) == [(n, n if n % 3 else 0) for n, _ in rows]
+    assert max(Counter(task for *_, task in placed).values()) < 600
