@@ -3,6 +3,9 @@
 A step joins the nodes' values to their edges and aggregates them by target. Several steps run as
 one query, which shuffles the edges once, before the values go to shared storage. Hubs are safe:
 aggregations combine within tasks first, and Spark splits the skewed keys of the join.
+
+A broadcast gathers a whole table in one process, so the result of a step is never broadcast. Nor
+is a stored table, however small, in the algorithms that run query after query on the same graph.
 """
 
 from collections.abc import Iterator
@@ -17,6 +20,8 @@ from hitmill.workspace import discard, materialize
 
 _STEPS_PER_QUERY = 8
 _STEP_SETTINGS = {
+    # Values below the threshold would otherwise be gathered and broadcast again at every step.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     # A few values fan out to many edges, so even a small shuffle is worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # All steps can then share one compiled class.
@@ -41,7 +46,7 @@ def page_rank(
         .groupBy("node")
         .agg(F.sum("weight").alias("outflow"))
         .withColumn("number", F.monotonically_increasing_id())
-    )
+    ).hint("merge")
     walk = materialize(_random_walk(nodes, edges))
 
     inflow = F.coalesce(F.sum(F.col("score") * F.col("share")), F.lit(0.0))
@@ -53,7 +58,7 @@ def page_rank(
     start = walk.where(F.col("share").isNull()).select(
         F.col("source").alias("node"), F.lit(1.0).alias("score")
     )
-    for scores in _propagate(start, walk, score, earlier):
+    for scores in _propagate(start, walk.hint("merge"), score, earlier):
         moved, total = scores.agg(change, F.sum(real_score)).first()
         if moved <= tolerance:
             break
@@ -84,7 +89,8 @@ def breadth_first(roots: DataFrame, edges: DataFrame) -> DataFrame:
         ahead = materialize(behind.join(found[-1], F.col("target") == F.col("node"), "left_anti"))
         discard(behind)
         for frontier in range(level, level + _STEPS_PER_QUERY):
-            sent = ahead.join(reached, _from_node() & (~moves | (F.col("depth") == frontier)))
+            followed = _from_node() & (~moves | (F.col("depth") == frontier))
+            sent = ahead.hint("merge").join(reached, followed)
             reached = _by_target(sent, best["depth"].alias("depth"), best["via"].alias("via"))
         with session_settings(edges.sparkSession, _STEP_SETTINGS):
             found.append(materialize(reached))

@@ -44,6 +44,25 @@ def loaded(spark, table):
     return table
 
 
+@pytest.fixture
+def graph_plans(explain, monkeypatch):
+    """The plans, as they ran, of the working tables that a graph algorithm writes."""
+    plans = []
+
+    def keep_the_plan(frame):
+        frame.toArrow()
+        plans.append(explain(frame).partition("== Initial Plan ==")[0])
+        return materialize(frame)
+
+    monkeypatch.setattr(graphs, "materialize", keep_the_plan)
+    return plans
+
+
+@pytest.fixture
+def ring(spark):
+    return spark.range(6).selectExpr("id AS source", "(id + 1) % 6 AS target", "1 AS weight")
+
+
 @pytest.mark.parametrize(
     "operator",
     [
@@ -153,6 +172,28 @@ def test_every_graph_step_splits_the_edges_of_a_hub(spark, explain, monkeypatch)
     assert max(plan.count("skew=true") for plan in plans) == 8
 
 
+def test_page_rank_broadcasts_neither_scores_nor_graph(spark, explain, graph_plans, ring):
+    scores = graphs.page_rank(spark.range(6).toDF("node"), ring)
+    assert_rows(scores, [(node, 1 / 6) for node in range(6)])
+    assert not any("Broadcast" in plan for plan in [*graph_plans, explain(scores)])
+
+
+def test_a_search_broadcasts_neither_depths_nor_edges_in_its_steps(spark, graph_plans, ring):
+    depths = graphs.breadth_first(spark.range(1).toDF("node"), ring)
+    assert_rows(depths, [(0, 0, None), *((node, node, node - 1) for node in range(1, 6))])
+    steps = max(graph_plans, key=lambda plan: plan.count("Join"))
+    assert steps.count("Join") == 8 and "Broadcast" not in steps
+
+
+def test_components_do_not_broadcast_the_result_of_a_step(spark, graph_plans):
+    pairs = spark.range(200_000).selectExpr("id % 1000 AS source", "pmod(hash(id), 1000) AS target")
+    # The edges are too large for a broadcast, but the values of the nodes would fit.
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "128k"}):
+        labels = graphs.connected_components(pairs)
+    assert_rows(labels.groupBy("component").count().select("count"), [(1_000,)])
+    assert max(plan.count("BroadcastExchange") for plan in graph_plans) <= 2
+
+
 def test_a_long_chain_leaves_the_dense_part_of_its_graph_behind(spark, monkeypatch):
     sizes, folders = [], []
 
