@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from hitmill.functions import clock, http, measures
-from hitmill.operators.parse import drop_undated
+from hitmill.operators.parse import drop_undated, filter_records
 
 LIFETIMES = (clock.MINUTE, clock.HOUR, clock.DAY)
 
@@ -34,8 +34,7 @@ def cache_savings(records: DataFrame, lifetimes: Sequence[int] = LIFETIMES) -> D
         raise ValueError("lifetimes must be positive 32-bit numbers of seconds")
     cacheable = (F.col("method") == "GET") & (F.col("status") == http.OK)
     moments = (
-        drop_undated(records)
-        .where(cacheable)
+        filter_records(drop_undated(records), cacheable)
         .withColumn("size_bytes", F.greatest("size_bytes", F.lit(0)))
         .groupBy("path", "second", "day")
         .agg(

@@ -150,6 +150,12 @@ def page_views(records: DataFrame) -> DataFrame:
     return _computed_once(records, "page").where(F.col("page").isNotNull())
 
 
+def filter_records(records: DataFrame, condition: Column) -> DataFrame:
+    """Keep the records that meet a condition on their typed columns, without parsing them again."""
+    judged = _computed_once(records.withColumn("_kept", condition), "_kept")
+    return judged.where("_kept").drop("_kept")
+
+
 def filter_status(rows: DataFrame, status: int = http.NOT_FOUND) -> DataFrame:
     """Keep the records or stored rows with the given status."""
     return rows.where(F.col("status") == status)

@@ -11,6 +11,7 @@ from hitmill.functions.grammar import FIELDS
 from hitmill.models import behaviour
 from hitmill.operators import audience, clean, graphs, navigation, parse, quality, reports, traffic
 from hitmill.plans import load
+from hitmill.queries.content import cache_savings
 from hitmill.session import session_settings
 from hitmill.sources import log_table
 from hitmill.sources.dataset import read_table
@@ -86,6 +87,16 @@ def test_a_line_is_matched_once_in_compiled_jvm_code(spark, explain, lines, oper
     assert max(method_sizes) <= LONGEST_COMPILED_METHOD
 
 
+def test_cache_savings_picks_its_requests_in_compiled_jvm_code(spark, explain):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        result = cache_savings(spark, dataset("sf0.001"))
+        plan, code = explain(result), explain(result, "codegen")
+
+    assert plan.count("regexp_extract_all(line") == plan.count("RLIKE(time") == 1
+    method_sizes = map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))
+    assert max(method_sizes) <= LONGEST_COMPILED_METHOD
+
+
 def test_a_report_parses_only_the_fields_that_it_reads(explain, lines):
     plan = explain(reports.busiest_hosts(parse.enrich_logs(lines)))
     assert "TakeOrderedAndProject" in plan and "partial_count" in plan
